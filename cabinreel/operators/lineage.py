@@ -1,0 +1,48 @@
+"""Intermediate results that outlive the executors which computed them.
+
+Everything goes to the shared folder that the cluster names in `spark.checkpoint.dir`.
+"""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a local session may go without one."""
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
+    if not folder:
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="cabinreel-")
+    if not in_use:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now, so that every later reader shares the work and sees the same values."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def written_copy(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but through Parquet.
+
+    Writing costs a little more. In return readers skip columns, and the optimizer sees the real
+    size, whereas a checkpoint hands on an estimate that every join in a loop multiplies.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
