@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabinreel.operators.lineage import materialize
+
 Order = Sequence[Column | str]
 
 
@@ -25,3 +27,20 @@ def top_per_group(
     """
     numbering = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(name, numbering).where(F.col(name) <= count)
+
+
+def number_rows(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
+    """Number all rows from 0: sort by range, then offset each partition by those before it."""
+    placed = materialize(
+        rows.orderBy(*order).selectExpr(
+            "*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _id"
+        )
+    )
+    offsets = (
+        placed.groupBy("_part")
+        .agg(F.count("*").alias("size"), F.min("_id").alias("first_id"))
+        .selectExpr("_part", "sum(size) OVER (ORDER BY _part) - size - first_id AS _shift")
+    )
+    # There is one offset per partition.
+    numbered = placed.join(F.broadcast(offsets), "_part")
+    return numbered.select(*rows.columns, F.expr("_id + _shift").alias(name))
