@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabinreel.functions.nulls import known
 from cabinreel.functions.stars import clipped_to_scale
 from cabinreel.operators.lineage import materialize
 from cabinreel.operators.scoring import sample_stddev
@@ -19,6 +20,8 @@ from cabinreel.plans.layers.silver import silver_ratings, silver_tags
 
 SIGNALS = ("volume", "pace", "spread", "disagreement")
 
+# Rating little, slowly or like everybody else is harmless; always giving one value is not.
+_SUSPICIOUS_IF_LOW = ("spread",)
 # Spread and disagreement start from this many typical ratings, so few real ones prove nothing.
 _PRIOR_RATINGS = 10
 # No signal is taken to vary less than this, so a trifle cannot stand out in a uniform crowd.
@@ -46,8 +49,13 @@ class _Ordinary(NamedTuple):
         return F.expr(f"greatest({scores}).name")
 
     def _along(self, weights: np.ndarray) -> str:
-        terms = zip(weights.tolist(), SIGNALS, self.mean.tolist())
-        return " + ".join(f"{weight!r}D * ({name} - {mean!r}D)" for weight, name, mean in terms)
+        """A weighted sum of how far each signal lies from its mean in a suspicious direction."""
+        terms = []
+        for weight, name, mean in zip(weights.tolist(), SIGNALS, self.mean.tolist()):
+            gap = f"({name} - {mean!r}D)"
+            excess = gap if name in _SUSPICIOUS_IF_LOW else f"greatest({gap}, 0D)"
+            terms.append(f"{weight!r}D * {excess}")
+        return " + ".join(terms)
 
 
 def measure_behaviour(ratings: DataFrame, tags: DataFrame) -> DataFrame:
@@ -61,6 +69,7 @@ def measure_behaviour(ratings: DataFrame, tags: DataFrame) -> DataFrame:
     consensus = ratings.groupBy("movie_id").agg(
         F.count("rating").alias("raters"), F.sum("rating").alias("stars")
     )
+    disagreement = F.expr("abs(rating - try_divide(stars - rating, raters - 1))")
     habits = (
         SkewJoin(ratings, "movie_id")
         .look_up(ratings, consensus)
@@ -68,13 +77,13 @@ def measure_behaviour(ratings: DataFrame, tags: DataFrame) -> DataFrame:
         .agg(
             F.count("rating").alias("rating_count"),
             sample_stddev("rating").alias("rating_stddev"),
-            F.expr("avg(abs(rating - try_divide(stars - rating, raters - 1))) AS mean_disagreement"),
+            F.avg(disagreement).alias("mean_disagreement"),
         )
     )
     minute = F.floor(F.unix_seconds("ts") / 60).alias("minute")
     peaks = (
         ratings.unionByName(tags, allowMissingColumns=True)
-        .dropna(subset="ts")
+        .where(known("ts"))
         .groupBy("user_id", minute)
         .agg(F.count_distinct("movie_id").alias("movies"))
         .groupBy("user_id")

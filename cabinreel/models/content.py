@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinreel.functions.genres import STANDARD_GENRES, distinct_genres, genres_among
+from cabinreel.functions.nulls import known
 from cabinreel.functions.stars import HIGHEST_RATING, LOWEST_RATING, clipped_to_scale
 from cabinreel.functions.text import words
 from cabinreel.models.linear import fit_linear
@@ -114,7 +115,7 @@ def forecast_new_releases(
     effects = _clue_effects(list_clues(movies, tags), cases, clue_prior)
     features = [f"{kind}_effect" for kind in _CLUE_KINDS]
     cases = materialize(cases.join(effects, "movie_id", "left").fillna(0, features))
-    expected_gap = fit_linear(cases.dropna(subset="weight"), features, "gap", "weight")
+    expected_gap = fit_linear(cases.where(known("weight")), features, "gap", "weight")
     return cases.where("is_recent").select(
         "movie_id",
         "rating_count",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinreel.functions.stars import is_liked
-from cabinreel.models.holdout import hold_out_newest
+from cabinreel.models.training_data import hold_out_newest
 from cabinreel.operators.lineage import materialize
 from cabinreel.operators.ranking import number_rows, top_per_group
 from cabinreel.operators.skew import SkewJoin

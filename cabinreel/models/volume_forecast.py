@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinreel.models.linear import fit_linear
+from cabinreel.operators.daily_series import fill_missing_days
 from cabinreel.operators.lineage import materialize
-from cabinreel.plans.anomalies.days import count_every_day
+from cabinreel.plans.anomalies.days import count_by_date
 from cabinreel.plans.layers.silver import silver_ratings
 
 _DAYS_PER_YEAR = 365.25
@@ -20,11 +21,11 @@ def forecast_last_days(
 ) -> DataFrame:
     """Add a `forecast_count` to the last `horizon` days, learned from the days before them.
 
-    `days` has a `rating_count` for every `date` without gaps. The logarithm of the count is
+    `days` has a `rating_count` per `date`; a missing day counts as 0. The logarithm of the count is
     regressed with recent days weighing most, and once more with spikes and outages cut back.
     """
     days = materialize(
-        days.selectExpr(
+        fill_missing_days(days, at_least=horizon).selectExpr(
             "*",
             "ln(1 + rating_count) AS level",
             f"datediff(date, max(date) OVER ()) + {horizon} AS day_no",
@@ -63,4 +64,4 @@ def _calendar_features(known_days: int) -> dict[str, str]:
 
 def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last eight weeks' daily ratings next to their forecast, the yardstick for alerts."""
-    return forecast_last_days(count_every_day(silver_ratings(spark, data_dir)))
+    return forecast_last_days(count_by_date(silver_ratings(spark, data_dir)))

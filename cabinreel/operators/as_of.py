@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabinreel.functions.nulls import known
 from cabinreel.operators.lineage import materialize
 from cabinreel.operators.skew import SkewJoin
 
@@ -25,8 +26,8 @@ def join_as_of(
     own, and each starts from the value that the stretches before it ended with.
     """
     keys = list(keys)
-    questions = left.select(*keys, time).dropna(subset=time)
-    history = right.select(*keys, time, *values).dropna(subset=time)
+    questions = left.select(*keys, time).where(known(time))
+    history = right.select(*keys, time, *values).where(known(time))
     history = SkewJoin(history, *keys).join(history, questions.select(keys).distinct(), "left_semi")
     moments = materialize(
         history.select(*keys, time, F.struct(time, *values).alias("match"))

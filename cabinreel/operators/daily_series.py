@@ -1,15 +1,19 @@
 """Tables with one row per date. The calendar bounds their size, so one task may order them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def fill_missing_days(days: DataFrame) -> DataFrame:
-    """Add the dates missing between the first and the last `date`, with 0 in other columns."""
+def fill_missing_days(days: DataFrame, at_least: int = 1) -> DataFrame:
+    """Add the dates missing between the first and the last `date`, with 0 in other columns.
+
+    A series shorter than `at_least` days is extended into the past.
+    """
     measures = [name for name in days.columns if name != "date"]
-    gap_end = F.date_sub(F.lead("date").over(Window.orderBy("date")), 1)
+    first = f"least(date, max(date) OVER () - {at_least - 1})"
+    since = F.expr(f"coalesce(lag(date) OVER (ORDER BY date) + 1, {first})")
     return (
-        days.withColumn("_through", F.coalesce(gap_end, "date"))
-        .select(*measures, F.posexplode(F.sequence("date", "_through")).alias("_offset", "date"))
-        .selectExpr("date", *(f"if(_offset = 0, `{name}`, 0) AS `{name}`" for name in measures))
+        days.withColumn("_since", since)
+        .withColumn("_day", F.explode(F.sequence("_since", "date")))
+        .selectExpr("_day AS date", *(f"if(_day = date, {name}, 0) AS {name}" for name in measures))
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabinreel.functions.nulls import known
 from cabinreel.operators.totals import beside
 
 
@@ -26,7 +27,7 @@ def histogram(rows: DataFrame, column: str, bins: int, count_name: str = "count"
     counts = binned.unionByName(every_bin).groupBy("bin").agg(F.sum("members").alias(count_name))
     return (
         beside(counts, extent)
-        .where("low IS NOT NULL")
+        .where(known("low"))
         .selectExpr(
             "int(bin) AS bin",
             f"low + bin * width / {bins} AS bin_start",

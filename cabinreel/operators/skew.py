@@ -1,6 +1,7 @@
 """Joins onto a fact table in which a single key may hold a large share of the rows."""
 
 from functools import cached_property
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 BROADCAST_SETTING = "spark.cabinreel.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
+_SLICES_PER_PARTITION = 32
 _MAX_HOT_KEYS = 500
 _SKETCH_SIZE = 1_500
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
@@ -18,16 +20,16 @@ _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 class SkewJoin:
     """Measures the keys of a fact table once, then joins onto it, or a part of it, many times.
 
-    The heaviest keys are salted: their fact rows are dealt over all shuffle partitions by a hash
-    of the row, and the other side's rows for them are copied to each. The hash makes a retried
-    task deal the same way. Measuring reads `facts`, which should therefore be materialized.
+    Hot keys are salted: their fact rows are dealt into slices much smaller than a partition, and
+    the other side's rows for them are copied to each slice. Dealing goes by a hash of the row, so
+    a retried task deals the same way. Measuring reads `facts`, which should be cheap to read.
     """
 
     def __init__(self, facts: DataFrame, *keys: str):
         self._facts = facts
         self._keys = list(keys)
         settings = facts.sparkSession.conf
-        self._slices = int(settings.get("spark.sql.shuffle.partitions"))
+        self._partitions = int(settings.get("spark.sql.shuffle.partitions"))
         self._broadcast_bytes = int(settings.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
             self._broadcast_bytes = 0
@@ -36,7 +38,7 @@ class SkewJoin:
         """Salted join with any table. `how` is inner, left, left_semi or left_anti."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a salted {how} join would repeat unmatched rows")
-        slices = F.when(self._is_hot, self._slices).otherwise(1)
+        slices = self._slices
         dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), slices).cast("int"))
         copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
         return dealt.join(copied, [*self._keys, "_salt"], how).drop("_salt")
@@ -62,11 +64,17 @@ class SkewJoin:
         return self._facts.select(*self._keys).distinct().count()
 
     @cached_property
-    def _is_hot(self) -> Column:
-        """Whether a row has one of the heaviest keys, found by a sketch without a shuffle."""
-        fingerprint = F.xxhash64(*self._keys)
-        wanted = min(4 * self._slices, _MAX_HOT_KEYS)
-        heaviest = self._facts.select(fingerprint.alias("key")).selectExpr(
-            f"approx_top_k(key, {wanted}, {_SKETCH_SIZE}).item AS keys"
+    def _slices(self) -> Column:
+        """Into how many slices a row's key is cut. A sketch finds hot keys without a shuffle."""
+        fingerprint = f"xxhash64({', '.join(self._keys)})"
+        rows, heaviest = (
+            self._facts.selectExpr(f"{fingerprint} AS key")
+            .selectExpr("count(*)", f"approx_top_k(key, {_MAX_HOT_KEYS}, {_SKETCH_SIZE})")
+            .first()
         )
-        return fingerprint.isin(heaviest.first().keys)
+        slice_rows = max(rows // (_SLICES_PER_PARTITION * self._partitions), 1)
+        hot = {f"{key}L": ceil(size / slice_rows) for key, size in heaviest if size > slice_rows}
+        if not hot:
+            return F.lit(1)
+        entries = ", ".join(f"{key}, {slices}" for key, slices in hot.items())
+        return F.expr(f"if({fingerprint} IN ({', '.join(hot)}), map({entries})[{fingerprint}], 1)")

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabinreel.functions.nulls import known
 from cabinreel.functions.stars import GEMS, GemRule
 from cabinreel.operators.components import connected_components
 from cabinreel.operators.lineage import materialize
@@ -101,7 +102,7 @@ def compare_without_flagged(
 
 def find_rings(ratings: DataFrame, min_movies: int = 5, max_gap_s: int = 60) -> DataFrame:
     """Connect users who gave `min_movies` the same rating within `max_gap_s` of each other."""
-    timed = ratings.dropna(subset=["rating", "ts"]).withColumn("epoch_s", F.unix_seconds("ts"))
+    timed = ratings.where(known("rating", "ts")).withColumn("epoch_s", F.unix_seconds("ts"))
     partners = materialize(
         count_meetings(
             timed, "user_id", ["movie_id", "rating"], min_movies, within=("epoch_s", max_gap_s)

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cabinreel.functions.nulls import known
 from cabinreel.functions.times import utc_date
 from cabinreel.operators.daily_series import fill_missing_days
 from cabinreel.plans.anomalies.detectors import Z_LIMIT, count_ratings, score_daily_volume
 from cabinreel.plans.layers.silver import silver_ratings
 
 
-def count_every_day(ratings: DataFrame) -> DataFrame:
-    """`rating_count` for each UTC `date` from the first to the last rating, empty days included."""
-    dated = ratings.dropna(subset=["rating", "ts"])
-    return fill_missing_days(count_ratings(dated, utc_date().alias("date")))
+def count_by_date(ratings: DataFrame) -> DataFrame:
+    """The `rating_count` of each UTC `date` that has a non-null rating."""
+    return count_ratings(ratings.where(known("rating", "ts")), utc_date().alias("date"))
 
 
 def score_against_recent_days(
@@ -23,7 +23,7 @@ def score_against_recent_days(
     has_baseline = F.count("*").over(before) == days
     deviation = F.stddev_samp("rating_count").over(before)
     return (
-        count_every_day(ratings)
+        fill_missing_days(count_by_date(ratings))
         .withColumn("baseline_mean", F.when(has_baseline, F.avg("rating_count").over(before)))
         .withColumn("z_score", F.try_divide(F.expr("rating_count - baseline_mean"), deviation))
         .withColumn("is_anomaly", F.abs("z_score") > z_limit)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cabinreel.functions.nulls import known
 from cabinreel.functions.times import utc_date
 from cabinreel.operators.lineage import materialize
 from cabinreel.operators.scoring import with_z_score
@@ -20,7 +21,7 @@ def score_rating_shapes(
     That distance is the sum of the shares a movie has in excess, so the values it never got need
     no rows.
     """
-    cells = materialize(ratings.dropna(subset="rating").groupBy("movie_id", "rating").count())
+    cells = materialize(ratings.where(known("rating")).groupBy("movie_id", "rating").count())
     values = cells.groupBy("rating").agg(F.sum("count").alias("uses"))
     usual = with_totals(values, all_uses=F.sum("uses")).selectExpr(
         "rating", "uses / all_uses AS usual_share"
@@ -40,7 +41,7 @@ def score_rating_shapes(
 def find_raids(ratings: DataFrame, min_ratings: int = 10, min_shift: float = 1.5) -> DataFrame:
     """Days whose mean for a movie is `min_shift` from its mean so far, both well founded."""
     days = (
-        ratings.dropna(subset=["rating", "ts"])
+        ratings.where(known("rating", "ts"))
         .groupBy("movie_id", utc_date().alias("date"))
         .agg(F.count("*").alias("day_count"), F.sum("rating").alias("day_sum"))
     )

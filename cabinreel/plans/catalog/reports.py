@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabinreel.functions.nulls import known
 from cabinreel.functions.stars import is_liked
 from cabinreel.functions.times import SECONDS_PER_DAY
 from cabinreel.operators.histogram import histogram
@@ -57,7 +58,7 @@ def backtest(
 ) -> DataFrame:
     """Choose a catalog without the data's last `days` and add how its movies did in them."""
     split = with_totals(
-        events.dropna(subset="epoch_s"), chosen_at=F.max("epoch_s") - days * SECONDS_PER_DAY
+        events.where(known("epoch_s")), chosen_at=F.max("epoch_s") - days * SECONDS_PER_DAY
     ).withColumn("is_later", F.expr("epoch_s > chosen_at"))
     ratings = with_timestamp(keep_latest(split, [*PAIR, "is_later"], RATING_VERSION))
     summaries = materialize(summarise_movies(ratings, "is_later"))
@@ -102,7 +103,7 @@ def plan_refresh(
         .groupBy(*PAIR)
         .agg(F.max(F.when(F.isnull("batch_no"), version)).alias("old"), F.max(version).alias("new"))
         .unpivot(list(PAIR), ["old", "new"], "state", "version")
-        .where("version IS NOT NULL")
+        .where(known("version"))
         .select("movie_id", "state", "version.*")
     )
     summaries = materialize(summarise_movies(with_timestamp(versions), "state"))

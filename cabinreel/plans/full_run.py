@@ -4,6 +4,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabinreel.functions.nulls import known
 from cabinreel.operators.concurrency import run_together
 from cabinreel.plans.anomalies.detectors import report_flags, store_scores
 from cabinreel.plans.catalog.selection import choose_catalog
@@ -26,7 +27,7 @@ def run_all(spark: SparkSession, export_dir: str, output_dir: str | None = None)
     """
     warehouse = Warehouse(spark, output_dir, edition=fingerprint_export(spark, export_dir))
     bronze = store_bronze(warehouse, export_dir)
-    events, tags = (bronze[table].dropna(subset=PAIR) for table in ("ratings", "tags"))
+    events, tags = (bronze[table].where(known(*PAIR)) for table in ("ratings", "tags"))
     silver = store_silver(warehouse, events, tags, clean_movies(bronze["movies"]))
     ratings, movies = silver["ratings"], silver["movie_years"]
     summary = warehouse.publish("gold/movie_summary", summarise_movies(ratings))

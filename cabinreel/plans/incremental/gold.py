@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabinreel.functions.nulls import known
 from cabinreel.operators.concurrency import run_in_lanes, run_together
 from cabinreel.operators.lineage import materialize, scratch_path
 from cabinreel.plans.incremental.deliveries import pending_deliveries
@@ -70,7 +71,7 @@ class GoldStore:
 
     def current(self) -> DataFrame:
         """The gold table as it stands."""
-        return self.table.read().where("genre IS NOT NULL")
+        return self.table.read().where(known("genre"))
 
     def _refresh(self, tag_counts: DataFrame, batch_no: int) -> None:
         """Replace all rows of the affected movies. A null genre marks one without labels."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinreel.functions.genres import listed_genres
+from cabinreel.functions.nulls import known
 from cabinreel.operators.concurrency import run_in_lanes
 from cabinreel.operators.lineage import scratch_path
 from cabinreel.plans.incremental.deliveries import pending_deliveries
@@ -44,7 +45,7 @@ class GenreBridge:
 
     def current(self) -> DataFrame:
         """The bridge as it stands."""
-        return self.table.read().where("genre IS NOT NULL")
+        return self.table.read().where(known("genre"))
 
 
 def update_movies(first_load: DataFrame, updates: DataFrame, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabinreel.functions.genres import distinct_genres, genres_and_total
+from cabinreel.functions.nulls import known
 from cabinreel.functions.stars import is_liked
 from cabinreel.functions.times import instant, utc_date, utc_year
 from cabinreel.operators.daily_series import fill_missing_days
@@ -42,7 +43,7 @@ def find_favourite_genres(ratings: DataFrame, movies: DataFrame, **also: Column)
 
 def profile_users(ratings: DataFrame, movies: DataFrame, tags: DataFrame) -> DataFrame:
     """One row per user with a rating: activity, level, spread, favourite genre and tagging."""
-    ratings = materialize(ratings.dropna(subset="rating"))
+    ratings = materialize(ratings.where(known("rating")))
     habits = ratings.groupBy("user_id").agg(
         F.count("*").alias("rating_count"),
         F.avg("rating").alias("avg_rating"),
@@ -60,7 +61,7 @@ def estimate_genre_audience(events: DataFrame, movies: DataFrame) -> DataFrame:
     Sketches are made per movie and merged upwards, so no rating is joined or repeated per label.
     """
     yearly = (
-        events.dropna(subset=["rating", "epoch_s"])
+        events.where(known("rating", "epoch_s"))
         .groupBy("movie_id", utc_year(instant()).alias("year"))
         .agg(F.theta_sketch_agg("user_id", SKETCH_BITS).alias("users"))
         .join(movies, "movie_id")
@@ -78,7 +79,7 @@ def estimate_active_raters(events: DataFrame, days: int = 30) -> DataFrame:
     Ratings are read once into a sketch per day, and only the sketches are repeated per window.
     """
     windows = (
-        events.dropna(subset="epoch_s")
+        events.where(known("epoch_s"))
         .groupBy(utc_date(instant()).alias("day"))
         .agg(F.theta_sketch_agg("user_id", SKETCH_BITS).alias("users"))
         .withColumn("day_users", F.theta_sketch_estimate("users"))
@@ -99,7 +100,7 @@ def estimate_count_quantiles(
 ) -> DataFrame:
     """Quantiles of the ratings per user, movie and day, each within `1 / accuracy` in rank."""
     counts = (
-        ratings.dropna(subset="rating")
+        ratings.where(known("rating"))
         .select(
             F.col("user_id").alias("user"),
             F.col("movie_id").alias("movie"),

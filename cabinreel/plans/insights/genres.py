@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabinreel.functions.genres import distinct_genres, genres_and_total
+from cabinreel.functions.nulls import known
 from cabinreel.functions.times import utc_year
 from cabinreel.operators.lineage import materialize
 from cabinreel.operators.ranking import top_per_group, top_rows
@@ -58,7 +59,7 @@ def trace_top_genres(ratings: DataFrame, movies: DataFrame, top: int = TOP_GENRE
 def trace_genre_shares(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Each genre's share of each year's ratings, its rank, and the change on the year before."""
     counts = (
-        count_by_movie_and_year(ratings.dropna(subset=["rating", "ts"]))
+        count_by_movie_and_year(ratings.where(known("rating", "ts")))
         .join(movies, "movie_id")
         .withColumn("genre", F.explode(genres_and_total()))
         .groupBy("genre", "year")
@@ -70,7 +71,7 @@ def trace_genre_shares(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     year_before = Window.partitionBy("genre").orderBy("year").rangeBetween(-1, -1)
     return (
         counts.withColumn("rating_share", F.col("rating_count") / year_total)
-        .where("genre IS NOT NULL")
+        .where(known("genre"))
         .withColumn("year_rank", year_rank)
         .withColumn("share_change", F.col("rating_share") - F.max("rating_share").over(year_before))
     )
@@ -84,7 +85,7 @@ def tabulate_decades(summary: DataFrame, movies: DataFrame) -> DataFrame:
     decade = F.col("release_year") - F.col("release_year") % 10
     return (
         with_release_year(movies)
-        .where("release_year IS NOT NULL")
+        .where(known("release_year"))
         .join(summary, "movie_id", "left")
         .withColumn("decade", F.explode(F.array(decade, F.lit(None))))
         .withColumn("genre", F.explode(genres_and_total()))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cabinreel.functions.nulls import known
 from cabinreel.functions.stars import GEMS, GemRule, is_liked
 from cabinreel.functions.times import instant, utc_year
 from cabinreel.operators.latest import keep_latest
@@ -32,7 +33,7 @@ def profile_movies(
 def _describe_ratings(ratings: DataFrame) -> DataFrame:
     """Count, mean, exact median and time span. Only a movie's distinct values are sorted."""
     values = (
-        ratings.dropna(subset="rating")
+        ratings.where(known("rating"))
         .groupBy("movie_id", "rating")
         .agg(F.count("*").alias("uses"), F.min("ts").alias("first"), F.max("ts").alias("last"))
     )
@@ -59,7 +60,7 @@ def replay_year_ends(events: DataFrame, rule: GemRule = GEMS) -> DataFrame:
     Ratings with the same span are summed once and then added to the years they cover, so nothing
     is ever subtracted and a replaced value leaves no trace.
     """
-    dated = events.dropna(subset="epoch_s").withColumn("year", utc_year(instant()))
+    dated = events.where(known("epoch_s")).withColumn("year", utc_year(instant()))
     spans = (
         keep_latest(dated, [*PAIR, "year"], RATING_VERSION)
         .withColumn("until", F.lead("year").over(Window.partitionBy(*PAIR).orderBy("year")))

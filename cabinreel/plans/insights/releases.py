@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabinreel.functions.nulls import known
 from cabinreel.functions.text import title_without_year
 from cabinreel.functions.times import SECONDS_PER_DAY, instant, utc_year
 from cabinreel.operators.latest import keep_latest
@@ -78,8 +79,8 @@ def list_debuts(events: DataFrame, movies: DataFrame, days: int = 365) -> DataFr
 def group_by_release_age(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Ratings by the years between release and rating. Ratings before release stay negative."""
     return (
-        count_by_movie_and_year(ratings.dropna(subset=["rating", "ts"]))
-        .join(with_release_year(movies).where("release_year IS NOT NULL"), "movie_id")
+        count_by_movie_and_year(ratings.where(known("rating", "ts")))
+        .join(with_release_year(movies).where(known("release_year")), "movie_id")
         .groupBy(F.expr("year - release_year AS age_years"))
         .agg(
             F.sum("rating_count").alias("rating_count"),

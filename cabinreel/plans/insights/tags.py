@@ -5,6 +5,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabinreel.functions.nulls import known
 from cabinreel.functions.text import folded
 from cabinreel.operators.as_of import join_as_of
 from cabinreel.operators.ranking import top_per_group
@@ -13,7 +14,7 @@ from cabinreel.sources.tables import PAIR, read_table
 
 def fold_tags(tags: DataFrame) -> DataFrame:
     """Tags in lower case without outer spaces; those with nothing left are dropped."""
-    return tags.withColumn("tag", folded("tag")).dropna(subset="tag")
+    return tags.withColumn("tag", folded("tag")).where(known("tag"))
 
 
 def rank_tags(tags: DataFrame, count: int = 5) -> DataFrame:

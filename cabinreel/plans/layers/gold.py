@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinreel.functions.genres import distinct_genres, listed_genres
+from cabinreel.functions.nulls import known
 from cabinreel.operators.scoring import sample_stddev
 from cabinreel.plans.layers.silver import silver_ratings
 from cabinreel.sources.tables import read_table
@@ -64,7 +65,7 @@ def spread_over_genres(movie_rows: DataFrame) -> DataFrame:
 def build_gold(summary: DataFrame, tags: DataFrame, movies: DataFrame) -> DataFrame:
     """The gold table: one row per genre of each movie that is listed and rated."""
     per_movie = with_tag_count(summary, tags).join(movies, "movie_id")
-    return spread_over_genres(per_movie).where("genre IS NOT NULL")
+    return spread_over_genres(per_movie).where(known("genre"))
 
 
 def describe_metrics(gold: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinreel.functions.genres import listed_genres
+from cabinreel.functions.nulls import known
 from cabinreel.functions.text import release_year
 from cabinreel.functions.times import instant
 from cabinreel.operators.latest import keep_latest
@@ -24,7 +25,7 @@ def drop_superseded(events: DataFrame) -> DataFrame:
     Rows without a user or a movie belong to nobody and are dropped. Stating that filter here
     also keeps joins from inferring it for some readers only, so all readers share one shuffle.
     """
-    owned = events.where("user_id IS NOT NULL AND movie_id IS NOT NULL")
+    owned = events.where(known(*PAIR))
     return keep_latest(owned, PAIR, RATING_VERSION).select(*PAIR, "rating", "epoch_s")
 
 
@@ -40,7 +41,7 @@ def clean_ratings(events: DataFrame) -> DataFrame:
 
 def clean_movies(listings: DataFrame) -> DataFrame:
     """One row per movie id from rows that may lack or repeat it; the greatest title wins."""
-    return keep_latest(listings.dropna(subset="movie_id"), ["movie_id"], ["title", "genres"])
+    return keep_latest(listings.where(known("movie_id")), ["movie_id"], ["title", "genres"])
 
 
 def bridge_genres(movies: DataFrame) -> DataFrame:

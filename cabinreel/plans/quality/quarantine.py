@@ -11,6 +11,7 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabinreel.functions.nulls import known
 from cabinreel.functions.stars import is_on_scale
 from cabinreel.operators.concurrency import run_together
 from cabinreel.operators.lineage import materialize
@@ -64,7 +65,7 @@ def load_strictly(warehouse: Warehouse, lines: Mapping[str, DataFrame]) -> DataF
         rows.select("table_name", "file_id", "line_no", "reason", "raw_line")
         for rows in judged.values()
     )
-    faulty = reduce(DataFrame.unionByName, located).where("reason IS NOT NULL")
+    faulty = reduce(DataFrame.unionByName, located).where(known("reason"))
     stored = warehouse.publish_all("checked", {**accepted, "quarantine": faulty})
     check_nothing_lost(lines, stored)
     return stored["quarantine"]

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabinreel.functions.nulls import known
 from cabinreel.functions.stars import is_on_scale
 from cabinreel.functions.times import instant, utc_year
 from cabinreel.operators.totals import beside
@@ -75,7 +76,7 @@ def audit_movie_ids(
         F.expr(f"struct('{issue}' AS issue, if({condition}, {reported}, NULL) AS row_count)")
         for issue, (condition, reported) in _ID_ISSUES.items()
     ]
-    return counts.select("movie_id", F.inline(F.array(*findings))).where("row_count IS NOT NULL")
+    return counts.select("movie_id", F.inline(F.array(*findings))).where(known("row_count"))
 
 
 def rating_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ the rest of its line alone. Nothing is trimmed, validated or dropped here, excep
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabinreel.functions.nulls import known
 from cabinreel.functions.text import strict_decimal, strict_integer
 from cabinreel.sources.files import exists
 from cabinreel.sources.tables import COLUMNS, required_columns
@@ -30,7 +31,7 @@ def typed_fields(table: str) -> dict[str, Column]:
 
 def is_incomplete(table: str) -> Column:
     """Whether a row lacks a value that the format requires."""
-    return F.expr(" OR ".join(f"{name} IS NULL" for name in required_columns(table)))
+    return ~known(*required_columns(table))
 
 
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:

@@ -50,7 +50,7 @@ class KeyedTable(ABC):
         return last is not None and batch_no <= last
 
     def commit(self, rows: DataFrame, batch_no: int) -> None:
-        """Store one batch, all or nothing. The signature suits `foreachBatch`."""
+        """Store one batch, all or nothing."""
         live = self._live_versions()
         if live and batch_no <= _batch_no(live[-1]):
             return

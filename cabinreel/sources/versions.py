@@ -31,7 +31,7 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = path
+        self.path = path
 
     def finished(self) -> list[Version]:
         """The completed writes, oldest first."""
@@ -40,11 +40,11 @@ class VersionedFolder:
     def add(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> Version:
         """Write `rows` under a number above all others, abandoned writes included."""
         number = max((version.number for version in self._list("")), default=0) + 1
-        path = f"{self._path}/v{number:06d}-{label}"
+        path = f"{self.path}/v{number:06d}-{label}"
         rows.write.options(**_ALWAYS_MARK).partitionBy(*partition_by).parquet(path)
         return Version(number, label, path)
 
     def _list(self, holding: str) -> list[Version]:
-        found = matching_paths(self._spark, f"{self._path}/v*{holding}")
+        found = matching_paths(self._spark, f"{self.path}/v*{holding}")
         names = (_VERSION_NAME.search(path.removesuffix(holding)) for path in found)
         return sorted(Version(int(name[1]), name[2], name.string) for name in names if name)

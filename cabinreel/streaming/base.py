@@ -3,12 +3,14 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cabinreel.operators.lineage import scratch_path
+from cabinreel.sources.keyed_tables import UpsertTable
 from cabinreel.sources.tables import schema_of
 
 BYTES_PER_TRIGGER = 64 * 2**30
@@ -20,6 +22,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 def stream_table(
@@ -48,6 +51,19 @@ def drop_resent(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(thin, stream.schema).dropDuplicates()
 
 
+def upsert_into(table: UpsertTable, aggregates: DataFrame) -> DataStreamWriter:
+    """A writer that stores the rows of a streaming aggregation that each micro-batch changes."""
+
+    def store(changed: DataFrame, step: int) -> None:
+        if table.has_batch(step):
+            # A replayed batch is stored already, but the state only advances if it is computed.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.commit(changed, step)
+
+    return aggregates.writeStream.outputMode("update").foreachBatch(store)
+
+
 class StreamJob(ABC):
     """A query with its checkpoint and tables under one folder. On the same folder it resumes."""
 
@@ -73,7 +89,7 @@ class StreamJob(ABC):
         return self._start(self.writer(*streams).trigger(processingTime=every))
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        with _unless_set(self.spark, _STATE_SETTINGS):
+        with _STARTING, _unless_set(self.spark, _STATE_SETTINGS):
             return writer.option("checkpointLocation", f"{self.root}/checkpoint").start()
 
 

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from cabinreel.functions.nulls import known
 from cabinreel.functions.times import instant
 from cabinreel.sources.keyed_tables import UpsertTable
 from cabinreel.sources.tables import PAIR
-from cabinreel.streaming.base import StreamJob, drop_resent, stream_table
+from cabinreel.streaming.base import StreamJob, drop_resent, stream_table, upsert_into
 
 
 class RatingSessions(StreamJob):
@@ -27,7 +28,7 @@ class RatingSessions(StreamJob):
         self._sessions = UpsertTable(spark, f"{self.root}/sessions", schema, ["user_id"])
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
-        return events.dropna(subset="epoch_s").writeStream.foreachBatch(self._extend)
+        return events.where(known("epoch_s")).writeStream.foreachBatch(self._extend)
 
     def result(self) -> DataFrame:
         return self._sessions.read().select(
@@ -79,7 +80,7 @@ class BurstAlerts(StreamJob):
         self._alerts = UpsertTable(spark, f"{self.root}/burst_alerts", schema, keys)
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
-        touches = events.dropna(subset="epoch_s").selectExpr(
+        touches = events.where(known("epoch_s")).selectExpr(
             *PAIR, "epoch_s - pmod(epoch_s, 60) AS minute_s"
         )
         alerts = (
@@ -88,7 +89,7 @@ class BurstAlerts(StreamJob):
             .agg(F.count("*").alias("movie_count"))
             .where(F.col("movie_count") >= self._min_movies)
         )
-        return alerts.writeStream.outputMode("update").foreachBatch(self._alerts.commit)
+        return upsert_into(self._alerts, alerts)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
@@ -113,10 +114,10 @@ class TagRatingMatch(StreamJob):
     def writer(self, tags: DataFrame, events: DataFrame) -> DataStreamWriter:
         reach, width = self._reach_s, 4 * self._reach_s + 1
         first, last = (f"floor((epoch_s {sign} {reach}) / {width})" for sign in "-+")
-        tagged = drop_resent(tags.dropna(subset=["tag", "epoch_s"])).selectExpr(
+        tagged = drop_resent(tags.where(known("tag", "epoch_s"))).selectExpr(
             *PAIR, "tag", "epoch_s AS tagged_s", f"explode(sequence({first}, {last})) AS span"
         )
-        rated = drop_resent(events.dropna(subset=["rating", "epoch_s"])).selectExpr(
+        rated = drop_resent(events.where(known("rating", "epoch_s"))).selectExpr(
             *PAIR, "rating", "epoch_s AS rated_s", f"floor(epoch_s / {width}) AS span"
         )
         matches = (

@@ -10,7 +10,7 @@ from cabinreel.plans.incremental.ratings import RatingStore, RatingTally
 from cabinreel.plans.layers.silver import with_timestamp
 from cabinreel.sources.keyed_tables import UpsertTable
 from cabinreel.sources.tables import PAIR, RATING_VERSION
-from cabinreel.streaming.base import StreamJob, stream_table
+from cabinreel.streaming.base import StreamJob, stream_table, upsert_into
 
 
 class LatestRatings(StreamJob):
@@ -23,8 +23,7 @@ class LatestRatings(StreamJob):
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
         latest = keep_latest(events, PAIR, RATING_VERSION, rows_seen=F.count("*"))
-        changed = with_timestamp(latest).writeStream.outputMode("update")
-        return changed.foreachBatch(self._table.commit)
+        return upsert_into(self._table, with_timestamp(latest))
 
     def result(self) -> DataFrame:
         return self._table.read()

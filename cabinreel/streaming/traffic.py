@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cabinreel.functions.genres import distinct_genres
+from cabinreel.functions.nulls import known
 from cabinreel.functions.times import instant, utc_date
 from cabinreel.plans.anomalies.detectors import Z_LIMIT, flag_both_tails
 from cabinreel.sources.keyed_tables import CounterTable, UpsertTable
 from cabinreel.sources.tables import read_table
-from cabinreel.streaming.base import StreamJob, drop_resent, stream_table
+from cabinreel.streaming.base import StreamJob, drop_resent, stream_table, upsert_into
 
 
 class DailyTraffic(StreamJob):
@@ -25,11 +26,11 @@ class DailyTraffic(StreamJob):
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
         days = (
-            drop_resent(events.dropna(subset=["rating", "epoch_s"]))
+            drop_resent(events.where(known("rating", "epoch_s")))
             .groupBy(utc_date(instant()).alias("date"))
             .agg(F.count("*").alias("event_count"))
         )
-        return days.writeStream.outputMode("update").foreachBatch(self._days.commit)
+        return upsert_into(self._days, days)
 
     def result(self) -> DataFrame:
         return flag_both_tails(self._days.read(), "event_count", self._z_limit)
@@ -53,7 +54,7 @@ class GenreTraffic(StreamJob):
         self._spans = CounterTable(spark, f"{self.root}/genre_spans", schema, keys)
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
-        return events.dropna(subset=["rating", "epoch_s"]).writeStream.foreachBatch(self._add)
+        return events.where(known("rating", "epoch_s")).writeStream.foreachBatch(self._add)
 
     def result(self) -> DataFrame:
         spans = self._spans.read()
