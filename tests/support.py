@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -11,7 +12,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from cabinreel.plans.layers.silver import clean_ratings
+from cabinreel.session import build_session
 from cabinreel.sources.tables import COLUMNS, schema_of
+from cabinreel.sources.versions import VersionedFolder
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -27,6 +30,18 @@ WITHOUT_BROADCASTS = {
 }
 
 
+def local_session() -> SparkSession:
+    """A quiet session on this machine."""
+    options = {
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("tests", "local[*]", options)
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
 def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
     """Rows under a DDL schema, or under that of the input table of this name."""
     ddl = schema_of(schema) if schema in COLUMNS else schema
@@ -67,7 +82,7 @@ def query_duckdb(data_dir: str, statement: str) -> pa.Table:
         for name in COLUMNS:
             source = f"read_parquet('{data_dir}/{name}.parquet')"
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM {source}")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
@@ -115,6 +130,20 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def failing_write(table: str, batch_no: int) -> Iterator[None]:
+    """Within a `with` block, storing this batch in the table of this name raises `OSError`."""
+    add = VersionedFolder.add
+
+    def add_or_fail(folder, rows, label, *layout, **named_layout):
+        if folder.path.endswith(f"/{table}") and label == f"batch-{batch_no}":
+            raise OSError("the storage went away")
+        return add(folder, rows, label, *layout, **named_layout)
+
+    with mock.patch.object(VersionedFolder, "add", add_or_fail):
+        yield
+
+
 def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
     table = result if isinstance(result, pa.Table) else result.toArrow()
     plain = [
