@@ -51,15 +51,16 @@ def predict_genres(
         "int(size(labels) > 0) AS own",
         *(f"int(array_contains(labels, '{STANDARD_GENRES[i]}')) AS own_{i}" for i in places),
     )
-    clues = materialize(list_clues(movies, tags).where("kind <> 'genre'").join(labels, "movie_id"))
+    clues = materialize(list_clues(movies, tags).where("kind <> 'genre'"))
+    by_clue = SkewJoin(clues, "clue")
+    clues = SkewJoin(clues, "movie_id").join(clues, labels)
 
     def label_counts(name: str) -> list[str]:
         return [f"sum(own) AS {name}", *(f"sum(own_{i}) AS {name}_{i}" for i in places)]
 
     model = clues.groupBy("clue").agg(*map(F.expr, label_counts("with_clue")))
-    evidence = beside(
-        SkewJoin(clues, "clue").look_up(clues, model), labels.selectExpr(*label_counts("overall"))
-    ).selectExpr(
+    overall = labels.selectExpr(*label_counts("overall"))
+    evidence = beside(by_clue.look_up(clues, model), overall).selectExpr(
         "movie_id",
         "kind",
         "own",
@@ -127,7 +128,9 @@ def forecast_new_releases(
 def _clue_effects(clues: DataFrame, cases: DataFrame, clue_prior: float) -> DataFrame:
     """Per movie and kind of clue, the mean effect that its clues have on other movies."""
     own = cases.selectExpr("movie_id", "weight", "weight * gap AS pull").fillna(0.0)
-    clues = materialize(clues.join(own, "movie_id"))
+    clues = materialize(clues)
+    by_clue = SkewJoin(clues, "clue")
+    clues = SkewJoin(clues, "movie_id").join(clues, own)
     model = clues.groupBy("clue").agg(
         F.sum("weight").alias("all_weight"), F.sum("pull").alias("all_pull")
     )
@@ -139,7 +142,7 @@ def _clue_effects(clues: DataFrame, cases: DataFrame, clue_prior: float) -> Data
         )
         for kind in _CLUE_KINDS
     )
-    return SkewJoin(clues, "clue").look_up(clues, model).groupBy("movie_id").agg(*means)
+    return by_clue.look_up(clues, model).groupBy("movie_id").agg(*means)
 
 
 def genre_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,4 +50,4 @@ def join_as_of(
         .where("is_asked")
         .select(*keys, time, "match")
     )
-    return left.join(answers, [*keys, time], "left").select(*left.columns, "match")
+    return SkewJoin(left, *keys, time).join(left, answers, "left").select(*left.columns, "match")

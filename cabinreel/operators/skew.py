@@ -21,8 +21,10 @@ class SkewJoin:
     """Measures the keys of a fact table once, then joins onto it, or a part of it, many times.
 
     Hot keys are salted: their fact rows are dealt into slices much smaller than a partition, and
-    the other side's rows for them are copied to each slice. Dealing goes by a hash of the row, so
-    a retried task deals the same way. Measuring reads `facts`, which should be cheap to read.
+    the other side's rows for them are copied to each slice. Dealing goes by a hash of the row and
+    its partition, which spreads even exact copies and is the same when a task is retried.
+
+    Measuring reads `facts`, which should therefore be stored or materialized.
     """
 
     def __init__(self, facts: DataFrame, *keys: str):
@@ -39,7 +41,8 @@ class SkewJoin:
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a salted {how} join would repeat unmatched rows")
         slices = self._slices
-        dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), slices).cast("int"))
+        lot = F.xxhash64(*facts.columns, F.spark_partition_id())
+        dealt = facts.withColumn("_salt", F.pmod(lot, slices).cast("int"))
         copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
         return dealt.join(copied, [*self._keys, "_salt"], how).drop("_salt")
 

@@ -9,21 +9,28 @@ from cabinreel.sources.files import matching_paths
 FIRST_LOAD = 0
 
 
-def pending_deliveries(
-    first_load: DataFrame, updates: DataFrame, last_applied: int | None
-) -> dict[int, DataFrame]:
-    """The deliveries after `last_applied`, in order of their `batch_no`.
+def updates_after(updates: DataFrame, last_applied: int | None) -> DataFrame:
+    """The rows of the deliveries that a table does not hold yet."""
+    return updates.where(F.col("batch_no") > (last_applied or FIRST_LOAD))
+
+
+def split_by_delivery(rows: DataFrame) -> dict[int, DataFrame]:
+    """The rows of each `batch_no`, in order.
 
-    The updates are read once and set down in a folder per delivery. Spark then knows the size of
+    They are computed once and set down in a folder per delivery. Spark then knows the size of
     each, and joins a small one to a stored table without shuffling that table.
     """
-    spark = updates.sparkSession
-    deliveries = {}
-    if last_applied is None:
-        deliveries[FIRST_LOAD], last_applied = first_load, FIRST_LOAD
+    spark = rows.sparkSession
     folder = scratch_path(spark, "deliveries")
-    updates.where(F.col("batch_no") > last_applied).write.partitionBy("batch_no").parquet(folder)
-    reader = spark.read.schema(updates.drop("batch_no").schema)
-    for path in matching_paths(spark, f"{folder}/batch_no=*"):
-        deliveries[int(path.rpartition("=")[2])] = reader.parquet(path)
-    return dict(sorted(deliveries.items()))
+    filed = rows.withColumn("delivery", F.col("batch_no")).hint("rebalance", "delivery")
+    filed.write.partitionBy("delivery").parquet(folder)
+    paths = {int(path.rpartition("=")[2]): path for path in matching_paths(spark, f"{folder}/*=*")}
+    return {batch: spark.read.schema(rows.schema).parquet(paths[batch]) for batch in sorted(paths)}
+
+
+def pending_deliveries(
+    first_load: DataFrame, updates: DataFrame, last_applied: int | None
+) -> dict[int, DataFrame]:
+    """The deliveries after `last_applied`, in order; from the first load on if that is None."""
+    unloaded = {FIRST_LOAD: first_load} if last_applied is None else {}
+    return unloaded | split_by_delivery(updates_after(updates, last_applied))

@@ -42,27 +42,28 @@ class GoldStore:
         tags: DataFrame,
     ) -> None:
         """Apply the first load and every delivery that the gold table does not hold yet."""
-        applied = self.table.last_batch()
-        new_events, new_movies, tag_counts = run_together(
+        offers, listings, tag_counts = run_together(
             self._spark,
             [
-                partial(pending_deliveries, events, rating_updates, applied),
-                partial(pending_deliveries, movies, movie_updates, applied),
+                partial(self._ratings.prepare, events, rating_updates),
+                partial(pending_deliveries, movies, movie_updates, self._movies.table.last_batch()),
                 partial(materialize, count_tags(tags)),
             ],
         )
+        # After a stop, the ratings and the movies may be ahead of the gold table.
+        merged = self._ratings.table.batches() | self._movies.table.batches()
 
         def merge_movies(batch_no: int) -> None:
-            if batch_no in new_movies:
-                self._movies.merge(new_movies[batch_no], batch_no)
+            if batch_no in listings:
+                self._movies.merge(listings[batch_no], batch_no)
 
         def merge_ratings(batch_no: int) -> None:
-            if batch_no in new_events:
-                self._ratings.merge(new_events[batch_no], batch_no)
+            if batch_no in offers:
+                self._ratings.accept(offers[batch_no], batch_no)
 
         run_in_lanes(
             self._spark,
-            sorted({*new_events, *new_movies}),
+            sorted({*merged, *offers, *listings} - self.table.batches()),
             merge_movies,
             merge_ratings,
             lambda batch_no: self._tally.apply(self._ratings.changes_in(batch_no), batch_no),

@@ -1,12 +1,11 @@
 """The stored table of current ratings, and the feed of what each delivery changed in it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabinreel.functions.times import instant
 from cabinreel.operators.lineage import scratch_path
-from cabinreel.plans.incremental.deliveries import FIRST_LOAD, pending_deliveries
-from cabinreel.plans.layers.silver import drop_superseded
+from cabinreel.plans.incremental.deliveries import FIRST_LOAD, split_by_delivery, updates_after
 from cabinreel.sources.keyed_tables import CounterTable, UpsertTable
 from cabinreel.sources.tables import PAIR, RATING_VERSION, read_table
 
@@ -29,32 +28,38 @@ class RatingStore:
 
     def merge(self, events: DataFrame, batch_no: int) -> None:
         """Insert new pairs and replace outdated ones. Late and resent rows change nothing."""
-        if self.table.has_batch(batch_no):
-            return
-        offered = drop_superseded(events).select(*PAIR, F.struct(*RATING_VERSION).alias("new"))
-        held = self.table.read_keys(events.select(*PAIR).distinct()).selectExpr(
-            *PAIR, "struct(new_epoch_s AS epoch_s, new_rating AS rating) AS old"
-        )
-        changes = (
-            offered.join(held, list(PAIR), "left")
-            .where("old IS NULL OR new > old")
-            .selectExpr(
-                f"int({batch_no}) AS batch_no",
-                *PAIR,
-                "if(old IS NULL, 'insert', 'update') AS change_type",
-                "old.rating AS old_rating",
-                "old.epoch_s AS old_epoch_s",
-                "new.rating AS new_rating",
-                "new.epoch_s AS new_epoch_s",
-            )
+        if not self.table.has_batch(batch_no):
+            self.accept(self._compare(events.withColumn("batch_no", F.lit(batch_no))), batch_no)
+
+    def prepare(self, first_load: DataFrame, updates: DataFrame) -> dict[int, DataFrame]:
+        """Store the first load if need be, and return the offers of each pending delivery.
+
+        A whole backlog is compared with the stored table in one pass over it. Its deliveries
+        must then go to `accept` in order.
+        """
+        self.merge(first_load, FIRST_LOAD)
+        offers = self._compare(updates_after(updates, self.table.last_batch()))
+        in_order = Window.partitionBy(*PAIR).orderBy("batch_no")
+        offered_before = F.max("new").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        return split_by_delivery(offers.withColumn("old", F.greatest("old", offered_before)))
+
+    def accept(self, offers: DataFrame, batch_no: int) -> None:
+        """Commit those of a delivery's offers that are newer than what they would replace."""
+        changes = offers.where("old IS NULL OR new > old").selectExpr(
+            "batch_no",
+            *PAIR,
+            "if(old IS NULL, 'insert', 'update') AS change_type",
+            "old.rating AS old_rating",
+            "old.epoch_s AS old_epoch_s",
+            "new.rating AS new_rating",
+            "new.epoch_s AS new_epoch_s",
         )
         self.table.commit(changes, batch_no)
 
     def catch_up(self, first_load: DataFrame, updates: DataFrame) -> None:
-        """Merge every delivery that is not stored yet."""
-        pending = pending_deliveries(first_load, updates, self.table.last_batch())
-        for batch_no, events in pending.items():
-            self.merge(events, batch_no)
+        """Merge every delivery that is not stored yet, each as a commit of its own."""
+        for batch_no, offers in self.prepare(first_load, updates).items():
+            self.accept(offers, batch_no)
 
     def current(self) -> DataFrame:
         """The current ratings, each with the `batch_no` that first brought it."""
@@ -73,6 +78,15 @@ class RatingStore:
         """What all later deliveries changed."""
         return self.table.read_batches(batch_no + 1)
 
+    def _compare(self, events: DataFrame) -> DataFrame:
+        """The offers: per delivery and pair its best version, `new`, and the stored one, `old`."""
+        best = F.max(F.struct(*RATING_VERSION))
+        offers = events.groupBy(*PAIR, "batch_no").agg(best.alias("new"))
+        held = self.table.read_keys(events.select(*PAIR).distinct()).selectExpr(
+            *PAIR, "struct(new_epoch_s AS epoch_s, new_rating AS rating) AS old"
+        )
+        return offers.join(held, list(PAIR), "left")
+
 
 class RatingTally:
     """How many users currently give each movie each rating value, kept up from the change feed.

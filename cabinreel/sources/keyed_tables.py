@@ -40,9 +40,13 @@ class KeyedTable(ABC):
         self._keys = list(keys)
         self._batches_per_snapshot = batches_per_snapshot
 
+    def batches(self) -> set[int]:
+        """The numbers of the stored batches."""
+        return set(map(_batch_no, self._folder.finished()))
+
     def last_batch(self) -> int | None:
         """The number of the last stored batch, or None before the first."""
-        return max(map(_batch_no, self._folder.finished()), default=None)
+        return max(self.batches(), default=None)
 
     def has_batch(self, batch_no: int) -> bool:
         """Whether the table has reached this batch."""

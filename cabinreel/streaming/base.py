@@ -15,12 +15,14 @@ from cabinreel.sources.tables import schema_of
 
 BYTES_PER_TRIGGER = 64 * 2**30
 
-# State outgrows the heap, so it goes to RocksDB, which uploads only the changes of a batch.
+# State outgrows the heap, so it goes to RocksDB. That uploads only the changes of a batch, and
+# does not look up each key before writing it just to count the rows.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _STARTING = Lock()
 
