@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cabinreel.jobs import find_jobs, stores_tables
 from cabinreel.plans.full_run import run_all
 from cabinreel.plans.layers.bronze import load_bronze
-from cabinreel.session import build_session
+from cabinreel.runtime.session import build_session
 from cabinreel.sources.warehouse import Warehouse
 from cabinreel.streaming.ingest import CsvIngest, stream_rating_files
 

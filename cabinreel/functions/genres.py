@@ -41,7 +41,7 @@ def distinct_genres(genres: Column | str = "genres") -> Column:
 
 def genres_among(labels: Iterable[str], genres: Column | str = "genres") -> Column:
     """Those of `labels` that a movie lists, each once; an empty array rather than null."""
-    wanted = F.lit(list(labels)).cast("array<string>")
+    wanted = listed_genres(F.lit("|".join([NO_GENRES, *labels])))
     return F.array_intersect(F.coalesce(listed_genres(genres), F.array()), wanted)
 
 

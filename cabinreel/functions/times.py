@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 86_400
 
 # The first second of the year 1 and the last second of the year 9999.
-_TIMESTAMP_RANGE = (-62_135_596_800, 253_402_300_799)
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
 def instant(epoch_column: str = "epoch_s") -> Column:
     """The timestamp of an epoch second; null for a number that is no calendar time."""
-    seconds = F.col(epoch_column)
-    return F.timestamp_seconds(F.when(seconds.between(*_TIMESTAMP_RANGE), seconds))
+    is_time = f"{epoch_column} BETWEEN {_FIRST_SECOND} AND {_LAST_SECOND}"
+    return F.expr(f"timestamp_seconds(if({is_time}, {epoch_column}, NULL))")
 
 
 def utc_date(ts: Column | str = "ts") -> Column:

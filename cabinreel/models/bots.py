@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from cabinreel.functions.nulls import known
 from cabinreel.functions.stars import clipped_to_scale
-from cabinreel.operators.lineage import materialize
 from cabinreel.operators.scoring import sample_stddev
 from cabinreel.operators.skew import SkewJoin
 from cabinreel.operators.totals import with_totals
 from cabinreel.plans.layers.silver import silver_ratings, silver_tags
+from cabinreel.runtime.lineage import materialize, written_copy
 
 SIGNALS = ("volume", "pace", "spread", "disagreement")
 
@@ -148,5 +148,5 @@ def _fit(accounts: DataFrame) -> _Ordinary | None:
 
 def bot_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """One suspicion score per rater, from volume, pace, spread and disagreement together."""
-    ratings = materialize(silver_ratings(spark, data_dir))
+    ratings = written_copy(silver_ratings(spark, data_dir))
     return score_accounts(measure_behaviour(ratings, silver_tags(spark, data_dir)))

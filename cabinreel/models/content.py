@@ -13,13 +13,13 @@ from cabinreel.functions.nulls import known
 from cabinreel.functions.stars import HIGHEST_RATING, LOWEST_RATING, clipped_to_scale
 from cabinreel.functions.text import words
 from cabinreel.models.linear import fit_linear
-from cabinreel.operators.lineage import materialize
 from cabinreel.operators.skew import SkewJoin
 from cabinreel.operators.totals import beside, with_totals
 from cabinreel.plans.insights.releases import RECENT_YEARS, find_cutoff
 from cabinreel.plans.insights.tags import fold_tags
 from cabinreel.plans.layers.gold import summarise_movies
 from cabinreel.plans.layers.silver import silver_ratings, with_release_year
+from cabinreel.runtime.lineage import materialize
 from cabinreel.sources.tables import read_table
 
 _CLUE_KINDS = ("tag", "title", "genre")

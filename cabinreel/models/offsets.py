@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinreel.functions.nulls import known
-from cabinreel.operators.lineage import materialize, written_copy
 from cabinreel.operators.skew import SkewJoin
 from cabinreel.plans.layers.silver import silver_ratings
+from cabinreel.runtime.lineage import materialize, written_copy
 from cabinreel.sources.tables import PAIR
 
 _STEPS_PER_WRITE = 8
@@ -22,7 +22,7 @@ class _MovieSystem:
     """The normal equations of the movie offsets, as operations on the ratings."""
 
     def __init__(self, ratings: DataFrame, penalty: float):
-        self._ratings = materialize(ratings.where(known("rating")).select(*PAIR, "rating"))
+        self._ratings = written_copy(ratings.where(known("rating")).select(*PAIR, "rating"))
         self._by_user = SkewJoin(self._ratings, "user_id")
         self._by_movie = SkewJoin(self._ratings, "movie_id")
         self._penalty = f"{penalty}D"

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from cabinreel.functions.stars import is_liked
 from cabinreel.models.training_data import hold_out_newest
-from cabinreel.operators.lineage import materialize
 from cabinreel.operators.ranking import number_rows, top_per_group
 from cabinreel.operators.skew import SkewJoin
 from cabinreel.operators.totals import beside
 from cabinreel.plans.insights.movies import count_shared_fans
 from cabinreel.plans.layers.silver import silver_ratings
+from cabinreel.runtime.lineage import materialize
 from cabinreel.sources.tables import PAIR, read_table
 
 # Imagined fans and favourites that say nothing, which damp evidence from few real ones.

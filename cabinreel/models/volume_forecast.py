@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from cabinreel.models.linear import fit_linear
 from cabinreel.operators.daily_series import fill_missing_days
-from cabinreel.operators.lineage import materialize
 from cabinreel.plans.anomalies.days import count_by_date
 from cabinreel.plans.layers.silver import silver_ratings
+from cabinreel.runtime.lineage import materialize
 
 _DAYS_PER_YEAR = 365.25
 _YEARLY_WAVES = 2

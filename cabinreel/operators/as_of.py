@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabinreel.functions.nulls import known
-from cabinreel.operators.lineage import materialize
 from cabinreel.operators.skew import SkewJoin
+from cabinreel.runtime.lineage import materialize
 
 
 def join_as_of(

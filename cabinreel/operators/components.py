@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabinreel.operators.lineage import materialize, written_copy
 from cabinreel.operators.skew import SkewJoin
+from cabinreel.runtime.lineage import materialize, written_copy
 
 _LEVELS_PER_WRITE = 3
 

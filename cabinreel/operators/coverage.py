@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabinreel.operators.lineage import materialize
 from cabinreel.operators.skew import SkewJoin
+from cabinreel.runtime.lineage import materialize, written_copy
 
 # A region is a bit mask in a bigint. So few leaders that all their regions fit always work.
 _MOST_LEADERS = 62
@@ -34,7 +34,7 @@ def greedy_cover(
     after any picks among them. Gains never grow, so a leader is the true next pick for as long as
     it beats what the best other set offered at the start of the pass.
     """
-    uncovered = materialize(members.select(set_id, element))
+    uncovered = written_copy(members.select(set_id, element))
     by_element = SkewJoin(uncovered, element)
     chosen: list[_Offer] = []
     while len(chosen) < picks:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabinreel.operators.lineage import materialize
 from cabinreel.operators.skew import SkewJoin
+from cabinreel.runtime.lineage import materialize, written_copy
 
 
 def dense_core(edges: DataFrame, left: str, left_min: int, right: str, right_min: int) -> DataFrame:
@@ -14,14 +14,14 @@ def dense_core(edges: DataFrame, left: str, left_min: int, right: str, right_min
     sets only shrink, so an unchanged count means that nothing changed. A pass stores node ids
     only; the edges are rewritten when half of the nodes have gone.
     """
-    edges = materialize(edges)
+    edges = written_copy(edges)
     by_left, by_right = SkewJoin(edges, left), SkewJoin(edges, right)
     standing = materialize(_with_degree(edges, left, left_min))
     count, count_at_rewrite = standing.count(), float("inf")
     while True:
         kept = by_left.look_up(edges, standing, "left_semi")
         if count <= count_at_rewrite / 2:
-            edges = kept = materialize(kept)
+            edges = kept = written_copy(kept)
             count_at_rewrite = count
         kept = by_right.look_up(kept, _with_degree(kept, right, right_min), "left_semi")
         standing = materialize(_with_degree(kept, left, left_min))

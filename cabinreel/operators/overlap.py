@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabinreel.operators.lineage import materialize
 from cabinreel.operators.ranking import top_per_group
 from cabinreel.operators.skew import SkewJoin
+from cabinreel.runtime.lineage import materialize, written_copy
 
 
 def count_meetings(
@@ -64,13 +64,13 @@ def _visits(
     one that its reach extends to, so two close rows share the home cell of either.
     """
     if within is None:
-        visits = materialize(rows.selectExpr(f"{item} AS item", *place))
+        visits = written_copy(rows.selectExpr(f"{item} AS item", *place))
         return visits.selectExpr("*", "0 AS at", "true AS is_home"), list(place)
     column, distance = within
     width = 8 * distance + 1
     reach = f"sequence(floor((at - {distance}) / {width}), floor((at + {distance}) / {width}))"
     visits = (
-        materialize(rows.selectExpr(f"{item} AS item", *place, f"{column} AS at"))
+        written_copy(rows.selectExpr(f"{item} AS item", *place, f"{column} AS at"))
         .selectExpr("*", f"explode({reach}) AS span")
         .selectExpr("*", f"span = floor(at / {width}) AS is_home")
     )

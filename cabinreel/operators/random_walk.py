@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabinreel.operators.lineage import materialize
 from cabinreel.operators.skew import SkewJoin
 from cabinreel.operators.totals import with_totals
+from cabinreel.runtime.lineage import materialize, written_copy
 
 _STEPS_PER_CHECKPOINT = 2
 
@@ -19,7 +19,7 @@ def walk_with_restart(
     scores. In a step every score is split evenly over the edges to the `via` side and evenly
     back, and the share `restart` returns to the seeds. Nodes are never paired with each other.
     """
-    edges = materialize(edges.select(node, via))
+    edges = written_copy(edges.select(node, via))
     by_node, by_via = SkewJoin(edges, node), SkewJoin(edges, via)
     scores = materialize(_starting_scores(edges, node, seeds))
     returning = scores.where("is_seed").selectExpr(

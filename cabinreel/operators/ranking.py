@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabinreel.operators.lineage import materialize
+from cabinreel.runtime.lineage import materialize
 
 Order = Sequence[Column | str]
 

@@ -15,10 +15,8 @@ _FLOAT_NOISE = 1e-13
 
 def sample_stddev(column: str) -> Column:
     """The sample standard deviation, exactly 0 for equal values however they are partitioned."""
-    deviation = F.stddev_samp(column)
-    least, greatest = F.min(column), F.max(column)
-    varies = greatest - least > F.abs(greatest) * _FLOAT_NOISE
-    return F.when(varies, deviation).when(deviation.isNotNull(), 0.0)
+    varies = f"max({column}) - min({column}) > abs(max({column})) * {_FLOAT_NOISE}"
+    return F.expr(f"stddev_samp({column}) * if({varies}, 1, 0)")
 
 
 def with_z_score(rows: DataFrame, column: str, name: str = "z_score") -> DataFrame:

@@ -8,8 +8,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabinreel.operators.lineage import materialize
 from cabinreel.operators.skew import SkewJoin
+from cabinreel.runtime.lineage import materialize, written_copy
 
 _PARITY_WORDS = ("parity_0", "parity_1", "parity_2", "parity_3")
 _IDENTITY = ("size", "hash_0", "hash_1")
@@ -26,7 +26,7 @@ def similar_sets(
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie in (0, 1]")
     ratio = Fraction(str(threshold))
-    members = materialize(rows.selectExpr(f"{owner} AS owner", f"{member} AS member").distinct())
+    members = written_copy(rows.selectExpr(f"{owner} AS owner", f"{member} AS member").distinct())
     sets = materialize(_describe_sets(members).where(F.col("size") >= min_size))
     distinct_sets = materialize(
         sets.groupBy(*_IDENTITY, *_PARITY_WORDS).agg(
@@ -70,7 +70,7 @@ def _prefixes(members: DataFrame, distinct_sets: DataFrame, ratio: Fraction) ->
     grades = members.groupBy("member").agg(F.expr(grade))
     by_owner = SkewJoin(members, "owner")
     compared = by_owner.look_up(members, distinct_sets.select("owner"), "left_semi")
-    graded = materialize(SkewJoin(members, "member").look_up(compared, grades))
+    graded = written_copy(SkewJoin(members, "member").look_up(compared, grades))
     from_here_on = F.sum("count").over(Window.partitionBy("owner").orderBy(F.desc("grade")))
     # The smaller set of a pair must share more of itself, so a shorter prefix does for it.
     last_grades = (

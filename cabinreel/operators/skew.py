@@ -30,6 +30,7 @@ class SkewJoin:
     def __init__(self, facts: DataFrame, *keys: str):
         self._facts = facts
         self._keys = list(keys)
+        self._fingerprint = f"xxhash64({', '.join(keys)})"
         settings = facts.sparkSession.conf
         self._partitions = int(settings.get("spark.sql.shuffle.partitions"))
         self._broadcast_bytes = int(settings.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
@@ -64,12 +65,14 @@ class SkewJoin:
 
     @cached_property
     def _key_count(self) -> int:
-        return self._facts.select(*self._keys).distinct().count()
+        """The number of keys, counted without a shuffle and raised by five standard errors."""
+        counted = self._facts.selectExpr(f"approx_count_distinct({self._fingerprint}, 0.05)")
+        return ceil(counted.first()[0] * 1.25)
 
     @cached_property
     def _slices(self) -> Column:
         """Into how many slices a row's key is cut. A sketch finds hot keys without a shuffle."""
-        fingerprint = f"xxhash64({', '.join(self._keys)})"
+        fingerprint = self._fingerprint
         rows, heaviest = (
             self._facts.selectExpr(f"{fingerprint} AS key")
             .selectExpr("count(*)", f"approx_top_k(key, {_MAX_HOT_KEYS}, {_SKETCH_SIZE})")

@@ -1,15 +1,13 @@
 """Whole-table aggregates as columns, by scalar subquery: no join, and nothing is collected."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 
 def beside(rows: DataFrame, *one_row_tables: DataFrame) -> DataFrame:
     """Append the columns of one-row tables to every row."""
-    for table in one_row_tables:
-        packed = table.select(F.struct("*")).scalar()
-        rows = rows.withColumn("_packed", packed).select("*", "_packed.*").drop("_packed")
-    return rows
+    packed = {f"_packed_{n}": table for n, table in enumerate(one_row_tables)}
+    values = {name: table.selectExpr("struct(*)").scalar() for name, table in packed.items()}
+    return rows.withColumns(values).select("*", *(f"{name}.*" for name in packed)).drop(*packed)
 
 
 def with_totals(rows: DataFrame, **aggregates: Column) -> DataFrame:

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from cabinreel.functions.nulls import known
 from cabinreel.functions.stars import GEMS, GemRule
 from cabinreel.operators.components import connected_components
-from cabinreel.operators.lineage import materialize
 from cabinreel.operators.overlap import count_meetings
 from cabinreel.operators.set_similarity import similar_sets
 from cabinreel.operators.skew import SkewJoin
 from cabinreel.plans.anomalies.detectors import Z_LIMIT, count_ratings, score_user_volume
 from cabinreel.plans.layers.silver import silver_ratings
+from cabinreel.runtime.lineage import materialize, written_copy
 from cabinreel.sources.tables import PAIR, read_table
 
 
@@ -81,8 +81,8 @@ def compare_without_flagged(
     ratings: DataFrame, z_limit: float = Z_LIMIT, rule: GemRule = GEMS
 ) -> DataFrame:
     """For movies that a flagged user rated: count, mean and gem status with and without them."""
-    ratings = materialize(ratings.select(*PAIR, "rating"))
-    flagged = score_user_volume(ratings, z_limit).where("is_anomaly")
+    ratings = written_copy(ratings.select(*PAIR, "rating"))
+    flagged = materialize(score_user_volume(ratings, z_limit).where("is_anomaly"))
     clean_rating = F.when(F.isnull("is_anomaly"), F.col("rating"))
     return (
         SkewJoin(ratings, "user_id")

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from cabinreel.functions.times import utc_date
 from cabinreel.operators.histogram import histogram
-from cabinreel.operators.lineage import materialize
 from cabinreel.operators.scoring import with_z_score
 from cabinreel.plans.layers.gold import summarise_movies
 from cabinreel.plans.layers.silver import silver_ratings
+from cabinreel.runtime.lineage import materialize, written_copy
 from cabinreel.sources.tables import read_table
 from cabinreel.sources.warehouse import Warehouse
 
@@ -120,7 +120,7 @@ def suspicious_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the scores of the three standing checks and report how much each one flags."""
-    ratings = materialize(silver_ratings(spark, data_dir))
+    ratings = written_copy(silver_ratings(spark, data_dir))
     scores = store_scores(Warehouse(spark, output_dir), ratings, summarise_movies(ratings))
     return report_flags(scores)
 

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from cabinreel.functions.nulls import known
 from cabinreel.functions.times import utc_date
-from cabinreel.operators.lineage import materialize
 from cabinreel.operators.scoring import with_z_score
 from cabinreel.operators.skew import SkewJoin
 from cabinreel.operators.totals import with_totals
 from cabinreel.plans.anomalies.detectors import MIN_RATINGS_FOR_SPREAD, Z_LIMIT
 from cabinreel.plans.layers.silver import silver_ratings
+from cabinreel.runtime.lineage import materialize
 
 
 def score_rating_shapes(

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from cabinreel.functions.genres import STANDARD_GENRES
 from cabinreel.functions.stars import is_liked
 from cabinreel.operators.coverage import greedy_cover
-from cabinreel.operators.lineage import materialize
 from cabinreel.operators.skew import SkewJoin
 from cabinreel.plans.catalog.policy import DEFAULT_POLICY
 from cabinreel.plans.insights.gems import measure_genre_lift
 from cabinreel.plans.insights.genres import rank_genres_by_volume
 from cabinreel.plans.layers.gold import summarise_movies
 from cabinreel.plans.layers.silver import silver_ratings
+from cabinreel.runtime.lineage import materialize, written_copy
 from cabinreel.sources.tables import PAIR, read_table
 
 
@@ -56,7 +56,7 @@ def cover_most_users(
     ratings: DataFrame, movies: DataFrame, size: int = DEFAULT_POLICY.size
 ) -> DataFrame:
     """Pick listed movies in turn, each the one liked by most users who like no earlier pick."""
-    likes = materialize(ratings.where(is_liked()).select(*PAIR))
+    likes = written_copy(ratings.where(is_liked()).select(*PAIR))
     listed = SkewJoin(likes, "movie_id").join(likes, movies.select("movie_id"), "left_semi")
     picks = greedy_cover(listed, "movie_id", "user_id", size)
     return picks.withColumnsRenamed({"gain": "new_users", "covered": "covered_users"})

@@ -8,13 +8,13 @@ from cabinreel.functions.stars import is_liked
 from cabinreel.functions.times import SECONDS_PER_DAY
 from cabinreel.operators.histogram import histogram
 from cabinreel.operators.latest import keep_latest
-from cabinreel.operators.lineage import materialize
 from cabinreel.operators.totals import with_totals
 from cabinreel.plans.catalog.policy import DEFAULT_POLICY, CatalogPolicy
 from cabinreel.plans.catalog.selection import choose_catalog, inflight_catalog
 from cabinreel.plans.insights.audience import find_favourite_genres
 from cabinreel.plans.layers.gold import summarise_movies
 from cabinreel.plans.layers.silver import bridge_genres, silver_ratings, with_timestamp
+from cabinreel.runtime.lineage import materialize, written_copy
 from cabinreel.sources.tables import PAIR, RATING_VERSION, read_table
 
 
@@ -134,7 +134,7 @@ def catalog_score_histogram(spark: SparkSession, data_dir: str, bins: int = 20)
 
 def catalog_audience_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each kind of taste, the share of its users who like at least one catalog movie."""
-    ratings = materialize(silver_ratings(spark, data_dir))
+    ratings = written_copy(silver_ratings(spark, data_dir))
     movies = read_table(spark, data_dir, "movies")
     catalog = choose_catalog(materialize(summarise_movies(ratings)), movies)
     return measure_reach(catalog, ratings, movies)

@@ -6,12 +6,14 @@ so only that many places of a queue matter. One pass over all movies cuts the qu
 length, and the sections are then served from this shortlist, whose size the policy fixes.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinreel.functions.genres import genres_among
+from cabinreel.functions.nulls import known
 from cabinreel.functions.text import release_year
-from cabinreel.operators.lineage import materialize
 from cabinreel.operators.ranking import top_per_group
 from cabinreel.operators.scoring import with_min_max_blend
 from cabinreel.operators.totals import beside
@@ -19,6 +21,7 @@ from cabinreel.plans.catalog.policy import DEFAULT_POLICY, CatalogPolicy
 from cabinreel.plans.insights.releases import find_cutoff
 from cabinreel.plans.layers.gold import summarise_movies
 from cabinreel.plans.layers.silver import silver_ratings
+from cabinreel.runtime.lineage import materialize
 from cabinreel.sources.tables import read_table
 
 RECENT, GEM, QUOTA, BACKFILL = "recent_blockbuster", "hidden_gem", "quota", "backfill"
@@ -49,13 +52,25 @@ def pick_movies(
     """
     cutoff = find_cutoff(summary, "last_rated", policy.recent_years)
     shortlist = _shortlist(beside(score_movies(summary, movies, policy), cutoff), policy)
-    for step, slots in _slots_by_step(policy).items():
-        shortlist = _serve(shortlist, step, slots)
-    quota_genres = F.array_join(F.sort_array(F.collect_list("genre")), "|")
+    quota_takes = _first_in("q.genre", "q.slots", "recent || gems")
+    open_slots = f"{policy.fill_slots} - size(by_quota)"
+    steps = {
+        "recent": _first_in("'|recent'", policy.recent_slots, "array()"),
+        "gems": _first_in("'|gems'", policy.gem_slots, "recent"),
+        "by_genre": f"transform(quotas, q -> struct(q.genre AS genre, {quota_takes} AS movies))",
+        "by_quota": "array_distinct(flatten(by_genre.movies))",
+        "backfill": _first_in("'|all'", open_slots, "recent || gems || by_quota"),
+    }
+    served = shortlist.withColumn("quotas", _quotas(policy))
+    for name, picks in steps.items():
+        served = served.withColumn(name, F.expr(picks))
+    named = f"'{RECENT}', recent, '{GEM}', gems, '{QUOTA}', by_quota, '{BACKFILL}', backfill"
+    takers = "array_join(filter(by_genre, g -> array_contains(g.movies, movie)).genre, '|')"
     return (
-        shortlist.where("is_picked")
-        .groupBy(*_SCORED, "picked_by")
-        .agg(F.when(F.count("genre") > 0, quota_genres).alias("quota_genres"))
+        served.selectExpr("by_genre", f"stack(4, {named}) AS (picked_by, movies)")
+        .withColumn("movie", F.explode("movies"))
+        .selectExpr("movie.*", "picked_by", f"if(picked_by = '{QUOTA}', {takers}, NULL)")
+        .toDF(*_SCORED, "picked_by", "quota_genres")
     )
 
 
@@ -73,61 +88,39 @@ def choose_catalog(
 
 
 def _shortlist(candidates: DataFrame, policy: CatalogPolicy) -> DataFrame:
-    """The head of every queue. A queue is a step in `picked_by` and, for quotas, a `genre`."""
+    """One row whose `entries` are the heads of all queues: `size * (quotas + 3)` at most.
+
+    A queue is named by its genre, or else begins with a pipe, which no label can contain.
+    """
     is_recent_hit = (release_year() >= F.col("cutoff_year")) & (
         F.col("rating_count") >= policy.recent_min_ratings
     )
-    steps = F.array(
-        F.when(is_recent_hit, RECENT),
-        F.when(policy.gem_rule.holds(), GEM),
-        F.when(F.size("quota_labels") > 0, QUOTA),
-        F.lit(BACKFILL),
-    )
-    step = F.col("picked_by")
-    queued = (
-        candidates.withColumn("quota_labels", genres_among(policy.quotas))
-        .withColumn("picked_by", F.explode(steps))
-        .where(step.isNotNull())
-        .withColumn("genre", F.explode_outer(F.when(step == QUOTA, F.col("quota_labels"))))
-        .select(*_SCORED, "picked_by", "genre")
+    sections = F.array(
+        F.when(is_recent_hit, "|recent"), F.when(policy.gem_rule.holds(), "|gems"), F.lit("|all")
     )
+    queue = F.explode(F.concat(sections, genres_among(policy.quotas))).alias("queue")
+    queued = candidates.select(*_SCORED, queue).where(known("queue"))
     # Gems queue by their mean alone, since being little known is what makes them gems.
     order = [
-        F.when(step == GEM, F.col("avg_rating")).otherwise(F.col("composite_score")).desc(),
-        F.when(step != GEM, F.col("rating_count")).desc(),
+        F.expr("if(queue = '|gems', avg_rating, composite_score)").desc(),
+        F.expr("if(queue = '|gems', 0, rating_count)").desc(),
         "movie_id",
     ]
-    heads = top_per_group(queued, ["picked_by", "genre"], order, policy.size, "place")
-    # At most size * (quotas + 3) rows. In one partition the steps need no further shuffle.
-    return heads.repartition(1).withColumn("is_picked", F.lit(False))
-
-
-def _slots_by_step(policy: CatalogPolicy) -> dict[str, Column]:
-    """How many movies each queue of a step may take, in the order the steps are served."""
-    quota = F.lit(0)
-    for genre, slots in policy.quotas.items():
-        quota = F.when(F.col("genre") == genre, slots).otherwise(quota)
-    taken_by_quota = F.expr(f"if(is_picked AND picked_by = '{QUOTA}', movie_id, NULL)")
-    filled = F.size(F.collect_set(taken_by_quota).over(Window.partitionBy()))
-    return {
-        RECENT: F.lit(policy.recent_slots),
-        GEM: F.lit(policy.gem_slots),
-        QUOTA: quota,
-        BACKFILL: policy.fill_slots - filled,
-    }
+    heads = top_per_group(queued, ["queue"], order, policy.size, "place")
+    entry = f"struct(place, queue, struct({', '.join(_SCORED)}) AS movie)"
+    return heads.selectExpr(f"sort_array(collect_list({entry})) AS entries")
 
 
-def _serve(shortlist: DataFrame, step: str, slots: Column) -> DataFrame:
-    """Pick the first `slots` movies that no earlier step took from each queue of `step`."""
-    is_free = "NOT bool_or(is_picked) OVER (PARTITION BY movie_id)"
-    turn = "count_if(is_free) OVER (PARTITION BY picked_by, genre ORDER BY place)"
-    is_picked = f"is_picked OR (picked_by = '{step}' AND is_free AND turn <= slots)"
-    return (
-        shortlist.withColumns({"is_free": F.expr(is_free), "slots": slots})
-        .withColumn("turn", F.expr(turn))
-        .withColumn("is_picked", F.expr(is_picked))
-        .drop("is_free", "slots", "turn")
-    )
+def _first_in(queue: str, slots: int | str, taken: str) -> str:
+    """SQL for the first `slots` movies of a queue that are not in the list `taken`."""
+    waiting = f"filter(entries, entry -> entry.queue = {queue}).movie"
+    return f"slice(array_except({waiting}, {taken}), 1, {slots})"
+
+
+def _quotas(policy: CatalogPolicy) -> Column:
+    """The quotas as a list in the order of their genres."""
+    listed = [{"genre": genre, "slots": slots} for genre, slots in sorted(policy.quotas.items())]
+    return F.from_json(F.lit(json.dumps(listed)), "array<struct<genre: string, slots: int>>")
 
 
 def composite_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from cabinreel.functions.nulls import known
-from cabinreel.operators.concurrency import run_together
 from cabinreel.plans.anomalies.detectors import report_flags, store_scores
 from cabinreel.plans.catalog.selection import choose_catalog
 from cabinreel.plans.insights.gems import list_gems, measure_genre_lift
@@ -14,6 +13,7 @@ from cabinreel.plans.insights.releases import list_recent_releases
 from cabinreel.plans.layers.bronze import store_bronze
 from cabinreel.plans.layers.gold import build_gold, summarise_movies
 from cabinreel.plans.layers.silver import clean_movies, report_cleansing, store_silver
+from cabinreel.runtime.concurrency import run_together
 from cabinreel.sources.csv_files import export_path
 from cabinreel.sources.tables import EXPORT_TABLES, PAIR
 from cabinreel.sources.warehouse import Warehouse

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabinreel.operators.lineage import scratch_path
-from cabinreel.sources.files import matching_paths
+from cabinreel.runtime.files import matching_paths
+from cabinreel.runtime.lineage import write_scratch
 
 FIRST_LOAD = 0
 
@@ -21,9 +21,8 @@ def split_by_delivery(rows: DataFrame) -> dict[int, DataFrame]:
     each, and joins a small one to a stored table without shuffling that table.
     """
     spark = rows.sparkSession
-    folder = scratch_path(spark, "deliveries")
     filed = rows.withColumn("delivery", F.col("batch_no")).hint("rebalance", "delivery")
-    filed.write.partitionBy("delivery").parquet(folder)
+    folder = write_scratch(filed, "delivery")
     paths = {int(path.rpartition("=")[2]): path for path in matching_paths(spark, f"{folder}/*=*")}
     return {batch: spark.read.schema(rows.schema).parquet(paths[batch]) for batch in sorted(paths)}
 

@@ -5,12 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cabinreel.functions.nulls import known
-from cabinreel.operators.concurrency import run_in_lanes, run_together
-from cabinreel.operators.lineage import materialize, scratch_path
 from cabinreel.plans.incremental.deliveries import pending_deliveries
 from cabinreel.plans.incremental.movies import MovieStore
 from cabinreel.plans.incremental.ratings import RatingStore, RatingTally
 from cabinreel.plans.layers.gold import count_tags, spread_over_genres
+from cabinreel.runtime.concurrency import run_in_lanes, run_together
+from cabinreel.runtime.lineage import materialize, scratch_path
 from cabinreel.sources.keyed_tables import UpsertTable
 from cabinreel.sources.tables import read_table
 

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from cabinreel.functions.genres import listed_genres
 from cabinreel.functions.nulls import known
-from cabinreel.operators.concurrency import run_in_lanes
-from cabinreel.operators.lineage import scratch_path
 from cabinreel.plans.incremental.deliveries import pending_deliveries
 from cabinreel.plans.layers.silver import clean_movies, with_release_year
+from cabinreel.runtime.concurrency import run_in_lanes
+from cabinreel.runtime.lineage import scratch_path
 from cabinreel.sources.keyed_tables import UpsertTable
 from cabinreel.sources.tables import read_table
 

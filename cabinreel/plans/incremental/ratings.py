@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabinreel.functions.times import instant
-from cabinreel.operators.lineage import scratch_path
 from cabinreel.plans.incremental.deliveries import FIRST_LOAD, split_by_delivery, updates_after
+from cabinreel.runtime.lineage import scratch_path
 from cabinreel.sources.keyed_tables import CounterTable, UpsertTable
 from cabinreel.sources.tables import PAIR, RATING_VERSION, read_table
 

@@ -10,11 +10,11 @@ from cabinreel.functions.nulls import known
 from cabinreel.functions.stars import is_liked
 from cabinreel.functions.times import instant, utc_date, utc_year
 from cabinreel.operators.daily_series import fill_missing_days
-from cabinreel.operators.lineage import materialize
 from cabinreel.operators.scoring import sample_stddev
 from cabinreel.operators.skew import SkewJoin
 from cabinreel.plans.layers.gold import with_tag_count
 from cabinreel.plans.layers.silver import silver_ratings
+from cabinreel.runtime.lineage import written_copy
 from cabinreel.sources.tables import PAIR, read_table
 
 # A theta sketch keeps the 2^14 smallest hashes. It is exact up to that many users, errs by about
@@ -43,7 +43,7 @@ def find_favourite_genres(ratings: DataFrame, movies: DataFrame, **also: Column)
 
 def profile_users(ratings: DataFrame, movies: DataFrame, tags: DataFrame) -> DataFrame:
     """One row per user with a rating: activity, level, spread, favourite genre and tagging."""
-    ratings = materialize(ratings.where(known("rating")))
+    ratings = written_copy(ratings.where(known("rating")))
     habits = ratings.groupBy("user_id").agg(
         F.count("*").alias("rating_count"),
         F.avg("rating").alias("avg_rating"),

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinreel.functions.stars import GEMS, GemRule, is_liked
-from cabinreel.operators.lineage import materialize
 from cabinreel.operators.random_walk import walk_with_restart
 from cabinreel.operators.totals import with_totals
 from cabinreel.plans.layers.gold import summarise_movies
 from cabinreel.plans.layers.silver import bridge_genres, silver_ratings
+from cabinreel.runtime.lineage import written_copy
 from cabinreel.sources.tables import PAIR, read_table
 
 
@@ -53,7 +53,7 @@ def walk_from_gems(
     ratings: DataFrame, rule: GemRule = GEMS, steps: int = 10, restart: float = 0.15
 ) -> DataFrame:
     """Score movies by a random walk that starts at the gems and moves through shared fans."""
-    ratings = materialize(ratings)
+    ratings = written_copy(ratings)
     gems = summarise_movies(ratings).where(rule.holds()).select("movie_id")
     fans = ratings.where(is_liked()).select(*PAIR)
     scores = walk_with_restart(fans, "movie_id", "user_id", gems, steps, restart)

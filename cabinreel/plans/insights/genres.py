@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from cabinreel.functions.genres import distinct_genres, genres_and_total
 from cabinreel.functions.nulls import known
 from cabinreel.functions.times import utc_year
-from cabinreel.operators.lineage import materialize
 from cabinreel.operators.ranking import top_per_group, top_rows
 from cabinreel.operators.totals import with_totals
 from cabinreel.plans.layers.gold import summarise_movies
 from cabinreel.plans.layers.silver import bridge_genres, silver_ratings, with_release_year
+from cabinreel.runtime.lineage import materialize
 from cabinreel.sources.tables import read_table
 
 TOP_GENRES = 10

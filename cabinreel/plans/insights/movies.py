@@ -7,12 +7,12 @@ from cabinreel.functions.nulls import known
 from cabinreel.functions.stars import GEMS, GemRule, is_liked
 from cabinreel.functions.times import instant, utc_year
 from cabinreel.operators.latest import keep_latest
-from cabinreel.operators.lineage import materialize
 from cabinreel.operators.overlap import count_meetings
 from cabinreel.operators.ranking import top_per_group
 from cabinreel.operators.skew import SkewJoin
 from cabinreel.plans.layers.gold import with_tag_count
 from cabinreel.plans.layers.silver import silver_ratings, with_release_year
+from cabinreel.runtime.lineage import materialize, written_copy
 from cabinreel.sources.tables import PAIR, RATING_VERSION, read_table
 from cabinreel.sources.warehouse import Warehouse
 
@@ -85,7 +85,7 @@ def count_shared_fans(ratings: DataFrame, min_shared: int = 5) -> DataFrame:
 
     The columns are `movie_id, fans, similar_movie_id, similar_fans, shared_fans`.
     """
-    likes = materialize(ratings.where(is_liked()).select(*PAIR))
+    likes = written_copy(ratings.where(is_liked()).select(*PAIR))
     fan_counts = likes.groupBy("movie_id").agg(F.count("*").alias("fans"))
     fan_counts = materialize(fan_counts.where(F.col("fans") >= min_shared))
     by_movie = SkewJoin(likes, "movie_id")

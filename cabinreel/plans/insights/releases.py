@@ -7,11 +7,11 @@ from cabinreel.functions.nulls import known
 from cabinreel.functions.text import title_without_year
 from cabinreel.functions.times import SECONDS_PER_DAY, instant, utc_year
 from cabinreel.operators.latest import keep_latest
-from cabinreel.operators.lineage import materialize
 from cabinreel.operators.totals import beside, with_totals
 from cabinreel.plans.insights.genres import count_by_movie_and_year
 from cabinreel.plans.layers.gold import summarise_movies
 from cabinreel.plans.layers.silver import silver_ratings, with_release_year, with_timestamp
+from cabinreel.runtime.lineage import materialize
 from cabinreel.sources.tables import PAIR, RATING_VERSION, read_table
 
 RECENT_YEARS = 1

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from cabinreel.functions.text import folded
 from cabinreel.operators.components import connected_components
-from cabinreel.operators.lineage import materialize
 from cabinreel.operators.skew import SkewJoin
+from cabinreel.runtime.lineage import materialize
 from cabinreel.sources.tables import read_table
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from cabinreel.functions.nulls import known
 from cabinreel.functions.stars import is_on_scale
-from cabinreel.operators.concurrency import run_together
-from cabinreel.operators.lineage import materialize
+from cabinreel.runtime.concurrency import run_together
+from cabinreel.runtime.lineage import materialize
 from cabinreel.sources.csv_files import DIALECT, is_incomplete, text_schema, typed_fields
 from cabinreel.sources.tables import COLUMNS, EXPORT_TABLES, read_table
 from cabinreel.sources.warehouse import Warehouse

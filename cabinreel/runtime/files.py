@@ -1,20 +1,22 @@
 """Looking at folders through Hadoop, so that every store that Spark can read is supported."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop `FileSystem` and `Path` of a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.exists(location)
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that a glob pattern matches."""
-    filesystem, location = _locate(spark, pattern)
+    filesystem, location = locate(spark, pattern)
     return [status.getPath().toString() for status in filesystem.globStatus(location) or []]

@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabinreel.runtime.files import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -37,12 +39,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def written_copy(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but through Parquet.
+    """Like `materialize`, but through Parquet; meant for tables as large as the ratings.
 
-    Writing costs a little more. In return readers skip columns, and the optimizer sees the real
-    size, whereas a checkpoint hands on an estimate that every join in a loop multiplies.
+    A write takes longer to start. In return the rows are smaller and faster to read, readers skip
+    columns, and the optimizer sees the real size, whereas a checkpoint hands on an estimate that
+    every join in a loop multiplies.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(write_scratch(rows))
+
+
+def write_scratch(rows: DataFrame, *partition_by: str) -> str:
+    """Write `rows` to a new folder, which is removed when this application ends."""
+    path = scratch_path(rows.sparkSession, "scratch")
+    rows.write.partitionBy(*partition_by).parquet(path)
+    filesystem, location = locate(rows.sparkSession, path)
+    filesystem.deleteOnExit(location)
+    return path

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabinreel.sources.files import matching_paths
+from cabinreel.runtime.files import matching_paths
 
 _MARKER = "/_SUCCESS"
 _ALWAYS_MARK = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}

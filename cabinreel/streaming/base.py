@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cabinreel.operators.lineage import scratch_path
+from cabinreel.runtime.lineage import scratch_path
 from cabinreel.sources.keyed_tables import UpsertTable
 from cabinreel.sources.tables import schema_of
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cabinreel.functions.times import SECONDS_PER_DAY
-from cabinreel.operators.concurrency import run_together
-from cabinreel.operators.lineage import materialize
 from cabinreel.operators.skew import SkewJoin
+from cabinreel.runtime.concurrency import run_together
+from cabinreel.runtime.lineage import materialize
 from cabinreel.sources.csv_files import FILE_OPTIONS, is_incomplete, text_schema, typed_fields
 from cabinreel.sources.keyed_tables import AppendTable, UpsertTable
 from cabinreel.sources.tables import schema_of

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from cabinreel.plans.layers.silver import clean_ratings
-from cabinreel.session import build_session
+from cabinreel.runtime.session import build_session
 from cabinreel.sources.tables import COLUMNS, schema_of
 from cabinreel.sources.versions import VersionedFolder
 

@@ -13,13 +13,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cabinreel.operators.as_of import join_as_of
-from cabinreel.operators.concurrency import run_in_lanes, run_together
 from cabinreel.operators.daily_series import fill_missing_days
 from cabinreel.operators.histogram import histogram
 from cabinreel.operators.latest import keep_latest
 from cabinreel.operators.ranking import number_rows, top_per_group
 from cabinreel.operators.scoring import sample_stddev, with_min_max_blend, with_z_score
 from cabinreel.operators.skew import BROADCAST_SETTING, SkewJoin
+from cabinreel.runtime.concurrency import run_in_lanes, run_together
 from tests.support import assert_rows, assert_same_table, executed_plan, frame, rows_of, settings
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from cabinreel.operators.lineage import CHECKPOINT_SETTING, shared_folder, written_copy
+from cabinreel.runtime.lineage import CHECKPOINT_SETTING, shared_folder, written_copy
 from cabinreel.sources.keyed_tables import AppendTable, CounterTable, UpsertTable
 from cabinreel.sources.warehouse import Warehouse
 from tests.support import assert_rows, frame, settings
