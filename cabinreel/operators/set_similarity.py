@@ -5,14 +5,14 @@ Sets stay as one row per member throughout, so a set may be of any size.
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabinreel.operators.copies import find_copies
 from cabinreel.operators.skew import SkewJoin
 from cabinreel.runtime.lineage import materialize, written_copy
 
 _PARITY_WORDS = ("parity_0", "parity_1", "parity_2", "parity_3")
-_IDENTITY = ("size", "hash_0", "hash_1")
 
 
 def similar_sets(
@@ -27,36 +27,23 @@ def similar_sets(
         raise ValueError("the threshold must lie in (0, 1]")
     ratio = Fraction(str(threshold))
     members = written_copy(rows.selectExpr(f"{owner} AS owner", f"{member} AS member").distinct())
-    sets = materialize(_describe_sets(members).where(F.col("size") >= min_size))
-    distinct_sets = materialize(
-        sets.groupBy(*_IDENTITY, *_PARITY_WORDS).agg(
-            F.min("owner").alias("owner"), F.count("*").alias("copies")
-        )
-    )
+    sets = find_copies(members, "owner", ["member"], min_size, **_parity_bitmap())
+    distinct_sets = sets.where("owner = representative")
     candidates = _candidates(materialize(_prefixes(members, distinct_sets, ratio)), ratio)
     equal = distinct_sets.where("copies > 1").selectExpr(
         "owner AS small", "owner AS large", "size AS shared", "1D AS similarity"
     )
     matches = materialize(_verify(candidates, members, ratio).unionByName(equal))
-    return _for_every_copy(matches, sets, distinct_sets)
+    return _for_every_copy(matches, sets.select("representative", "owner"))
 
 
-def _describe_sets(members: DataFrame) -> DataFrame:
-    """Per set its size, 128 bits of hash that identify it, and a bitmap with one flip a member."""
-    flips = [
-        F.expr(f"bit_xor(if(slot div 64 = {word}, shiftleft(1L, slot % 64), 0L)) AS {name}")
+def _parity_bitmap() -> dict[str, Column]:
+    """The words of a bitmap in which each member of a set flips one bit."""
+    slot = f"pmod(hash(member), {64 * len(_PARITY_WORDS)})"
+    return {
+        name: F.expr(f"bit_xor(if({slot} div 64 = {word}, shiftleft(1L, {slot} % 64), 0L))")
         for word, name in enumerate(_PARITY_WORDS)
-    ]
-    return (
-        members.withColumn("slot", F.expr(f"pmod(hash(member), {64 * len(_PARITY_WORDS)})"))
-        .groupBy("owner")
-        .agg(
-            F.expr("count(*) AS size"),
-            F.expr("bit_xor(xxhash64(member, 0)) AS hash_0"),
-            F.expr("bit_xor(xxhash64(1, member)) AS hash_1"),
-            *flips,
-        )
-    )
+    }
 
 
 def _prefixes(members: DataFrame, distinct_sets: DataFrame, ratio: Fraction) -> DataFrame:
@@ -132,11 +119,8 @@ def _verify(candidates: DataFrame, members: DataFrame, ratio: Fraction) -> DataF
     )
 
 
-def _for_every_copy(matches: DataFrame, sets: DataFrame, distinct_sets: DataFrame) -> DataFrame:
+def _for_every_copy(matches: DataFrame, copies: DataFrame) -> DataFrame:
     """Turn matches between representatives into matches between all the owners they stand for."""
-    representatives = distinct_sets.selectExpr(*_IDENTITY, "owner AS representative")
-    copies = SkewJoin(sets, *_IDENTITY).look_up(sets, representatives)
-    copies = materialize(copies.select("representative", "owner"))
     by_set = SkewJoin(copies, "representative")
     one_side = by_set.join(copies, matches.withColumn("representative", F.col("small"))).selectExpr(
         "large AS representative", "owner AS other", "small = large AS same", "shared", "similarity"

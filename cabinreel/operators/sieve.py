@@ -1,0 +1,23 @@
+"""A Bloom filter in DataFrame terms, to thin out a large table before a join shuffles it."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, words: int = 2**21) -> DataFrame:
+    """The rows that match `wanted` in its columns, and a few others, without shuffling `rows`.
+
+    Each key sets three bits in one of `words` 64-bit words, so no more than `words` rows are
+    broadcast however many keys there are. By default, ten million keys let about 1% of other rows
+    through. Spark's own runtime filter is not used here because it needs a filtered build side.
+    """
+    code = f"xxhash64({', '.join(wanted.columns)})"
+    word = f"pmod({code} >> 18, {words}) AS _word"
+    bits = " | ".join(f"shiftleft(1L, int(({code} >> {shift}) & 63))" for shift in (0, 6, 12))
+    bitmap = wanted.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _set"))
+    return (
+        rows.selectExpr("*", word, f"{bits} AS _bits")
+        .join(F.broadcast(bitmap), "_word")
+        .where("_set & _bits = _bits")
+        .select(*rows.columns)
+    )

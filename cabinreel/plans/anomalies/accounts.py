@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cabinreel.functions.nulls import known
 from cabinreel.functions.stars import GEMS, GemRule
 from cabinreel.operators.components import connected_components
+from cabinreel.operators.copies import find_copies
 from cabinreel.operators.overlap import count_meetings
 from cabinreel.operators.set_similarity import similar_sets
 from cabinreel.operators.skew import SkewJoin
@@ -101,20 +102,37 @@ def compare_without_flagged(
 
 
 def find_rings(ratings: DataFrame, min_movies: int = 5, max_gap_s: int = 60) -> DataFrame:
-    """Connect users who gave `min_movies` the same rating within `max_gap_s` of each other."""
-    timed = ratings.where(known("rating", "ts")).withColumn("epoch_s", F.unix_seconds("ts"))
+    """Connect users who gave `min_movies` the same rating within `max_gap_s` of each other.
+
+    Accounts with identical histories are each other's partners and have the same other partners.
+    One of them is compared for all, so a farm of copies is counted without being paired up.
+    """
+    timed = written_copy(
+        ratings.where(known("rating", "ts")).selectExpr(*PAIR, "rating", "unix_seconds(ts) AS time")
+    )
+    accounts = find_copies(timed, "user_id", ["movie_id", "rating", "time"], min_movies)
+    originals = accounts.where("user_id = representative").select("user_id", "copies")
+    compared = SkewJoin(timed, "user_id").look_up(timed, originals, "left_semi")
+    meetings = count_meetings(
+        compared, "user_id", ["movie_id", "rating"], min_movies, within=("time", max_gap_s)
+    )
     partners = materialize(
-        count_meetings(
-            timed, "user_id", ["movie_id", "rating"], min_movies, within=("epoch_s", max_gap_s)
-        )
+        meetings.selectExpr("stack(2, item_a, item_b, item_b, item_a) AS (user_id, representative)")
+    )
+    beyond_copies = (
+        SkewJoin(partners, "user_id")
+        .join(partners, originals)
+        .groupBy("representative")
+        .agg(F.sum("copies").alias("others"))
     )
     partner_counts = (
-        partners.select(F.explode(F.array("item_a", "item_b")).alias("node"))
-        .groupBy("node")
-        .agg(F.count("*").alias("partner_count"))
+        SkewJoin(accounts, "representative")
+        .look_up(accounts, beyond_copies, "left")
+        .selectExpr("user_id AS node", "copies - 1 + coalesce(others, 0) AS partner_count")
     )
+    ties = partners.unionByName(accounts.select("user_id", "representative"))
     return (
-        connected_components(partners, "item_a", "item_b")
+        connected_components(ties, "user_id", "representative")
         .join(partner_counts, "node")
         .selectExpr("node AS user_id", "component AS ring_id", "size AS ring_size", "partner_count")
     )

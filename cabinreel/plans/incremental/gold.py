@@ -76,8 +76,8 @@ class GoldStore:
 
     def _refresh(self, tag_counts: DataFrame, batch_no: int) -> None:
         """Replace all rows of the affected movies. A null genre marks one without labels."""
-        rerated = self._ratings.changes_in(batch_no).select("movie_id")
-        affected = rerated.union(self._movies.changes_in(batch_no).select("movie_id")).distinct()
+        relisted = self._movies.changes_in(batch_no).select("movie_id")
+        affected = self._tally.moved_in(batch_no).union(relisted)
         per_movie = (
             self._tally.metrics_of(affected, as_of=batch_no)
             .join(self._movies.table.read_keys(affected, as_of=batch_no), "movie_id")

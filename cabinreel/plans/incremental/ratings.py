@@ -108,6 +108,10 @@ class RatingTally:
         steps = moves.groupBy("movie_id", "rating").agg(F.sum("step").alias("raters"))
         self.table.commit(steps.where("raters <> 0"), batch_no)
 
+    def moved_in(self, batch_no: int) -> DataFrame:
+        """The `movie_id` of every count that one batch changed."""
+        return self.table.read_batches(batch_no, batch_no).select("movie_id")
+
     def metrics_of(self, movie_ids: DataFrame, as_of: int | None = None) -> DataFrame:
         """`rating_count` and `avg_rating` of those of `movie_ids` that anyone has rated."""
         return (

@@ -13,10 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cabinreel.operators.sieve import sieve
+from cabinreel.runtime.files import size_in_bytes
 from cabinreel.sources.versions import Version, VersionedFolder
 
 _SNAPSHOT = "snapshot"
 _BATCH = "batch"
+_SIEVE_ABOVE_BYTES = 32 * 2**20
 
 
 def _batch_no(version: Version) -> int:
@@ -69,9 +72,15 @@ class KeyedTable(ABC):
         return rows.drop("_batch")
 
     def read_keys(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
-        """The rows that match `wanted` in some or all key columns, now or after batch `as_of`."""
-        rows = self._scan(self._live_versions(as_of)).join(wanted, wanted.columns, "left_semi")
-        return self._combine(rows).drop("_batch")
+        """The rows that match `wanted` in some or all key columns, now or after batch `as_of`.
+
+        A large table is sieved as it is read, so little more than those rows is shuffled.
+        """
+        live = self._live_versions(as_of)
+        rows = self._scan(live)
+        if sum(size_in_bytes(self._spark, version.path) for version in live) > _SIEVE_ABOVE_BYTES:
+            rows = sieve(rows, wanted)
+        return self._combine(rows.join(wanted, wanted.columns, "left_semi")).drop("_batch")
 
     def read_batches(self, first: int, last: float = math.inf) -> DataFrame:
         """The rows that the batches from `first` to `last` wrote."""

@@ -6,7 +6,6 @@ has to be deleted. A table has one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,11 +36,11 @@ class VersionedFolder:
         """The completed writes, oldest first."""
         return self._list(_MARKER)
 
-    def add(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> Version:
+    def add(self, rows: DataFrame, label: str) -> Version:
         """Write `rows` under a number above all others, abandoned writes included."""
         number = max((version.number for version in self._list("")), default=0) + 1
         path = f"{self.path}/v{number:06d}-{label}"
-        rows.write.options(**_ALWAYS_MARK).partitionBy(*partition_by).parquet(path)
+        rows.write.options(**_ALWAYS_MARK).parquet(path)
         return Version(number, label, path)
 
     def _list(self, holding: str) -> list[Version]:

@@ -1,6 +1,6 @@
 """Named result tables that are replaced as a whole."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,15 +22,15 @@ class Warehouse:
         self.root = root or scratch_path(spark, "output")
         self._edition = edition
 
-    def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's content and return what is stored."""
         folder = self._folder(name)
         finished = folder.finished() if self._edition else []
         if finished and finished[-1].label == self._edition:
             version = finished[-1]
         else:
-            version = folder.add(rows, self._edition or "full", partition_by)
-        return self.spark.read.schema(rows.schema).parquet(version.path).select(*rows.columns)
+            version = folder.add(rows, self._edition or "full")
+        return self.spark.read.schema(rows.schema).parquet(version.path)
 
     def publish_all(self, layer: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Publish independent tables side by side, each as `<layer>/<name>`."""

@@ -53,9 +53,8 @@ class MovieMetrics(StreamJob):
     def _merge(self, events: DataFrame, step: int) -> None:
         self._ratings.merge(events, step)
         self._tally.apply(self._ratings.changes_in(step), step)
-        moved = self._tally.table.read_batches(step, step).select("movie_id").distinct()
-        metrics = self._tally.metrics_of(moved).withColumn("is_gem", self._rule.holds())
-        self._metrics.commit(metrics, step)
+        metrics = self._tally.metrics_of(self._tally.moved_in(step))
+        self._metrics.commit(metrics.withColumn("is_gem", self._rule.holds()), step)
 
 
 def stream_latest_ratings(

@@ -135,10 +135,10 @@ def failing_write(table: str, batch_no: int) -> Iterator[None]:
     """Within a `with` block, storing this batch in the table of this name raises `OSError`."""
     add = VersionedFolder.add
 
-    def add_or_fail(folder, rows, label, *layout, **named_layout):
+    def add_or_fail(folder, rows, label):
         if folder.path.endswith(f"/{table}") and label == f"batch-{batch_no}":
             raise OSError("the storage went away")
-        return add(folder, rows, label, *layout, **named_layout)
+        return add(folder, rows, label)
 
     with mock.patch.object(VersionedFolder, "add", add_or_fail):
         yield

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from cabinreel.runtime.lineage import CHECKPOINT_SETTING, shared_folder, written_copy
 from cabinreel.sources.keyed_tables import AppendTable, CounterTable, UpsertTable
 from cabinreel.sources.warehouse import Warehouse
-from tests.support import assert_rows, frame, settings
+from tests.support import assert_rows, assert_same_table, executed_plan, frame, settings
 
 SCHEMA = "key int, value bigint"
 
@@ -58,6 +58,16 @@ def test_upserts_replace_all_rows_of_a_key_across_snapshots(spark, tmp_path):
     assert_rows(table.read_batches(2, 5), [(1, 2), (3, 5)])
 
 
+def test_a_large_table_is_sieved_but_looked_up_exactly(strained_spark, tmp_path):
+    table = UpsertTable(strained_spark, str(tmp_path), SCHEMA, ["key"])
+    rows = strained_spark.range(3_500_000).selectExpr("int(id) AS key", "xxhash64(id) AS value")
+    table.commit(rows, 0)
+    wanted = rows.where("key < 300")
+    found = table.read_keys(wanted.select("key"))
+    assert_same_table(found, wanted)
+    assert "BroadcastHashJoin [_word" in executed_plan(found)
+
+
 def test_counters_add_each_batch_once(spark, tmp_path):
     table = CounterTable(spark, str(tmp_path), SCHEMA, ["key"], batches_per_snapshot=1)
     for batch_no in (0, 1, 1, 2, 0, 3):
