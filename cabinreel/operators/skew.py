@@ -42,7 +42,9 @@ class SkewJoin:
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a salted {how} join would repeat unmatched rows")
         slices = self._slices
-        lot = F.xxhash64(*facts.columns, F.spark_partition_id())
+        # A recomputed sum can differ in its last bit, which would deal its row elsewhere.
+        exact = [name for name, kind in facts.dtypes if kind not in ("float", "double")]
+        lot = F.xxhash64(*exact, F.spark_partition_id())
         dealt = facts.withColumn("_salt", F.pmod(lot, slices).cast("int"))
         copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
         return dealt.join(copied, [*self._keys, "_salt"], how).drop("_salt")

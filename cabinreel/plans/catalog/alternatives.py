@@ -1,5 +1,9 @@
 """Other ways to fill the catalog, to weigh the fixed policy against."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +11,8 @@ from cabinreel.functions.genres import STANDARD_GENRES
 from cabinreel.functions.stars import is_liked
 from cabinreel.operators.coverage import greedy_cover
 from cabinreel.operators.skew import SkewJoin
-from cabinreel.plans.catalog.policy import DEFAULT_POLICY
+from cabinreel.plans.catalog.policy import DEFAULT_POLICY, CatalogPolicy
+from cabinreel.plans.catalog.selection import pick_movies
 from cabinreel.plans.insights.gems import measure_genre_lift
 from cabinreel.plans.insights.genres import rank_genres_by_volume
 from cabinreel.plans.layers.gold import summarise_movies
@@ -62,12 +67,49 @@ def cover_most_users(
     return picks.withColumnsRenamed({"gain": "new_users", "covered": "covered_users"})
 
 
+def vary_weights(
+    summary: DataFrame,
+    movies: DataFrame,
+    quality_percents: Sequence[int] = (20, 40, 80),
+    policy: CatalogPolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Choose the catalog under other blends, and count the policy's own picks that each keeps."""
+    blends = [
+        replace(policy, quality_weight=percent / 100, popularity_weight=(100 - percent) / 100)
+        for percent in quality_percents
+    ]
+    catalogs = (
+        pick_movies(summary, movies, blend).withColumns(
+            {"quality_weight": F.lit(blend.quality_weight), "is_policy": F.lit(blend is policy)}
+        )
+        for blend in (policy, *blends)
+    )
+    return (
+        reduce(DataFrame.unionByName, catalogs)
+        .withColumn("is_kept", F.bool_or("is_policy").over(Window.partitionBy("movie_id")))
+        .groupBy("quality_weight", "is_policy")
+        .agg(
+            F.count("*").alias("movie_count"),
+            F.count_if("is_kept").alias("kept_movies"),
+            F.avg("avg_rating").alias("mean_avg_rating"),
+            F.median("rating_count").alias("median_rating_count"),
+        )
+        .orderBy("quality_weight")
+    )
+
+
 def proportional_genre_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genre quotas for the 80 fill slots as the ratings suggest them."""
     summary = materialize(summarise_movies(silver_ratings(spark, data_dir)))
     return derive_quotas(summary, read_table(spark, data_dir, "movies"))
 
 
+def catalog_weight_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the catalog hangs on weighing quality at 60% and popularity at 40%."""
+    summary = materialize(summarise_movies(silver_ratings(spark, data_dir)))
+    return vary_weights(summary, read_table(spark, data_dir, "movies"))
+
+
 def catalog_max_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """100 movies picked so that as many users as possible find at least one that they like."""
     return cover_most_users(silver_ratings(spark, data_dir), read_table(spark, data_dir, "movies"))

@@ -6,11 +6,7 @@ WITH popular AS (
 ),
 niches AS (
     SELECT genre FROM {{gem_genre_lift}} ANTI JOIN popular USING (genre)
-    WHERE over_representation > 1 AND genre IN (
-        'Action', 'Adventure', 'Animation', 'Children', 'Comedy', 'Crime', 'Documentary', 'Drama',
-        'Fantasy', 'Film-Noir', 'Horror', 'Musical', 'Mystery', 'Romance', 'Sci-Fi', 'Thriller',
-        'War', 'Western'
-    )
+    WHERE over_representation > 1 AND genre IN {{standard_genres}}
     ORDER BY over_representation DESC, genre
     LIMIT 2
 )

@@ -41,7 +41,10 @@ class GoldStore:
         movie_updates: DataFrame,
         tags: DataFrame,
     ) -> None:
-        """Apply the first load and every delivery that the gold table does not hold yet."""
+        """Apply the first load and every delivery that the gold table does not hold yet.
+
+        The ratings and the movies of a delivery must arrive together.
+        """
         offers, listings, tag_counts = run_together(
             self._spark,
             [
@@ -50,6 +53,9 @@ class GoldStore:
                 partial(materialize, count_tags(tags)),
             ],
         )
+        earliest = min({*offers, *listings}, default=None)
+        if earliest is not None and self._tally.table.has_batch(earliest):
+            raise ValueError(f"part of delivery {earliest} came after its turn; rebuild the table")
         # After a stop, the ratings and the movies may be ahead of the gold table.
         merged = self._ratings.table.batches() | self._movies.table.batches()
 

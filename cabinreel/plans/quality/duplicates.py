@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabinreel.functions.stars import GEMS, GemRule
 from cabinreel.functions.text import folded
 from cabinreel.operators.components import connected_components
 from cabinreel.operators.skew import SkewJoin
+from cabinreel.plans.layers.gold import summarise_movies
+from cabinreel.plans.layers.silver import clean_ratings
 from cabinreel.runtime.lineage import materialize
 from cabinreel.sources.tables import read_table
 
@@ -38,7 +41,36 @@ def group_duplicates(movies: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def pool_ratings(events: DataFrame, groups: DataFrame, rule: GemRule = GEMS) -> DataFrame:
+    """Metrics for each of `group_duplicates` as one movie, of which a user holds one rating.
+
+    `gem_listings` counts the group's ids that are gems by themselves. Splitting its ratings can
+    make a well-known movie look like a gem, or leave a real gem with too few.
+    """
+    grouped = materialize(SkewJoin(events, "movie_id").join(events, groups))
+    listings = (
+        summarise_movies(clean_ratings(grouped))
+        .join(groups, "movie_id")
+        .groupBy("group_id", "group_size")
+        .agg(F.count_if(rule.holds()).alias("gem_listings"))
+    )
+    as_one = clean_ratings(grouped.withColumn("movie_id", F.col("group_id")))
+    pooled = summarise_movies(as_one).select(
+        F.col("movie_id").alias("group_id"),
+        "rating_count",
+        "avg_rating",
+        rule.holds().alias("is_gem"),
+    )
+    return listings.join(pooled, "group_id")
+
+
 def duplicate_movie_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings that are the same movie, whose ratings are split between their ids."""
     movies, links = (read_table(spark, data_dir, table) for table in ("movies", "links"))
     return group_duplicates(movies, links)
+
+
+def pooled_duplicate_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean and gem status of each movie listed several times, with its ratings reunited."""
+    events = read_table(spark, data_dir, "ratings")
+    return pool_ratings(events, duplicate_movie_groups(spark, data_dir))

@@ -63,6 +63,15 @@ def test_a_withdrawn_value_leaves_the_mean_exact(spark, tmp_path):
     assert tally.metrics_of(frame(spark, "movie_id bigint", [(1,)])).first() == (1, 2, 4.0)
 
 
+def test_half_a_delivery_that_comes_after_its_turn_is_not_lost_silently(spark, tmp_path):
+    output_dir, new_ratings = str(tmp_path / "output"), [(1, 1, 4.0, 0, 1)]
+    ratings_only = write_tables(tmp_path / "a", rating_updates=new_ratings)
+    whole = write_tables(tmp_path / "b", rating_updates=new_ratings, movie_updates=[(1, "", "", 1)])
+    gold_incremental_refresh(spark, ratings_only, output_dir)
+    with pytest.raises(ValueError, match="delivery 1"):
+        gold_incremental_refresh(spark, whole, output_dir)
+
+
 def test_gold_refresh_writes_affected_movies_only(spark, tmp_path):
     data_dir = write_tables(
         tmp_path / "input",

@@ -14,12 +14,14 @@ from cabinreel.functions.genres import STANDARD_GENRES
 from cabinreel.models import bots, content, offsets, satisfaction, segments, volume_forecast
 from cabinreel.models.rating_model import rating_prediction
 from cabinreel.models.recommendations import user_recommendations
+from cabinreel.models.training_data import hold_out_newest
 from cabinreel.plans.catalog.policy import GENRE_QUOTAS, CatalogPolicy
 from cabinreel.plans.layers.gold import summarise_movies
 from cabinreel.plans.layers.silver import clean_ratings, silver_ratings, with_timestamp
 from cabinreel.sources.tables import read_table
 from tests.support import assert_rows, assert_same_table, frame, query_duckdb, ratings_of, rows_of
 
+PREDICTIONS = "movie_id bigint, segment int, share double, predicted double"
 SPLIT_RATINGS = """
     SELECT user_id, movie_id, rating,
         count(*) OVER (PARTITION BY user_id) >= 5 AND row_number() OVER (
@@ -261,13 +263,88 @@ def test_a_minority_is_served_before_the_majority_gets_more(spark):
     tastes = {1: (5.0, 2.0), 2: (4.9, 2.0), 3: (1.0, 5.0), 4: (1.5, 1.5)}
     rows = [(m, s, (0.8, 0.2)[s], stars[s]) for m, stars in tastes.items() for s in (0, 1)]
     chosen = satisfaction.maximise_satisfaction(
-        frame(spark, "movie_id bigint, segment int, share double, predicted double", rows),
+        frame(spark, PREDICTIONS, rows),
         frame(spark, "movies", [(1, None, None), (2, None, "A"), (3, None, "A"), (4, None, "B")]),
         CatalogPolicy(recent_slots=1, gem_slots=0, quotas={"B": 1, "Missing": 1}),
     )
     assert rows_of(chosen, "movie_id", "quota_genre") == [(4, "B"), (1, None), (3, None)]
 
 
+def test_satisfaction_picks_are_those_of_a_search_through_all_movies(spark):
+    stars, shares = np.random.default_rng(1).uniform(2, 5, (30, 3)), [0.5, 0.3, 0.2]
+    rows = [(m, s, shares[s], stars[m, s]) for m in range(30) for s in range(3)]
+    chosen = satisfaction.maximise_satisfaction(
+        frame(spark, PREDICTIONS, rows),
+        frame(spark, "movies", [(movie, None, None) for movie in range(30)]),
+        CatalogPolicy(recent_slots=8, gem_slots=0, quotas={}),
+    )
+
+    def value(catalog):
+        return 0.1 * np.log(np.exp(stars[catalog] / 0.1).sum(axis=0)) @ shares
+
+    picks = []
+    for _ in range(8):
+        picks.append(max(set(range(30)) - set(picks), key=lambda movie: value([*picks, movie])))
+    expected = [(n, picks[n - 1], value(picks[:n])) for n in range(1, 9)]
+    assert_rows(chosen.select("pick_no", "movie_id", "catalog_satisfaction"), expected)
+
+
+def test_segment_predictions_beat_the_movie_mean_on_held_out_ratings(spark, medium_dir):
+    movies = read_table(spark, medium_dir, "movies")
+    training, held_out = hold_out_newest(silver_ratings(spark, medium_dir))
+    users = segments.assign_segments(segments.profile_genres(training, movies))
+    errors = (
+        held_out.join(users, "user_id")
+        .join(satisfaction.predict_by_segment(training, users, movies), ["movie_id", "segment"])
+        .join(training.groupBy("movie_id").agg(F.avg("rating").alias("mean")), "movie_id")
+        .selectExpr("rating - predicted AS model", "rating - mean AS baseline")
+        .toPandas()
+    )
+    assert rmse(errors.model) < 0.98 * rmse(errors.baseline)
+
+
+@pytest.mark.parametrize(
+    ("job", "column", "bounds", "keys"),
+    [
+        (bots.bot_likelihood_scores, "bot_score", (0, 1), "SELECT DISTINCT user_id FROM ratings"),
+        (
+            segments.taste_segments,
+            "segment",
+            (0, 7),
+            "SELECT * FROM {{user_rating_counts}} WHERE rating_count >= 20",
+        ),
+        (
+            content.genre_prediction,
+            "predicted_genre",
+            ("Action", "Western"),
+            "SELECT DISTINCT movie_id FROM movies JOIN {{movie_top_tags}} USING (movie_id)",
+        ),
+        (
+            content.new_release_rating_forecast,
+            "predicted_rating",
+            (0.5, 5),
+            """
+            SELECT movie_id, coalesce(rating_count, 0) AS rating_count, avg_rating
+            FROM {{silver_movie_years}} LEFT JOIN {{movie_metrics}} USING (movie_id)
+            WHERE release_year >= (SELECT cutoff_year FROM {{recency_cutoff}})
+            """,
+        ),
+        (
+            volume_forecast.daily_volume_forecast,
+            "forecast_count",
+            (0, 100),
+            "SELECT date, rating_count FROM {{rolling_daily_anomalies}} ORDER BY 1 DESC LIMIT 56",
+        ),
+    ],
+    ids=["bots", "segments", "genres", "releases", "volume"],
+)
+def test_awkward_rows_all_get_a_value(strained_spark, awkward_dir, job, column, bounds, keys):
+    found = job(strained_spark, awkward_dir).toArrow()
+    expected = query_duckdb(awkward_dir, expand(keys))
+    assert_same_table(found.select(expected.column_names), expected)
+    assert all(bounds[0] <= value <= bounds[1] for (value,) in rows_of(found, column))
+
+
 def test_satisfaction_catalog_meets_every_quota(spark, medium_dir):
     chosen = satisfaction.satisfaction_optimal_catalog(spark, medium_dir).toPandas()
     in_quota = chosen.dropna(subset="quota_genre")

@@ -135,6 +135,19 @@ def test_salted_join_spreads_exact_copies(strained_spark):
         assert max(Counter(rows_of(joined.select(F.spark_partition_id()))).values()) < 2000
 
 
+def test_salt_does_not_depend_on_floating_point_error(strained_spark):
+    facts = strained_spark.range(0, 500, 1, 2).selectExpr("id % 2 AS key", "id")
+    by_key, keys = SkewJoin(facts, "key"), strained_spark.range(2).toDF("key")
+    with settings(strained_spark, UNCOALESCED):
+        first, retried = (
+            by_key.join(facts.withColumn("total", F.lit(total)), keys).select(
+                "id", F.spark_partition_id()
+            )
+            for total in (0.3, 0.1 + 0.2)
+        )
+        assert_same_table(first, retried)
+
+
 def test_sieve_keeps_all_wanted_rows_and_few_others(spark):
     rows = spark.range(50_000).selectExpr("id div 7 AS a", "id % 7 AS b", "id")
     passed = sieve(rows, rows.where("id < 5000").select("a", "b"), words=1024)
