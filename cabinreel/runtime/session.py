@@ -10,6 +10,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Iterative jobs checkpoint every pass; this lets Spark free those that are no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs repeat the same stages, so generated code is kept, and shared with streaming sessions.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression costs a dozen JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
