@@ -43,7 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name every job and say what it does")
     for name, purpose, source in (
-        ("run", "run one job and store its result", "folder of the input tables"),
+        ("run", "run one job and store its result", "folder of Parquet tables or of a CSV export"),
         ("all", "build all layers, reports and the catalog; resumes", "folder of a CSV export"),
         ("load", "load a CSV export into bronze tables", "folder of a CSV export"),
         ("ingest", "append the rating files not yet loaded", "folder in which CSV files arrive"),

@@ -12,7 +12,7 @@ from cabinreel.functions.nulls import known
 from cabinreel.operators.skew import SkewJoin
 from cabinreel.plans.layers.silver import silver_ratings
 from cabinreel.runtime.lineage import materialize, written_copy
-from cabinreel.sources.tables import PAIR
+from cabinreel.sources.schemas import PAIR
 
 _STEPS_PER_WRITE = 8
 _SMALLEST_ERROR = 1e-10

@@ -17,7 +17,8 @@ from cabinreel.operators.totals import beside
 from cabinreel.plans.insights.movies import count_shared_fans
 from cabinreel.plans.layers.silver import silver_ratings
 from cabinreel.runtime.lineage import materialize
-from cabinreel.sources.tables import PAIR, read_table
+from cabinreel.sources.schemas import PAIR
+from cabinreel.sources.tables import read_table
 
 # Imagined fans and favourites that say nothing, which damp evidence from few real ones.
 _PRIOR_FANS = 20

@@ -44,6 +44,10 @@ def forecast_last_days(
     calmed = first_fit + F.least(F.greatest(error, F.lit(-limit)), F.lit(limit))
     level = fit_linear(history.withColumn("level", calmed), list(features), "level", "weight")
 
+    # The mean of a logarithm lies below the logarithm of the mean, the more so on noisy days.
+    shortfall = recent.agg(F.ln(F.sum(F.exp(calmed)) / F.sum(F.exp(level)))).first()[0]
+    level += shortfall or 0.0
+
     # However steep the fitted growth, the forecast stays within e times the busiest known day.
     level = F.least(F.greatest(level, F.lit(0.0)), F.lit((top_level or 0.0) + 1))
     future = days.where("day_no > 0")

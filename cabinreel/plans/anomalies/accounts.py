@@ -17,7 +17,8 @@ from cabinreel.operators.skew import SkewJoin
 from cabinreel.plans.anomalies.detectors import Z_LIMIT, count_ratings, score_user_volume
 from cabinreel.plans.layers.silver import silver_ratings
 from cabinreel.runtime.lineage import materialize, written_copy
-from cabinreel.sources.tables import PAIR, read_table
+from cabinreel.sources.schemas import PAIR
+from cabinreel.sources.tables import read_table
 
 
 class _Screen(NamedTuple):

@@ -18,7 +18,8 @@ from cabinreel.plans.insights.genres import rank_genres_by_volume
 from cabinreel.plans.layers.gold import summarise_movies
 from cabinreel.plans.layers.silver import silver_ratings
 from cabinreel.runtime.lineage import materialize, written_copy
-from cabinreel.sources.tables import PAIR, read_table
+from cabinreel.sources.schemas import PAIR
+from cabinreel.sources.tables import read_table
 
 
 def derive_quotas(

@@ -15,7 +15,8 @@ from cabinreel.plans.insights.audience import find_favourite_genres
 from cabinreel.plans.layers.gold import summarise_movies
 from cabinreel.plans.layers.silver import bridge_genres, silver_ratings, with_timestamp
 from cabinreel.runtime.lineage import materialize, written_copy
-from cabinreel.sources.tables import PAIR, RATING_VERSION, read_table
+from cabinreel.sources.schemas import PAIR, RATING_VERSION
+from cabinreel.sources.tables import read_table
 
 
 def count_sections(catalog: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabinreel.functions.nulls import known
 from cabinreel.plans.anomalies.detectors import report_flags, store_scores
 from cabinreel.plans.catalog.selection import choose_catalog
 from cabinreel.plans.insights.gems import list_gems, measure_genre_lift
@@ -12,10 +11,11 @@ from cabinreel.plans.insights.genres import trace_top_genres
 from cabinreel.plans.insights.releases import list_recent_releases
 from cabinreel.plans.layers.bronze import store_bronze
 from cabinreel.plans.layers.gold import build_gold, summarise_movies
-from cabinreel.plans.layers.silver import clean_movies, report_cleansing, store_silver
+from cabinreel.plans.layers.silver import report_cleansing, store_silver
 from cabinreel.runtime.concurrency import run_together
 from cabinreel.sources.csv_files import export_path
-from cabinreel.sources.tables import EXPORT_TABLES, PAIR
+from cabinreel.sources.schemas import EXPORT_TABLES
+from cabinreel.sources.tables import enforce_keys
 from cabinreel.sources.warehouse import Warehouse
 
 
@@ -27,8 +27,8 @@ def run_all(spark: SparkSession, export_dir: str, output_dir: str | None = None)
     """
     warehouse = Warehouse(spark, output_dir, edition=fingerprint_export(spark, export_dir))
     bronze = store_bronze(warehouse, export_dir)
-    events, tags = (bronze[table].where(known(*PAIR)) for table in ("ratings", "tags"))
-    silver = store_silver(warehouse, events, tags, clean_movies(bronze["movies"]))
+    events, tags, listings = (enforce_keys(bronze[t], t) for t in ("ratings", "tags", "movies"))
+    silver = store_silver(warehouse, events, tags, listings)
     ratings, movies = silver["ratings"], silver["movie_years"]
     summary = warehouse.publish("gold/movie_summary", summarise_movies(ratings))
 

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from cabinreel.functions.genres import listed_genres
 from cabinreel.functions.nulls import known
 from cabinreel.plans.incremental.deliveries import pending_deliveries
-from cabinreel.plans.layers.silver import clean_movies, with_release_year
+from cabinreel.plans.layers.silver import with_release_year
 from cabinreel.runtime.concurrency import run_in_lanes
 from cabinreel.runtime.lineage import scratch_path
 from cabinreel.sources.keyed_tables import UpsertTable
-from cabinreel.sources.tables import read_table
+from cabinreel.sources.tables import enforce_keys, read_table
 
 _MOVIE_SCHEMA = "movie_id bigint, title string, genres string, release_year int, batch_no int"
 _BRIDGE_SCHEMA = "movie_id bigint, genre string"
@@ -24,8 +24,8 @@ class MovieStore:
 
     def merge(self, listings: DataFrame, batch_no: int) -> None:
         """Add or replace whole rows; a null overwrites a value too."""
-        rows = with_release_year(clean_movies(listings)).withColumn("batch_no", F.lit(batch_no))
-        self.table.commit(rows, batch_no)
+        rows = with_release_year(enforce_keys(listings, "movies"))
+        self.table.commit(rows.withColumn("batch_no", F.lit(batch_no)), batch_no)
 
     def changes_in(self, batch_no: int) -> DataFrame:
         """The rows that one delivery wrote."""

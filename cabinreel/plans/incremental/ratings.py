@@ -7,7 +7,8 @@ from cabinreel.functions.times import instant
 from cabinreel.plans.incremental.deliveries import FIRST_LOAD, split_by_delivery, updates_after
 from cabinreel.runtime.lineage import scratch_path
 from cabinreel.sources.keyed_tables import CounterTable, UpsertTable
-from cabinreel.sources.tables import PAIR, RATING_VERSION, read_table
+from cabinreel.sources.schemas import PAIR, RATING_VERSION
+from cabinreel.sources.tables import read_table
 
 _CHANGE_SCHEMA = """
     batch_no int, user_id bigint, movie_id bigint, change_type string,

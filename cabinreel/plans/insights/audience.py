@@ -15,7 +15,8 @@ from cabinreel.operators.skew import SkewJoin
 from cabinreel.plans.layers.gold import with_tag_count
 from cabinreel.plans.layers.silver import silver_ratings
 from cabinreel.runtime.lineage import written_copy
-from cabinreel.sources.tables import PAIR, read_table
+from cabinreel.sources.schemas import PAIR
+from cabinreel.sources.tables import read_table
 
 # A theta sketch keeps the 2^14 smallest hashes. It is exact up to that many users, errs by about
 # 0.8% beyond, and depends on neither the order nor the repetition of rows.

@@ -9,7 +9,8 @@ from cabinreel.operators.totals import with_totals
 from cabinreel.plans.layers.gold import summarise_movies
 from cabinreel.plans.layers.silver import bridge_genres, silver_ratings
 from cabinreel.runtime.lineage import written_copy
-from cabinreel.sources.tables import PAIR, read_table
+from cabinreel.sources.schemas import PAIR
+from cabinreel.sources.tables import read_table
 
 
 def list_gems(summary: DataFrame, movies: DataFrame, rule: GemRule = GEMS) -> DataFrame:

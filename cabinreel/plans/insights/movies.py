@@ -13,7 +13,8 @@ from cabinreel.operators.skew import SkewJoin
 from cabinreel.plans.layers.gold import with_tag_count
 from cabinreel.plans.layers.silver import silver_ratings, with_release_year
 from cabinreel.runtime.lineage import materialize, written_copy
-from cabinreel.sources.tables import PAIR, RATING_VERSION, read_table
+from cabinreel.sources.schemas import PAIR, RATING_VERSION
+from cabinreel.sources.tables import read_table
 from cabinreel.sources.warehouse import Warehouse
 
 

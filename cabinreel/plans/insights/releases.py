@@ -12,7 +12,8 @@ from cabinreel.plans.insights.genres import count_by_movie_and_year
 from cabinreel.plans.layers.gold import summarise_movies
 from cabinreel.plans.layers.silver import silver_ratings, with_release_year, with_timestamp
 from cabinreel.runtime.lineage import materialize
-from cabinreel.sources.tables import PAIR, RATING_VERSION, read_table
+from cabinreel.sources.schemas import PAIR, RATING_VERSION
+from cabinreel.sources.tables import read_table
 
 RECENT_YEARS = 1
 

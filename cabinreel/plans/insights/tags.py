@@ -9,7 +9,8 @@ from cabinreel.functions.nulls import known
 from cabinreel.functions.text import folded
 from cabinreel.operators.as_of import join_as_of
 from cabinreel.operators.ranking import top_per_group
-from cabinreel.sources.tables import PAIR, read_table
+from cabinreel.sources.schemas import PAIR
+from cabinreel.sources.tables import read_table
 
 
 def fold_tags(tags: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinreel.sources.csv_files import export_path, is_incomplete, read_csv
-from cabinreel.sources.tables import EXPORT_TABLES
+from cabinreel.sources.schemas import EXPORT_TABLES
 from cabinreel.sources.warehouse import Warehouse
 
 

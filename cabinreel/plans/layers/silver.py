@@ -15,7 +15,8 @@ from cabinreel.functions.text import release_year
 from cabinreel.functions.times import instant
 from cabinreel.operators.latest import keep_latest
 from cabinreel.operators.totals import beside
-from cabinreel.sources.tables import PAIR, RATING_VERSION, read_table
+from cabinreel.sources.schemas import PAIR, RATING_VERSION
+from cabinreel.sources.tables import read_table
 from cabinreel.sources.warehouse import Warehouse
 
 
@@ -39,11 +40,6 @@ def clean_ratings(events: DataFrame) -> DataFrame:
     return with_timestamp(drop_superseded(events))
 
 
-def clean_movies(listings: DataFrame) -> DataFrame:
-    """One row per movie id from rows that may lack or repeat it; the greatest title wins."""
-    return keep_latest(listings.where(known("movie_id")), ["movie_id"], ["title", "genres"])
-
-
 def bridge_genres(movies: DataFrame) -> DataFrame:
     """Repeat each row once per label in its `genres`, with the label as `genre`."""
     return movies.withColumn("genre", F.explode(listed_genres()))

@@ -14,7 +14,8 @@ from cabinreel.plans.layers.silver import (
     silver_movie_years,
     silver_ratings,
 )
-from cabinreel.sources.tables import EXPORT_TABLES, PAIR, read_table
+from cabinreel.sources.schemas import EXPORT_TABLES, PAIR
+from cabinreel.sources.tables import read_table
 
 
 def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:

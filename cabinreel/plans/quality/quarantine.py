@@ -16,7 +16,8 @@ from cabinreel.functions.stars import is_on_scale
 from cabinreel.runtime.concurrency import run_together
 from cabinreel.runtime.lineage import materialize
 from cabinreel.sources.csv_files import DIALECT, is_incomplete, text_schema, typed_fields
-from cabinreel.sources.tables import COLUMNS, EXPORT_TABLES, read_table
+from cabinreel.sources.schemas import COLUMNS, EXPORT_TABLES
+from cabinreel.sources.tables import read_table
 from cabinreel.sources.warehouse import Warehouse
 
 _IS_SKIPPED = "line_no = 1 OR trim(raw_line) = ''"

@@ -11,7 +11,8 @@ from cabinreel.functions.times import instant, utc_year
 from cabinreel.operators.totals import beside
 from cabinreel.plans.layers.silver import with_release_year
 from cabinreel.plans.quality.profile import count_duplicates
-from cabinreel.sources.tables import EXPORT_TABLES, read_table
+from cabinreel.sources.schemas import EXPORT_TABLES
+from cabinreel.sources.tables import read_table
 
 # Each issue: the condition on an id's row counts in the four tables, and the count to report.
 _ID_ISSUES = {

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cabinreel.functions.nulls import known
 from cabinreel.functions.text import strict_decimal, strict_integer
 from cabinreel.runtime.files import exists
-from cabinreel.sources.tables import COLUMNS, required_columns
+from cabinreel.sources.schemas import COLUMNS, required_columns
 
 # A quote inside a quoted field is doubled, and a backslash means nothing.
 DIALECT = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}

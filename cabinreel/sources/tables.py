@@ -1,45 +1,31 @@
-"""The input tables and their declared schemas. No schema is ever inferred."""
+"""The input tables of the jobs, from Parquet or straight from a CSV export."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-_MOVIE = {"movie_id": "bigint", "title": "string", "genres": "string"}
-_RATING = {"user_id": "bigint", "movie_id": "bigint", "rating": "double", "epoch_s": "bigint"}
-_TAG = {"user_id": "bigint", "movie_id": "bigint", "tag": "string", "epoch_s": "bigint"}
-_LINK = {"movie_id": "bigint", "imdb_id": "bigint", "tmdb_id": "bigint"}
-_CSV_LINE = {"file_id": "bigint", "line_no": "bigint", "raw_line": "string"}
-
-COLUMNS = {
-    "movies": _MOVIE,
-    "ratings": _RATING,
-    "tags": _TAG,
-    "links": _LINK,
-    "movie_updates": {**_MOVIE, "batch_no": "int"},
-    "rating_updates": {**_RATING, "batch_no": "int"},
-    "movies_csv": _CSV_LINE,
-    "ratings_csv": _CSV_LINE,
-    "tags_csv": _CSV_LINE,
-    "links_csv": _CSV_LINE,
-}
-
-# The tables of one export, and the only column that its format allows to be empty.
-EXPORT_TABLES = ("movies", "ratings", "tags", "links")
-OPTIONAL_COLUMNS = ("tmdb_id",)
-
-# A user holds one opinion of a movie at a time: the newest, and within one second the highest.
-PAIR = ("user_id", "movie_id")
-RATING_VERSION = ("epoch_s", "rating")
-
-
-def schema_of(table: str) -> str:
-    """A table's schema as a DDL string."""
-    return ", ".join(f"{name} {kind}" for name, kind in COLUMNS[table].items())
-
-
-def required_columns(table: str) -> list[str]:
-    """The columns that a complete row of the table has a value in."""
-    return [name for name in COLUMNS[table] if name not in OPTIONAL_COLUMNS]
+from cabinreel.functions.nulls import known
+from cabinreel.operators.latest import keep_latest
+from cabinreel.runtime.files import exists
+from cabinreel.sources.csv_files import export_path, read_csv
+from cabinreel.sources.schemas import COLUMNS, EXPORT_TABLES, PAIR, schema_of
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read `<folder>/<table>.parquet`, which may be one file or a folder of files."""
-    return spark.read.schema(schema_of(table)).parquet(f"{folder}/{table}.parquet")
+    """Read `<folder>/<table>.parquet`, a file or a folder, or else the table's CSV files.
+
+    Jobs rely on the keys: no id is null, and `movies` and `links` hold each id once. Parquet
+    tables are trusted with that, and CSV rows are made to comply.
+    """
+    parquet = f"{folder}/{table}.parquet"
+    if table in EXPORT_TABLES and not exists(spark, parquet):
+        files = export_path(spark, folder, table)
+        if exists(spark, files):
+            return enforce_keys(read_csv(spark, files, table), table)
+    return spark.read.schema(schema_of(table)).parquet(parquet)
+
+
+def enforce_keys(rows: DataFrame, table: str) -> DataFrame:
+    """Drop rows without their ids. Of movies or links with one id, the greatest row stays."""
+    if "user_id" in COLUMNS[table]:
+        return rows.where(known(*PAIR))
+    key, *details = COLUMNS[table]
+    return keep_latest(rows.where(known(key)), [key], details)

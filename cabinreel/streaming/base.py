@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cabinreel.runtime.lineage import scratch_path
 from cabinreel.sources.keyed_tables import UpsertTable
-from cabinreel.sources.tables import schema_of
+from cabinreel.sources.schemas import schema_of
 
 BYTES_PER_TRIGGER = 64 * 2**30
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from cabinreel.functions.nulls import known
 from cabinreel.functions.times import instant
 from cabinreel.sources.keyed_tables import UpsertTable
-from cabinreel.sources.tables import PAIR
+from cabinreel.sources.schemas import PAIR
 from cabinreel.streaming.base import StreamJob, drop_resent, stream_table, upsert_into
 
 

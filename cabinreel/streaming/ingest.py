@@ -12,7 +12,7 @@ from cabinreel.runtime.concurrency import run_together
 from cabinreel.runtime.lineage import materialize
 from cabinreel.sources.csv_files import FILE_OPTIONS, is_incomplete, text_schema, typed_fields
 from cabinreel.sources.keyed_tables import AppendTable, UpsertTable
-from cabinreel.sources.tables import schema_of
+from cabinreel.sources.schemas import schema_of
 from cabinreel.streaming.base import BYTES_PER_TRIGGER, StreamJob, stream_table
 
 NUMBER_ENDING_A_NAME = r"([0-9]+)\.csv[^/]*$"

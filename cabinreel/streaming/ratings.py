@@ -9,7 +9,7 @@ from cabinreel.operators.latest import keep_latest
 from cabinreel.plans.incremental.ratings import RatingStore, RatingTally
 from cabinreel.plans.layers.silver import with_timestamp
 from cabinreel.sources.keyed_tables import UpsertTable
-from cabinreel.sources.tables import PAIR, RATING_VERSION
+from cabinreel.sources.schemas import PAIR, RATING_VERSION
 from cabinreel.streaming.base import StreamJob, stream_table, upsert_into
 
 

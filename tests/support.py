@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabinreel.plans.layers.silver import clean_ratings
 from cabinreel.runtime.session import build_session
-from cabinreel.sources.tables import COLUMNS, schema_of
+from cabinreel.sources.schemas import COLUMNS, schema_of
 from cabinreel.sources.versions import VersionedFolder
 
 _ARROW_TYPES = {

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cabinreel.plans.insights.gems import hidden_gems
 from cabinreel.plans.layers.bronze import load_bronze
 from cabinreel.plans.quality.quarantine import LinesLostError, check_nothing_lost, load_strictly
 from cabinreel.sources.csv_files import read_csv
@@ -80,6 +81,12 @@ def test_bronze_reports_what_is_stored_and_a_rerun_adds_nothing(spark, tmp_path)
     assert_rows(Warehouse(spark, output).read("bronze/links"), [(1, 2, None)])
 
 
+def test_a_job_runs_straight_on_an_export(spark, tmp_path):
+    write_file(tmp_path / "movies.csv", "1,Draft,Drama", "1,Final,Drama", "x,No id,Drama")
+    write_file(tmp_path / "ratings" / "1.csv", *(f"{user},1,4.5,0" for user in "123455x"))
+    assert_rows(hidden_gems(spark, str(tmp_path)), [(1, 4.5, 5, "Final")])
+
+
 def test_strict_load_gives_the_first_reason_and_stores_the_rest(spark):
     reasons = {
         "header": None,

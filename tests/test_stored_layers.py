@@ -7,7 +7,7 @@ from cabinreel.definitions import definition
 from cabinreel.plans.anomalies.detectors import anomaly_report
 from cabinreel.plans.full_run import run_all
 from cabinreel.plans.layers.silver import silver_build
-from cabinreel.sources.tables import COLUMNS, EXPORT_TABLES
+from cabinreel.sources.schemas import COLUMNS, EXPORT_TABLES
 from cabinreel.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import assert_same_table, query_duckdb, write_tables
