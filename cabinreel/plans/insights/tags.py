@@ -1,13 +1,12 @@
 """Free-text tags."""
 
-from math import ceil
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinreel.functions.nulls import known
 from cabinreel.functions.text import folded
 from cabinreel.operators.as_of import join_as_of
+from cabinreel.operators.frequent import frequent_values
 from cabinreel.operators.ranking import top_per_group
 from cabinreel.sources.schemas import PAIR
 from cabinreel.sources.tables import read_table
@@ -30,18 +29,8 @@ def rank_tags(tags: DataFrame, count: int = 5) -> DataFrame:
 
 
 def estimate_frequent_tags(tags: DataFrame, share: float = 0.002) -> DataFrame:
-    """All tags with `share` of the uses, and none with under half of it, from a bounded sketch.
-
-    A frequent-items sketch of `m` counters errs by less than `3.5 / m` of all uses, which `m` is
-    chosen to keep under a quarter of `share`. The vocabulary itself is never shuffled.
-    """
-    listed, counters = ceil(2 / share), ceil(16 / share)
-    return (
-        fold_tags(tags)
-        .selectExpr(f"approx_top_k(tag, {listed}, {counters}) AS top", "count(*) AS total_uses")
-        .selectExpr("inline(top) AS (tag, use_count)", "total_uses")
-        .where(F.col("use_count") >= F.col("total_uses") * (0.75 * share))
-    )
+    """The tags with `share` of all uses, and perhaps some with half of that or more."""
+    return frequent_values(fold_tags(tags), "tag", share).toDF("tag", "use_count", "total_uses")
 
 
 def attach_ratings(tags: DataFrame, events: DataFrame) -> DataFrame:

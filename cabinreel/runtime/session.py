@@ -19,6 +19,11 @@ RECOMMENDED_SETTINGS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def build_session(
     app_name: str = "cabinreel",
     master: str | None = None,

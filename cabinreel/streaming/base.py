@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cabinreel.runtime.lineage import scratch_path
+from cabinreel.runtime.session import is_local
 from cabinreel.sources.keyed_tables import UpsertTable
 from cabinreel.sources.schemas import schema_of
 
@@ -91,7 +92,12 @@ class StreamJob(ABC):
         return self._start(self.writer(*streams).trigger(processingTime=every))
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        with _STARTING, _unless_set(self.spark, _STATE_SETTINGS):
+        defaults = dict(_STATE_SETTINGS)
+        if is_local(self.spark):
+            # Every partition opens its own stores, and adaptive execution cannot merge them.
+            cores = self.spark.sparkContext.defaultParallelism
+            defaults["spark.sql.shuffle.partitions"] = str(cores)
+        with _STARTING, _unless_set(self.spark, defaults):
             return writer.option("checkpointLocation", f"{self.root}/checkpoint").start()
 
 

@@ -7,6 +7,7 @@ from math import ceil, floor
 import pytest
 
 from cabinreel.definitions import expand
+from cabinreel.operators.frequent import frequent_values
 from cabinreel.plans.insights import audience, tags
 from tests.support import assert_same_table, frame, query_duckdb, rows_of
 
@@ -94,7 +95,9 @@ def test_frequent_tags(spark, data_dir):
     assert_frequent_tags(tags.approx_frequent_tags(spark, data_dir), Counter(filter(None, cleaned)))
 
 
-def test_frequent_tags_in_a_vocabulary_larger_than_the_sketch(spark):
+@pytest.mark.parametrize("sketches_per_merge", [1, 3, 512])
+def test_frequent_values_in_a_vocabulary_larger_than_the_sketch(spark, sketches_per_merge):
     tag = "string(if(id % 4 = 0, -floor(sqrt(id % 40000)), id)) AS tag"
-    rows = spark.range(200_000).selectExpr(tag)
-    assert_frequent_tags(tags.estimate_frequent_tags(rows), Counter(t for (t,) in rows_of(rows)))
+    rows = spark.range(0, 200_000, 1, 7).selectExpr(tag)
+    found = frequent_values(rows, "tag", 0.002, sketches_per_merge)
+    assert_frequent_tags(found, Counter(tag for (tag,) in rows_of(rows)))
