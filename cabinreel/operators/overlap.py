@@ -45,7 +45,7 @@ def count_meetings(
         seekers = seekers.where(F.col("crowd") <= crowded_above).unionByName(still_crowded)
 
     pairs = (
-        by_cell.join(others, seekers)
+        by_cell.pair_up(others, seekers)
         .where(is_close & (F.col("item_a") < F.col("item_b")))
         .groupBy("item_a", "item_b")
         .agg(F.count("*").alias("meetings"))

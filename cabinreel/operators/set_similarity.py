@@ -95,7 +95,7 @@ def _candidates(prefixes: DataFrame, ratio: Fraction) -> DataFrame:
     as_small = prefixes.where("in_short_prefix").selectExpr("member", "set AS small")
     return (
         SkewJoin(prefixes, "member")
-        .join(as_large, as_small)
+        .pair_up(as_large, as_small)
         .where(f"small < large AND small.size * {bottom} >= large.size * {top}")
         .where(f"({differing}) * {bottom + top}L <= (small.size + large.size) * {bottom - top}")
         .selectExpr(
@@ -126,7 +126,7 @@ def _for_every_copy(matches: DataFrame, copies: DataFrame) -> DataFrame:
         "large AS representative", "owner AS other", "small = large AS same", "shared", "similarity"
     )
     return (
-        by_set.join(one_side, copies)
+        by_set.pair_up(one_side, copies)
         .where("NOT same OR other < owner")
         .selectExpr(
             "least(other, owner) AS owner_a",

@@ -41,14 +41,19 @@ class SkewJoin:
         """Salted join with any table. `how` is inner, left, left_semi or left_anti."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a salted {how} join would repeat unmatched rows")
-        slices = self._slices
-        # A recomputed sum can differ in its last bit, which would deal its row elsewhere.
-        exact = [name for name, kind in facts.dtypes if kind not in ("float", "double")]
-        lot = F.xxhash64(*exact, F.spark_partition_id())
-        dealt = facts.withColumn("_salt", F.pmod(lot, slices).cast("int"))
-        copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+        dealt, copied = self._salted(facts, other)
         return dealt.join(copied, [*self._keys, "_salt"], how).drop("_salt")
 
+    def pair_up(self, facts: DataFrame, other: DataFrame) -> DataFrame:
+        """Salted inner join that gives far more rows than it reads.
+
+        Adaptive execution sizes tasks by their input and would merge the slices again, so the
+        number of partitions is fixed.
+        """
+        on = [*self._keys, "_salt"]
+        dealt, copied = self._salted(facts, other)
+        return dealt.repartition(self._partitions, *on).join(copied, on).drop("_salt")
+
     def look_up(self, facts: DataFrame, values: DataFrame, how: str = "inner") -> DataFrame:
         """Join with a table that has at most one row per measured key, and no other rows.
 
@@ -58,6 +63,15 @@ class SkewJoin:
             return facts.join(F.broadcast(values), self._keys, how)
         return self.join(facts, values, how)
 
+    def _salted(self, facts: DataFrame, other: DataFrame) -> tuple[DataFrame, DataFrame]:
+        # A recomputed sum can differ in its last bit, which would deal its row elsewhere.
+        exact = [name for name, kind in facts.dtypes if kind not in ("float", "double")]
+        lot = F.xxhash64(*exact, F.spark_partition_id())
+        return (
+            facts.withColumn("_salt", F.pmod(lot, self._slices).cast("int")),
+            other.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._slices - 1))),
+        )
+
     def _fits_in_broadcast(self, values: DataFrame) -> bool:
         fields = values.schema.fields
         if not all(isinstance(field.dataType, _FIXED_WIDTH) for field in fields):

@@ -54,6 +54,7 @@ def pick_movies(
     shortlist = _shortlist(beside(score_movies(summary, movies, policy), cutoff), policy)
     quota_takes = _first_in("q.genre", "q.slots", "recent || gems")
     open_slots = f"{policy.fill_slots} - size(by_quota)"
+    # Each step adds the list of its movies, which the later steps pass over.
     steps = {
         "recent": _first_in("'|recent'", policy.recent_slots, "array()"),
         "gems": _first_in("'|gems'", policy.gem_slots, "recent"),

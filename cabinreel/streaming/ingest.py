@@ -1,6 +1,6 @@
 """Getting streamed ratings into storage: CSV files into bronze, and deliveries by lateness."""
 
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -78,12 +78,9 @@ class LateRatingRouter(StreamJob):
         rows = schema_of("rating_updates")
         self.on_time = AppendTable(spark, f"{self.root}/on_time", rows)
         self.set_aside = AppendTable(spark, f"{self.root}/set_aside", f"{rows}, route string")
-
-    @cached_property
-    def _ledger(self) -> UpsertTable:
         counts = ", ".join(f"{route}_rows bigint" for route in _ROUTES)
         schema = f"batch_no int, cutoff_epoch_s bigint, {counts}, newest_epoch_s bigint"
-        return UpsertTable(self.spark, f"{self.root}/deliveries", schema, ["batch_no"])
+        self._ledger = UpsertTable(spark, f"{self.root}/deliveries", schema, ["batch_no"])
 
     def writer(self, updates: DataFrame) -> DataStreamWriter:
         return updates.writeStream.foreachBatch(self._route)
@@ -115,6 +112,7 @@ class LateRatingRouter(StreamJob):
             *(f"bigint(route = '{route}') AS {route}_rows" for route in _ROUTES),
             "epoch_s AS newest_epoch_s",
         )
+        # The last recorded delivery is the only one that these rows can continue.
         continued = ledger.orderBy(F.desc("batch_no")).limit(1)
         totals = (
             entries.unionByName(continued)

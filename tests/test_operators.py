@@ -135,6 +135,13 @@ def test_salted_join_spreads_exact_copies(strained_spark):
         assert max(Counter(rows_of(joined.select(F.spark_partition_id()))).values()) < 2000
 
 
+def test_pairing_up_a_small_hot_group_uses_every_partition(spark):
+    group = spark.range(2000).selectExpr("id div 5000 AS key", "id")
+    pairs = SkewJoin(group, "key").pair_up(group, group.toDF("key", "other"))
+    loads = [size for _, size in rows_of(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(loads) == 2000**2 and max(loads) < 0.2 * sum(loads)
+
+
 def test_salt_does_not_depend_on_floating_point_error(strained_spark):
     facts = strained_spark.range(0, 500, 1, 2).selectExpr("id % 2 AS key", "id")
     by_key, keys = SkewJoin(facts, "key"), strained_spark.range(2).toDF("key")
