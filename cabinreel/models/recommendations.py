@@ -79,7 +79,7 @@ def _from_favourites(
     by_movie = SkewJoin(training, "movie_id")
     uplift = f"(shared_fans - similar_fans * appeal) / (similar_fans + {_PRIOR_FANS})"
     links = (
-        by_movie.look_up(count_shared_fans(training), appeal)
+        by_movie.look_up(count_shared_fans(training, neighbours), appeal)
         .selectExpr(
             "similar_movie_id AS movie_id", "movie_id AS suggested", "appeal", f"{uplift} AS uplift"
         )

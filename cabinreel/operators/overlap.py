@@ -16,31 +16,36 @@ def count_meetings(
     place: Sequence[str],
     at_least: int,
     within: tuple[str, int] | None = None,
+    elsewhere: str = "0L",
     crowded_above: int = 256,
 ) -> DataFrame:
     """Rows of `item_a < item_b` and `meetings` for items that meet in `at_least` places.
 
     An item has at most one row per place. With `within`, an integer column and a distance, two
-    rows meet only if they also lie that close.
+    rows meet only if they also lie that close. `elsewhere` can name a column that holds, as bits,
+    further places of the item that have no rows; pairs that meet only there may be left out.
 
     Pairing up a crowded place is quadratic, and mostly needless: a pair that meets `at_least`
     times is still found if `at_least - 1` places of one item are ignored. So each item sets that
     many of its most crowded places aside, partners come from the others, and the places set aside
     are then looked up for those partners only. A place that holds every item yields no pairs.
     """
-    visits, cell = _visits(rows, item, place, within)
+    position, distance = within or ("0", None)
+    named = rows.selectExpr(f"{item} AS item", *place, f"{position} AS at", f"{elsewhere} AS bits")
+    visits, cell = _visits(written_copy(named), place, distance)
     crowds = visits.groupBy(*cell).agg(F.count("*").alias("crowd")).where("crowd > 1")
     by_cell = SkewJoin(visits, *cell)
     visits = materialize(by_cell.join(visits, crowds))
-    seekers = visits.where("is_home").selectExpr("item AS item_a", "at AS at_a", *cell, "crowd")
-    others = visits.selectExpr("item AS item_b", "at AS at_b", *cell)
-    is_close = F.abs(F.col("at_a") - F.col("at_b")) <= (within[1] if within else 0)
+    seekers = visits.where("is_home").selectExpr(*_as_side("a"), *cell, "crowd")
+    others = visits.selectExpr(*_as_side("b"), *cell)
+    is_close = F.abs(F.col("at_a") - F.col("at_b")) <= (distance or 0)
 
     crowded = seekers.where(F.col("crowd") > crowded_above)
     aside = None
     if at_least > 1 and not crowded.isEmpty():
         worst = top_per_group(crowded, ["item_a"], [F.desc("crowd"), *cell], at_least - 1)
-        aside = materialize(worst.select("item_a", "at_a", *cell))
+        spared = worst.where(f"rank + bit_count(bits_a) < {at_least}")
+        aside = materialize(spared.select("item_a", "at_a", *cell))
         still_crowded = crowded.join(aside, ["item_a", *cell], "left_anti")
         seekers = seekers.where(F.col("crowd") <= crowded_above).unionByName(still_crowded)
 
@@ -48,33 +53,31 @@ def count_meetings(
         by_cell.pair_up(others, seekers)
         .where(is_close & (F.col("item_a") < F.col("item_b")))
         .groupBy("item_a", "item_b")
-        .agg(F.count("*").alias("meetings"))
+        .agg(F.expr("count(*) + max(bit_count(bits_a & bits_b)) AS meetings"))
     )
     if aside is not None:
         pairs = _add_places_set_aside(pairs, aside, others, cell, is_close, at_least)
     return pairs.where(F.col("meetings") >= at_least)
 
 
+def _as_side(side: str) -> list[str]:
+    return [f"{name} AS {name}_{side}" for name in ("item", "at", "bits")]
+
+
 def _visits(
-    rows: DataFrame, item: str, place: Sequence[str], within: tuple[str, int] | None
+    rows: DataFrame, place: Sequence[str], distance: int | None
 ) -> tuple[DataFrame, list[str]]:
     """The rows filed under cells, and the columns that name a cell.
 
     With a distance, a place is cut into spans. A row is at home in one and also visits the next
     one that its reach extends to, so two close rows share the home cell of either.
     """
-    if within is None:
-        visits = written_copy(rows.selectExpr(f"{item} AS item", *place))
-        return visits.selectExpr("*", "0 AS at", "true AS is_home"), list(place)
-    column, distance = within
+    if distance is None:
+        return rows.selectExpr("*", "true AS is_home"), list(place)
     width = 8 * distance + 1
     reach = f"sequence(floor((at - {distance}) / {width}), floor((at + {distance}) / {width}))"
-    visits = (
-        written_copy(rows.selectExpr(f"{item} AS item", *place, f"{column} AS at"))
-        .selectExpr("*", f"explode({reach}) AS span")
-        .selectExpr("*", f"span = floor(at / {width}) AS is_home")
-    )
-    return visits, [*place, "span"]
+    visits = rows.selectExpr("*", f"explode({reach}) AS span")
+    return visits.selectExpr("*", f"span = floor(at / {width}) AS is_home"), [*place, "span"]
 
 
 def _add_places_set_aside(

@@ -7,12 +7,10 @@ from cabinreel.functions.nulls import known
 from cabinreel.functions.stars import GEMS, GemRule, is_liked
 from cabinreel.functions.times import instant, utc_year
 from cabinreel.operators.latest import keep_latest
-from cabinreel.operators.overlap import count_meetings
+from cabinreel.operators.neighbours import neighbour_candidates
 from cabinreel.operators.ranking import top_per_group
-from cabinreel.operators.skew import SkewJoin
 from cabinreel.plans.layers.gold import with_tag_count
 from cabinreel.plans.layers.silver import silver_ratings, with_release_year
-from cabinreel.runtime.lineage import materialize, written_copy
 from cabinreel.sources.schemas import PAIR, RATING_VERSION
 from cabinreel.sources.tables import read_table
 from cabinreel.sources.warehouse import Warehouse
@@ -81,29 +79,16 @@ def replay_year_ends(events: DataFrame, rule: GemRule = GEMS) -> DataFrame:
     )
 
 
-def count_shared_fans(ratings: DataFrame, min_shared: int = 5) -> DataFrame:
-    """Both directions of each pair of movies with `min_shared` common fans or more.
-
-    The columns are `movie_id, fans, similar_movie_id, similar_fans, shared_fans`.
-    """
-    likes = written_copy(ratings.where(is_liked()).select(*PAIR))
-    fan_counts = likes.groupBy("movie_id").agg(F.count("*").alias("fans"))
-    fan_counts = materialize(fan_counts.where(F.col("fans") >= min_shared))
-    by_movie = SkewJoin(likes, "movie_id")
-    pairs = count_meetings(
-        by_movie.look_up(likes, fan_counts, "left_semi"), "movie_id", ["user_id"], min_shared
-    ).selectExpr(
-        "stack(2, item_a, item_b, item_b, item_a) AS (movie_id, partner)", "meetings AS shared_fans"
-    )
-    turned = by_movie.look_up(pairs, fan_counts).selectExpr(
-        "partner AS movie_id", "movie_id AS similar_movie_id", "fans AS similar_fans", "shared_fans"
-    )
-    return by_movie.look_up(turned, fan_counts)
+def count_shared_fans(ratings: DataFrame, nearest: int, min_shared: int = 5) -> DataFrame:
+    """Pairs of movies with `min_shared` common fans or more, among them each one's `nearest`."""
+    likes = ratings.where(is_liked())
+    pairs = neighbour_candidates(likes, "movie_id", "user_id", min_shared, nearest)
+    return pairs.toDF("movie_id", "fans", "similar_movie_id", "similar_fans", "shared_fans")
 
 
 def rank_similar(ratings: DataFrame, count: int = 10, min_shared: int = 5) -> DataFrame:
     """Each movie's `count` nearest movies by the Jaccard similarity of their fans."""
-    pairs = count_shared_fans(ratings, min_shared).withColumn(
+    pairs = count_shared_fans(ratings, count, min_shared).withColumn(
         "similarity", F.expr("shared_fans / (fans + similar_fans - shared_fans)")
     )
     nearest = top_per_group(pairs, ["movie_id"], [F.desc("similarity"), "similar_movie_id"], count)

@@ -10,10 +10,11 @@ import pytest
 from cabinreel.operators.components import connected_components
 from cabinreel.operators.coverage import greedy_cover
 from cabinreel.operators.dense_core import dense_core
+from cabinreel.operators.neighbours import neighbour_candidates
 from cabinreel.operators.overlap import count_meetings
 from cabinreel.operators.random_walk import walk_with_restart
 from cabinreel.operators.set_similarity import similar_sets
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, rows_of
 
 EDGES = "a bigint, b bigint"
 
@@ -76,6 +77,35 @@ def test_places_that_hold_every_item_are_not_paired_up(spark):
     assert_rows(count_meetings(rows, "a", ["b"], 5), [(1, 2, 5)])
 
 
+def test_meetings_add_the_places_given_as_bits(spark):
+    edges = random_edges(8, 500, 40, 40)
+    places = sets_of(edges)
+    bits = {item: sum(1 << place for place in own if place < 2) for item, own in places.items()}
+    rows = frame(spark, f"{EDGES}, bits bigint", [(a, b, bits[a]) for a, b in edges if b >= 2])
+    overlaps = ((a, b, len(places[a] & places[b])) for a, b in combinations(places, 2))
+    found = count_meetings(rows, "a", ["b"], 3, elsewhere="bits", crowded_above=0)
+    assert_rows(found, [row for row in overlaps if row[2] >= 3])
+
+
+@pytest.mark.parametrize("giant_above", [0, 15, 1000])
+def test_candidates_hold_the_nearest_neighbours_however_many_places_are_giants(spark, giant_above):
+    edges = [(2**62 - a, b) for a, b in random_edges(7, 1100, 70, 90)]
+    places = sets_of(edges)
+
+    def nearest(item, partners):
+        own = places[item]
+        return sorted(partners, key=lambda b: (-len(own & places[b]) / len(own | places[b]), b))[:2]
+
+    rows = frame(spark, EDGES, edges)
+    found = rows_of(neighbour_candidates(rows, "a", "b", 3, 2, giant_above, tile_side=30))
+    for a, size, b, partner_size, shared in found:
+        assert (size, partner_size) == (len(places[a]), len(places[b]))
+        assert shared == len(places[a] & places[b]) >= 3
+    for item, own in places.items():
+        qualified = [b for b in places if b != item and len(own & places[b]) >= 3]
+        assert nearest(item, [r[2] for r in found if r[0] == item]) == nearest(item, qualified)
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.8, 1.0])
 def test_similar_sets_agree_with_all_comparisons(spark, threshold):
     dice = random.Random(2)
