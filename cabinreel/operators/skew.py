@@ -22,7 +22,7 @@ class SkewJoin:
 
     Hot keys are salted: their fact rows are dealt into slices much smaller than a partition, and
     the other side's rows for them are copied to each slice. Dealing goes by a hash of the row and
-    its partition, which spreads even exact copies and is the same when a task is retried.
+    its partition, so exact copies stay as spread as they were and a retried task deals alike.
 
     Measuring reads `facts`, which should therefore be stored or materialized.
     """
