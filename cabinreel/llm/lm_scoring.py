@@ -2,17 +2,17 @@
 
 Every token in turn is hidden and predicted from both sides by a `WindowNetwork`, and a document's
 score is the sum of those log probabilities. Tokens are words and runs of punctuation, with A to Z
-in lower case. A token outside the vocabulary costs the probability of "some rare token" times
-that of its spelling, so gibberish gains nothing by being unknown.
+in lower case. Of a token outside the vocabulary the network predicts the first byte, and counts
+of byte pairs price the rest of its spelling, so gibberish gains nothing by being unknown.
 
-Counts and training cover every token of every document. In a round of training each task learns
+Counts and training cover every token of every document. In a phase of training each task learns
 from its own rows, and Spark averages the tasks' networks. The driver holds one network, whose
 size the settings fix. A retried task learns the same, but other partitions give a slightly
 different network. Null and empty texts teach nothing, and equal rows each count.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -27,22 +27,23 @@ from cabinreel.llm.window_network import NetworkShape, WindowNetwork
 from cabinreel.llm.words import PUNCTUATION_APART, Words
 from cabinreel.runtime.lineage import written_copy
 
-_RARE = 0
+_BYTES = 256
+_UNSEEN_PAIR = 0.01
 _BLOCK_VALUES = 1024
 _SCORING_BATCH = 8192
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """An epoch shares the documents out over `rounds`, each twice as large as the one before.
+    """An epoch shares the documents out over `phases`, each twice as large as the one before.
 
-    The short first round gives all tasks a common footing, so that their networks can be averaged.
+    The short first phase gives all tasks a common footing, so that their networks can be averaged.
     """
 
     vocabulary_size: int = 4096
     shape: NetworkShape = NetworkShape()
     epochs: int = 1
-    rounds: int = 3
+    phases: int = 3
     batch_tokens: int = 4096
     learning_rate: float = 0.1
 
@@ -52,26 +53,42 @@ DEFAULT_SETTINGS = TrainingSettings()
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hashes of the frequent tokens, and how often those and each byte of any token occur.
+    """The `keys` of the frequent tokens, and the statistics of the corpus that the model needs.
 
-    Tokens are numbered from 1 by falling frequency. `counts[0]` is that of all others together.
+    A rare token is numbered by its first byte, and the frequent ones follow. `counts` tells how
+    often each number occurs. `byte_pairs[a, b]` tells how often `b` follows `a` within any token,
+    a space standing for its end.
     """
 
-    hashes: np.ndarray
+    keys: np.ndarray
     counts: np.ndarray
-    byte_counts: np.ndarray
+    byte_pairs: np.ndarray
 
     def encode(self, words: Words) -> np.ndarray:
         """The number of each token."""
-        return pd.Index(self.hashes).get_indexer(words.hashes().view(np.int64)) + 1
+        keys = _token_keys(words)
+        rank = pd.Index(self.keys).get_indexer(keys)
+        return np.where(rank < 0, keys % _BYTES, _BYTES + rank)
 
     def log_spellings(self, words: Words, chosen: np.ndarray) -> np.ndarray:
-        """The log probability of drawing the bytes of the `chosen` tokens, and then an end."""
-        draws = np.append(self.byte_counts, self.counts.sum()) + 1.0
-        logs = np.log(draws / draws.sum())
-        per_byte = logs.take(np.frombuffer(words.data + b" ", np.uint8))
+        """The log probability that the `chosen` tokens go on as they do after their first byte."""
+        smoothed = self.byte_pairs + _UNSEEN_PAIR
+        logs = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
         edges = np.column_stack([words.starts[chosen], words.ends[chosen]]).ravel()
-        return np.add.reduceat(per_byte, edges)[::2] + logs[-1]
+        return np.add.reduceat(logs.take(_byte_pairs(words)), edges)[::2]
+
+
+def _token_keys(words: Words) -> np.ndarray:
+    """A hash of each token, with the token's first byte as its lowest."""
+    return words.hashes().view(np.int64) & -_BYTES | np.frombuffer(words.data, np.uint8)[words.starts]
+
+
+def _byte_pairs(words: Words) -> np.ndarray:
+    """Each byte together with the next one of its token, as one number."""
+    data = np.frombuffer(words.data + b"  ", np.uint8)
+    following = data[1:].copy()
+    following[words.ends - 1] = ord(" ")
+    return data[:-1].astype(np.uint16) * _BYTES + following
 
 
 def count_vocabulary(docs: DataFrame, size: int, text: str = "text") -> Vocabulary:
@@ -79,77 +96,94 @@ def count_vocabulary(docs: DataFrame, size: int, text: str = "text") -> Vocabula
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            hashes, byte_counts = [], np.zeros(256, np.int64)
+            keys, pairs = [], np.zeros(_BYTES**2, np.int64)
             for words in _tokenised(chunks_of(batch.columns)):
-                hashes.append(words.hashes().view(np.int64))
-                byte_counts += np.bincount(np.frombuffer(words.data, np.uint8), minlength=256)
-            byte_counts *= np.frombuffer(PUNCTUATION_APART, np.uint8) > 0
-            tokens = pa.chunked_array(hashes).value_counts().flatten()
-            for is_byte, (keys, counts) in enumerate([tokens, (np.arange(256), byte_counts)]):
-                flags = np.full(len(keys), bool(is_byte))
-                yield pa.record_batch([flags, keys, counts], ["is_byte", "key", "count"])
+                keys.append(_token_keys(words))
+                pairs += np.bincount(_byte_pairs(words), minlength=len(pairs))
+            tokens = pa.chunked_array(keys).value_counts().flatten()
+            for is_pair, tally in enumerate([tokens, (np.flatnonzero(pairs), pairs[pairs > 0])]):
+                flags = np.full(len(tally[0]), bool(is_pair))
+                yield pa.record_batch([flags, *tally], ["is_pair", "key", "count"])
 
     counted = written_copy(
         docs.select(utf8(text))
-        .mapInArrow(count, "is_byte boolean, key bigint, count bigint")
-        .groupBy("is_byte", "key")
+        .mapInArrow(count, "is_pair boolean, key bigint, count bigint")
+        .groupBy("is_pair", "key")
         .agg(F.sum("count").alias("count"))
     )
-    tokens = counted.where("NOT is_byte")
+    tokens = counted.where("NOT is_pair")
     frequent = tokens.orderBy(F.desc("count"), "key").limit(size).toArrow()
-    counts = frequent["count"].to_numpy()
-    others = (tokens.agg(F.sum("count")).first()[0] or 0) - counts.sum()
-    by_byte = dict(counted.where("is_byte").select("key", "count").collect())
-    byte_counts = np.array([by_byte.get(byte, 0) for byte in range(256)])
-    return Vocabulary(frequent["key"].to_numpy(), np.append(others, counts), byte_counts)
-
-
-class MaskedWindowModel:
-    """A model trained on the texts of `docs`, which are read once per round and once more."""
-
-    def __init__(
-        self, docs: DataFrame, settings: TrainingSettings = DEFAULT_SETTINGS, text: str = "text"
-    ):
-        self._settings = settings
-        self.vocabulary = count_vocabulary(docs, settings.vocabulary_size, text)
-        self.state = WindowNetwork(self.vocabulary.counts, settings.shape).state
-        for epoch in range(settings.epochs):
-            lot = F.pmod(F.xxhash64(text, F.lit(epoch)), 2**settings.rounds - 1) + 1
-            for round_no in range(settings.rounds):
-                share = docs.where(F.shiftright(lot, round_no) == 1)
-                self.state = self._train(share.select(utf8(text)))
-
-    def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """Add `n_tokens`, the summed `log_likelihood` and the `pseudo_perplexity` per token.
-
-        Lower perplexity means more like the training corpus. A text without tokens has a log
-        likelihood of 0 and a null perplexity. Nothing is shuffled.
-        """
-        scores = per_text(self._score, text, "n_tokens bigint, log_likelihood double")
-        perplexity = F.exp(-F.try_divide("log_likelihood", "n_tokens"))
-        return with_fields(docs, scores).withColumn("pseudo_perplexity", perplexity)
-
-    def _network(self) -> WindowNetwork:
-        return WindowNetwork(self.vocabulary.counts, self._settings.shape, self.state)
-
-    def _train(self, texts: DataFrame) -> np.ndarray:
-        """The mean of what the tasks learn, by their tokens. Each block is averaged on its own."""
-        blocks = (
-            texts.mapInArrow(self._learn, "block bigint, tokens bigint, values array<float>")
-            .groupBy("block")
-            .applyInArrow(_average, "block bigint, values array<float>")
-            .toArrow()
-            .sort_by("block")
-        )
-        if not len(blocks):
-            return self.state
-        return np.concatenate(blocks["values"].to_numpy()).reshape(self.state.shape)
-
-    def _learn(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, settings, seen = self._network(), self._settings, 0
-        random = np.random.default_rng(0)
+    keys, counts = frequent["key"].to_numpy(), frequent["count"].to_numpy()
+    rare = _sums_by_key(tokens, _BYTES)
+    np.subtract.at(rare, keys % _BYTES, counts)
+    pairs = _sums_by_key(counted.where("is_pair"), _BYTES**2).reshape(_BYTES, _BYTES)
+    return Vocabulary(keys, np.append(rare, counts), pairs)
+
+
+def _sums_by_key(counted: DataFrame, modulus: int) -> np.ndarray:
+    keys, counts = counted.groupBy(F.pmod("key", modulus)).sum("count").toArrow().columns
+    sums = np.zeros(modulus, np.int64)
+    sums[keys.to_numpy()] = counts.to_numpy()
+    return sums
+
+
+@dataclass(frozen=True)
+class MaskedModel:
+    """A vocabulary and the `state` of a network over it."""
+
+    vocabulary: Vocabulary
+    shape: NetworkShape
+    state: np.ndarray | None = None
+
+    def network(self) -> WindowNetwork:
+        """A network of the caller's own to run or to train."""
+        return WindowNetwork(self.vocabulary.counts, self.shape, self.state)
+
+
+def train_model(
+    docs: DataFrame, settings: TrainingSettings = DEFAULT_SETTINGS, text: str = "text"
+) -> MaskedModel:
+    """Train on the texts of `docs`, which are read once per phase and once more."""
+    model = MaskedModel(count_vocabulary(docs, settings.vocabulary_size, text), settings.shape)
+    for epoch in range(settings.epochs):
+        lot = F.pmod(F.xxhash64(text, F.lit(epoch)), 2**settings.phases - 1) + 1
+        for phase in range(settings.phases):
+            share = docs.where(F.shiftright(lot, phase) == 1)
+            model = _train_phase(model, share.select(utf8(text)), settings)
+    return model
+
+
+def score_documents(docs: DataFrame, model: MaskedModel, text: str = "text") -> DataFrame:
+    """Add `n_tokens`, the summed `log_likelihood` and the `pseudo_perplexity` per token.
+
+    Lower perplexity means more like the training corpus. A text without tokens has a log
+    likelihood of 0 and a null perplexity. Nothing is shuffled.
+    """
+
+    def score(chunks: Iterator[Texts]) -> Iterator[tuple]:
+        network = model.network()
+        for words in _tokenised(chunks):
+            tokens = model.vocabulary.encode(words)
+            padded, places = network.lay_out(tokens, words.counts)
+            logs = np.zeros(len(tokens))
+            for batch in _in_batches(np.arange(len(tokens)), _SCORING_BATCH):
+                logs[batch] = network.log_probabilities(padded, places[batch])
+            rare = np.flatnonzero(tokens < _BYTES)
+            logs[rare] += model.vocabulary.log_spellings(words, rare)
+            text_of = np.repeat(np.arange(len(words.counts)), words.counts)
+            yield words.counts, np.bincount(text_of, logs, len(words.counts))
+
+    scored = with_fields(docs, per_text(score, text, "n_tokens bigint, log_likelihood double"))
+    return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+
+
+def _train_phase(model: MaskedModel, texts: DataFrame, settings: TrainingSettings) -> MaskedModel:
+    """The mean of what the tasks learn, weighted by their tokens and taken block by block."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network, random, seen = model.network(), np.random.default_rng(0), 0
         for words in _tokenised(chunks_of(batch[0] for batch in batches)):
-            padded, places = network.lay_out(self.vocabulary.encode(words), words.counts)
+            padded, places = network.lay_out(model.vocabulary.encode(words), words.counts)
             for batch in _in_batches(random.permutation(places), settings.batch_tokens):
                 network.learn(padded, batch, settings.learning_rate)
             seen += len(places)
@@ -158,18 +192,16 @@ class MaskedWindowModel:
             numbers, tokens = np.arange(len(values)), np.full(len(values), seen)
             yield pa.record_batch({"block": numbers, "tokens": tokens, "values": values})
 
-    def _score(self, chunks: Iterator[Texts]) -> Iterator[tuple]:
-        network = self._network()
-        for words in _tokenised(chunks):
-            tokens = self.vocabulary.encode(words)
-            padded, places = network.lay_out(tokens, words.counts)
-            logs = np.zeros(len(tokens))
-            for batch in _in_batches(np.arange(len(tokens)), _SCORING_BATCH):
-                logs[batch] = network.log_probabilities(padded, places[batch])
-            rare = np.flatnonzero(tokens == _RARE)
-            logs[rare] += self.vocabulary.log_spellings(words, rare)
-            text_of = np.repeat(np.arange(len(words.counts)), words.counts)
-            yield words.counts, np.bincount(text_of, logs, len(words.counts))
+    blocks = (
+        texts.mapInArrow(learn, "block bigint, tokens bigint, values array<float>")
+        .groupBy("block")
+        .applyInArrow(_average, "block bigint, values array<float>")
+        .toArrow()
+        .sort_by("block")
+    )
+    if not len(blocks):
+        return model
+    return replace(model, state=np.concatenate(blocks["values"].to_numpy()).reshape(2, -1))
 
 
 def _tokenised(chunks: Iterator[Texts]) -> Iterator[Words]:
@@ -195,4 +227,4 @@ def _average(
 def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable each document is under a model trained on the whole corpus."""
     docs = read_input(spark, data_dir).select("doc_id", "text")
-    return MaskedWindowModel(docs).score(docs).drop("text")
+    return score_documents(docs, train_model(docs)).drop("text")

@@ -34,10 +34,10 @@ class WindowNetwork:
     def __init__(self, counts: np.ndarray, shape: NetworkShape, state: np.ndarray | None = None):
         self._reach, self._padding = shape.reach, len(counts)
         self._steps = np.array([step for step in range(-shape.reach, shape.reach + 1) if step])
+        by_frequency = np.argsort(-counts, kind="stable")
+        self._rank_of, counts = np.argsort(by_frequency), counts[by_frequency]
         mass = np.sqrt(counts + 1.0)
-        share_before = (np.cumsum(mass) - mass) / mass.sum()
-        # Token 0, which stands for all rare ones, has a class to itself.
-        bands = np.ceil(share_before * (shape.classes - 1))
+        bands = np.floor((np.cumsum(mass) - mass) / mass.sum() * shape.classes)
         _, firsts, class_of = np.unique(bands, return_index=True, return_inverse=True)
         self._class_of, self._class_edges = class_of.astype(np.int16), [*firsts, len(counts)]
         self._shapes = [
@@ -53,7 +53,7 @@ class WindowNetwork:
         """Texts of `counts` tokens with padding around each, and the places of their tokens."""
         places = np.arange(len(tokens)) + self._reach * np.repeat(np.arange(len(counts)) + 1, counts)
         padded = np.full(len(tokens) + self._reach * (len(counts) + 1), self._padding)
-        padded[places] = tokens
+        padded[places] = self._rank_of[tokens]
         return padded, places
 
     def log_probabilities(self, padded: np.ndarray, places: np.ndarray) -> np.ndarray:
