@@ -1,5 +1,6 @@
 """Joins onto a fact table in which a single key may hold a large share of the rows."""
 
+import re
 from functools import cached_property
 from math import ceil
 
@@ -12,8 +13,12 @@ BROADCAST_SETTING = "spark.cabinreel.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
 _SLICES_PER_PARTITION = 32
-_MAX_HOT_KEYS = 500
-_SKETCH_SIZE = 1_500
+# No more keys than this can each fill a quarter of a partition.
+_HOT_KEYS_PER_PARTITION = 4
+_FEWEST_HOT_KEYS = 500
+_COUNTERS_PER_KEY = 3
+# Maps have no hash, and a recomputed sum can differ in its last bit and deal its row elsewhere.
+_UNFIT_FOR_DEALING = re.compile(r"\b(float|double|map|variant)\b")
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 
 
@@ -64,8 +69,7 @@ class SkewJoin:
         return self.join(facts, values, how)
 
     def _salted(self, facts: DataFrame, other: DataFrame) -> tuple[DataFrame, DataFrame]:
-        # A recomputed sum can differ in its last bit, which would deal its row elsewhere.
-        exact = [name for name, kind in facts.dtypes if kind not in ("float", "double")]
+        exact = [name for name, kind in facts.dtypes if not _UNFIT_FOR_DEALING.search(kind)]
         lot = F.xxhash64(*exact, F.spark_partition_id())
         return (
             facts.withColumn("_salt", F.pmod(lot, self._slices).cast("int")),
@@ -89,9 +93,10 @@ class SkewJoin:
     def _slices(self) -> Column:
         """Into how many slices a row's key is cut. A sketch finds hot keys without a shuffle."""
         fingerprint = self._fingerprint
+        most = max(_FEWEST_HOT_KEYS, _HOT_KEYS_PER_PARTITION * self._partitions)
         rows, heaviest = (
             self._facts.selectExpr(f"{fingerprint} AS key")
-            .selectExpr("count(*)", f"approx_top_k(key, {_MAX_HOT_KEYS}, {_SKETCH_SIZE})")
+            .selectExpr("count(*)", f"approx_top_k(key, {most}, {_COUNTERS_PER_KEY * most})")
             .first()
         )
         slice_rows = max(rows // (_SLICES_PER_PARTITION * self._partitions), 1)
