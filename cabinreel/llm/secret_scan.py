@@ -118,7 +118,7 @@ class BlobLedger:
         spare = spare_name()
         exposed = self.scan(versions, *path, text=text).where("size(findings) > 0")
         key = F.struct("blob", F.struct(*path).alias("path")).alias("key")
-        by_address = written_copy(exposed.select(key, F.col("findings").alias(spare)))
+        by_address = written_copy(exposed.select(key, F.col("findings").alias(spare)).distinct())
         rows, found = join_on(versions, _address(path, text), by_address, "left"), F.col(spare)
         changes = {text: replace_spans(text_or_empty(text), found.secret_start, found.end, REDACTED)}
         if length:
