@@ -26,7 +26,7 @@ FAMILIES = {
     Terms.RESTRICTED: ("cc-by-nc", "cc-by-nd", "proprietary"),
 }
 # Exceptions that let other code link to a copyleft work.
-LINKING_EXCEPTIONS = ("classpath-exception", "gcc-exception", "llvm-exception", "linux-syscall-note")
+LINKING_EXCEPTIONS = ("classpath-exception", "gcc-exception", "llvm-exception", "linux-syscall")
 
 _TERMS_OF = {family: terms for terms, families in FAMILIES.items() for family in families}
 _PRECEDENCE = {"(": 0, "or": 1, "and": 2, "with": 3}

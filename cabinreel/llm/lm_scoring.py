@@ -80,7 +80,8 @@ class Vocabulary:
 
 def _token_keys(words: Words) -> np.ndarray:
     """A hash of each token, with the token's first byte as its lowest."""
-    return words.hashes().view(np.int64) & -_BYTES | np.frombuffer(words.data, np.uint8)[words.starts]
+    first_bytes = np.frombuffer(words.data, np.uint8)[words.starts]
+    return words.hashes().view(np.int64) & -_BYTES | first_bytes
 
 
 def _byte_pairs(words: Words) -> np.ndarray:
@@ -174,7 +175,8 @@ def score_documents(docs: DataFrame, model: MaskedModel, text: str = "text") ->
             yield words.counts, np.bincount(text_of, logs, len(words.counts))
 
     scored = with_fields(docs, per_text(score, text, "n_tokens bigint, log_likelihood double"))
-    return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+    per_token = F.try_divide("log_likelihood", "n_tokens")
+    return scored.withColumn("pseudo_perplexity", F.exp(-per_token))
 
 
 def _train_phase(model: MaskedModel, texts: DataFrame, settings: TrainingSettings) -> MaskedModel:

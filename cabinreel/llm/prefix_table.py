@@ -169,7 +169,8 @@ class PrefixCounter:
                 counts.append(counts[-size] + 1)
                 solved += 1
         if solved > len(piece):
-            counts = [counts[end] for end in accumulate(map(len, map(str.encode, piece)), initial=0)]
+            character_ends = accumulate(map(len, map(str.encode, piece)), initial=0)
+            counts = [counts[end] for end in character_ends]
         return array("h", map(sub, counts[1:], counts)).tobytes()
 
     def _is_own_encoding(self, pair: tuple[str, str]) -> bool:

@@ -69,7 +69,8 @@ class RobustCovariance:
 
     def fit(self, points: DataFrame) -> DataFrame:
         """Per `cell`: `mean_<i>`, `cov_<i>_<j>` and its inverse. `points` should be stored."""
-        points = points.selectExpr("explode(array(cell, family)) AS cell", "family", *self._features)
+        in_both = "explode(array(cell, family)) AS cell"
+        points = points.selectExpr(in_both, "family", *self._features)
         by_cell = SkewJoin(points, "cell")
         tightest = top_per_group(self._concentrate(points), ["cell"], ["log_det", "start"], 1)
         # Half of the points give a robust but noisy estimate; all its inliers give a better one.
@@ -136,15 +137,16 @@ class RobustCovariance:
         return [F.expr(f"sum({term}) AS {name}") for name, term in self._moments.items()]
 
     def _estimate(self, sums: DataFrame, share: float, *kept: str) -> DataFrame:
-        """Means and covariances, widened because only the inner `share` of the points was summed."""
+        """Means and covariances, widened as only the inner `share` of the points was summed."""
         degrees = len(self._axes) + 2
         cut = chi_square_quantile(share, len(self._axes))
         widening = share / _cube_root_law(degrees).cdf((cut / degrees) ** (1 / 3))
         covariances = (
-            f"{widening}D * (sum_{i}_{j} - sum_{i} * sum_{j} / n) / n + {int(i == j)} AS cov_{i}_{j}"
-            for i, j in self._pairs
+            f"{widening}D * (sum_{i}_{j} - sum_{i} * sum_{j} / n) / n + {int(i == j)} AS {name}"
+            for (i, j), name in zip(self._pairs, self._covariances)
         )
-        return sums.selectExpr(*kept, *(f"sum_{i} / n AS mean_{i}" for i in self._axes), *covariances)
+        means = (f"sum_{i} / n AS mean_{i}" for i in self._axes)
+        return sums.selectExpr(*kept, *means, *covariances)
 
     def _lean_on_families(self, estimates: DataFrame) -> DataFrame:
         values, prior = [*self._means, *self._covariances], f"{self._prior_points}D"

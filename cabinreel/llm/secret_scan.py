@@ -120,7 +120,8 @@ class BlobLedger:
         key = F.struct("blob", F.struct(*path).alias("path")).alias("key")
         by_address = written_copy(exposed.select(key, F.col("findings").alias(spare)).distinct())
         rows, found = join_on(versions, _address(path, text), by_address, "left"), F.col(spare)
-        changes = {text: replace_spans(text_or_empty(text), found.secret_start, found.end, REDACTED)}
+        redacted = replace_spans(text_or_empty(text), found.secret_start, found.end, REDACTED)
+        changes = {text: redacted}
         if length:
             changes[length] = F.length(text)
         for name, value in changes.items():

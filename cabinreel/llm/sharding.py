@@ -107,7 +107,8 @@ def assign_shards(docs: DataFrame, slot_map: SlotMap, shards: int = SHARDS) -> D
     shard: gapless from 0, by virtual slot and then id. No shard is sorted in one task.
     """
     # `copy` lets the sort spread even equal rows over several tasks.
-    records = written_copy(measure_records(docs).withColumn("copy", F.monotonically_increasing_id()))
+    copy = F.monotonically_increasing_id()
+    records = written_copy(measure_records(docs).withColumn("copy", copy))
     layout = slot_map.rebalance(records, shards)
     slot = layout.virtual_slot(F.col("text_hash"), F.col("doc_id"))
     placed = records.withColumns({"virtual_slot": slot, "shard": layout.shard(slot)})

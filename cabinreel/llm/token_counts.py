@@ -79,7 +79,7 @@ def tokens_in_prefix(chars: Column | int, table: str = "prefix_tokens") -> Colum
 
 
 def chars_within(budget: Column | int, table: str = "prefix_tokens") -> Column:
-    """The length of the longest prefix with at most `budget` tokens. A shorter one may have more."""
+    """The length of the longest prefix within `budget` tokens. A shorter one may exceed it."""
     fitting = F.transform(table, lambda tokens, index: F.when(tokens <= budget, index + 1))
     return F.coalesce(F.array_max(fitting), F.lit(0))
 

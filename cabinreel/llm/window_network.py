@@ -51,7 +51,8 @@ class WindowNetwork:
 
     def lay_out(self, tokens: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Texts of `counts` tokens with padding around each, and the places of their tokens."""
-        places = np.arange(len(tokens)) + self._reach * np.repeat(np.arange(len(counts)) + 1, counts)
+        gaps_before = np.repeat(np.arange(len(counts)) + 1, counts)
+        places = np.arange(len(tokens)) + self._reach * gaps_before
         padded = np.full(len(tokens) + self._reach * (len(counts) + 1), self._padding)
         padded[places] = self._rank_of[tokens]
         return padded, places

@@ -9,7 +9,12 @@ import numpy as np
 import pytest
 
 from cabinreel.llm.inputs import read_input
-from cabinreel.llm.lm_scoring import TrainingSettings, count_vocabulary, score_documents, train_model
+from cabinreel.llm.lm_scoring import (
+    TrainingSettings,
+    count_vocabulary,
+    score_documents,
+    train_model,
+)
 from cabinreel.llm.window_network import NetworkShape, WindowNetwork
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import rows_of
@@ -90,7 +95,8 @@ def test_odd_rows_get_finite_scores_that_their_neighbours_do_not_affect(spark, i
     rows = [*enumerate([*ODD_TEXTS, prose(1, 100_000)]), (None, "one"), (None, "one")]
     docs = with_clashes(documents(spark, rows)).withColumnRenamed("lang", "n_tokens").coalesce(1)
     model = train_model(docs if is_trained else docs.limit(0))
-    scores = rows_of(score_documents(docs, model), "n_tokens", "log_likelihood", "pseudo_perplexity")
+    scored = score_documents(docs, model)
+    scores = rows_of(scored, "n_tokens", "log_likelihood", "pseudo_perplexity")
     assert scores[:3] == [(0, 0.0, None)] * 3 and scores[-3][0] > 100_000
     assert all(-math.inf < total < 0 and perplexity > 1 for _, total, perplexity in scores[3:])
     assert scores[-1] == pytest.approx(scores[-2]) and scores[-1] == pytest.approx(scores[4])

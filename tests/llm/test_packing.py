@@ -71,8 +71,9 @@ def test_texts_come_back_whole_from_the_filled_sequences(strained_spark):
     for piece in plan.orderBy("token_start").collect():
         sequence = sequences[piece.sequence_id]
         assert len(sequence.token_ids) == piece.capacity
-        assert piece.offset + piece.n_tokens in accumulate(sequence.piece_lengths)
-        pieces[piece.doc_id, piece.text_hash] += sequence.token_ids[piece.offset :][: piece.n_tokens]
+        end = piece.offset + piece.n_tokens
+        assert end in accumulate(sequence.piece_lengths)
+        pieces[piece.doc_id, piece.text_hash] += sequence.token_ids[piece.offset : end]
     decoded = Counter(
         (doc_id, text)
         for (doc_id, _), ids in pieces.items()

@@ -81,8 +81,9 @@ def test_each_kind_is_judged_by_its_own_habits(strained_spark):
 def test_estimates_see_through_a_third_of_outliers(spark):
     dice = np.random.default_rng(1)
     mean, covariance = [50, -20], [[400, 360], [360, 400]]
-    points = [*dice.multivariate_normal(mean, covariance, 4000), *dice.normal([90, -60], 9, (2000, 2))]
-    rows = frame(spark, "cell bigint, family bigint, x double, y double", [(1, 2, *p) for p in points])
+    inliers = dice.multivariate_normal(mean, covariance, 4000)
+    points = [(1, 2, x, y) for x, y in [*inliers, *dice.normal([90, -60], 9, (2000, 2))]]
+    rows = frame(spark, "cell bigint, family bigint, x double, y double", points)
     estimator = RobustCovariance(["x", "y"])
     estimates = estimator.fit(rows)
     fit = estimates.first()

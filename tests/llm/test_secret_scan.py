@@ -50,7 +50,8 @@ def spans(scanned, *path):
 
 def test_findings_equal_a_plain_search(strained_spark):
     rows = [*enumerate(TEXTS), (None, HEX), (None, HEX), (1, ACCESS)]
-    scanned = BlobLedger(strained_spark).scan(with_clashes(documents(strained_spark, rows)), "doc_id")
+    docs = with_clashes(documents(strained_spark, rows))
+    scanned = BlobLedger(strained_spark).scan(docs, "doc_id")
     assert_rows(spans(scanned, "doc_id"), [(doc_id, search(text)) for doc_id, text in rows])
 
 

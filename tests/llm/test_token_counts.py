@@ -50,7 +50,8 @@ def test_the_sample_is_cut_where_the_limit_is_reached(spark, small_dir):
     assert len(found) == len(texts) and any(row.over_limit for row in found)
     for row in found:
         text = texts[row.doc_id]
-        assert row.n_tokens == count(text) and row.fit_tokens == count(text[: row.fit_chars]) <= 1024
+        assert row.n_tokens == count(text)
+        assert row.fit_tokens == count(text[: row.fit_chars]) <= 1024
         assert row.fit_chars == len(text) or count(text[: row.fit_chars + 1]) > 1024
 
 

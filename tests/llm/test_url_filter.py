@@ -15,7 +15,7 @@ def urls(spark, values):
 
 
 def test_the_longest_rule_decides_and_the_list_the_rest(spark):
-    long_path = "/a" * 100_000
+    site, long_path = "www.example.com", "/a" * 100_000
     expected = [
         (None, "", "", None, "allow"),
         (None, "", "", None, "allow"),
@@ -26,7 +26,7 @@ def test_the_longest_rule_decides_and_the_list_the_rest(spark):
         ("https://É.Example.com/en/1#x", "É.example.com", "/en/1", "example.com/en/", "block"),
         ("https://myexample.com/en/", "myexample.com", "/en/", "com/", "allow"),
         ("https://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
-        ("x://m.www.example.com/en/\n", "m.www.example.com", "/en/\n", "www.example.com/en/", "allow"),
+        (f"x://m.{site}/en/\n", f"m.{site}", "/en/\n", f"{site}/en/", "allow"),
         ("http://a.net/fr/?to=http://a.com/", "a.net", "/fr/", "net/fr/", "block"),
         ("http://a.net:80/fr/", "a.net:80", "/fr/", None, "allow"),
         ("http://a.org/bad/?ref=x", "a.org", "/bad/", None, "block"),
@@ -34,8 +34,9 @@ def test_the_longest_rule_decides_and_the_list_the_rest(spark):
         (f"http://a.org{long_path}", "a.org", long_path, None, "allow"),
     ]
     pages = with_clashes(urls(spark, [row[0] for row in expected])).withColumn("listed", F.lit(7))
-    blocklist = urls(spark, ["https://www.a.org/bad", "http://a.org/bad", "http://a.com/bad", None, ""])
-    assert_rows(judge_urls(pages, blocklist).select("url", "host", "path", "rule", "verdict"), expected)
+    blocklist = ["https://www.a.org/bad", "http://a.org/bad", "http://a.com/bad", None, ""]
+    judged = judge_urls(pages, urls(spark, blocklist))
+    assert_rows(judged.select("url", "host", "path", "rule", "verdict"), expected)
 
 
 def test_canonical_forms(spark):
@@ -43,7 +44,7 @@ def test_canonical_forms(spark):
         "HTTP://ann@WWW.Example.org.:80": "example.org/",
         "https://example.org:8080//a/./b/../c/": "example.org:8080/a/c",
         "https://example.org/../%7e%41%2f%zz%": "example.org/~A%2F%zz%",
-        "https://example.org/p?b=2&utm_source=x&&a=1&referee=1#top": "example.org/p?a=1&b=2&referee=1",
+        "https://example.org/p?b=2&utm_source=x&&a=1&refs=1#top": "example.org/p?a=1&b=2&refs=1",
         "https://example.org/p#top?a=1": "example.org/p",
         "https:///p": None,
         None: None,
