@@ -45,6 +45,16 @@ def genres_among(labels: Iterable[str], genres: Column | str = "genres") -> Colu
     return F.array_intersect(F.coalesce(listed_genres(genres), F.array()), wanted)
 
 
+def genre_bits(genres: Column | str = "genres") -> Column:
+    """One bit for each of the `STANDARD_GENRES` that a movie lists, the first lowest."""
+    standard = F.split(F.lit("|".join(STANDARD_GENRES)), r"\|")
+
+    def with_bit(bits: Column, label: Column) -> Column:
+        return bits + F.pow(2, F.array_position(standard, label) - 1).cast("int")
+
+    return F.aggregate(genres_among(STANDARD_GENRES, genres), F.lit(0), with_bit)
+
+
 def genres_and_total(genres: Column | str = "genres") -> Column:
     """A movie's distinct labels and one null, under which it counts once towards a total."""
     return F.array_append(F.coalesce(distinct_genres(genres), F.array()), None)

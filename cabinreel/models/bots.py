@@ -10,7 +10,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabinreel.functions.nulls import known
 from cabinreel.functions.stars import clipped_to_scale
 from cabinreel.operators.scoring import sample_stddev
 from cabinreel.operators.skew import SkewJoin
@@ -52,17 +51,17 @@ class _Ordinary(NamedTuple):
         """A weighted sum of how far each signal lies from its mean in a suspicious direction."""
         terms = []
         for weight, name, mean in zip(weights.tolist(), SIGNALS, self.mean.tolist()):
-            gap = f"({name} - {mean!r}D)"
-            excess = gap if name in _SUSPICIOUS_IF_LOW else f"greatest({gap}, 0D)"
-            terms.append(f"{weight!r}D * {excess}")
+            one_side = "least" if name in _SUSPICIOUS_IF_LOW else "greatest"
+            terms.append(f"{weight!r}D * {one_side}({name} - {mean!r}D, 0D)")
         return " + ".join(terms)
 
 
 def measure_behaviour(ratings: DataFrame, tags: DataFrame) -> DataFrame:
-    """Per rater: `rating_count`, `rating_stddev`, `mean_disagreement` and `peak_per_minute`.
+    """Per account: `rating_count`, `rating_stddev`, `mean_disagreement` and `peak_per_minute`.
 
     Disagreement is the distance from the mean of a movie's other raters. The peak is the most
-    movies rated or tagged within a clock minute. `ratings` should be materialized.
+    movies rated or tagged within a clock minute, so an account that only tags has a row too.
+    `ratings` should be materialized.
     """
     stars = F.when(F.isnotnull("rating"), clipped_to_scale(F.col("rating")))
     ratings = ratings.withColumn("rating", stars)
@@ -83,13 +82,12 @@ def measure_behaviour(ratings: DataFrame, tags: DataFrame) -> DataFrame:
     minute = F.floor(F.unix_seconds("ts") / 60).alias("minute")
     peaks = (
         ratings.unionByName(tags, allowMissingColumns=True)
-        .where(known("ts"))
         .groupBy("user_id", minute)
         .agg(F.count_distinct("movie_id").alias("movies"))
         .groupBy("user_id")
-        .agg(F.max("movies").alias("peak_per_minute"))
+        .agg(F.expr("max(if(minute IS NULL, 0, movies)) AS peak_per_minute"))
     )
-    return habits.join(peaks, "user_id", "left").fillna({"peak_per_minute": 0})
+    return habits.join(peaks, "user_id", "right").fillna({"rating_count": 0})
 
 
 def score_accounts(behaviour: DataFrame, limit: float = 7.0, fits: int = 3) -> DataFrame:
@@ -147,6 +145,6 @@ def _fit(accounts: DataFrame) -> _Ordinary | None:
 
 
 def bot_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One suspicion score per rater, from volume, pace, spread and disagreement together."""
+    """One suspicion score per account, from volume, pace, spread and disagreement together."""
     ratings = written_copy(silver_ratings(spark, data_dir))
     return score_accounts(measure_behaviour(ratings, silver_tags(spark, data_dir)))

@@ -22,6 +22,7 @@ from cabinreel.plans.layers.silver import silver_ratings, with_release_year
 from cabinreel.runtime.lineage import materialize
 from cabinreel.sources.tables import read_table
 
+_EFFECT_PENALTY = 0.01
 _CLUE_KINDS = ("tag", "title", "genre")
 
 
@@ -116,7 +117,8 @@ def forecast_new_releases(
     effects = _clue_effects(list_clues(movies, tags), cases, clue_prior)
     features = [f"{kind}_effect" for kind in _CLUE_KINDS]
     cases = materialize(cases.join(effects, "movie_id", "left").fillna(0, features))
-    expected_gap = fit_linear(cases.where(known("weight")), features, "gap", "weight")
+    penalties = dict.fromkeys(features, _EFFECT_PENALTY)
+    expected_gap = fit_linear(cases.where(known("weight")), penalties, "gap", "weight")
     return cases.where("is_recent").select(
         "movie_id",
         "rating_count",

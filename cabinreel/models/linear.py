@@ -1,21 +1,23 @@
 """Weighted ridge regression on a handful of columns."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def fit_linear(
-    rows: DataFrame, features: Sequence[str], label: str, weight: str, ridge: float = 1e-3
-) -> Column:
-    """The fitted formula as a column over `features`; 0 if there is nothing to learn from."""
-    if rows.isEmpty():
+def fit_linear(rows: DataFrame, penalties: Mapping[str, float], label: str, weight: str) -> Column:
+    """The fitted formula over the columns in `penalties`; 0 if there is nothing to learn from.
+
+    A positive penalty draws a slope to 0 as would that much weight on examples in which its column
+    is 1 and makes no difference. The intercept is free. One pass sums the normal equations.
+    """
+    terms = ["1D", *penalties]
+    sums = ", ".join(f"sum({weight} * {a} * {b})" for a in terms for b in [*terms, label])
+    flat = rows.selectExpr(f"array({sums})").first()[0]
+    if not flat[0]:
         return F.lit(0.0)
-    examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
-    regression = LinearRegression(labelCol=label, weightCol=weight, regParam=ridge, solver="normal")
-    model = regression.fit(examples)
-    terms = (f"{float(slope)!r}D * {name}" for name, slope in zip(features, model.coefficients))
-    return F.expr(" + ".join([f"{model.intercept!r}D", *terms]))
+    moments = np.reshape(flat, (len(terms), -1))
+    slopes = np.linalg.solve(moments[:, :-1] + np.diag([0, *penalties.values()]), moments[:, -1])
+    return F.expr(" + ".join(f"{slope!r}D * {term}" for slope, term in zip(slopes.tolist(), terms)))

@@ -1,98 +1,112 @@
-"""Personal recommendations from an item-to-item model.
+"""Personal recommendations from the chart of the people who share a user's taste.
 
-A movie's score for a user is the share of all users who like it, raised by how much more often
-the fans of the user's own favourites do. Users are never scored against all movies. Candidates
-are the neighbours of their favourites and the top of the popularity chart, read so far down that
-enough unrated movies remain; no other movie can score higher.
+A user joins the audience of the genre that their ratings speak for most: high ratings count for a
+movie's genres, and low ones against. A movie's score in an audience is the share of all users who
+like it, times how much more often than expected that audience does. Every audience ranks every
+movie, and a user reads their chart just so far down that enough unrated movies remain. So the
+lists are exact, and their cost is in proportion to the ratings.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabinreel.functions.stars import is_liked
+from cabinreel.functions.genres import STANDARD_GENRES, genre_bits
+from cabinreel.functions.stars import clipped_to_scale, is_liked
 from cabinreel.models.training_data import hold_out_newest
 from cabinreel.operators.ranking import number_rows, top_per_group
 from cabinreel.operators.skew import SkewJoin
-from cabinreel.operators.totals import beside
-from cabinreel.plans.insights.movies import count_shared_fans
+from cabinreel.operators.totals import beside, with_totals
 from cabinreel.plans.layers.silver import silver_ratings
 from cabinreel.runtime.lineage import materialize
 from cabinreel.sources.schemas import PAIR
 from cabinreel.sources.tables import read_table
 
-# Imagined fans and favourites that say nothing, which damp evidence from few real ones.
-_PRIOR_FANS = 20
-_PRIOR_FAVOURITES = 3
+# Choosing a movie speaks for its genres, unless it is then rated below this.
+_NEUTRAL_RATING = 2.0
+# Imagined likes that are just as expected, which damp the evidence of few real ones.
+_PRIOR_LIKES = 20
 _CHART_PAGE = 8
 
 
-def recommend(
-    training: DataFrame, movies: DataFrame, count: int = 10, neighbours: int = 10
-) -> DataFrame:
+def recommend(training: DataFrame, movies: DataFrame, count: int = 10) -> DataFrame:
     """For each user, `count` listed movies that others have rated and they have not.
 
-    `training` holds materialized, non-null ratings. The model keeps `neighbours` per movie.
+    `training` holds materialized, non-null ratings.
     """
-    counts = [F.count("*").alias("rated"), F.count_if(is_liked()).alias("liked")]
-    users = materialize(
-        training.groupBy("user_id")
-        .agg(*counts)
-        .withColumn("warmth", F.expr("(liked + 1) / (rated + 2)"))
-    )
-    eligible = training.groupBy("movie_id").agg(*counts).join(movies, "movie_id", "left_semi")
-    appeal = beside(eligible, users.selectExpr("count(*) AS users")).selectExpr(
-        "movie_id", "(liked + 1) / (users + 2) AS appeal"
-    )
-    appeal = materialize(appeal)
-    candidates = _from_chart(users, appeal, count).unionByName(
-        _from_favourites(training, users, appeal, neighbours)
-    )
-    already_rated = training.selectExpr(*PAIR, "true AS is_rated")
-    scored = (
-        candidates.unionByName(already_rated, allowMissingColumns=True)
-        .groupBy(*PAIR)
-        .agg(F.expr("max(base) + sum(boost) AS score"), F.expr("max(is_rated) AS is_rated"))
-        .where("is_rated IS NULL")
+    users = materialize(find_audiences(training, movies))
+    pages = f"explode(sequence(0, (rated + {count - 1}) div {_CHART_PAGE})) AS page"
+    readers = users.selectExpr("user_id", "audience", pages)
+    charts = _charts(training, users, movies).withColumn("page", F.expr(f"place div {_CHART_PAGE}"))
+    unrated = (
+        SkewJoin(readers, "audience", "page")
+        .pair_up(readers, charts)
+        .join(training, list(PAIR), "left_anti")
     )
-    ranked = top_per_group(scored, ["user_id"], [F.desc("score"), "movie_id"], count)
+    ranked = top_per_group(unrated, ["user_id"], ["place"], count)
     return ranked.select("user_id", "rank", "movie_id", "score")
 
 
-def _from_chart(users: DataFrame, appeal: DataFrame, count: int) -> DataFrame:
-    """As many chart pages per user as hold `count` movies beyond all that they have rated."""
-    chart = number_rows(appeal, [F.desc("appeal"), "movie_id"]).withColumn(
-        "page", F.expr(f"position div {_CHART_PAGE}")
+def find_audiences(training: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per user: how many movies they `rated`, and as `audience` the number of their genre.
+
+    That genre got the most approval beyond its usual share, measured in standard deviations.
+    """
+    genres = range(len(STANDARD_GENRES))
+    sums = materialize(
+        SkewJoin(training, "movie_id")
+        .join(training, movies.select("movie_id", genre_bits().alias("bits")), "left")
+        .fillna({"bits": 0})
+        .withColumn("approval", clipped_to_scale(F.col("rating")) - _NEUTRAL_RATING)
+        .groupBy("user_id")
+        .agg(
+            F.count("*").alias("rated"),
+            F.sum("approval").alias("approval"),
+            *(F.expr(f"sum(bit_get(bits, {n})) AS rated_{n}") for n in genres),
+            *(F.expr(f"sum(bit_get(bits, {n}) * approval) AS approval_{n}") for n in genres),
+        )
     )
-    pages = f"explode(sequence(0, (rated + {count - 1}) div {_CHART_PAGE})) AS page"
-    readers = users.selectExpr("user_id", "warmth", pages)
+    shares = {f"share_{n}": F.expr(f"sum(rated_{n}) / sum(rated)") for n in genres}
+    leanings = ", ".join(
+        f"try_divide(approval_{n} - approval * share_{n}, sqrt(share_{n} * (1 - share_{n})))"
+        for n in genres
+    )
+    favourite = "coalesce(array_position(leanings, array_max(leanings)), 0) AS audience"
     return (
-        SkewJoin(readers, "page")
-        .join(readers, chart)
-        .selectExpr(*PAIR, "warmth * appeal AS base", "0D AS boost")
+        with_totals(sums, **shares)
+        .withColumn("leanings", F.expr(f"array({leanings})"))
+        .selectExpr("user_id", "rated", favourite)
     )
 
 
-def _from_favourites(
-    training: DataFrame, users: DataFrame, appeal: DataFrame, neighbours: int
-) -> DataFrame:
-    """For each movie a user likes, those whose appeal rises most among its fans."""
-    by_movie = SkewJoin(training, "movie_id")
-    uplift = f"(shared_fans - similar_fans * appeal) / (similar_fans + {_PRIOR_FANS})"
-    links = (
-        by_movie.look_up(count_shared_fans(training, neighbours), appeal)
-        .selectExpr(
-            "similar_movie_id AS movie_id", "movie_id AS suggested", "appeal", f"{uplift} AS uplift"
+def _charts(training: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+    """Each audience's `score` for each listed and rated movie, and its `place` from 0."""
+    cells = materialize(
+        SkewJoin(training, "user_id")
+        .look_up(training, users)
+        .groupBy("movie_id", "audience")
+        .agg(F.count_if(is_liked()).alias("likes"))
+        .join(movies, "movie_id", "left_semi")
+    )
+    per_audience = cells.groupBy("audience").agg(F.sum("likes").alias("given"))
+    totals = (
+        per_audience.selectExpr("collect_list(struct(*)) AS audiences", "sum(given) AS all_given"),
+        users.selectExpr("count(*) AS users"),
+    )
+    expected = "likes * given / greatest(all_given, 1)"
+    lift = f"(coalesce(likes_from[audience], 0) + {_PRIOR_LIKES}) / ({expected} + {_PRIOR_LIKES})"
+    per_movie = materialize(
+        cells.groupBy("movie_id").agg(
+            F.sum("likes").alias("likes"),
+            F.expr("map_from_entries(collect_list(struct(audience, likes))) AS likes_from"),
         )
-        .where("uplift > 0")
     )
-    model = top_per_group(links, ["movie_id"], [F.desc("uplift"), "suggested"], neighbours)
-    favourites = SkewJoin(training, "user_id").look_up(training.where(is_liked()), users)
-    return by_movie.join(favourites, model).selectExpr(
-        "user_id",
-        "suggested AS movie_id",
-        "warmth * appeal AS base",
-        f"warmth * uplift / (liked + {_PRIOR_FAVOURITES}) AS boost",
+    scores = (
+        beside(per_movie, *totals)
+        .select("*", F.inline("audiences"))
+        .selectExpr("audience", "movie_id", f"(likes + 1) / (users + 2) * {lift} AS score")
     )
+    numbered = number_rows(scores, ["audience", F.desc("score"), "movie_id"], "place")
+    return numbered.withColumn("place", F.col("place") % max(per_movie.count(), 1))
 
 
 def user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

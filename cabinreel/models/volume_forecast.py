@@ -1,5 +1,7 @@
 """Forecasting the daily number of ratings from growth, the weekday and the season."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,11 @@ from cabinreel.runtime.lineage import materialize
 _DAYS_PER_YEAR = 365.25
 _YEARLY_WAVES = 2
 
+# These hold a term near 0 until the history is long enough to show it.
+_WEEKDAY_PENALTY = 0.2
+_GROWTH_PENALTY = 1.0
+_SEASON_PENALTY = 20.0
+
 # A spike is cut back to this many median errors, which is about three standard deviations.
 _SPIKE_LIMIT = 4.5
 
@@ -32,38 +39,33 @@ def forecast_last_days(
             f"greatest(pow(2, day_no / {half_life_days}D), 1e-12) AS weight",
         )
     )
-    known_days, top_level = days.where("day_no <= 0").selectExpr("count(*)", "max(level)").first()
-    features = _calendar_features(known_days)
-    days = days.selectExpr("*", *(f"double({term}) AS {name}" for name, term in features.items()))
+    terms = _calendar_terms()
+    penalties = {name: penalty for name, (_, penalty) in terms.items()}
+    days = days.selectExpr("*", *(f"double({term}) AS {name}" for name, (term, _) in terms.items()))
     history = days.where("day_no <= 0")
 
-    first_fit = fit_linear(history, list(features), "level", "weight")
+    first_fit = fit_linear(history, penalties, "level", "weight")
     error = F.col("level") - first_fit
-    recent = history.where(F.col("day_no") > -2 * half_life_days)
-    limit = _SPIKE_LIMIT * (recent.agg(F.median(F.abs(error))).first()[0] or 0.0)
+    usual_error = F.percentile(F.abs(error), 0.5, F.ceil(F.col("weight") * 1e6))
+    limit = _SPIKE_LIMIT * (history.agg(usual_error).first()[0] or 0.0)
     calmed = first_fit + F.least(F.greatest(error, F.lit(-limit)), F.lit(limit))
-    level = fit_linear(history.withColumn("level", calmed), list(features), "level", "weight")
+    level = fit_linear(history.withColumn("level", calmed), penalties, "level", "weight")
 
     # The mean of a logarithm lies below the logarithm of the mean, the more so on noisy days.
-    shortfall = recent.agg(F.ln(F.sum(F.exp(calmed)) / F.sum(F.exp(level)))).first()[0]
-    level += shortfall or 0.0
-
-    # However steep the fitted growth, the forecast stays within e times the busiest known day.
-    level = F.least(F.greatest(level, F.lit(0.0)), F.lit((top_level or 0.0) + 1))
-    future = days.where("day_no > 0")
-    return future.select("date", "rating_count", F.expm1(level).alias("forecast_count"))
+    seen, fitted = (F.sum(F.col("weight") * F.exp(each)) for each in (calmed, level))
+    level += history.agg(F.ln(seen / fitted)).first()[0] or 0.0
+    forecast = F.greatest(F.expm1(level), F.lit(0.0)).alias("forecast_count")
+    return days.where("day_no > 0").select("date", "rating_count", forecast)
 
 
-def _calendar_features(known_days: int) -> dict[str, str]:
-    """The terms of the regression, without those that the history is too short to show."""
-    features = {f"weekday_{day}": f"weekday(date) = {day}" for day in range(1, 7)}
-    if known_days >= 8 * 7:
-        features["years"] = f"day_no / {_DAYS_PER_YEAR}D"
-    if known_days >= 1.5 * _DAYS_PER_YEAR:
-        for wave in range(1, _YEARLY_WAVES + 1):
-            angle = f"2 * pi() * {wave} * day_no / {_DAYS_PER_YEAR}D"
-            features |= {f"sin_{wave}": f"sin({angle})", f"cos_{wave}": f"cos({angle})"}
-    return features
+def _calendar_terms() -> dict[str, tuple[str, float]]:
+    """Each term of the regression and its penalty."""
+    terms = {f"weekday_{day}": (f"weekday(date) = {day}", _WEEKDAY_PENALTY) for day in range(7)}
+    terms["years"] = f"day_no / {_DAYS_PER_YEAR}D", _GROWTH_PENALTY
+    for wave, curve in product(range(1, _YEARLY_WAVES + 1), ("sin", "cos")):
+        angle = f"2 * pi() * {wave} * day_no / {_DAYS_PER_YEAR}D"
+        terms[f"{curve}_{wave}"] = f"{curve}({angle})", _SEASON_PENALTY
+    return terms
 
 
 def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from cabinreel.definitions import expand
 from cabinreel.functions.genres import STANDARD_GENRES
 from cabinreel.models import bots, content, offsets, satisfaction, segments, volume_forecast
-from cabinreel.models.rating_model import rating_prediction
-from cabinreel.models.recommendations import user_recommendations
+from cabinreel.models.rating_model import RatingModel, RatingModelSettings, rating_prediction
+from cabinreel.models.recommendations import recommend, user_recommendations
 from cabinreel.models.training_data import hold_out_newest
 from cabinreel.plans.catalog.policy import GENRE_QUOTAS, CatalogPolicy
 from cabinreel.plans.layers.gold import summarise_movies
 from cabinreel.plans.layers.silver import clean_ratings, silver_ratings, with_timestamp
+from cabinreel.runtime.lineage import written_copy
 from cabinreel.sources.tables import read_table
 from tests.support import assert_rows, assert_same_table, frame, query_duckdb, ratings_of, rows_of
 
@@ -101,6 +102,23 @@ def test_every_held_out_rating_gets_a_prediction_on_the_scale(strained_spark, aw
     assert all(0.5 <= value <= 5 for (value,) in rows_of(found, "predicted_rating"))
 
 
+def test_ids_with_one_hash_keep_their_own_tastes_for_a_blockbuster(spark):
+    hashed = spark.range(300_000).selectExpr("xxhash64(id) AS id").groupBy(F.hash("id"))
+    twins = hashed.agg(F.collect_list("id").alias("ids")).where("size(ids) = 2").first().ids
+    camps = {**{user: user % 2 for user in range(12_000)}, twins[0]: 0, twins[1]: 1}
+    rows = [
+        (user, movie, 5.0 if movie % 2 == camp else 1.0)
+        for user, camp in camps.items()
+        for movie in range(user in twins, 8)
+    ]
+    training = frame(spark, "user_id bigint, movie_id bigint, rating double", rows)
+    model = RatingModel(written_copy(training), RatingModelSettings(iterations=3))
+    asked = frame(spark, "user_id bigint, movie_id bigint", [(user, 0) for user in twins])
+    predicted = dict(rows_of(model.predict(asked), "user_id", "predicted_rating"))
+    assert predicted[twins[0]] > 3.7 and predicted[twins[1]] < 2.3
+    assert model.sides["movie"].count() == 8
+
+
 def test_recommendations_hit_more_often_than_the_popularity_chart(spark, medium_dir):
     training, held_out = split_ratings(medium_dir)
     listed = set(rows_of(user_recommendations(spark, medium_dir), "user_id", "movie_id"))
@@ -128,6 +146,17 @@ def test_recommendations_fill_every_list_with_eligible_movies(strained_spark, aw
         assert list(scores) == sorted(scores, reverse=True) and all(map(math.isfinite, scores))
 
 
+def test_low_ratings_steer_recommendations_among_a_hundred_giant_accounts(spark):
+    movies = frame(spark, "movies", [(n, None, ("War", "Musical")[n % 2]) for n in range(2400)])
+    giants = spark.range(120_000).selectExpr(
+        "id % 100 AS user_id", "id div 100 * 2 + id % 2 AS movie_id", "5D AS rating"
+    )
+    newcomers = frame(spark, "u bigint, m bigint, r double", [(-1, 0, 5.0), (-2, 0, 0.5)])
+    found = sorted(rows_of(recommend(giants.union(newcomers), movies), "user_id", "movie_id"))
+    assert len(found) == 1020
+    assert [movie for _, movie in found[:20]] == [*range(1, 21, 2), *range(2, 22, 2)]
+
+
 def test_segments_are_tight(spark, medium_dir):
     labels, ratings = labels_by_movie(medium_dir), table(medium_dir, SPLIT_RATINGS)
     flags = ratings[["user_id"]].assign(
@@ -242,14 +271,27 @@ def test_planted_bots_score_highest(spark):
     rows += [(-1, movie, 2.5 + movie % 4 / 2, movie // 3) for movie in range(300)]
     rows += [(-2, movie, 0.5 + movie % 2 * 4.5, movie * 600) for movie in range(40)]
     rows += [(-3, 1, None, None)]
-    tags = with_timestamp(frame(spark, "tags", [(7, movie, "spam", 0) for movie in range(300)]))
+    spam = [(user, movie, "spam", 0) for user in (7, -4) for movie in range(300)]
+    tags = with_timestamp(frame(spark, "tags", [*spam, (-5, 1, None, None)]))
     behaviour = bots.measure_behaviour(clean_ratings(frame(spark, "ratings", rows)), tags)
     scores = bots.score_accounts(behaviour).toPandas().set_index("user_id")
-    assert len(scores) == 403 and scores.bot_score.between(0, 1).all()
-    assert set(scores.index[scores.is_suspect]) == {-1, -2, 7}
+    assert len(scores) == 405 and scores.bot_score.between(0, 1).all()
+    assert set(scores.index[scores.is_suspect]) == {-1, -2, -4, 7}
     assert scores.strongest_signal[-1] == scores.strongest_signal[7] == "pace"
 
 
+def test_only_too_little_spread_is_suspicious(spark):
+    behaviour = spark.range(500).selectExpr(
+        "id AS user_id",
+        "90L AS rating_count",
+        "CASE id WHEN 0 THEN 0D WHEN 1 THEN 2D ELSE 1D END AS rating_stddev",
+        "0.5D AS mean_disagreement",
+        "1L AS peak_per_minute",
+    )
+    scores = dict(rows_of(bots.score_accounts(behaviour), "user_id", "bot_score"))
+    assert scores[0] > 0.5 and scores[1] <= scores[2] < 0.1
+
+
 def test_unseen_movies_inherit_a_segments_taste_for_their_genre(spark):
     ratings = ratings_of(spark, {1: [5, 1] * 20, 2: [1, 5] * 20})
     movies = frame(spark, "movies", [(1, None, "War"), (2, None, "Musical"), (3, None, "War")])
@@ -270,22 +312,39 @@ def test_a_minority_is_served_before_the_majority_gets_more(spark):
     assert rows_of(chosen, "movie_id", "quota_genre") == [(4, "B"), (1, None), (3, None)]
 
 
-def test_satisfaction_picks_are_those_of_a_search_through_all_movies(spark):
-    stars, shares = np.random.default_rng(1).uniform(2, 5, (30, 3)), [0.5, 0.3, 0.2]
-    rows = [(m, s, shares[s], stars[m, s]) for m in range(30) for s in range(3)]
+ALL_ROUNDERS = [(5, 1, 1), (1, 5, 1), (1, 1, 5), (4.2, 4.2, 4.2), (4.99, 4.99, 0.5)]
+
+
+@pytest.mark.parametrize(
+    ("stars", "shares", "quotas", "size", "leaders"),
+    [
+        (np.random.default_rng(1).uniform(2, 5, (30, 3)), [0.5, 0.3, 0.2], {}, 8, 2000),
+        (np.random.default_rng(2).uniform(2, 5, (60, 3)), [0.5, 0.3, 0.2], {"0": 4, "1": 2}, 12, 5),
+        (np.repeat(ALL_ROUNDERS, 100, axis=0), [0.4, 0.4, 0.2], {}, 100, 450),
+    ],
+    ids=["one_pass", "many_passes", "best_for_nobody"],
+)
+def test_satisfaction_picks_are_those_of_a_search_through_all_movies(
+    spark, stars, shares, quotas, size, leaders
+):
+    genres = [str(movie % 5) for movie in range(len(stars))]
+    rows = [(movie, s, shares[s], value) for (movie, s), value in np.ndenumerate(stars)]
     chosen = satisfaction.maximise_satisfaction(
         frame(spark, PREDICTIONS, rows),
-        frame(spark, "movies", [(movie, None, None) for movie in range(30)]),
-        CatalogPolicy(recent_slots=8, gem_slots=0, quotas={}),
+        frame(spark, "movies", [(movie, None, genre) for movie, genre in enumerate(genres)]),
+        CatalogPolicy(recent_slots=size - sum(quotas.values()), gem_slots=0, quotas=quotas),
+        leaders=leaders,
     )
 
     def value(catalog):
         return 0.1 * np.log(np.exp(stars[catalog] / 0.1).sum(axis=0)) @ shares
 
     picks = []
-    for _ in range(8):
-        picks.append(max(set(range(30)) - set(picks), key=lambda movie: value([*picks, movie])))
-    expected = [(n, picks[n - 1], value(picks[:n])) for n in range(1, 9)]
+    for _ in range(size):
+        wanted = Counter(quotas) - Counter(genres[movie] for movie in picks) or genres
+        free = [m for m, genre in enumerate(genres) if m not in picks and genre in wanted]
+        picks.append(max(free, key=lambda movie: value([*picks, movie])))
+    expected = [(n, picks[n - 1], value(picks[:n])) for n in range(1, size + 1)]
     assert_rows(chosen.select("pick_no", "movie_id", "catalog_satisfaction"), expected)
 
 
@@ -306,7 +365,12 @@ def test_segment_predictions_beat_the_movie_mean_on_held_out_ratings(spark, medi
 @pytest.mark.parametrize(
     ("job", "column", "bounds", "keys"),
     [
-        (bots.bot_likelihood_scores, "bot_score", (0, 1), "SELECT DISTINCT user_id FROM ratings"),
+        (
+            bots.bot_likelihood_scores,
+            "bot_score",
+            (0, 1),
+            "SELECT user_id FROM ratings UNION SELECT user_id FROM tags",
+        ),
         (
             segments.taste_segments,
             "segment",
