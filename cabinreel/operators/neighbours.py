@@ -1,91 +1,136 @@
-"""Candidates for each item's nearest neighbours, by the Jaccard similarity of their places."""
+"""Each item's nearest neighbours, by the Jaccard similarity of their places.
 
-from math import ceil
+Pairing up a place takes the square of its crowd, so only quiet places are paired up in full. That
+costs a bounded multiple of the rows. What remains are partners that an item meets in crowded
+places alone. The larger such a partner is, the less similar it can be, so they are met in growing
+blocks from the smallest up, and an item stops looking as soon as no later one can enter its list.
+Neither the line between quiet and crowded nor the blocks change the result.
+"""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabinreel.operators.overlap import count_meetings
+from cabinreel.operators.ranking import number_rows, top_per_group
 from cabinreel.operators.skew import SkewJoin
 from cabinreel.runtime.lineage import materialize, written_copy
 
-_MOST_GIANTS = 62
+_PAIR = ("item", "size", "partner", "partner_size")
+_BLOCK_GROWTH = 4
 
 
-def neighbour_candidates(
+def nearest_neighbours(
     rows: DataFrame,
     item: str,
     place: str,
     at_least: int,
     nearest: int,
-    giant_above: int = 1_000,
-    tile_side: int = 4_096,
+    crowded_above: int = 512,
+    first_block: int = 64,
 ) -> DataFrame:
-    """Rows of `item, size, partner, partner_size, shared` that hold each item's `nearest` partners.
+    """Rows of `item, rank, partner, shared, similarity` for each item's `nearest` partners.
 
-    `rows` are distinct pairs. Partners share `at_least` places, and all counts are exact.
-
-    `count_meetings` copes with fewer than `at_least` giant places. With more, a good part of all
-    pairs can qualify through the giants alone. They then become one bit each in a mask per item:
-    pairs that meet elsewhere add the bits they share, and of the pairs that meet nowhere else
-    only the nearest ever become rows.
+    `rows` are distinct pairs. Partners share `at_least` places, and ties go to the lowest.
     """
     rows = written_copy(rows.selectExpr(f"{item} AS item", f"{place} AS place"))
-    by_item = SkewJoin(rows, "item")
-    crowds = rows.groupBy("place").count().where(F.col("count") > giant_above)
-    giants = [row.place for row in crowds.orderBy(F.desc("count"), "place").take(_MOST_GIANTS)]
-    giants = giants if len(giants) >= at_least else []
-    bits = F.create_map(*(F.lit(x) for n, giant in enumerate(giants) for x in (giant, 1 << n)))
-    mask = F.bit_or(F.coalesce(bits[F.col("place")], F.lit(0))) if giants else F.lit(0)
-    items = rows.groupBy("item").agg(F.count("*").alias("size"), mask.cast("bigint").alias("mask"))
-    items = materialize(items.where(F.col("size") >= at_least))
-
-    ordinary = by_item.look_up(rows.where(~F.col("place").isin(giants)), items)
-    pairs = count_meetings(ordinary, "item", ["place"], at_least, elsewhere="mask").selectExpr(
-        "stack(2, item_a, item_b, item_b, item_a) AS (item, partner)", "meetings AS shared"
+    by_item, by_place = SkewJoin(rows, "item"), SkewJoin(rows, "place")
+    crowds = rows.groupBy("place").count().where(F.col("count") > crowded_above)
+    crowds = number_rows(crowds.select("place"), ["place"], "crowd_no")
+    marked = by_place.look_up(rows, crowds, "left")
+    items = materialize(
+        marked.groupBy("item")
+        .agg(F.count("*").alias("size"), F.count("crowd_no").alias("crowds"))
+        .where(F.col("size") >= at_least)
     )
-    if giants:
-        # A pair found both ways has its full count from the ordinary places.
-        both_ways = pairs.unionByName(_nearest_by_mask(items, at_least, nearest, tile_side))
-        pairs = both_ways.groupBy("item", "partner").agg(F.max("shared").alias("shared"))
-    turned = pairs.selectExpr("item AS seeker", "partner AS item", "shared")
-    sized = by_item.look_up(turned, items).selectExpr(
-        "seeker AS item", "item AS partner", "size AS partner_size", "shared"
+    visits = written_copy(by_item.look_up(marked, items))
+    pairs = _meet_in_quiet_places(visits.where("crowd_no IS NULL"), by_place).where(
+        f"shared + least(crowds, partner_crowds) >= {at_least}"
     )
-    return by_item.look_up(sized, items).select("item", "size", "partner", "partner_size", "shared")
+    in_crowds = visits.where("crowd_no IS NOT NULL")
+    if not in_crowds.isEmpty():
+        pairs = _add_shared_crowds(written_copy(pairs), in_crowds)
 
+    def best_of(candidates: DataFrame) -> DataFrame:
+        scored = candidates.where(F.col("shared") >= at_least).selectExpr(
+            *_PAIR, "shared", "shared / (size + partner_size - shared) AS similarity"
+        )
+        return top_per_group(scored, ["item"], [F.desc("similarity"), "partner"], nearest)
 
-def _nearest_by_mask(items: DataFrame, at_least: int, nearest: int, tile_side: int) -> DataFrame:
-    """Each item's best partners within each tile, counting shared mask bits only.
+    names = ", ".join(_PAIR)
+    both_ways = f"stack(2, {names}, partner, partner_size, item, size) AS ({names})"
+    best = best_of(pairs.selectExpr(both_ways, "shared"))
+
+    seekers = items.where(F.col("crowds") >= at_least)
+    if waiting := seekers.count():
+        queue, start = number_rows(seekers, ["size", "item"]), 0
+        while start < waiting:
+            best, end = written_copy(best), max(first_block, start * _BLOCK_GROWTH)
+            block = queue.where(F.col("position").between(start, end - 1))
+            seekers = _still_seeking(seekers, best.where(F.col("rank") == nearest), block)
+            if seekers.isEmpty():
+                break
+            found = best_of(_meet_in_crowds(in_crowds, seekers, block, by_item))
+            # A partner found in a quiet place too has its full count from there.
+            merged = best.union(found).groupBy(*_PAIR)
+            best, start = best_of(merged.agg(F.max("shared").alias("shared"))), end
+    return best.select("item", "rank", "partner", "shared", "similarity")
+
+
+def _as_partners(visits: DataFrame) -> DataFrame:
+    return visits.selectExpr(
+        "place", "item AS partner", "size AS partner_size", "crowds AS partner_crowds"
+    )
+
+
+def _meet_in_quiet_places(visits: DataFrame, by_place: SkewJoin) -> DataFrame:
+    """Each pair once, the item in fewer crowds first, with the quiet places `shared`."""
+    return (
+        by_place.pair_up(visits, _as_partners(visits))
+        .where("crowds < partner_crowds OR crowds = partner_crowds AND item < partner")
+        .groupBy(*_PAIR, "crowds", "partner_crowds")
+        .agg(F.count("*").alias("shared"))
+    )
 
-    Other meetings can only bring a partner closer. So one that meets the item in giants alone,
-    and is beaten `nearest` times here, is beaten as often in the end.
-    """
 
-    def best_in_tile(tile: pd.DataFrame) -> pd.DataFrame:
-        columns = ["item", "size", "mask"]
-        partners = tile[~tile["is_seeker"]].sort_values("item")
-        ids, sizes, masks = (partners[name].to_numpy() for name in columns)
-        found = []
-        for item, size, mask in tile.loc[tile["is_seeker"], columns].itertuples(index=False):
-            shared = np.bitwise_count(masks & mask).astype(np.int64)
-            (fit,) = np.nonzero((shared >= at_least) & (ids != item))
-            similarity = shared[fit] / (size + sizes[fit] - shared[fit])
-            best = fit[np.argsort(-similarity, kind="stable")[:nearest]]
-            found += [(item, ids[at], shared[at]) for at in best]
-        return pd.DataFrame(found, columns=["item", "partner", "shared"], dtype=np.int64)
-
-    dense = items.where(F.bit_count("mask") >= at_least)
-    blocks = max(ceil(dense.count() / tile_side), 1)
-    partitions = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    roles = f"stack(2, own * {blocks} + other, true, other * {blocks} + own, false)"
+def _add_shared_crowds(pairs: DataFrame, in_crowds: DataFrame) -> DataFrame:
+    """Complete the counts. Crowded places are looked up 64 at a time, as the bits of a word."""
+    masks = in_crowds.groupBy("item", F.expr("crowd_no div 64 AS word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(crowd_no % 64))) AS mask")
+    )
+    masks = written_copy(masks)
+    asked = written_copy(SkewJoin(pairs, "item").join(pairs, masks))
+    theirs = masks.toDF("partner", "word", "partner_mask")
+    return (
+        SkewJoin(asked, "partner", "word")
+        .join(asked, theirs, "left")
+        .groupBy(*_PAIR)
+        .agg(F.expr("max(shared) + coalesce(sum(bit_count(mask & partner_mask)), 0) AS shared"))
+        .unionByName(pairs.where("crowds = 0").select(*_PAIR, "shared"))
+    )
+
+
+def _still_seeking(seekers: DataFrame, last_places: DataFrame, block: DataFrame) -> DataFrame:
+    """The seekers whose list the block's first partner, or any after it, could still enter."""
+    size, lowest = block.selectExpr("min(struct(size, item))").first()[0]
+    hope = f"crowds / (size + greatest({size}, crowds) - crowds)"
+    may_win_tie = f"{size} < crowds OR {lowest} < partner"
+    return written_copy(
+        seekers.join(last_places.select("item", "partner", "similarity"), "item", "left")
+        .where(f"coalesce({hope} > similarity OR {hope} = similarity AND ({may_win_tie}), true)")
+        .select(*seekers.columns)
+    )
+
+
+def _meet_in_crowds(
+    in_crowds: DataFrame, seekers: DataFrame, block: DataFrame, by_item: SkewJoin
+) -> DataFrame:
+    """The crowded places `shared` by each seeker and each partner in the block."""
+    own, theirs = (
+        written_copy(by_item.look_up(in_crowds, each, "left_semi")) for each in (seekers, block)
+    )
     return (
-        dense.withColumn("own", F.pmod(F.xxhash64("item"), F.lit(blocks)))
-        .withColumn("other", F.expr(f"explode(sequence(0, {blocks - 1}))"))
-        .selectExpr("item", "size", "mask", f"{roles} AS (tile, is_seeker)")
-        .repartition(partitions, "tile")
-        .groupBy("tile")
-        .applyInPandas(best_in_tile, "item bigint, partner bigint, shared bigint")
+        SkewJoin(own, "place")
+        .pair_up(own, _as_partners(theirs), counted_by="item")
+        .where("item <> partner")
+        .groupBy(*_PAIR)
+        .agg(F.count("*").alias("shared"))
     )

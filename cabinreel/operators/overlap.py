@@ -16,14 +16,12 @@ def count_meetings(
     place: Sequence[str],
     at_least: int,
     within: tuple[str, int] | None = None,
-    elsewhere: str = "0L",
     crowded_above: int = 256,
 ) -> DataFrame:
     """Rows of `item_a < item_b` and `meetings` for items that meet in `at_least` places.
 
     An item has at most one row per place. With `within`, an integer column and a distance, two
-    rows meet only if they also lie that close. `elsewhere` can name a column that holds, as bits,
-    further places of the item that have no rows; pairs that meet only there may be left out.
+    rows meet only if they also lie that close.
 
     Pairing up a crowded place is quadratic, and mostly needless: a pair that meets `at_least`
     times is still found if `at_least - 1` places of one item are ignored. So each item sets that
@@ -31,11 +29,11 @@ def count_meetings(
     are then looked up for those partners only. A place that holds every item yields no pairs.
     """
     position, distance = within or ("0", None)
-    named = rows.selectExpr(f"{item} AS item", *place, f"{position} AS at", f"{elsewhere} AS bits")
+    named = rows.selectExpr(f"{item} AS item", *place, f"{position} AS at")
     visits, cell = _visits(written_copy(named), place, distance)
     crowds = visits.groupBy(*cell).agg(F.count("*").alias("crowd")).where("crowd > 1")
     by_cell = SkewJoin(visits, *cell)
-    visits = materialize(by_cell.join(visits, crowds))
+    visits = _of_sociable_items(materialize(by_cell.join(visits, crowds)), at_least)
     seekers = visits.where("is_home").selectExpr(*_as_side("a"), *cell, "crowd")
     others = visits.selectExpr(*_as_side("b"), *cell)
     is_close = F.abs(F.col("at_a") - F.col("at_b")) <= (distance or 0)
@@ -44,8 +42,7 @@ def count_meetings(
     aside = None
     if at_least > 1 and not crowded.isEmpty():
         worst = top_per_group(crowded, ["item_a"], [F.desc("crowd"), *cell], at_least - 1)
-        spared = worst.where(f"rank + bit_count(bits_a) < {at_least}")
-        aside = materialize(spared.select("item_a", "at_a", *cell))
+        aside = materialize(worst.select("item_a", "at_a", *cell))
         still_crowded = crowded.join(aside, ["item_a", *cell], "left_anti")
         seekers = seekers.where(F.col("crowd") <= crowded_above).unionByName(still_crowded)
 
@@ -53,7 +50,7 @@ def count_meetings(
         by_cell.pair_up(others, seekers)
         .where(is_close & (F.col("item_a") < F.col("item_b")))
         .groupBy("item_a", "item_b")
-        .agg(F.expr("count(*) + max(bit_count(bits_a & bits_b)) AS meetings"))
+        .agg(F.count("*").alias("meetings"))
     )
     if aside is not None:
         pairs = _add_places_set_aside(pairs, aside, others, cell, is_close, at_least)
@@ -61,7 +58,13 @@ def count_meetings(
 
 
 def _as_side(side: str) -> list[str]:
-    return [f"{name} AS {name}_{side}" for name in ("item", "at", "bits")]
+    return [f"{name} AS {name}_{side}" for name in ("item", "at")]
+
+
+def _of_sociable_items(visits: DataFrame, at_least: int) -> DataFrame:
+    """Leave out the items that have company in too few places to meet anyone often enough."""
+    company = visits.where("is_home").groupBy("item").count().where(F.col("count") >= at_least)
+    return materialize(SkewJoin(visits, "item").look_up(visits, company, "left_semi"))
 
 
 def _visits(
@@ -74,7 +77,7 @@ def _visits(
     """
     if distance is None:
         return rows.selectExpr("*", "true AS is_home"), list(place)
-    width = 8 * distance + 1
+    width = 2 * distance + 1
     reach = f"sequence(floor((at - {distance}) / {width}), floor((at + {distance}) / {width}))"
     visits = rows.selectExpr("*", f"explode({reach}) AS span")
     return visits.selectExpr("*", f"span = floor(at / {width}) AS is_home"), [*place, "span"]
@@ -90,11 +93,17 @@ def _add_places_set_aside(
 ) -> DataFrame:
     """Complete the counts of those pairs that the places set aside could carry to `at_least`."""
     ignored = aside.groupBy("item_a").agg(F.collect_list(F.struct("at_a", *cell)).alias("ignored"))
-    return (
-        pairs.join(materialize(ignored), "item_a", "left")
+    # A blockbuster or a bot is paired with nearly everything, as either of the two.
+    pairs = written_copy(pairs)
+    asked = written_copy(
+        SkewJoin(pairs, "item_a")
+        .join(pairs, ignored, "left")
         .where(f"meetings + coalesce(array_size(ignored), 0) >= {at_least}")
         .select("item_a", "item_b", "meetings", F.inline_outer("ignored"))
-        .join(others, ["item_b", *cell], "left")
+    )
+    return (
+        SkewJoin(asked, "item_b", *cell)
+        .join(asked, others, "left")
         .groupBy("item_a", "item_b")
         .agg((F.max("meetings") + F.count_if(is_close)).alias("meetings"))
     )

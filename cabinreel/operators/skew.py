@@ -1,6 +1,7 @@
 """Joins onto a fact table in which a single key may hold a large share of the rows."""
 
 import re
+from collections.abc import Callable
 from functools import cached_property
 from math import ceil
 
@@ -49,12 +50,19 @@ class SkewJoin:
         dealt, copied = self._salted(facts, other)
         return dealt.join(copied, [*self._keys, "_salt"], how).drop("_salt")
 
-    def pair_up(self, facts: DataFrame, other: DataFrame) -> DataFrame:
+    def pair_up(
+        self, facts: DataFrame, other: DataFrame, counted_by: str | None = None
+    ) -> DataFrame:
         """Salted inner join that gives far more rows than it reads.
 
         Adaptive execution sizes tasks by their input and would merge the slices again, so the
-        number of partitions is fixed.
+        number of partitions is fixed. `counted_by` can name a column by which the pairs will be
+        aggregated. A stored `other` is then counted, and if it is small it is broadcast to facts
+        that are partitioned by that column, so that no pair is shuffled.
         """
+        if counted_by and self._fits_in_broadcast(other, other.count):
+            grouped = facts.repartition(self._partitions, counted_by)
+            return grouped.sortWithinPartitions(counted_by).join(F.broadcast(other), self._keys)
         on = [*self._keys, "_salt"]
         dealt, copied = self._salted(facts, other)
         return dealt.repartition(self._partitions, *on).join(copied, on).drop("_salt")
@@ -64,7 +72,7 @@ class SkewJoin:
 
         The number of keys then bounds its size, so it is broadcast if that bound is small.
         """
-        if self._fits_in_broadcast(values):
+        if self._fits_in_broadcast(values, lambda: self._key_count):
             return facts.join(F.broadcast(values), self._keys, how)
         return self.join(facts, values, how)
 
@@ -76,12 +84,12 @@ class SkewJoin:
             other.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._slices - 1))),
         )
 
-    def _fits_in_broadcast(self, values: DataFrame) -> bool:
+    def _fits_in_broadcast(self, values: DataFrame, most_rows: Callable[[], int]) -> bool:
         fields = values.schema.fields
         if not all(isinstance(field.dataType, _FIXED_WIDTH) for field in fields):
             return False
         row_bytes = 8 * (len(fields) + 1)
-        return self._broadcast_bytes > 0 and self._key_count * row_bytes <= self._broadcast_bytes
+        return self._broadcast_bytes > 0 and most_rows() * row_bytes <= self._broadcast_bytes
 
     @cached_property
     def _key_count(self) -> int:

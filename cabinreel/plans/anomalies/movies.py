@@ -26,11 +26,11 @@ def score_rating_shapes(
     usual = with_totals(values, all_uses=F.sum("uses")).selectExpr(
         "rating", "uses / all_uses AS usual_share"
     )
+    totals = cells.groupBy("movie_id").agg(F.sum("count").alias("rating_count"))
+    well_rated = totals.where(F.col("rating_count") >= min_ratings)
     distances = (
         SkewJoin(cells, "rating")
-        .look_up(cells, usual)
-        .withColumn("rating_count", F.sum("count").over(Window.partitionBy("movie_id")))
-        .where(F.col("rating_count") >= min_ratings)
+        .look_up(SkewJoin(cells, "movie_id").look_up(cells, well_rated), usual)
         .groupBy("movie_id", "rating_count")
         .agg(F.expr("sum(greatest(count / rating_count - usual_share, 0D)) AS distance"))
     )

@@ -7,7 +7,7 @@ from cabinreel.functions.nulls import known
 from cabinreel.functions.stars import GEMS, GemRule, is_liked
 from cabinreel.functions.times import instant, utc_year
 from cabinreel.operators.latest import keep_latest
-from cabinreel.operators.neighbours import neighbour_candidates
+from cabinreel.operators.neighbours import nearest_neighbours
 from cabinreel.operators.ranking import top_per_group
 from cabinreel.plans.layers.gold import with_tag_count
 from cabinreel.plans.layers.silver import silver_ratings, with_release_year
@@ -79,20 +79,11 @@ def replay_year_ends(events: DataFrame, rule: GemRule = GEMS) -> DataFrame:
     )
 
 
-def count_shared_fans(ratings: DataFrame, nearest: int, min_shared: int = 5) -> DataFrame:
-    """Pairs of movies with `min_shared` common fans or more, among them each one's `nearest`."""
-    likes = ratings.where(is_liked())
-    pairs = neighbour_candidates(likes, "movie_id", "user_id", min_shared, nearest)
-    return pairs.toDF("movie_id", "fans", "similar_movie_id", "similar_fans", "shared_fans")
-
-
 def rank_similar(ratings: DataFrame, count: int = 10, min_shared: int = 5) -> DataFrame:
     """Each movie's `count` nearest movies by the Jaccard similarity of their fans."""
-    pairs = count_shared_fans(ratings, count, min_shared).withColumn(
-        "similarity", F.expr("shared_fans / (fans + similar_fans - shared_fans)")
-    )
-    nearest = top_per_group(pairs, ["movie_id"], [F.desc("similarity"), "similar_movie_id"], count)
-    return nearest.select("movie_id", "rank", "similar_movie_id", "shared_fans", "similarity")
+    likes = ratings.where(is_liked())
+    nearest = nearest_neighbours(likes, "movie_id", "user_id", min_shared, count)
+    return nearest.toDF("movie_id", "rank", "similar_movie_id", "shared_fans", "similarity")
 
 
 def movie_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

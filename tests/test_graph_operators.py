@@ -10,7 +10,7 @@ import pytest
 from cabinreel.operators.components import connected_components
 from cabinreel.operators.coverage import greedy_cover
 from cabinreel.operators.dense_core import dense_core
-from cabinreel.operators.neighbours import neighbour_candidates
+from cabinreel.operators.neighbours import nearest_neighbours
 from cabinreel.operators.overlap import count_meetings
 from cabinreel.operators.random_walk import walk_with_restart
 from cabinreel.operators.set_similarity import similar_sets
@@ -77,33 +77,46 @@ def test_places_that_hold_every_item_are_not_paired_up(spark):
     assert_rows(count_meetings(rows, "a", ["b"], 5), [(1, 2, 5)])
 
 
-def test_meetings_add_the_places_given_as_bits(spark):
-    edges = random_edges(8, 500, 40, 40)
+def test_meetings_in_a_jittered_crowd(spark):
+    times = np.random.default_rng(1).integers(0, 200, (600, 6))
+    meetings = (np.abs(times[:, None] - times) <= 60).sum(axis=2)
+    visits = [(*edge, time) for edge, time in np.ndenumerate(times)]
+    passers_by = [(-n, n % 6, 99) for n in range(1, 900)]
+    rows = frame(spark, f"{EDGES}, time bigint", visits + passers_by)
+    expected = [(a, b, meetings[a, b]) for a, b in np.argwhere(np.triu(meetings, 1) >= 5)]
+    assert_rows(count_meetings(rows, "a", ["b"], 5, within=("time", 60)), expected)
+
+
+def nearest_by_all_comparisons(edges, at_least, nearest):
     places = sets_of(edges)
-    bits = {item: sum(1 << place for place in own if place < 2) for item, own in places.items()}
-    rows = frame(spark, f"{EDGES}, bits bigint", [(a, b, bits[a]) for a, b in edges if b >= 2])
-    overlaps = ((a, b, len(places[a] & places[b])) for a, b in combinations(places, 2))
-    found = count_meetings(rows, "a", ["b"], 3, elsewhere="bits", crowded_above=0)
-    assert_rows(found, [row for row in overlaps if row[2] >= 3])
+    for item, own in places.items():
+        compared = ((len(own & places[b]), len(own | places[b]), b) for b in places if b != item)
+        ranked = sorted((-n / union, b, n) for n, union, b in compared if n >= at_least)
+        for rank, (distance, partner, shared) in enumerate(ranked[:nearest], start=1):
+            yield item, rank, partner, shared, -distance
 
 
-@pytest.mark.parametrize("giant_above", [0, 15, 1000])
-def test_candidates_hold_the_nearest_neighbours_however_many_places_are_giants(spark, giant_above):
+@pytest.mark.parametrize("crowded_above", [0, 15, 1000])
+def test_nearest_neighbours_are_exact_however_many_places_are_crowded(spark, crowded_above):
     edges = [(2**62 - a, b) for a, b in random_edges(7, 1100, 70, 90)]
-    places = sets_of(edges)
+    found = nearest_neighbours(frame(spark, EDGES, edges), "a", "b", 3, 2, crowded_above, 6)
+    assert_rows(found, nearest_by_all_comparisons(edges, 3, 2))
 
-    def nearest(item, partners):
-        own = places[item]
-        return sorted(partners, key=lambda b: (-len(own & places[b]) / len(own | places[b]), b))[:2]
 
-    rows = frame(spark, EDGES, edges)
-    found = rows_of(neighbour_candidates(rows, "a", "b", 3, 2, giant_above, tile_side=30))
-    for a, size, b, partner_size, shared in found:
-        assert (size, partner_size) == (len(places[a]), len(places[b]))
-        assert shared == len(places[a] & places[b]) >= 3
-    for item, own in places.items():
-        qualified = [b for b in places if b != item and len(own & places[b]) >= 3]
-        assert nearest(item, [r[2] for r in found if r[0] == item]) == nearest(item, qualified)
+def test_nearest_neighbours_among_two_hundred_crowded_places(strained_spark):
+    dice = random.Random(1)
+    crowded = [(item, -place) for place in range(1, 201) for item in dice.sample(range(300), 40)]
+    edges = crowded + random_edges(2, 3000, 300, 900)
+    found = nearest_neighbours(frame(strained_spark, EDGES, edges), "a", "b", 5, 10, 39, 80)
+    assert_rows(found, nearest_by_all_comparisons(edges, 5, 10))
+
+
+def test_neighbours_in_places_that_hold_every_item_are_found_without_pairing_them_up(spark):
+    # Pairing up these six places would make fifteen billion rows.
+    everyone = spark.range(300_000).selectExpr("id div 6 AS a", "id % 6 AS b")
+    rows = everyone.union(frame(spark, EDGES, [(0, 9), (7, 9)]))
+    found = nearest_neighbours(rows, "a", "b", 5, 1, first_block=4).groupBy("partner").count()
+    assert_rows(found, [(0, 1), (7, 1), (2, 1), (1, 49_997)])
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.8, 1.0])
