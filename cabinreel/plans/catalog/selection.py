@@ -7,7 +7,9 @@ length, and the sections are then served from this shortlist, whose size the pol
 """
 
 import json
+from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from cabinreel.operators.ranking import top_per_group
 from cabinreel.operators.scoring import with_min_max_blend
 from cabinreel.operators.totals import beside
 from cabinreel.plans.catalog.policy import DEFAULT_POLICY, CatalogPolicy
+from cabinreel.plans.insights.gems import list_gems
 from cabinreel.plans.insights.releases import find_cutoff
 from cabinreel.plans.layers.gold import summarise_movies
 from cabinreel.plans.layers.silver import silver_ratings
@@ -43,21 +46,38 @@ def score_movies(
 
 
 def pick_movies(
-    summary: DataFrame, movies: DataFrame, policy: CatalogPolicy = DEFAULT_POLICY
+    summary: DataFrame,
+    movies: DataFrame,
+    policy: CatalogPolicy = DEFAULT_POLICY,
+    cutoff_year: int | None = None,
+    gems: Sequence[int] | DataFrame | None = None,
 ) -> DataFrame:
     """The catalog's movies with the step that took each (`picked_by`) and its `quota_genres`.
 
     Quotas are served independently, so one movie can use up a slot in several genres. The
     backfill makes up for that, but not for a short section of recent movies or gems.
     """
-    cutoff = find_cutoff(summary, "last_rated", policy.recent_years)
-    shortlist = _shortlist(beside(score_movies(summary, movies, policy), cutoff), policy)
+    candidates = score_movies(summary, movies, policy)
+    if cutoff_year is None:
+        candidates = beside(candidates, find_cutoff(summary, "last_rated", policy.recent_years))
+    else:
+        candidates = candidates.withColumn("cutoff_year", F.lit(cutoff_year))
+    if gems is None:
+        shortlist = _shortlist(candidates, policy.gem_rule.holds(), policy)
+        gem_picks = _first_in("'|gems'", policy.gem_slots, "recent")
+    else:
+        wishes = _leading_entries(summary.sparkSession, gems, policy)
+        is_wished = F.array_contains("wished", F.col("movie_id"))
+        shortlist = beside(_shortlist(beside(candidates, wishes), is_wished, policy), wishes)
+        unpicked = "filter(wished, id -> id IS NULL OR NOT array_contains(recent.movie_id, id))"
+        has_slot = f"array_contains(slice({unpicked}, 1, {policy.gem_slots}), entry.movie.movie_id)"
+        gem_picks = f"filter(entries, entry -> entry.queue = '|gems' AND {has_slot}).movie"
     quota_takes = _first_in("q.genre", "q.slots", "recent || gems")
     open_slots = f"{policy.fill_slots} - size(by_quota)"
     # Each step adds the list of its movies, which the later steps pass over.
     steps = {
         "recent": _first_in("'|recent'", policy.recent_slots, "array()"),
-        "gems": _first_in("'|gems'", policy.gem_slots, "recent"),
+        "gems": gem_picks,
         "by_genre": f"transform(quotas, q -> struct(q.genre AS genre, {quota_takes} AS movies))",
         "by_quota": "array_distinct(flatten(by_genre.movies))",
         "backfill": _first_in("'|all'", open_slots, "recent || gems || by_quota"),
@@ -76,19 +96,50 @@ def pick_movies(
 
 
 def choose_catalog(
-    summary: DataFrame, movies: DataFrame, policy: CatalogPolicy = DEFAULT_POLICY
+    summary: DataFrame,
+    movies: DataFrame,
+    policy: CatalogPolicy = DEFAULT_POLICY,
+    cutoff_year: int | None = None,
+    gems: Sequence[int] | DataFrame | None = None,
 ) -> DataFrame:
-    """The catalog: one row per movie, with its section as `selection_reason`."""
+    """The catalog: one row per movie, with its section as `selection_reason`.
+
+    `cutoff_year` is the first release year that counts as recent; by default the newest rating
+    decides it. `gems` replaces the gem rule by a list of ids, or by rows of `movie_id` and its
+    `place` in such a list. The first entries that are not picked as recent get the gem slots, and
+    one that is repeated, unrated or unlisted leaves its slot empty.
+    """
     step = F.col("picked_by")
     section = F.when(step.isin(QUOTA, BACKFILL), FILL).otherwise(step)
     return (
-        pick_movies(summary, movies, policy)
+        pick_movies(summary, movies, policy, cutoff_year, gems)
         .select(*_SCORED, section.alias("selection_reason"))
         .orderBy(F.desc("selection_reason"), F.desc("composite_score"), "movie_id")
     )
 
 
-def _shortlist(candidates: DataFrame, policy: CatalogPolicy) -> DataFrame:
+def _leading_entries(
+    spark: SparkSession, gems: Sequence[int] | DataFrame, policy: CatalogPolicy
+) -> DataFrame:
+    """One row whose list `wished` holds every entry that could get a slot, in order.
+
+    An id can use no more than all gem slots, and no more ids than the recent section holds can
+    be passed over.
+    """
+    if not isinstance(gems, DataFrame):
+        columns = [pa.array(values, pa.int64()) for values in (gems, range(len(gems)))]
+        gems = spark.createDataFrame(pa.table(columns, ["movie_id", "place"]))
+    return materialize(
+        top_per_group(gems.select("place", "movie_id"), ["movie_id"], ["place"], policy.gem_slots)
+        .groupBy("movie_id")
+        .agg(F.min("place").alias("first"), F.expr("collect_list(struct(place, movie_id)) AS own"))
+        .orderBy("first", "movie_id")
+        .limit(policy.recent_slots + policy.gem_slots)
+        .selectExpr("sort_array(flatten(collect_list(own))).movie_id AS wished")
+    )
+
+
+def _shortlist(candidates: DataFrame, is_gem: Column, policy: CatalogPolicy) -> DataFrame:
     """One row whose `entries` are the heads of all queues: `size * (quotas + 3)` at most.
 
     A queue is named by its genre, or else begins with a pipe, which no label can contain.
@@ -96,9 +147,7 @@ def _shortlist(candidates: DataFrame, policy: CatalogPolicy) -> DataFrame:
     is_recent_hit = (release_year() >= F.col("cutoff_year")) & (
         F.col("rating_count") >= policy.recent_min_ratings
     )
-    sections = F.array(
-        F.when(is_recent_hit, "|recent"), F.when(policy.gem_rule.holds(), "|gems"), F.lit("|all")
-    )
+    sections = F.array(F.when(is_recent_hit, "|recent"), F.when(is_gem, "|gems"), F.lit("|all"))
     queue = F.explode(F.concat(sections, genres_among(policy.quotas))).alias("queue")
     queued = candidates.select(*_SCORED, queue).where(known("queue"))
     # Gems queue by their mean alone, since being little known is what makes them gems.
@@ -134,6 +183,19 @@ def inflight_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return choose_catalog(*_summary_and_movies(spark, data_dir))
 
 
+def curated_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff_year: int = 2020,
+    gems: Sequence[int] | DataFrame | None = None,
+) -> DataFrame:
+    """The catalog for a given cutoff year and list of gems; by default the best known first."""
+    summary, movies = _summary_and_movies(spark, data_dir)
+    if gems is None:
+        gems = list_gems(summary, movies).withColumn("place", -F.col("rating_count"))
+    return choose_catalog(summary, movies, cutoff_year=cutoff_year, gems=gems)
+
+
 def catalog_fill_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each movie of the fill section is there: the quotas that took it, or the backfill."""
     picks = _picked_by(spark, data_dir, QUOTA, BACKFILL)

@@ -11,9 +11,9 @@ from cabinreel.plans.layers.gold import summarise_movies
 from tests.support import assert_rows, frame, ratings_of, rows_of
 
 
-def picks(spark, ratings, movies, policy):
+def picks(spark, ratings, movies, policy, **given):
     summary = summarise_movies(ratings_of(spark, ratings))
-    chosen = pick_movies(summary, frame(spark, "movies", movies), policy)
+    chosen = pick_movies(summary, frame(spark, "movies", movies), policy, **given)
     return chosen.select("movie_id", "picked_by", "quota_genres")
 
 
@@ -36,6 +36,24 @@ def test_gems_are_picked_by_mean_and_a_short_section_stays_short(spark):
     assert_rows(picks(spark, ratings, movies, policy), [(1, "hidden_gem", None)])
 
 
+@pytest.mark.parametrize(
+    ("gems", "chosen"),
+    [
+        ([], []),
+        ([1] * 30 + [5, 4, 3, 2], [3, 4, 5]),
+        ([4, 99, 1, 4, 3], [4]),
+        ([None, 6, 3, 2], [3]),
+    ],
+)
+def test_a_given_list_of_gems_is_served_in_order_and_bad_entries_waste_slots(spark, gems, chosen):
+    ratings = {1: [3] * 10, 2: [5] * 10, 3: [1], 4: [2], 5: [3]}
+    movies = [(movie, f"A ({2001 - movie})", None) for movie in range(1, 7)]
+    policy = CatalogPolicy(recent_slots=2, gem_slots=3, quotas={})
+    found = picks(spark, ratings, movies, policy, cutoff_year=2000, gems=gems)
+    expected = [(1, "recent_blockbuster"), *((movie, "hidden_gem") for movie in chosen)]
+    assert_rows(found.drop("quota_genres"), expected)
+
+
 def test_one_movie_can_use_up_several_quotas(spark):
     genres = {1: "B|A", 2: "A|A|B", 3: "(no genres listed)", 4: None, 5: "A"}
     ratings = {movie: [4 - movie / 2] * (6 - movie) for movie in genres}
