@@ -1,10 +1,13 @@
 """A first load and its later updates, as a series of deliveries."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinreel.runtime.files import matching_paths
-from cabinreel.runtime.lineage import write_scratch
+from cabinreel.runtime.lineage import materialize, write_scratch
+from cabinreel.sources.versions import VersionedFolder
 
 FIRST_LOAD = 0
 
@@ -33,3 +36,54 @@ def pending_deliveries(
     """The deliveries after `last_applied`, in order; from the first load on if that is None."""
     unloaded = {FIRST_LOAD: first_load} if last_applied is None else {}
     return unloaded | split_by_delivery(updates_after(updates, last_applied))
+
+
+class Receipts:
+    """A digest of each delivery that a table was given, by which late parts of it are noticed.
+
+    A run can start while a delivery's files are still landing. Its remaining rows would then be
+    skipped for good, so the table must check a stored delivery again whenever it looks different.
+    The first load is known by its number of rows alone, which Parquet tells without a scan.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._folder = VersionedFolder(spark, path)
+
+    def verify(
+        self,
+        first_load: DataFrame,
+        updates: DataFrame,
+        last_applied: int | None,
+        holds_news: Callable[[DataFrame, int], bool],
+    ) -> None:
+        """Raise if an applied delivery now `holds_news`, and else remember what was seen."""
+        digests = (
+            updates.groupBy("batch_no")
+            .agg(F.count("*"), F.sum(F.xxhash64(*updates.columns).cast("decimal(38, 0)")))
+            .union(first_load.selectExpr(str(FIRST_LOAD), "count(*)", "0"))
+            .toDF("batch_no", "row_count", "digest")
+        )
+        finished = self._folder.finished()
+        if last_applied is not None:
+            digests = altered = materialize(digests)
+            if finished:
+                altered = digests.subtract(self._spark.read.parquet(finished[-1].path))
+            numbers = sorted(row.batch_no for row in altered.collect())
+            if not numbers:
+                return
+            for number in (number for number in numbers if number <= last_applied):
+                rows = updates.where(F.col("batch_no") == number).drop("batch_no")
+                if holds_news(first_load if number == FIRST_LOAD else rows, number):
+                    raise LateRowsError(number)
+        self._folder.add(digests.coalesce(1), "receipts")
+
+
+class LateRowsError(ValueError):
+    """Part of a delivery came after that delivery's turn."""
+
+    def __init__(self, batch_no: int):
+        super().__init__(
+            f"part of delivery {batch_no} came after its turn;"
+            " give those rows a new batch_no, or rebuild the table"
+        )

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cabinreel.functions.nulls import known
-from cabinreel.plans.incremental.deliveries import pending_deliveries
+from cabinreel.plans.incremental.deliveries import LateRowsError
 from cabinreel.plans.incremental.movies import MovieStore
 from cabinreel.plans.incremental.ratings import RatingStore, RatingTally
 from cabinreel.plans.layers.gold import count_tags, spread_over_genres
@@ -14,7 +14,7 @@ from cabinreel.runtime.lineage import materialize, scratch_path
 from cabinreel.sources.keyed_tables import UpsertTable
 from cabinreel.sources.tables import read_table
 
-_GOLD_SCHEMA = """
+GOLD_SCHEMA = """
     movie_id bigint, genre string, avg_rating double, rating_count bigint, tag_count bigint
 """
 
@@ -31,7 +31,7 @@ class GoldStore:
         self._ratings = RatingStore(spark, root)
         self._tally = RatingTally(spark, root)
         self._movies = MovieStore(spark, root)
-        self.table = UpsertTable(spark, f"{root}/movie_genre_metrics", _GOLD_SCHEMA, ["movie_id"])
+        self.table = UpsertTable(spark, f"{root}/movie_genre_metrics", GOLD_SCHEMA, ["movie_id"])
 
     def catch_up(
         self,
@@ -49,13 +49,13 @@ class GoldStore:
             self._spark,
             [
                 partial(self._ratings.prepare, events, rating_updates),
-                partial(pending_deliveries, movies, movie_updates, self._movies.table.last_batch()),
+                partial(self._movies.prepare, movies, movie_updates),
                 partial(materialize, count_tags(tags)),
             ],
         )
         earliest = min({*offers, *listings}, default=None)
         if earliest is not None and self._tally.table.has_batch(earliest):
-            raise ValueError(f"part of delivery {earliest} came after its turn; rebuild the table")
+            raise LateRowsError(earliest)
         # After a stop, the ratings and the movies may be ahead of the gold table.
         merged = self._ratings.table.batches() | self._movies.table.batches()
 

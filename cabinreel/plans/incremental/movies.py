@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cabinreel.functions.genres import listed_genres
 from cabinreel.functions.nulls import known
-from cabinreel.plans.incremental.deliveries import pending_deliveries
+from cabinreel.plans.incremental.deliveries import Receipts, pending_deliveries
 from cabinreel.plans.layers.silver import with_release_year
 from cabinreel.runtime.concurrency import run_in_lanes
 from cabinreel.runtime.lineage import scratch_path
@@ -21,6 +21,13 @@ class MovieStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.table = UpsertTable(spark, f"{root}/movies", _MOVIE_SCHEMA, ["movie_id"])
+        self._receipts = Receipts(spark, f"{root}/receipts/movies")
+
+    def prepare(self, first_load: DataFrame, updates: DataFrame) -> dict[int, DataFrame]:
+        """The deliveries to `merge`. `LateRowsError` is raised if a stored one has gained a row."""
+        last = self.table.last_batch()
+        self._receipts.verify(first_load, updates, last, self._holds_news)
+        return pending_deliveries(first_load, updates, last)
 
     def merge(self, listings: DataFrame, batch_no: int) -> None:
         """Add or replace whole rows; a null overwrites a value too."""
@@ -31,6 +38,10 @@ class MovieStore:
         """The rows that one delivery wrote."""
         return self.table.read_batches(batch_no, batch_no)
 
+    def _holds_news(self, listings: DataFrame, batch_no: int) -> bool:
+        rows = enforce_keys(listings, "movies")
+        return not rows.subtract(self.changes_in(batch_no).select(*rows.columns)).isEmpty()
+
 
 class GenreBridge:
     """One row per label of each stored movie."""
@@ -52,11 +63,17 @@ def update_movies(first_load: DataFrame, updates: DataFrame, root: str) -> DataF
     """Bring the movies and the bridge under `root` up to date, and return them side by side."""
     spark = first_load.sparkSession
     movies, bridge = MovieStore(spark, root), GenreBridge(spark, root)
-    pending = pending_deliveries(first_load, updates, bridge.table.last_batch())
+    pending = movies.prepare(first_load, updates)
+
+    def merge_movies(batch_no: int) -> None:
+        if batch_no in pending:
+            movies.merge(pending[batch_no], batch_no)
+
+    # After a stop, the movies may be ahead of the bridge.
     run_in_lanes(
         spark,
-        pending,
-        lambda batch_no: movies.merge(pending[batch_no], batch_no),
+        sorted({*movies.table.batches(), *pending} - bridge.table.batches()),
+        merge_movies,
         lambda batch_no: bridge.replace(movies.changes_in(batch_no), batch_no),
     )
     labels = bridge.current().groupBy("movie_id").agg(F.count("*").alias("bridge_rows"))

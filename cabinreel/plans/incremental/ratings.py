@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabinreel.functions.times import instant
-from cabinreel.plans.incremental.deliveries import FIRST_LOAD, split_by_delivery, updates_after
+from cabinreel.plans.incremental.deliveries import (
+    FIRST_LOAD,
+    Receipts,
+    split_by_delivery,
+    updates_after,
+)
 from cabinreel.runtime.lineage import scratch_path
 from cabinreel.sources.keyed_tables import CounterTable, UpsertTable
 from cabinreel.sources.schemas import PAIR, RATING_VERSION
@@ -14,6 +19,7 @@ _CHANGE_SCHEMA = """
     batch_no int, user_id bigint, movie_id bigint, change_type string,
     old_rating double, old_epoch_s bigint, new_rating double, new_epoch_s bigint
 """
+_IS_CHANGE = "old IS NULL OR new > old"
 _TALLY_SCHEMA = "movie_id bigint, rating double, raters bigint"
 
 
@@ -26,6 +32,7 @@ class RatingStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.table = UpsertTable(spark, f"{root}/ratings", _CHANGE_SCHEMA, PAIR)
+        self._receipts = Receipts(spark, f"{root}/receipts/ratings")
 
     def merge(self, events: DataFrame, batch_no: int) -> None:
         """Insert new pairs and replace outdated ones. Late and resent rows change nothing."""
@@ -36,8 +43,10 @@ class RatingStore:
         """Store the first load if need be, and return the offers of each pending delivery.
 
         A whole backlog is compared with the stored table in one pass over it. Its deliveries
-        must then go to `accept` in order.
+        must then go to `accept` in order. `LateRowsError` is raised if a stored delivery has
+        gained a row that would have changed the table.
         """
+        self._receipts.verify(first_load, updates, self.table.last_batch(), self._holds_news)
         self.merge(first_load, FIRST_LOAD)
         offers = self._compare(updates_after(updates, self.table.last_batch()))
         in_order = Window.partitionBy(*PAIR).orderBy("batch_no")
@@ -46,7 +55,7 @@ class RatingStore:
 
     def accept(self, offers: DataFrame, batch_no: int) -> None:
         """Commit those of a delivery's offers that are newer than what they would replace."""
-        changes = offers.where("old IS NULL OR new > old").selectExpr(
+        changes = offers.where(_IS_CHANGE).selectExpr(
             "batch_no",
             *PAIR,
             "if(old IS NULL, 'insert', 'update') AS change_type",
@@ -79,11 +88,15 @@ class RatingStore:
         """What all later deliveries changed."""
         return self.table.read_batches(batch_no + 1)
 
-    def _compare(self, events: DataFrame) -> DataFrame:
+    def _holds_news(self, events: DataFrame, batch_no: int) -> bool:
+        offers = self._compare(events.withColumn("batch_no", F.lit(batch_no)), as_of=batch_no)
+        return not offers.where(_IS_CHANGE).isEmpty()
+
+    def _compare(self, events: DataFrame, as_of: int | None = None) -> DataFrame:
         """The offers: per delivery and pair its best version, `new`, and the stored one, `old`."""
         best = F.max(F.struct(*RATING_VERSION))
         offers = events.groupBy(*PAIR, "batch_no").agg(best.alias("new"))
-        held = self.table.read_keys(events.select(*PAIR).distinct()).selectExpr(
+        held = self.table.read_keys(events.select(*PAIR).distinct(), as_of).selectExpr(
             *PAIR, "struct(new_epoch_s AS epoch_s, new_rating AS rating) AS old"
         )
         return offers.join(held, list(PAIR), "left")
@@ -97,8 +110,8 @@ class RatingTally:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        keys = ["movie_id", "rating"]
-        self.table = CounterTable(spark, f"{root}/rating_tally", _TALLY_SCHEMA, keys)
+        path, keys = f"{root}/rating_tally", ["movie_id", "rating"]
+        self.table = CounterTable(spark, path, _TALLY_SCHEMA, keys, found_by=["movie_id"])
 
     def apply(self, changes: DataFrame, batch_no: int) -> None:
         """Count one batch of a `RatingStore`'s changes."""

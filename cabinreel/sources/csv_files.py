@@ -1,9 +1,14 @@
 """The CSV export: UTF-8, one header line per file, fields bound by position.
 
 Fields are read as text and converted one by one, so a damaged field becomes null and leaves
-the rest of its line alone. Nothing is trimmed, validated or dropped here, except blank lines.
+the rest of its line alone. Nothing is trimmed, validated or dropped here, except each file's first
+line and lines that are empty or all spaces.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +19,7 @@ from cabinreel.sources.schemas import COLUMNS, required_columns
 
 # A quote inside a quoted field is doubled, and a backslash means nothing.
 DIALECT = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-FILE_OPTIONS = {**DIALECT, "header": "true", "recursiveFileLookup": "true"}
+FILE_OPTIONS = {"recursiveFileLookup": "true"}
 
 _CONVERTERS = {"bigint": strict_integer, "double": strict_decimal, "string": lambda text: text}
 
@@ -36,8 +41,35 @@ def is_incomplete(table: str) -> Column:
 
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one CSV file, or all under a folder, as "movies", "ratings", "tags" or "links"."""
-    fields = spark.read.schema(text_schema(table)).options(**FILE_OPTIONS).csv(path)
-    return fields.withColumns(typed_fields(table))
+    return parse_lines(spark.read.options(**FILE_OPTIONS).text(path), table)
+
+
+def parse_lines(lines: DataFrame, table: str, **also: Column) -> DataFrame:
+    """Typed rows from the lines of text files, as read in a batch or a stream, and `also` columns.
+
+    Spark's own CSV source would drop lines of tabs and control characters, and would take the
+    first line that is not blank for the header. Its text source keeps all, and splits large files
+    as well, but does not number the lines. So each task drops the first line of every file whose
+    beginning it reads.
+    """
+
+    def without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = 0
+        for batch in filter(len, batches):
+            opened = batch["opened"].to_numpy()
+            is_record = (opened == 0) | (opened == np.append(last, opened[:-1]))
+            last = opened[-1]
+            yield batch.drop_columns("opened").filter(is_record)
+
+    opened = "if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0) AS opened"
+    marked = lines.select("value", *(also[name].alias(name) for name in also), F.expr(opened))
+    fields = F.from_csv("value", text_schema(table), DIALECT)
+    return (
+        marked.mapInArrow(without_headers, marked.drop("opened").schema)
+        .where(F.trim("value") != "")
+        .select(F.inline(F.array(fields)), *also)
+        .withColumns(typed_fields(table))
+    )
 
 
 def export_path(spark: SparkSession, export_dir: str, table: str) -> str:

@@ -3,31 +3,40 @@
 Parquet files cannot be edited, and a batch of random keys would touch nearly all of them. So a
 batch writes only its own rows, readers lay those over the last snapshot, and a new snapshot is
 written now and then. A batch that is already stored is ignored, so retries are harmless.
+
+Snapshots, and the first batch, are bucketed by key. A lookup therefore shuffles only the wanted
+keys and the few batches since the snapshot, however long the history is.
 """
 
 import math
 import sys
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabinreel.operators.sieve import sieve
 from cabinreel.runtime.files import size_in_bytes
+from cabinreel.sources.buckets import Buckets
 from cabinreel.sources.versions import Version, VersionedFolder
 
 _SNAPSHOT = "snapshot"
 _BATCH = "batch"
-_SIEVE_ABOVE_BYTES = 32 * 2**20
+_BUCKETED = "-buckets-"
+# A smaller snapshot is read faster than the buckets to skip are found.
+_SKIP_ABOVE_BYTES = 16 * 2**20
 
 
 def _batch_no(version: Version) -> int:
-    return int(version.label.partition("-")[2])
+    return int(version.label.split("-")[1])
 
 
 class KeyedTable(ABC):
-    """What the kinds of table share. They differ in how the rows of one key combine."""
+    """What the kinds of table share. They differ in how the rows of one key combine.
+
+    Rows are looked up by the columns `found_by`, which are all `keys` or some of them.
+    """
 
     def __init__(
         self,
@@ -36,11 +45,13 @@ class KeyedTable(ABC):
         schema: str,
         keys: Sequence[str],
         batches_per_snapshot: int = 16,
+        found_by: Sequence[str] | None = None,
     ):
         self._spark = spark
         self._folder = VersionedFolder(spark, path)
         self._stored_schema = f"{schema}, _batch bigint"
         self._keys = list(keys)
+        self._found_by = list(found_by or keys)
         self._batches_per_snapshot = batches_per_snapshot
 
     def batches(self) -> set[int]:
@@ -62,8 +73,8 @@ class KeyedTable(ABC):
         if live and batch_no <= _batch_no(live[-1]):
             return
         if len(live) > self._batches_per_snapshot:
-            self._write(self.read(), _SNAPSHOT, _batch_no(live[-1]))
-        self._write(rows, _BATCH, batch_no)
+            self._write(self.read(), _SNAPSHOT, _batch_no(live[-1]), is_base=True)
+        self._write(rows, _BATCH, batch_no, is_base=not live)
 
     def read(self) -> DataFrame:
         """The table's present content."""
@@ -71,16 +82,20 @@ class KeyedTable(ABC):
         rows = self._overlay(live) if len(live) > 1 else self._scan(live)
         return rows.drop("_batch")
 
-    def read_keys(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
-        """The rows that match `wanted` in some or all key columns, now or after batch `as_of`.
+    def read_keys(
+        self, wanted: DataFrame, as_of: int | None = None, where: str = "true"
+    ) -> DataFrame:
+        """The rows that match `wanted` in the `found_by` columns, now or after batch `as_of`.
 
-        A large table is sieved as it is read, so little more than those rows is shuffled.
+        `where` can compare them with further columns of `wanted`. Once it holds for a row, it
+        must hold for all that replace it.
         """
         live = self._live_versions(as_of)
-        rows = self._scan(live)
-        if sum(size_in_bytes(self._spark, version.path) for version in live) > _SIEVE_ABOVE_BYTES:
-            rows = sieve(rows, wanted)
-        return self._combine(rows.join(wanted, wanted.columns, "left_semi")).drop("_batch")
+        sources = [*(self._base(first, wanted) for first in live[:1]), self._scan(live[1:])]
+        asked = wanted.withColumnsRenamed({name: f"_{name}" for name in self._found_by})
+        fits = F.expr(" AND ".join(f"{name} = _{name}" for name in self._found_by)) & F.expr(where)
+        found = (rows.join(asked, fits, "left_semi") for rows in sources)
+        return self._combine(reduce(DataFrame.union, found)).drop("_batch")
 
     def read_batches(self, first: int, last: float = math.inf) -> DataFrame:
         """The rows that the batches from `first` to `last` wrote."""
@@ -110,10 +125,28 @@ class KeyedTable(ABC):
         if not versions:
             return self._spark.createDataFrame([], self._stored_schema).limit(0)
         paths = [version.path for version in versions]
-        return self._spark.read.schema(self._stored_schema).parquet(*paths)
+        reader = self._spark.read.schema(self._stored_schema)
+        return reader.parquet(*paths, recursiveFileLookup=True)
+
+    def _base(self, version: Version, wanted: DataFrame | None = None) -> DataFrame:
+        """The oldest live version in its buckets, without those that hold no `wanted` key."""
+        _, is_bucketed, number = version.label.partition(_BUCKETED)
+        if not is_bucketed:
+            return self._scan([version])
+        buckets = Buckets(int(number), self._found_by)
+        rows = buckets.read(self._spark, version.path, self._stored_schema)
+        if wanted is not None and size_in_bytes(self._spark, version.path) > _SKIP_ABOVE_BYTES:
+            return buckets.holding(rows, wanted)
+        return rows
 
-    def _write(self, rows: DataFrame, kind: str, batch_no: int) -> None:
-        self._folder.add(rows.selectExpr("*", f"{batch_no}L AS _batch"), f"{kind}-{batch_no}")
+    def _write(self, rows: DataFrame, kind: str, batch_no: int, is_base: bool) -> None:
+        rows, label = rows.selectExpr("*", f"{batch_no}L AS _batch"), f"{kind}-{batch_no}"
+        if is_base:
+            partitions = self._spark.conf.get("spark.sql.shuffle.partitions", None)
+            number = int(partitions or self._spark.sparkContext.defaultParallelism)
+            self._folder.add(rows, f"{label}{_BUCKETED}{number}", Buckets(number, self._found_by))
+        else:
+            self._folder.add(rows, label)
 
 
 class UpsertTable(KeyedTable):
@@ -124,9 +157,9 @@ class UpsertTable(KeyedTable):
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
     def _overlay(self, live: list[Version]) -> DataFrame:
-        """Only the changes are ranked; while they are small, the snapshot is not shuffled."""
+        """Only the changes are ranked."""
         changes = self._scan(live[1:])
-        untouched = self._scan(live[:1]).join(changes, self._keys, "left_anti")
+        untouched = self._base(live[0]).join(changes, self._keys, "left_anti")
         return self._combine(changes).unionByName(untouched)
 
 
@@ -138,11 +171,22 @@ class CounterTable(KeyedTable):
         return rows.groupBy(*self._keys).agg(*(F.sum(name).alias(name) for name in counters))
 
 
-class AppendTable(KeyedTable):
-    """A batch's rows are added to the earlier ones. There is no key and nothing to compact."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        super().__init__(spark, path, schema, keys=(), batches_per_snapshot=sys.maxsize)
+class GrowingTable(KeyedTable):
+    """A batch's rows for a key are added to the earlier ones."""
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         return rows
+
+
+class AppendTable(GrowingTable):
+    """A growing table that is only read whole, so it has no key and nothing to compact.
+
+    With `filed_by`, an SQL expression, rows go to a subfolder `part=<value>` of their batch.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, filed_by: str | None = None):
+        super().__init__(spark, path, schema, keys=(), batches_per_snapshot=sys.maxsize)
+        self._parts = {"part": F.expr(filed_by)} if filed_by else {}
+
+    def _write(self, rows: DataFrame, kind: str, batch_no: int, is_base: bool) -> None:
+        self._folder.add(rows.withColumns(self._parts), f"{kind}-{batch_no}", list(self._parts))

@@ -6,11 +6,13 @@ has to be deleted. A table has one writer at a time.
 """
 
 import re
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cabinreel.runtime.files import matching_paths
+from cabinreel.sources.buckets import Buckets
 
 _MARKER = "/_SUCCESS"
 _ALWAYS_MARK = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -36,11 +38,22 @@ class VersionedFolder:
         """The completed writes, oldest first."""
         return self._list(_MARKER)
 
-    def add(self, rows: DataFrame, label: str) -> Version:
-        """Write `rows` under a number above all others, abandoned writes included."""
+    def outdated(self) -> list[Version]:
+        """All writes, completed or not, before the last completed one."""
+        last = max((version.number for version in self.finished()), default=0)
+        return [version for version in self._list("") if version.number < last]
+
+    def add(self, rows: DataFrame, label: str, layout: Buckets | Sequence[str] = ()) -> Version:
+        """Write `rows` under a number above all others, abandoned writes included.
+
+        `layout` gives their buckets, or else the columns by which they go to subfolders.
+        """
         number = max((version.number for version in self._list("")), default=0) + 1
         path = f"{self.path}/v{number:06d}-{label}"
-        rows.write.options(**_ALWAYS_MARK).parquet(path)
+        if isinstance(layout, Buckets):
+            layout.write(rows, path, _ALWAYS_MARK)
+        else:
+            rows.write.options(**_ALWAYS_MARK).partitionBy(*layout).parquet(path)
         return Version(number, label, path)
 
     def _list(self, holding: str) -> list[Version]:

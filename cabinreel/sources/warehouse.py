@@ -1,11 +1,13 @@
 """Named result tables that are replaced as a whole."""
 
+import warnings
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cabinreel.runtime.concurrency import run_together
+from cabinreel.runtime.files import locate
 from cabinreel.runtime.lineage import scratch_path
 from cabinreel.sources.versions import VersionedFolder
 
@@ -21,6 +23,7 @@ class Warehouse:
         self.spark = spark
         self.root = root or scratch_path(spark, "output")
         self._edition = edition
+        self._own_writes: dict[tuple[str, int], str] = {}
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's content and return what is stored."""
@@ -30,6 +33,7 @@ class Warehouse:
             version = finished[-1]
         else:
             version = folder.add(rows, self._edition or "full")
+            self._own_writes[name, version.number] = version.path
         return self.spark.read.schema(rows.schema).parquet(version.path)
 
     def publish_all(self, layer: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -37,6 +41,27 @@ class Warehouse:
         writes = [partial(self.publish, f"{layer}/{name}", rows) for name, rows in tables.items()]
         return dict(zip(tables, run_together(self.spark, writes)))
 
+    def has(self, name: str) -> bool:
+        """Whether the table is stored."""
+        return bool(self._folder(name).finished())
+
+    def withdraw_history(self, name: str) -> None:
+        """Put all versions of a table before the present one out of use, unfinished ones included.
+
+        Those that this object wrote are deleted. Files that it found there are not its own to
+        delete: they are reported in a warning, and listed by `awaiting_deletion` until they go.
+        """
+        for version in self._folder(name).outdated():
+            if own_folder := self._own_writes.get((name, version.number)):
+                filesystem, location = locate(self.spark, own_folder)
+                filesystem.delete(location, True)
+        if left := self.awaiting_deletion(name):
+            warnings.warn(f"delete these outdated versions of {name}: {left}", stacklevel=2)
+
+    def awaiting_deletion(self, name: str) -> list[str]:
+        """The folders that hold earlier contents of the table. No reader uses them."""
+        return [version.path for version in self._folder(name).outdated()]
+
     def location(self, name: str) -> str:
         """The plain Parquet folder that holds the table's present content."""
         finished = self._folder(name).finished()

@@ -29,12 +29,10 @@ _STARTING = Lock()
 
 
 def stream_table(
-    spark: SparkSession, folder: str, table: str, max_bytes: int | None = BYTES_PER_TRIGGER
+    spark: SparkSession, folder: str, table: str, max_bytes: int = BYTES_PER_TRIGGER
 ) -> DataFrame:
     """`<folder>/<table>.parquet` as a stream of its files, in micro-batches of `max_bytes`."""
-    reader = spark.readStream.schema(schema_of(table))
-    if max_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_bytes)
+    reader = spark.readStream.schema(schema_of(table)).option("maxBytesPerTrigger", max_bytes)
     # Spark streams a single file only if it is named by a pattern.
     return reader.parquet(f"{folder}/{{{table}.parquet}}")
 

@@ -6,7 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cabinreel.functions.nulls import known
 from cabinreel.functions.times import instant
-from cabinreel.sources.keyed_tables import UpsertTable
+from cabinreel.runtime.lineage import written_copy
+from cabinreel.sources.keyed_tables import AppendTable, GrowingTable, UpsertTable
 from cabinreel.sources.schemas import PAIR
 from cabinreel.streaming.base import StreamJob, drop_resent, stream_table, upsert_into
 
@@ -15,7 +16,9 @@ class RatingSessions(StreamJob):
     """Each user's sittings: runs of events with no pause longer than `gap_s`.
 
     Without a watermark, Spark's session windows would emit every session in every micro-batch.
-    Here the events of a batch are joined up with the stored sessions of their users instead.
+    Here the events of a batch are joined up with the stored sessions around them instead, and
+    only the sessions that they change are written. A session is keyed by its user and its start;
+    one that is swallowed by an earlier one is marked as gone by an `event_count` of 0.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None, gap_s: int = 1800):
@@ -25,13 +28,15 @@ class RatingSessions(StreamJob):
             user_id bigint, start_s bigint, end_s bigint,
             event_count bigint, rating_count bigint, stars double
         """
-        self._sessions = UpsertTable(spark, f"{self.root}/sessions", schema, ["user_id"])
+        path, keys = f"{self.root}/sessions", ["user_id", "start_s"]
+        self.sessions = UpsertTable(spark, path, schema, keys, found_by=["user_id"])
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
         return events.where(known("epoch_s")).writeStream.foreachBatch(self._extend)
 
     def result(self) -> DataFrame:
-        return self._sessions.read().select(
+        sessions = self.sessions.read().where("event_count > 0")
+        return sessions.select(
             "user_id",
             instant("start_s").alias("started_at"),
             instant("end_s").alias("ended_at"),
@@ -50,10 +55,21 @@ class RatingSessions(StreamJob):
             F.count("rating").alias("rating_count"),
             F.sum("rating").alias("stars"),
         )
-        stored = self._sessions.read_keys(events.select("user_id").distinct())
-        self._sessions.commit(self._join_up(pieces.drop("slot").unionByName(stored)), step)
+        reach = events.groupBy("user_id").agg(
+            (F.min("epoch_s") - self._gap_s).alias("since_s"),
+            (F.max("epoch_s") + self._gap_s).alias("until_s"),
+        )
+        near = self.sessions.read_keys(reach, where="end_s >= since_s AND start_s <= until_s")
+        stored = near.where("event_count > 0").withColumn("was", F.struct("start_s", "end_s"))
+        together = pieces.drop("slot").unionByName(stored, allowMissingColumns=True)
+        self.sessions.commit(self._join_up(together), step)
 
     def _join_up(self, pieces: DataFrame) -> DataFrame:
+        """The sessions that hold a new piece, and a mark for each stored one that they swallow."""
+        swallowed = "filter(replaced, old -> old.start_s > start_s)"
+        mark = "struct(old.start_s, old.end_s, 0L AS event_count, 0L AS rating_count, 0D AS stars)"
+        session = "struct(start_s, end_s, event_count, rating_count, stars)"
+        changes = f"array_append(transform({swallowed}, old -> {mark}), {session})"
         in_time = Window.partitionBy("user_id").orderBy("start_s")
         reached = F.max("end_s").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         return (
@@ -64,8 +80,11 @@ class RatingSessions(StreamJob):
                 F.min("start_s").alias("start_s"),
                 F.max("end_s").alias("end_s"),
                 *(F.sum(name).alias(name) for name in ("event_count", "rating_count", "stars")),
+                F.collect_list("was").alias("replaced"),
+                F.bool_or(F.isnull("was")).alias("is_changed"),
             )
-            .drop("session_no")
+            .where("is_changed")
+            .selectExpr("user_id", f"inline({changes})")
         )
 
 
@@ -98,11 +117,16 @@ class BurstAlerts(StreamJob):
 class TagRatingMatch(StreamJob):
     """Joins a stream of tags with a stream of ratings given within `reach_s` of them.
 
-    The join key includes a span of time, so an event is compared with its neighbours only and
-    not with the whole history of its user and movie.
+    Distinct events are filed in one stored table by user, movie and span of time. One lookup there
+    tells both which events of a micro-batch are resent and which earlier ones they can match. An
+    event is thus compared with its neighbours only, and nothing is kept in a state store.
     """
 
-    _SCHEMA = """
+    _CELL = (*PAIR, "span")
+    _EVENTS = """
+        user_id bigint, movie_id bigint, span bigint, epoch_s bigint, tag string, rating double
+    """
+    _MATCHES = """
         user_id bigint, movie_id bigint, tag string, tagged_at timestamp,
         rating double, rated_at timestamp
     """
@@ -110,31 +134,44 @@ class TagRatingMatch(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str | None = None, reach_s: int = 600):
         super().__init__(spark, output_dir)
         self._reach_s = reach_s
+        self._events = GrowingTable(spark, f"{self.root}/events", self._EVENTS, self._CELL)
+        self._matches = AppendTable(spark, f"{self.root}/matches", self._MATCHES)
 
     def writer(self, tags: DataFrame, events: DataFrame) -> DataStreamWriter:
         reach, width = self._reach_s, 4 * self._reach_s + 1
         first, last = (f"floor((epoch_s {sign} {reach}) / {width})" for sign in "-+")
-        tagged = drop_resent(tags.where(known("tag", "epoch_s"))).selectExpr(
-            *PAIR, "tag", "epoch_s AS tagged_s", f"explode(sequence({first}, {last})) AS span"
-        )
-        rated = drop_resent(events.where(known("rating", "epoch_s"))).selectExpr(
-            *PAIR, "rating", "epoch_s AS rated_s", f"floor(epoch_s / {width}) AS span"
+        tagged = tags.where(known("tag", "epoch_s")).selectExpr(
+            *PAIR, f"explode(sequence({first}, {last})) AS span", "epoch_s", "tag"
         )
-        matches = (
-            tagged.join(rated, [*PAIR, "span"])
-            .where(f"abs(tagged_s - rated_s) <= {reach}")
-            .select(
-                *PAIR,
-                "tag",
-                instant("tagged_s").alias("tagged_at"),
-                "rating",
-                instant("rated_s").alias("rated_at"),
-            )
+        rated = events.where(known("rating", "epoch_s")).selectExpr(
+            *PAIR, f"floor(epoch_s / {width}) AS span", "epoch_s", "rating"
         )
-        return matches.writeStream.format("parquet").option("path", f"{self.root}/matches")
+        both = tagged.unionByName(rated, allowMissingColumns=True)
+        return both.writeStream.foreachBatch(self._match)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self._SCHEMA).parquet(f"{self.root}/matches")
+        return self._matches.read()
+
+    def _match(self, arrived: DataFrame, step: int) -> None:
+        if self._matches.has_batch(step):
+            return
+        cells = arrived.select(*self._CELL).distinct()
+        earlier = written_copy(self._events.read_keys(cells, as_of=step - 1))
+        self._events.commit(arrived.distinct().subtract(earlier), step)
+        new = self._events.read_batches(step, step)
+        events = new.selectExpr("*", "true AS is_new").union(earlier.selectExpr("*", "false"))
+        tagged, rated = (
+            events.where(known(value)).select(
+                *self._CELL, value, instant().alias(time), F.col("is_new").alias(f"is_new_{value}")
+            )
+            for value, time in (("tag", "tagged_at"), ("rating", "rated_at"))
+        )
+        matches = (
+            tagged.join(rated, list(self._CELL))
+            .where("is_new_tag OR is_new_rating")
+            .where(f"abs(unix_seconds(tagged_at) - unix_seconds(rated_at)) <= {self._reach_s}")
+        )
+        self._matches.commit(matches.select(*PAIR, "tag", "tagged_at", "rating", "rated_at"), step)
 
 
 def stream_rating_sessions(

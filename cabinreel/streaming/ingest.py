@@ -1,23 +1,20 @@
 """Getting streamed ratings into storage: CSV files into bronze, and deliveries by lateness."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cabinreel.functions.times import SECONDS_PER_DAY
-from cabinreel.operators.skew import SkewJoin
-from cabinreel.runtime.concurrency import run_together
 from cabinreel.runtime.lineage import materialize
-from cabinreel.sources.csv_files import FILE_OPTIONS, is_incomplete, text_schema, typed_fields
-from cabinreel.sources.keyed_tables import AppendTable, UpsertTable
+from cabinreel.sources.csv_files import FILE_OPTIONS, is_incomplete, parse_lines
+from cabinreel.sources.keyed_tables import AppendTable
 from cabinreel.sources.schemas import schema_of
 from cabinreel.streaming.base import BYTES_PER_TRIGGER, StreamJob, stream_table
 
 NUMBER_ENDING_A_NAME = r"([0-9]+)\.csv[^/]*$"
 
 _ROUTES = ("on_time", "late", "untimed")
+_ROUTE = "if(epoch_s IS NULL, 'untimed', if(epoch_s < cutoff_epoch_s, 'late', 'on_time'))"
 
 
 def stream_rating_files(
@@ -28,14 +25,10 @@ def stream_rating_files(
     Each row carries its `source_file`, and as `file_id` the number that the pattern's first group
     finds in that path, if any.
     """
-    fields = (
-        spark.readStream.schema(text_schema("ratings"))
-        .options(**FILE_OPTIONS, maxBytesPerTrigger=BYTES_PER_TRIGGER)
-        .csv(folder)
-        .withColumn("source_file", F.col("_metadata.file_path"))
-    )
+    reader = spark.readStream.options(**FILE_OPTIONS, maxBytesPerTrigger=BYTES_PER_TRIGGER)
+    ratings = parse_lines(reader.text(folder), "ratings", source_file=F.col("_metadata.file_path"))
     file_id = F.regexp_extract("source_file", file_id_pattern, 1).try_cast("bigint")
-    return fields.withColumns({**typed_fields("ratings"), "file_id": file_id})
+    return ratings.withColumn("file_id", file_id)
 
 
 class CsvIngest(StreamJob):
@@ -62,12 +55,36 @@ class CsvIngest(StreamJob):
         )
 
 
+class NewestTimes(StreamJob):
+    """The newest time of each delivery in each micro-batch, for which it reads two columns."""
+
+    def __init__(self, spark: SparkSession, output_dir: str):
+        super().__init__(spark, output_dir)
+        schema = "batch_no int, newest_epoch_s bigint"
+        self._table = AppendTable(spark, f"{self.root}/times", schema)
+
+    def writer(self, updates: DataFrame) -> DataStreamWriter:
+        return updates.select("batch_no", "epoch_s").writeStream.foreachBatch(
+            lambda arrived, step: self._table.commit(_newest_times(arrived), step)
+        )
+
+    def result(self) -> DataFrame:
+        return self._table.read()
+
+
+def _newest_times(updates: DataFrame) -> DataFrame:
+    return updates.groupBy("batch_no").agg(F.max("epoch_s").alias("newest_epoch_s"))
+
+
 class LateRatingRouter(StreamJob):
     """Sends late and untimed ratings to a side table, and keeps a ledger of the deliveries.
 
     A row is late if it is more than `grace_s` older than the newest row of earlier deliveries.
     That works like a watermark, but it moves by `batch_no` and keeps the rows it turns away. A
-    micro-batch may hold several deliveries or part of one, as long as none goes back in number.
+    micro-batch may hold several deliveries or part of one. Rows that would move a cutoff which
+    has been applied already stop the query.
+
+    Both tables are written in one pass, as the folders `part=on_time` and `part=set_aside`.
     """
 
     def __init__(
@@ -75,80 +92,68 @@ class LateRatingRouter(StreamJob):
     ):
         super().__init__(spark, output_dir)
         self._grace_s = grace_s
-        rows = schema_of("rating_updates")
-        self.on_time = AppendTable(spark, f"{self.root}/on_time", rows)
-        self.set_aside = AppendTable(spark, f"{self.root}/set_aside", f"{rows}, route string")
+        rows = f"{schema_of('rating_updates')}, cutoff_epoch_s bigint, route string"
+        part = "if(route = 'on_time', route, 'set_aside')"
+        self._routed = AppendTable(spark, f"{self.root}/routed", rows, filed_by=part)
         counts = ", ".join(f"{route}_rows bigint" for route in _ROUTES)
         schema = f"batch_no int, cutoff_epoch_s bigint, {counts}, newest_epoch_s bigint"
-        self._ledger = UpsertTable(spark, f"{self.root}/deliveries", schema, ["batch_no"])
+        self._ledger = AppendTable(spark, f"{self.root}/deliveries", schema)
+        self._look_ahead = NewestTimes(spark, f"{self.root}/look_ahead")
 
     def writer(self, updates: DataFrame) -> DataStreamWriter:
         return updates.writeStream.foreachBatch(self._route)
 
+    def catch_up(self, updates: DataFrame) -> DataFrame:
+        """A backlog's files may be in any order, so its times are read before any row is routed."""
+        self._look_ahead.catch_up(updates)
+        return super().catch_up(updates)
+
+    def on_time(self) -> DataFrame:
+        """The rows that came in time."""
+        return self._routed.read().where("route = 'on_time'").drop("cutoff_epoch_s", "route")
+
+    def set_aside(self) -> DataFrame:
+        """The other rows, with their `route`: late or untimed."""
+        return self._routed.read().where("route <> 'on_time'").drop("cutoff_epoch_s")
+
     def result(self) -> DataFrame:
         """Per delivery, its cutoff and how many rows took each route."""
-        return self._ledger.read().drop("newest_epoch_s")
+        sums = (F.sum(f"{route}_rows").alias(f"{route}_rows") for route in _ROUTES)
+        return self._ledger.read().groupBy("batch_no", "cutoff_epoch_s").agg(*sums)
 
     def _route(self, arrived: DataFrame, step: int) -> None:
-        """The ledger is committed last, so a retried micro-batch sees the same cutoffs."""
-        if self._ledger.has_batch(step):
-            return
-        ledger = self._ledger.read()
-        route = "if(epoch_s IS NULL, 'untimed', if(epoch_s < cutoff_epoch_s, 'late', 'on_time'))"
-        routed = (
-            SkewJoin(arrived, "batch_no")
-            .look_up(arrived, self._cutoffs(arrived, ledger))
-            .withColumn("route", F.expr(route))
-        )
-        rows = routed.select(*arrived.columns, "route")
-        writes = [
-            partial(self.on_time.commit, rows.where("route = 'on_time'").drop("route"), step),
-            partial(self.set_aside.commit, rows.where("route <> 'on_time'"), step),
-        ]
-        run_together(arrived.sparkSession, writes)
-        entries = routed.selectExpr(
-            "batch_no",
-            "cutoff_epoch_s",
-            *(f"bigint(route = '{route}') AS {route}_rows" for route in _ROUTES),
-            "epoch_s AS newest_epoch_s",
+        if not self._routed.has_batch(step):
+            # There is one cutoff per delivery.
+            judged = arrived.join(F.broadcast(self._cutoffs(arrived)), "batch_no")
+            self._routed.commit(judged.withColumn("route", F.expr(_ROUTE)), step)
+        counts = (F.count_if(F.col("route") == route).alias(f"{route}_rows") for route in _ROUTES)
+        written = self._routed.read_batches(step, step).groupBy("batch_no", "cutoff_epoch_s")
+        self._ledger.commit(written.agg(*counts, F.max("epoch_s").alias("newest_epoch_s")), step)
+
+    def _cutoffs(self, arrived: DataFrame) -> DataFrame:
+        """The cutoff of every known delivery. The windows see one row for each."""
+        applied = self._ledger.read().selectExpr(
+            "batch_no", "newest_epoch_s", "struct(cutoff_epoch_s) AS applied"
         )
-        # The last recorded delivery is the only one that these rows can continue.
-        continued = ledger.orderBy(F.desc("batch_no")).limit(1)
-        totals = (
-            entries.unionByName(continued)
-            .groupBy("batch_no", "cutoff_epoch_s")
-            .agg(
-                *(F.sum(f"{route}_rows").alias(f"{route}_rows") for route in _ROUTES),
-                F.max("newest_epoch_s").alias("newest_epoch_s"),
-            )
-        )
-        self._ledger.commit(totals, step)
-
-    def _cutoffs(self, arrived: DataFrame, ledger: DataFrame) -> DataFrame:
-        """The cutoff of each arriving delivery. The windows see one row per delivery."""
+        earlier = Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
         deliveries = (
-            arrived.selectExpr("batch_no", "epoch_s AS newest_epoch_s", "true AS is_new")
-            .unionByName(ledger.selectExpr("batch_no", "newest_epoch_s", "false AS is_new"))
-            .groupBy("batch_no", "is_new")
-            .agg(F.max("newest_epoch_s").alias("newest_epoch_s"))
-        )
-        in_order = Window.orderBy("batch_no")
-        newest_before = F.max("newest_epoch_s").over(
-            in_order.rangeBetween(Window.unboundedPreceding, -1)
-        )
-        is_overtaken = F.col("batch_no") < F.expr("max(if(is_new, NULL, batch_no)) OVER ()")
-        refusal = F.raise_error(F.format_string("delivery %d came after a later one", "batch_no"))
-        cutoff = F.when(F.col("is_new") & is_overtaken, refusal).otherwise(
-            newest_before - self._grace_s
+            _newest_times(arrived)
+            .union(self._look_ahead.result())
+            .unionByName(applied, allowMissingColumns=True)
+            .groupBy("batch_no")
+            .agg(F.max("newest_epoch_s").alias("newest"), F.max("applied").alias("applied"))
+            .withColumn("cutoff", F.max("newest").over(earlier) - self._grace_s)
+            .withColumn("set_by", F.max_by("batch_no", "newest").over(earlier))
         )
-        arriving = deliveries.withColumn("cutoff_epoch_s", cutoff).where("is_new")
-        return materialize(arriving.select("batch_no", "cutoff_epoch_s"))
+        has_moved = F.expr("applied IS NOT NULL AND applied.cutoff_epoch_s IS DISTINCT FROM cutoff")
+        refusal = F.raise_error(F.format_string("delivery %d came after a later one", "set_by"))
+        cutoff = F.when(has_moved, refusal).otherwise(F.col("cutoff")).alias("cutoff_epoch_s")
+        return materialize(deliveries.select("batch_no", cutoff))
 
 
 def stream_late_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep ratings over a week late or without a time apart, and report on each delivery."""
-    # A backlog is taken whole, as the order of its files need not be that of its deliveries.
-    updates = stream_table(spark, data_dir, "rating_updates", max_bytes=None)
+    updates = stream_table(spark, data_dir, "rating_updates")
     return LateRatingRouter(spark, output_dir).catch_up(updates)

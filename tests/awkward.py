@@ -42,6 +42,8 @@ _STARS = (*(half / 2 for half in range(1, 11)), 4.0, 4.5, 5.0, None, 3.25)
 _DAMAGED_LINES = (
     "",
     "   ",
+    "\t",
+    " \x01",
     "7",
     ",,,",
     ",,",

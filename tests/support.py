@@ -114,6 +114,20 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def final_plan(result: DataFrame) -> str:
+    """The plan that ran, without the first drafts that adaptive execution prints beside it."""
+    kept, draft_depth = [], None
+    for line in executed_plan(result).splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if draft_depth is not None and depth < draft_depth:
+            draft_depth = None
+        if draft_depth is None and "== Initial Plan ==" in line:
+            draft_depth = depth
+        if draft_depth is None:
+            kept.append(line)
+    return "\n".join(kept)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Session settings that hold within a `with` block."""
@@ -135,10 +149,10 @@ def failing_write(table: str, batch_no: int) -> Iterator[None]:
     """Within a `with` block, storing this batch in the table of this name raises `OSError`."""
     add = VersionedFolder.add
 
-    def add_or_fail(folder, rows, label):
+    def add_or_fail(folder, rows, label, *layout):
         if folder.path.endswith(f"/{table}") and label == f"batch-{batch_no}":
             raise OSError("the storage went away")
-        return add(folder, rows, label)
+        return add(folder, rows, label, *layout)
 
     with mock.patch.object(VersionedFolder, "add", add_or_fail):
         yield

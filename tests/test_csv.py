@@ -57,6 +57,22 @@ def test_every_file_of_a_folder_loses_its_header(spark, tmp_path):
     assert_rows(read_csv(spark, str(tmp_path), "links"), [(1, 12, None)] * 2)
 
 
+def test_line_one_is_the_header_even_if_blank_and_only_spaces_make_a_line_blank(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\n1,2,3\n\t\n  \n\x01\n")
+    (tmp_path / "b.csv").write_text("\t\n4,5,6")
+    assert_rows(read_csv(spark, str(tmp_path), "links"), [(1, 2, 3), (4, 5, 6), *[(None,) * 3] * 2])
+
+
+def test_a_file_that_is_read_in_parts_loses_only_its_first_line(spark, tmp_path):
+    path = write_file(tmp_path / "links.csv", *(f"{n},{n}," for n in range(500)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    links = read_csv(session, path, "links")
+    assert links.rdd.getNumPartitions() > 3
+    assert_rows(links, [(n, n, None) for n in range(500)])
+
+
 @settings(max_examples=15, deadline=None, database=None)
 @given(
     rows=st.lists(st.tuples(IDS, IDS, TEXTS, IDS), min_size=30, max_size=60),

@@ -3,6 +3,7 @@
 import pytest
 
 from cabinreel.definitions import definition
+from cabinreel.plans.incremental.deliveries import LateRowsError
 from cabinreel.plans.incremental.gold import GoldStore, gold_incremental_refresh
 from cabinreel.plans.incremental.movies import movies_upsert
 from cabinreel.plans.incremental.ratings import (
@@ -72,6 +73,33 @@ def test_half_a_delivery_that_comes_after_its_turn_is_not_lost_silently(spark, t
         gold_incremental_refresh(spark, whole, output_dir)
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "late_row"),
+    [
+        (ratings_upsert, "rating_updates", (2, 1, 4.0, 0, 1)),
+        (ratings_upsert, "ratings", (2, 1, 4.0, 0)),
+        (rating_change_feed, "rating_updates", (1, 1, 1.0, 2, 2)),
+        (movies_upsert, "movie_updates", (2, "B", "A", 1)),
+        (gold_incremental_refresh, "rating_updates", (2, 1, 4.0, 0, 3)),
+        (gold_incremental_refresh, "movie_updates", (2, "B", "A", 1)),
+    ],
+)
+def test_a_resend_is_harmless_but_a_late_row_is_an_error(spark, tmp_path, job, table, late_row):
+    tables = {
+        "ratings": [(1, 1, 3.0, 0)],
+        "rating_updates": [(1, 1, 4.0, 1, 1), (1, 1, 5.0, 3, 3)],
+        "movie_updates": [(1, "A", "A", 1)],
+    }
+
+    def run(step, *added):
+        data_dir = write_tables(tmp_path / step, **tables | {table: [*tables[table], *added]})
+        return job(spark, data_dir, str(tmp_path / "output")).toArrow()
+
+    assert_same_table(run("first"), run("resent", tables[table][0]))
+    with pytest.raises(LateRowsError):
+        run("late", late_row, late_row)
+
+
 def test_gold_refresh_writes_affected_movies_only(spark, tmp_path):
     data_dir = write_tables(
         tmp_path / "input",

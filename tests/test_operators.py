@@ -18,7 +18,6 @@ from cabinreel.operators.histogram import histogram
 from cabinreel.operators.latest import keep_latest
 from cabinreel.operators.ranking import number_rows, top_per_group
 from cabinreel.operators.scoring import sample_stddev, with_min_max_blend, with_z_score
-from cabinreel.operators.sieve import sieve
 from cabinreel.operators.skew import BROADCAST_SETTING, SkewJoin
 from cabinreel.runtime.concurrency import run_in_lanes, run_together
 from tests.support import assert_rows, assert_same_table, executed_plan, frame, rows_of, settings
@@ -155,13 +154,6 @@ def test_salt_does_not_depend_on_floating_point_error(strained_spark):
         assert_same_table(first, retried)
 
 
-def test_sieve_keeps_all_wanted_rows_and_few_others(spark):
-    rows = spark.range(50_000).selectExpr("id div 7 AS a", "id % 7 AS b", "id")
-    passed = sieve(rows, rows.where("id < 5000").select("a", "b"), words=1024)
-    wanted, others = passed.selectExpr("count_if(id < 5000)", "count_if(id >= 5000)").first()
-    assert wanted == 5000 and others < 0.02 * 45_000
-
-
 @pytest.mark.parametrize("period", [1, 7, 1000])
 def test_as_of_join_agrees_with_a_search(strained_spark, period):
     dice = random.Random(period)

@@ -5,25 +5,11 @@ import re
 import pytest
 
 from cabinreel.jobs import find_jobs
-from tests.support import executed_plan, rows_of
+from tests.support import final_plan, rows_of
 
 JOBS = find_jobs()
 
 
-def final_plan(result):
-    """The plan that ran, without the first drafts that adaptive execution prints beside it."""
-    kept, draft_depth = [], None
-    for line in executed_plan(result).splitlines():
-        depth = len(line) - len(line.lstrip(" :+-"))
-        if draft_depth is not None and depth < draft_depth:
-            draft_depth = None
-        if draft_depth is None and "== Initial Plan ==" in line:
-            draft_depth = depth
-        if draft_depth is None:
-            kept.append(line)
-    return "\n".join(kept)
-
-
 @pytest.mark.parametrize(
     "name",
     [

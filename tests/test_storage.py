@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from cabinreel.runtime.lineage import CHECKPOINT_SETTING, shared_folder, written_copy
 from cabinreel.sources.keyed_tables import AppendTable, CounterTable, UpsertTable
 from cabinreel.sources.warehouse import Warehouse
-from tests.support import assert_rows, assert_same_table, executed_plan, frame, settings
+from tests.support import assert_rows, assert_same_table, final_plan, frame, settings
 
 SCHEMA = "key int, value bigint"
 
@@ -58,14 +58,18 @@ def test_upserts_replace_all_rows_of_a_key_across_snapshots(spark, tmp_path):
     assert_rows(table.read_batches(2, 5), [(1, 2), (3, 5)])
 
 
-def test_a_large_table_is_sieved_but_looked_up_exactly(strained_spark, tmp_path):
-    table = UpsertTable(strained_spark, str(tmp_path), SCHEMA, ["key"])
+def test_a_lookup_leaves_the_snapshot_unshuffled_and_skips_buckets(strained_spark, tmp_path):
+    table = UpsertTable(strained_spark, str(tmp_path / "it's 100%"), SCHEMA, ["key"])
     rows = strained_spark.range(3_500_000).selectExpr("int(id) AS key", "xxhash64(id) AS value")
     table.commit(rows, 0)
-    wanted = rows.where("key < 300")
-    found = table.read_keys(wanted.select("key"))
-    assert_same_table(found, wanted)
-    assert "BroadcastHashJoin [_word" in executed_plan(found)
+    for count in (300, 1):
+        wanted = rows.where(f"key < {count}")
+        found = table.read_keys(wanted.select("key"))
+        assert_same_table(found, wanted)
+        plan = final_plan(found)
+        assert "Exchange" not in plan[plan.index("SortMergeJoin") : plan.index("FileScan")]
+        assert ("file_name" in plan) == (count == 1)
+    assert not [each for each in strained_spark.catalog.listTables() if "cabinreel" in each.name]
 
 
 def test_counters_add_each_batch_once(spark, tmp_path):

@@ -84,6 +84,16 @@ def test_a_late_row_unites_two_sessions_of_a_running_query(spark, tmp_path):
     assert_rows(job.result().select("event_count", "avg_rating"), [(3, 3.0), (1, None)])
 
 
+def test_one_event_rewrites_only_the_sessions_that_it_touches(spark, tmp_path):
+    job = behaviour.RatingSessions(spark)
+    for times in (range(0, 72_000_000, 3600), [5400, 71_000_000]):
+        deliver(tmp_path, "ratings", [(1, 1, 3.0, time) for time in times])
+        sessions = job.catch_up(stream_table(spark, str(tmp_path), "ratings"))
+    written = job.sessions.read_batches(1).select("start_s", "event_count")
+    assert_rows(written, [(3600, 3), (7200, 0), (70_999_200, 2)])
+    assert sessions.count() == 19_999
+
+
 def test_starting_a_query_leaves_the_session_settings_alone(spark, empty_dir):
     before = spark.conf.getAll
     ratings.stream_latest_ratings(spark, empty_dir)
@@ -103,9 +113,9 @@ def test_each_csv_file_is_loaded_once(spark, tmp_path):
     (arrivals / "ratings-0007.csv").write_text("header\n1,1,4.0,5\n1,1,4.0,5\n\nx,1,4.0,9\n")
     assert_rows(receipts(), [(7, 3, 1, 9)])
     forget_last_commit(output)
-    (arrivals / "ratings-2.csv").write_text("header\n1,1,4.0\n")
+    (arrivals / "ratings-2.csv").write_text("\n1,1,4.0\n\t\n")
     (arrivals / "ratings-3.csv").write_text("header\n")
-    assert_rows(receipts(), [(7, 3, 1, 9), (2, 1, 1, None)])
+    assert_rows(receipts(), [(7, 3, 1, 9), (2, 2, 2, None)])
 
 
 def test_the_cutoff_survives_restarts_and_split_deliveries(spark, tmp_path):
@@ -122,10 +132,21 @@ def test_the_cutoff_survives_restarts_and_split_deliveries(spark, tmp_path):
     without_cutoff = [(1, None, 0, 0, 1), (2, None, 2, 0, 0)]
     assert_rows(report, [*without_cutoff, (4, 4 * WEEK, 2, 1, 0), (5, 8 * WEEK, 0, 1, 0)])
     router = ingest.LateRatingRouter(spark, output)
-    on_time = [time // WEEK for (time,) in rows_of(router.on_time.read(), "epoch_s")]
+    on_time = [time // WEEK for (time,) in rows_of(router.on_time(), "epoch_s")]
     assert sorted(on_time) == [0, 4, 5, 9]
-    set_aside = router.set_aside.read().select("batch_no", "route")
+    set_aside = router.set_aside().select("batch_no", "route")
     assert_rows(set_aside, [(1, "untimed"), (4, "late"), (5, "late")])
 
+    assert_rows(route((0, 3)).where("batch_no = 3"), [(3, 4 * WEEK, 0, 1, 0)])
     with pytest.raises(StreamingQueryException, match="delivery 3 came after a later one"):
-        route((0, 3))
+        route((6 * WEEK, 3))
+
+
+def test_a_backlog_is_routed_in_bounded_steps_whatever_its_order(spark, awkward_dir, tmp_path):
+    backwards = sorted(TABLES["rating_updates"], key=lambda row: -row[-1])
+    for start in range(0, len(backwards), 110):
+        deliver(tmp_path, "rating_updates", backwards[start : start + 110])
+    router = ingest.LateRatingRouter(spark, str(tmp_path / "output"))
+    report = router.catch_up(stream_table(spark, str(tmp_path), "rating_updates", max_bytes=1))
+    assert_same_table(report, query_duckdb(awkward_dir, definition("stream_late_ratings")))
+    assert len(list(tmp_path.glob("output/routed/*/part=set_aside"))) == 3
