@@ -1,6 +1,6 @@
 """Everything from a CSV export to the catalog, as one job that can be stopped and started again."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +13,7 @@ from cabinreel.plans.layers.bronze import store_bronze
 from cabinreel.plans.layers.gold import build_gold, summarise_movies
 from cabinreel.plans.layers.silver import report_cleansing, store_silver
 from cabinreel.runtime.concurrency import run_together
+from cabinreel.runtime.files import fingerprint_files
 from cabinreel.sources.csv_files import export_path
 from cabinreel.sources.schemas import EXPORT_TABLES
 from cabinreel.sources.tables import enforce_keys
@@ -25,7 +26,8 @@ def run_all(spark: SparkSession, export_dir: str, output_dir: str | None = None)
     Each table is built from stored tables only. Run again on the same export, it keeps the tables
     that were finished and builds the rest. If the export has changed, it builds them all anew.
     """
-    warehouse = Warehouse(spark, output_dir, edition=fingerprint_export(spark, export_dir))
+    inputs = (export_path(spark, export_dir, table) for table in EXPORT_TABLES)
+    warehouse = Warehouse(spark, output_dir, edition=fingerprint_files(spark, *inputs))
     bronze = store_bronze(warehouse, export_dir)
     events, tags, listings = (enforce_keys(bronze[t], t) for t in ("ratings", "tags", "movies"))
     silver = store_silver(warehouse, events, tags, listings)
@@ -48,12 +50,3 @@ def run_all(spark: SparkSession, export_dir: str, output_dir: str | None = None)
     writes = [partial(warehouse.publish, name, rows) for name, rows in results.items()]
     catalog, *_ = run_together(spark, [*writes, check_anomalies])
     return catalog
-
-
-def fingerprint_export(spark: SparkSession, export_dir: str) -> str:
-    """A short name that changes when a file of the export is added, removed or rewritten."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    listings = (reader.load(export_path(spark, export_dir, table)) for table in EXPORT_TABLES)
-    files = reduce(DataFrame.unionByName, listings)
-    digest = "coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0)"
-    return files.selectExpr(f"lower(hex({digest}))").first()[0]

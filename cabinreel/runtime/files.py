@@ -26,3 +26,10 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that a glob pattern matches."""
     filesystem, location = locate(spark, pattern)
     return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
+
+
+def fingerprint_files(spark: SparkSession, *paths: str) -> str:
+    """A short name that changes when a file under the paths is added, removed or rewritten."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    digest = "coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0)"
+    return files.selectExpr(f"lower(hex({digest}))").first()[0]

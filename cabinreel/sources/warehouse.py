@@ -42,8 +42,9 @@ class Warehouse:
         return dict(zip(tables, run_together(self.spark, writes)))
 
     def has(self, name: str) -> bool:
-        """Whether the table is stored."""
-        return bool(self._folder(name).finished())
+        """Whether the table is stored, and if there is an edition, built from that."""
+        finished = self._folder(name).finished()
+        return bool(finished) and self._edition in (None, finished[-1].label)
 
     def withdraw_history(self, name: str) -> None:
         """Put all versions of a table before the present one out of use, unfinished ones included.
