@@ -1,6 +1,7 @@
 """Handing texts to vectorised Python code in portions of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,14 +38,17 @@ def per_text(
 ) -> Column:
     """A struct for each text. `measure` yields the struct's columns for each chunk of texts.
 
-    Only the text goes to Python; the other columns of its row stay in the JVM.
+    Only the text goes to Python; the other columns of its row stay in the JVM. A task without
+    rows does not call `measure`, whose preparations may be costly.
     """
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))
 
     @F.arrow_udf(result_type)
     def measure_texts(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for columns in measure(chunks_of(arrays)):
+        chunks = chunks_of(arrays)
+        first = next(chunks, None)
+        for columns in measure(chain([first], chunks)) if first else ():
             typed = [pa.array(values, field.type) for values, field in zip(columns, fields)]
             yield pa.StructArray.from_arrays(typed, fields=fields)
 

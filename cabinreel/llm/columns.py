@@ -38,7 +38,10 @@ def row_key(id_column: str, *content: Column | str) -> Column:
 
 
 def join_on(rows: DataFrame, key: Column, other: DataFrame, how: str) -> DataFrame:
-    """Join by an expression over `rows` with the column `key` of `other`."""
+    """Join by an expression over `rows` with the column `key` of `other`.
+
+    A key that includes the id is hot only if whole rows repeat, and adaptive execution splits it.
+    """
     spare = spare_name()
     other = other.withColumnRenamed("key", spare)
     keyed = rows.withColumn(spare, key).drop(*set(other.columns) - {spare})

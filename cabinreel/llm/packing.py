@@ -22,7 +22,8 @@ from cabinreel.llm.batches import Texts, per_text
 from cabinreel.llm.best_fit import pack_lengths
 from cabinreel.llm.columns import row_key
 from cabinreel.llm.inputs import read_input
-from cabinreel.llm.token_counts import count_tokens, share_tokenizer
+from cabinreel.llm.pieces import PieceCutter
+from cabinreel.llm.token_counts import share_tokenizer
 from cabinreel.operators.ranking import number_rows
 from cabinreel.runtime.lineage import written_copy
 
@@ -87,8 +88,14 @@ def pack_documents(
     group_pieces: int = GROUP_PIECES,
 ) -> DataFrame:
     """The plan of `plan_sequences` for `docs`, whose pieces carry `doc_id` and `text_hash`."""
-    keyed = docs.select(row_key("doc_id", "text").alias("key"), "text")
-    items = count_tokens(keyed, tokenizer=tokenizer).selectExpr("key", "n_tokens + 1 AS n_tokens")
+    shared = share_tokenizer(docs.sparkSession, tokenizer)
+
+    def count(chunks: Iterator[Texts]) -> Iterator[list]:
+        cutter = PieceCutter(shared.value)
+        return ([cutter.totals([text.decode() for text in texts]) + 1] for texts in chunks)
+
+    lengths = per_text(count, "text", "n_tokens bigint").n_tokens
+    items = docs.select(row_key("doc_id", "text").alias("key"), lengths.alias("n_tokens"))
     return plan_sequences(items, costs, group_pieces).selectExpr(
         "key.id AS doc_id", "* EXCEPT (key)", "key.digest AS text_hash"
     )

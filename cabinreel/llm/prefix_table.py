@@ -4,92 +4,40 @@ A list of tokens is the encoding of its text exactly if each two neighbours are
 theirs (Berglund and van der Merwe, 2023). So among the tokens that end at a byte, just one fits
 the last token of the prefix before it, and the count there is that prefix's count plus one.
 
-The tokenizer first cuts a text into pieces, such as a word with its leading space. The recurrence
-runs once per distinct piece, and running sums lay the results end to end.
+The recurrence runs once per distinct piece of text, and running sums lay the results end to end.
 """
 
-import json
-import re
 from array import array
-from collections.abc import Callable, Hashable
 from itertools import accumulate
 from operator import sub
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
 
-from cabinreel.llm.batches import edges_of, joined, sliced
-
-_UNKNOWN, _LETTER, _NUMBER, _OTHER, _SPACE = range(5)
-# The endings that a byte-level tokenizer cuts off together with their apostrophe.
-_CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
-# Its vocabulary writes a printable byte as itself, and the others as the letters from U+0100 on.
-_UNPRINTABLE = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
-_BYTE_LETTERS = {byte: 0x100 + place for place, byte in enumerate(_UNPRINTABLE)}
-_LETTER_BYTES = {letter: byte for byte, letter in _BYTE_LETTERS.items()}
-
-_WIDE = "utf-32-le"
-_MEMO_BYTES = 96 * 2**20
-_BYTES_PER_ENTRY = 150
-
-
-class _Memo(dict):
-    """The results of a function, forgotten all at once when they take too much memory."""
-
-    def __init__(self, compute: Callable, most_bytes: int):
-        self._compute, self._most_bytes, self._bytes = compute, most_bytes, 0
-
-    def __missing__(self, key: Hashable):
-        self._bytes += _BYTES_PER_ENTRY + 2 * len(key)
-        if self._bytes > self._most_bytes:
-            self._bytes = 0
-            self.clear()
-        self[key] = value = self._compute(key)
-        return value
-
-
-def check_supported(definition: str) -> None:
-    """Refuse a tokenizer file for which the counts would not be exact."""
-    parts = json.loads(definition)
-    model, splitter, added = parts["model"], parts["pre_tokenizer"] or {}, parts["added_tokens"]
-    variants = ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
-    is_plain = (
-        (model["type"], splitter.get("type")) == ("BPE", "ByteLevel")
-        and splitter.get("use_regex", True)
-        and not (parts["normalizer"] or splitter["add_prefix_space"])
-        and not any(map(model.get, variants))
-        and not any(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word"))
-        and not any(a is not b and a["content"] in b["content"] for a in added for b in added)
-    )
-    if not is_plain:
-        raise ValueError("prefix counts need a plain byte-level BPE tokenizer")
+from cabinreel.llm.batches import joined
+from cabinreel.llm.pieces import LETTER_BYTES, MEMO_BYTES, WIDE, Memo, PieceCutter
 
 
 class PrefixCounter:
     """Makes prefix tables for the tokenizer that `definition`, its JSON file's text, describes."""
 
     def __init__(self, definition: str):
-        tokenizer = Tokenizer.from_str(definition)
-        self._model, self._splitter = tokenizer.model, tokenizer.pre_tokenizer
-        specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self._special = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
+        self._cutter = PieceCutter(definition)
+        self._model = self._cutter.tokenizer.model
         self._tokens = ahocorasick.Automaton()
-        for token in tokenizer.get_vocab(with_added_tokens=False):
-            self._tokens.add_word(token.translate(_LETTER_BYTES), (token, len(token)))
+        for token in self._cutter.tokenizer.get_vocab(with_added_tokens=False):
+            self._tokens.add_word(token.translate(LETTER_BYTES), (token, len(token)))
         self._tokens.make_automaton()
-        self._kinds = np.full(0x110000, _UNKNOWN, np.uint8)
-        self._fits = _Memo(self._is_own_encoding, _MEMO_BYTES // 2)
-        self._steps = _Memo(self._solve, _MEMO_BYTES)
+        self._fits = Memo(self._is_own_encoding, MEMO_BYTES // 2)
+        self._steps = Memo(self._solve)
 
     def tables(self, texts: list[str]) -> list[np.ndarray]:
         """For each text, the token counts of its first 1, 2, 3 and more characters.
 
         A special string is ordinary text until its last character makes one token of it.
         """
-        parts = [self._special.split(text) for text in texts]
-        stretches = [list(zip(each[::2], [*each[1::2], ""])) for each in parts]
+        stretches = list(map(self._cutter.stretches, texts))
         plain = [lead + special[:-1] for each in stretches for lead, special in each]
         plain_tables = iter(self._plain_tables(plain))
         tables = []
@@ -104,15 +52,11 @@ class PrefixCounter:
         return tables
 
     def _plain_tables(self, texts: list[str]) -> list[np.ndarray]:
-        wide = "".join(texts).encode(_WIDE)
-        codes = np.frombuffer(wide, np.int32)
-        text_edges = edges_of([len(text) for text in texts])
-        edges, last_spaces, long_contractions = self._cut(codes, text_edges)
-        pieces = sliced(wide, 4 * edges).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
-        steps = pa.array(map(self._steps.__getitem__, distinct), pa.large_binary())
-        totals = np.zeros(len(codes) + 1, np.int32)
-        np.cumsum(np.frombuffer(joined(steps.take(pieces.indices)), np.int16), out=totals[1:])
+        pieces = self._cutter.cut(texts)
+        wide, text_edges, edges, last_spaces, long_contractions = pieces
+        steps = np.frombuffer(joined(pieces.look_up(self._steps, pa.large_binary())), np.int16)
+        totals = np.zeros(len(steps) + 1, np.int32)
+        np.cumsum(steps, out=totals[1:])
 
         # A text that ends early is cut otherwise in two places: white space at its end stays
         # one piece, and the beginning of a longer contraction is two pieces of one byte.
@@ -122,46 +66,9 @@ class PrefixCounter:
             counts[end] = totals[start] + sum(array("h", self._steps[wide[4 * start : 4 * end]]))
         return [counts[a + 1 : b + 1] - totals[a] for a, b in zip(text_edges, text_edges[1:])]
 
-    def _cut(self, codes: np.ndarray, text_edges: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The edges of the pieces, the last of several spaces before a word, and long contractions.
-
-        A piece is a run of one kind. The last white space before another kind is cut from its
-        run, and a plain space there joins what follows.
-        """
-        kind = self._kind_of(codes)
-        is_text_edge = np.zeros(len(codes) + 3, bool)
-        is_text_edge[text_edges] = True
-        is_edge = is_text_edge.copy()
-        is_edge[1 : len(codes)] |= kind[1:] != kind[:-1]
-        is_space = kind == _SPACE
-        leading = np.flatnonzero(is_space[:-1] & ~is_space[1:] & ~is_text_edge[1 : len(codes)])
-        last_spaces = leading[~is_edge[leading]]
-        is_edge[leading] = True
-        is_edge[leading + 1] = codes[leading] != ord(" ")
-
-        apostrophes = np.flatnonzero((codes == ord("'")) & is_edge[: len(codes)])
-        long_contractions = []
-        for ending in _CONTRACTIONS:
-            at = apostrophes
-            for step, letter in enumerate(ending, 1):
-                at = at[~is_text_edge[at + step]]
-                at = at[codes[at + step] == ord(letter)]
-            is_edge[at + 1], is_edge[at + 1 + len(ending)] = False, True
-            long_contractions += [at] * (len(ending) > 1)
-        return np.flatnonzero(is_edge), last_spaces, np.concatenate(long_contractions)
-
-    def _kind_of(self, codes: np.ndarray) -> np.ndarray:
-        """The tokenizer is asked about each new character, as its Unicode tables decide."""
-        for code in np.unique(codes[self._kinds.take(codes) == _UNKNOWN]):
-            self._kinds[code] = _SPACE
-            for kind, example in ((_LETTER, "a"), (_NUMBER, "1"), (_OTHER, "!")):
-                if len(self._splitter.pre_tokenize_str(example + chr(code))) == 1:
-                    self._kinds[code] = kind
-        return self._kinds.take(codes)
-
     def _solve(self, wide_piece: bytes) -> bytes:
         """By how much each character of a piece changes its count, which can also fall."""
-        piece, fits = wide_piece.decode(_WIDE), self._fits
+        piece, fits = wide_piece.decode(WIDE), self._fits
         last_tokens, counts, solved = [""], [0], 0
         for end, (token, size) in self._tokens.iter(piece.encode().decode("latin-1")):
             if end == solved and fits[last_tokens[-size], token]:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from cabinreel.llm.batches import Texts, per_text
 from cabinreel.llm.columns import with_fields
 from cabinreel.llm.inputs import read_input
-from cabinreel.llm.prefix_table import PrefixCounter, check_supported
+from cabinreel.llm.pieces import check_supported
+from cabinreel.llm.prefix_table import PrefixCounter
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
@@ -85,9 +86,8 @@ def chars_within(budget: Column | int, table: str = "prefix_tokens") -> Column:
 
 
 def _tabulate(shared: Broadcast, chunks: Iterator[Texts]) -> Iterator[tuple[Texts, list]]:
-    counter = None
+    counter = PrefixCounter(shared.value)
     for texts in chunks:
-        counter = counter or PrefixCounter(shared.value)
         yield texts, counter.tables([text.decode() for text in texts])
 
 

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from cabinreel.llm import token_counts
+from cabinreel.llm.pieces import PieceCutter
 from cabinreel.llm.prefix_table import PrefixCounter
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_table, with_clashes
 from tests.support import assert_rows
@@ -16,6 +17,7 @@ from tests.support import assert_rows
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
 DEFINITION = (FOLDER / token_counts.DEFAULT_TOKENIZER).read_text(encoding="utf-8")
 LIBRARY, COUNTER = Tokenizer.from_str(DEFINITION), PrefixCounter(DEFINITION)
+CUTTER = PieceCutter(DEFINITION)
 FRAGMENTS = [
     *"' ' s t r e v m l d S 1 9 . ! < | > é 語 ² \U0001f37f \u0301 \x00 \ufeff".split(" "),
     *[" ", " ", "\n", "\t", "\r", "\xa0", "\u2003", "\x85", "\x1c"],
@@ -33,6 +35,7 @@ def count(text):
 def test_every_prefix_is_counted_as_the_library_would(texts):
     for text, table in zip(texts, COUNTER.tables(texts), strict=True):
         assert table.tolist() == [count(text[: end + 1]) for end in range(len(text))]
+    assert CUTTER.totals(texts).tolist() == list(map(count, texts))
 
 
 def test_odd_and_very_long_texts(spark):
