@@ -3,17 +3,24 @@
 A stage takes a session, the documents that the stage before it kept, and the folder of the input
 tables. All but the last return rows with the columns that they were given, further ones included.
 Ids may be null or repeated, and an empty table passes through every stage as an empty one.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py INPUT OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cabinreel.llm.decontamination import decontaminate
 from cabinreel.llm.inputs import read_input
-from cabinreel.llm.packing import pack_documents
+from cabinreel.llm.packing import fill_sequences, pack_documents
 from cabinreel.llm.quality import keep_good
 from cabinreel.llm.secret_scan import BlobLedger
 from cabinreel.llm.simhash import drop_near_duplicates
+from cabinreel.runtime.files import fingerprint_files
 from cabinreel.runtime.lineage import written_copy
+from cabinreel.runtime.session import build_session
+from cabinreel.sources.warehouse import Warehouse
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +63,27 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = written_copy(stage(spark, docs, sf_dir))
     return docs
+
+
+def build_training_set(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Like `run`, but keep every stage's table under `output_dir` and go on to the token ids.
+
+    Run again on the same input files, it resumes after the last finished stage.
+    """
+    inputs = (f"{sf_dir}/{table}.parquet" for table in ("documents", "benchmark"))
+    warehouse = Warehouse(spark, output_dir, edition=fingerprint_files(spark, *inputs))
+    tables = [read_input(spark, sf_dir)]
+    for name, stage in STAGES:
+        is_done = warehouse.has(name)
+        rows = warehouse.read(name) if is_done else stage(spark, tables[-1], sf_dir)
+        tables.append(warehouse.publish(name, rows))
+    *_, docs, plan = tables
+    return warehouse.publish("sequences", fill_sequences(plan, docs))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for each stage's table and the sequences")
+    options = parser.parse_args()
+    build_training_set(build_session(), options.input, options.output)
