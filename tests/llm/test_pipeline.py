@@ -1,6 +1,7 @@
 """The five stages together. The credential in here is made up for the test."""
 
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 
@@ -46,3 +47,14 @@ def test_each_stage_takes_out_what_it_is_for(spark, tmp_path):
 
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_inputs(tmp_path)).isEmpty()
+
+
+def test_a_training_set_resumes_after_its_last_finished_stage(spark, tmp_path):
+    data_dir = write_inputs(tmp_path, documents=[(1, "Hello", "en", "web", 5)])
+    first = mock.Mock(side_effect=lambda spark, docs, sf_dir: docs)
+    stages, output_dir = [("first", first), corpus_pipeline.STAGES[-1]], str(tmp_path / "output")
+    with mock.patch.object(corpus_pipeline, "STAGES", stages):
+        for _ in range(2):
+            sequences = corpus_pipeline.build_training_set(spark, data_dir, output_dir)
+    assert rows_of(sequences, "token_ids", "doc_ids") == [([15496] + [50256] * 511, [1])]
+    assert first.call_count == 1
