@@ -6,8 +6,8 @@ in lower case. Of a token outside the vocabulary the network predicts the first
 of byte pairs price the rest of its spelling, so gibberish gains nothing by being unknown.
 
 Counts and training cover every token of every document. In a phase of training each task learns
-from its own rows, and Spark averages the tasks' networks. The driver holds one network, whose
-size the settings fix. A retried task learns the same, but other partitions give a slightly
+from its own rows, and Spark averages the tasks' networks. Only that average is collected, and
+the settings fix its size. A retried task learns the same, but other partitions give a slightly
 different network. Null and empty texts teach nothing, and equal rows each count.
 """
 

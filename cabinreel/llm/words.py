@@ -9,6 +9,7 @@ import pyarrow as pa
 from cabinreel.llm.batches import Texts, edges_of, joined, sliced
 
 _BASE = 0x9E3779B97F4A7C15
+_BLOCK_WORDS = 2**13
 
 
 def _byte_kinds(*patterns: bytes) -> bytes:
@@ -68,9 +69,14 @@ class Words:
         return sliced(self.data, self._edges).take(self._runs)
 
     def hashes(self) -> np.ndarray:
-        """64 bits for each word."""
-        spelling = RollingHash(np.frombuffer(self.data, np.uint8)).of(self.starts, self.ends)
-        return spelling + (self.ends - self.starts).view(np.uint64)
+        """64 bits for each word. Going by blocks keeps a huge text's work arrays small."""
+        hashes = (self.ends - self.starts).view(np.uint64)
+        for first in range(0, len(self), _BLOCK_WORDS):
+            block = slice(first, first + _BLOCK_WORDS)
+            starts, ends = self.starts[block], self.ends[block]
+            rolling = RollingHash(np.frombuffer(self.data, np.uint8)[starts[0] : ends[-1]])
+            hashes[block] += rolling.of(starts - starts[0], ends - starts[0])
+        return hashes
 
     def spaced(self) -> tuple[bytes, np.ndarray]:
         """All words joined by single spaces, and where each begins there, or would after them."""
