@@ -16,7 +16,8 @@ DEFAULT_BROADCAST_BYTES = 32 * 2**20
 _SLICES_PER_PARTITION = 32
 # No more keys than this can each fill a quarter of a partition.
 _HOT_KEYS_PER_PARTITION = 4
-_FEWEST_HOT_KEYS = 500
+_FEWEST_HOT_KEYS, _MOST_HOT_KEYS = 500, 300_000
+# Spark's sketch takes a million counters at most.
 _COUNTERS_PER_KEY = 3
 # Maps have no hash, and a recomputed sum can differ in its last bit and deal its row elsewhere.
 _UNFIT_FOR_DEALING = re.compile(r"\b(float|double|map|variant)\b")
@@ -101,7 +102,8 @@ class SkewJoin:
     def _slices(self) -> Column:
         """Into how many slices a row's key is cut. A sketch finds hot keys without a shuffle."""
         fingerprint = self._fingerprint
-        most = max(_FEWEST_HOT_KEYS, _HOT_KEYS_PER_PARTITION * self._partitions)
+        wanted = _HOT_KEYS_PER_PARTITION * self._partitions
+        most = min(max(wanted, _FEWEST_HOT_KEYS), _MOST_HOT_KEYS)
         rows, heaviest = (
             self._facts.selectExpr(f"{fingerprint} AS key")
             .selectExpr("count(*)", f"approx_top_k(key, {most}, {_COUNTERS_PER_KEY * most})")

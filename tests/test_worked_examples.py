@@ -285,3 +285,10 @@ def test_drift_is_measured_against_all_earlier_deliveries(run):
     )
     expected = [(2, 4, 0.25, 0.5, 0.5, 4.0, 2.0, 2 / 3), (5, 1, 1.0, 0.0, 0.0, None, 3.2, None)]
     assert_rows(found, expected)
+
+
+@pytest.mark.parametrize(("last_rating", "kept"), [(3.0, 200), (None, 0)])
+def test_one_missing_rating_unravels_the_smallest_dense_core(run, last_rating, kept):
+    grid = [row for movie in range(19) for row in rated(movie, [3.0] * 11)]
+    found = run("dense_rating_core", ratings=grid + rated(19, [3.0] * 9 + [last_rating]))
+    assert found.count() == kept
