@@ -5,7 +5,7 @@ from collections.abc import Callable
 from functools import cached_property
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
@@ -24,6 +24,13 @@ _UNFIT_FOR_DEALING = re.compile(r"\b(float|double|map|variant)\b")
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The most that a measured table may take to be broadcast; 0 if broadcasts are turned off."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return 0
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 class SkewJoin:
     """Measures the keys of a fact table once, then joins onto it, or a part of it, many times.
 
@@ -38,11 +45,8 @@ class SkewJoin:
         self._facts = facts
         self._keys = list(keys)
         self._fingerprint = f"xxhash64({', '.join(keys)})"
-        settings = facts.sparkSession.conf
-        self._partitions = int(settings.get("spark.sql.shuffle.partitions"))
-        self._broadcast_bytes = int(settings.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-            self._broadcast_bytes = 0
+        self._partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._broadcast_bytes = broadcast_bytes(facts.sparkSession)
 
     def join(self, facts: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
         """Salted join with any table. `how` is inner, left, left_semi or left_anti."""
