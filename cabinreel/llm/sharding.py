@@ -122,11 +122,20 @@ def assign_shards(docs: DataFrame, slot_map: SlotMap, shards: int = SHARDS) -> D
 
 def write_shards(docs: DataFrame, layout: Layout, folder: str) -> None:
     """Write whole documents as Parquet under `<folder>/shard=<n>`, each shard by many tasks."""
-    slot = layout.virtual_slot(F.xxhash64(_content()), F.col("doc_id"))
-    placed = docs.withColumn("shard", layout.shard(slot))
+    placed = docs.withColumn("shard", _shard_of_document(layout))
     placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)
 
 
+def moved_between(docs: DataFrame, old: Layout, new: Layout) -> DataFrame:
+    """The documents whose shard differs in two versions of a map, with `old_shard` and `shard`."""
+    shards = {"old_shard": _shard_of_document(old), "shard": _shard_of_document(new)}
+    return docs.withColumns(shards).where("old_shard <> shard")
+
+
+def _shard_of_document(layout: Layout) -> Column:
+    return layout.shard(layout.virtual_slot(F.xxhash64(_content()), F.col("doc_id")))
+
+
 def _content() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary")
 
