@@ -1,7 +1,8 @@
 """Plain SQL definitions of the jobs' results, which the tests run on DuckDB.
 
 Each `<name>.sql` lies beside the code that computes the same rows on Spark. It reads the input
-tables by their names, and `{{other}}` stands for the definition in `other.sql`.
+tables by their names, and `{{other}}` stands for the definition in `other.sql`. No job needs
+these files, so they are part of the source tree only and are not installed.
 """
 
 import re
