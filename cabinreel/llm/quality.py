@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabinreel.llm.columns import join_on, row_key, text_or_empty
+from cabinreel.llm.columns import text_or_empty
 from cabinreel.llm.inputs import read_input
 from cabinreel.llm.robust_covariance import RobustCovariance, chi_square_quantile
 from cabinreel.llm.text_statistics import text_statistics
@@ -51,20 +51,22 @@ def judge_quality(docs: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataF
     `docs` has `doc_id, text, lang, source`. The distance is null for a text without words, and in
     a kind of which no document passes the fixed rules.
     """
-    verdicts = _verdicts(docs, rules)
-    return verdicts.selectExpr("key.id AS doc_id", *COUNTS, "base_failed", "kept", "distance")
+    verdicts = _verdicts(docs, rules, "doc_id")
+    return verdicts.select("row.doc_id", *COUNTS, "base_failed", "kept", "distance")
 
 
 def keep_good(docs: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
-    """The rows of `docs` that `judge_quality` keeps, unchanged."""
-    rejected = written_copy(_verdicts(docs, rules).where("NOT kept").select("key").distinct())
-    return join_on(docs, _key(), rejected, "left_anti")
+    """The rows of `docs` that `judge_quality` keeps, unchanged.
+
+    They are stored together with their counts and filtered there, so no text is shuffled.
+    """
+    return _verdicts(docs, rules, "*").where("kept").select("row.*")
 
 
-def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
+def _verdicts(docs: DataFrame, rules: QualityRules, carried: str) -> DataFrame:
     counted = written_copy(
         docs.select(
-            _key().alias("key"),
+            F.struct(carried).alias("row"),
             _kind("lang").alias("family"),
             _kind("lang", "source").alias("cell"),
             F.inline(F.array(text_statistics(text_or_empty()))),
@@ -87,10 +89,6 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
-def _key() -> Column:
-    return row_key("doc_id", "text", _kind("lang", "source"))
-
-
 def _kind(*columns: str) -> Column:
     """A hash that, unlike a plain one, tells in which column a null stands."""
     return F.xxhash64(*columns, *map(F.isnull, columns))
