@@ -49,17 +49,18 @@ def join_on(rows: DataFrame, key: Column, other: DataFrame, how: str) -> DataFra
 
 
 def one_row_each(rows: DataFrame, key: Column, wanted: DataFrame, text: str = "text") -> DataFrame:
-    """One row for each `key` in `wanted`: the first by the columns other than `text`.
+    """One row for each distinct `key` in `wanted`: the first by the columns other than `text`.
 
-    Repeats are cut in each map task, and the join reuses the window's shuffle.
+    Repeats are cut in each map task, and the join reuses the window's shuffle. For that the
+    keys must be of one type down to which fields may be null, and it must not be a semi-join.
     """
     spare, place = spare_name(), spare_name()
     others = F.struct("*").dropFields(text).cast("string")
     return (
-        rows.withColumns({spare: key, place: others})
+        rows.withColumns({spare: key.cast(wanted.schema["key"].dataType), place: others})
         .withColumn(place, F.row_number().over(Window.partitionBy(spare).orderBy(place)))
         .where(F.col(place) == 1)
-        .join(wanted.withColumnRenamed("key", spare), spare, "left_semi")
+        .join(wanted.withColumnRenamed("key", spare), spare)
         .drop(spare, place)
     )
 

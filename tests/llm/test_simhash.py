@@ -16,7 +16,7 @@ from tests.llm.corpus import (
     spaced_words,
     with_clashes,
 )
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, final_plan, frame, rows_of
 
 
 def fingerprint(text):
@@ -109,4 +109,6 @@ def test_exactly_one_row_of_each_group_stays(strained_spark):
     docs = with_clashes(documents(strained_spark, gone + kept))
     found = drop_near_duplicates(docs)
     assert found.columns == docs.columns
+    texts_side = final_plan(found).partition("LocalTableScan")[0]
+    assert texts_side.count("Exchange") == 1
     assert_rows(found.select("doc_id", "text", "lang"), kept)
