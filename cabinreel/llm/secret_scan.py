@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cabinreel.llm.columns import join_on, replace_spans, spare_name, text_or_empty
 from cabinreel.llm.inputs import read_input
-from cabinreel.operators.skew import SkewJoin
+from cabinreel.operators.skew import SkewJoin, broadcast_bytes
 from cabinreel.runtime.lineage import scratch_path, written_copy
 from cabinreel.sources.keyed_tables import AppendTable
 
@@ -119,6 +119,10 @@ class BlobLedger:
         exposed = self.scan(versions, *path, text=text).where("size(findings) > 0")
         key = F.struct("blob", F.struct(*path).alias("path")).alias("key")
         by_address = written_copy(exposed.select(key, F.col("findings").alias(spare)).distinct())
+        # As JSON, a row takes more room than it does in a hash table.
+        size = by_address.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+        if size < broadcast_bytes(versions.sparkSession):
+            by_address = F.broadcast(by_address)
         rows, found = join_on(versions, _address(path, text), by_address, "left"), F.col(spare)
         redacted = replace_spans(text_or_empty(text), found.secret_start, found.end, REDACTED)
         changes = {text: redacted}
