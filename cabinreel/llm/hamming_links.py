@@ -64,7 +64,7 @@ def link_fingerprints(
         parcels = (parcel for batch in batches for parcel in batch.to_pylist())
         for shard, own in groupby(parcels, itemgetter("shard")):
             for ends in _search_shard(own, slices, shape.leaf_size, level_of[shard], reach):
-                yield pa.record_batch([end.view(np.int64) for end in ends], ["source", "target"])
+                yield pa.record_batch(list(ends), ["source", "target"])
 
     return (
         fingerprints.mapInArrow(route, _PARCEL_SCHEMA)
@@ -109,21 +109,25 @@ def _unpack(parcels: Iterator[dict], enough: float = inf) -> tuple[np.ndarray, n
 def _search_shard(
     parcels: Iterator[dict], slices: Sequence[int], leaf_size: int, level: int, reach: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The links of one shard, from its parcels with those of its own points first."""
+    """The links of one shard, from its parcels with those of its own points first.
+
+    Every link leads to the lowest fingerprint of a group. Components contract such stars at once.
+    """
     by_role = groupby(parcels, itemgetter("at_home"))
     has_points, residents = next(by_role)
     if not has_points:
         return
     points, _ = _unpack(residents)
     tree = VantageTree(np.sort(points), slices, leaf_size, level)
-    groups = _Groups(len(points))
+    members = np.sort(points.view(np.int64))
+    member_of, groups = members.searchsorted(tree.points.view(np.int64)), _Groups(len(members))
 
     def partners(queries: np.ndarray, spent: np.ndarray, at_home: bool) -> np.ndarray:
         """One neighbour of each query, or -1. All its other neighbours join that one's group."""
         partner = np.full(len(queries), -1)
         for query, point in tree.neighbours(queries, spent, at_home, reach):
-            partner[query] = np.where(partner[query] < 0, point, partner[query])
-            groups.unite(point, partner[query])
+            partner[query] = np.where(partner[query] < 0, member_of[point], partner[query])
+            groups.unite(member_of[point], partner[query])
         return partner
 
     partners(tree.points, np.zeros(len(points), np.int8), True)
@@ -131,9 +135,9 @@ def _search_shard(
     for first in waiting:
         visitors, spent = _unpack(chain([first], waiting), _VISITORS_AT_ONCE)
         partner = partners(visitors, spent, False)
-        yield visitors[partner >= 0], tree.points[partner[partner >= 0]]
-    heads = tree.points[groups.heads(np.arange(len(points)))]
-    yield tree.points[heads != tree.points], heads[heads != tree.points]
+        yield visitors[partner >= 0].view(np.int64), members[groups.heads(partner[partner >= 0])]
+    heads = members[groups.heads(np.arange(len(members)))]
+    yield members[heads != members], heads[heads != members]
 
 
 class _Groups:
