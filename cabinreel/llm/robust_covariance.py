@@ -162,25 +162,23 @@ class RobustCovariance:
 
     def _invert(self, estimates: DataFrame) -> DataFrame:
         """Add `inv_<i>_<j>` and `log_det`. Sweeping every axis leaves the negative inverse."""
-
-        def entry(i: int, j: int) -> str:
-            return f"inv_{min(i, j)}_{max(i, j)}"
-
-        def swept(i: int, j: int, axis: int) -> str:
-            pivot = entry(axis, axis)
-            if axis in (i, j):
-                return f"{-1 if i == j else entry(i, j)} / {pivot}"
-            return f"{entry(i, j)} - {entry(i, axis)} * {entry(axis, j)} / {pivot}"
-
-        kept = estimates.columns
-        rows = estimates.selectExpr(
-            "*", "0D AS log_det", *(f"cov_{i}_{j} AS {entry(i, j)}" for i, j in self._pairs)
-        )
-        for axis in self._axes:
-            sign = "-" if axis == self._axes[-1] else ""
-            rows = rows.selectExpr(
-                *kept,
-                f"log_det + ln({entry(axis, axis)}) AS log_det",
-                *(f"{sign}({swept(i, j, axis)}) AS {entry(i, j)}" for i, j in self._pairs),
+        rows = (", ".join(f"cov_{min(i, j)}_{max(i, j)}" for j in self._axes) for i in self._axes)
+        matrix = f"array(array({'), array('.join(rows)}))"
+        swept = """
+            CASE WHEN i = k AND j = k THEN -1 / value
+                WHEN i = k OR j = k THEN value / so_far.m[k][k]
+                ELSE value - so_far.m[i][k] * so_far.m[k][j] / so_far.m[k][k] END
+        """
+        sweeps = f"""
+            aggregate(
+                sequence(0, {self._axes[-1]}),
+                struct({matrix} AS m, 0D AS log_det),
+                (so_far, k) -> struct(
+                    transform(so_far.m, (row, i) -> transform(row, (value, j) -> {swept})) AS m,
+                    so_far.log_det + ln(so_far.m[k][k]) AS log_det
+                )
             )
-        return rows
+        """
+        inverse = (f"-m[{i}][{j}] AS inv_{i}_{j}" for i, j in self._pairs)
+        solved = estimates.selectExpr("*", f"inline(array({sweeps}))")
+        return solved.selectExpr("* EXCEPT (m)", *inverse)
