@@ -4,8 +4,12 @@ A version's text is a blob, addressed by its SHA-256. A stored ledger records wh
 which rules have seen each blob, and what they found. A scan applies only the missing pairs of
 blob and rule version, and then joins the findings back to all paths. Everything runs in the JVM.
 
-The ledger holds offsets and never a secret. A null text is the empty blob, and a path may be null
-or repeated.
+The ledger is bucketed by blob, so a scan does not shuffle its history. It holds offsets and never
+a secret.
+
+Odd input: a null text is the empty blob and has no findings. Long texts are scanned whole. A path
+may be null or repeated, and every row gets the findings of its own text. An empty table gives no
+rows and adds nothing to the ledger. `scan` ignores further columns and `redact` keeps them.
 """
 
 import hashlib
@@ -19,7 +23,7 @@ from cabinreel.llm.columns import join_on, replace_spans, spare_name, text_or_em
 from cabinreel.llm.inputs import read_input
 from cabinreel.operators.skew import SkewJoin, broadcast_bytes
 from cabinreel.runtime.lineage import scratch_path, written_copy
-from cabinreel.sources.keyed_tables import AppendTable
+from cabinreel.sources.keyed_tables import GrowingTable
 
 REDACTED = "[REDACTED]"
 
@@ -80,7 +84,8 @@ class BlobLedger:
         folder: str | None = None,
         rules: Sequence[SecretRule] = DEFAULT_RULES,
     ):
-        self.scans = AppendTable(spark, folder or scratch_path(spark, "ledger"), _LEDGER_SCHEMA)
+        folder = folder or scratch_path(spark, "ledger")
+        self.scans = GrowingTable(spark, folder, _LEDGER_SCHEMA, ["blob"])
         self._rules = rules
         self._versions = F.lit([rule.version for rule in rules])
 
@@ -93,7 +98,8 @@ class BlobLedger:
         """
         contents = versions.select(_address(path, text), text_or_empty(text).alias("text"))
         addresses = written_copy(contents.select("key.*"))
-        unseen = written_copy(self._unseen(addresses))
+        blobs = written_copy(addresses.groupBy("blob").agg(F.min("path").alias("path")))
+        unseen = written_copy(self._unseen(blobs))
         if not unseen.isEmpty():
             # Joining by one path of each blob keeps the copies of a popular blob apart. Few
             # unseen blobs are broadcast, and then no text is shuffled.
@@ -103,7 +109,7 @@ class BlobLedger:
             self.scans.commit(entries, len(self.scans.batches()))
         return (
             SkewJoin(addresses, "blob")
-            .join(addresses, self._findings(), "left")
+            .join(addresses, self._findings(blobs), "left")
             .selectExpr("path.*", "blob", "coalesce(findings, array()) AS findings")
         )
 
@@ -132,14 +138,13 @@ class BlobLedger:
             rows = rows.withColumn(name, F.when(found.isNull(), F.col(name)).otherwise(value))
         return rows.drop(spare)
 
-    def _unseen(self, addresses: DataFrame) -> DataFrame:
-        """Each blob that some `rule_versions` have not seen, with one path at which it lies."""
-        seen = self.scans.read().groupBy("blob").agg(F.collect_list("rule_versions").alias("seen"))
+    def _unseen(self, blobs: DataFrame) -> DataFrame:
+        """Those of the blobs that some `rule_versions` have not seen."""
+        scans = self.scans.read_keys(blobs)
+        seen = scans.groupBy("blob").agg(F.collect_list("rule_versions").alias("seen"))
         missing = F.array_except(self._versions, F.expr("coalesce(flatten(seen), array())"))
         return (
-            addresses.groupBy("blob")
-            .agg(F.min("path").alias("path"))
-            .join(seen, "blob", "left")
+            blobs.join(seen, "blob", "left")
             .select("blob", "path", missing.alias("rule_versions"))
             .where("size(rule_versions) > 0")
         )
@@ -156,13 +161,13 @@ class BlobLedger:
             .agg(F.collect_list(F.expr(finding)).alias("findings"))
         )
 
-    def _findings(self) -> DataFrame:
+    def _findings(self, blobs: DataFrame) -> DataFrame:
         """What the present rules have found in each blob. Retired versions are passed over."""
         kind = F.element_at(F.lit([rule.kind for rule in self._rules]), F.col("rule_no"))
         finding = F.struct(kind.alias("kind"), "start", "end", "secret_start").alias("finding")
         in_order = F.sort_array(F.collect_list(F.struct("start", "rule_no", finding)))
         return (
-            self.scans.read()
+            self.scans.read_keys(blobs)
             .select("blob", F.inline("findings"))
             .withColumn("rule_no", F.array_position(self._versions, F.col("rule_version")))
             .withColumn("rule_no", F.col("rule_no").cast("int"))
