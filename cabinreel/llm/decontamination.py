@@ -5,8 +5,10 @@ is 13 consecutive words of a benchmark item, or all words of a shorter item. The
 windows are broadcast and every document is scanned where it lies, so the corpus is not shuffled.
 A hash that matches is verified word by word.
 
-Null and empty texts have no words, on either side. An item with a null id marks words but is not
-named, and rows with one `item_id` are one item.
+Odd input: null and empty texts have no words, on either side, and long ones are scanned whole. An
+item with a null id marks words but is not named, and rows with one `item_id` are one item. Every
+document row is judged alone, whatever its id, and keeps its further columns. An empty benchmark
+hits nothing, and no documents give no rows.
 """
 
 from collections.abc import Iterator

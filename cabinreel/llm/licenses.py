@@ -4,7 +4,9 @@ Words are runs of digits, letters and anything beyond ASCII, with A to Z in lowe
 punctuation and line breaks do not hide a phrase. One Aho-Corasick automaton finds all phrases in
 one pass over a text, overlapping ones included. Nothing is shuffled.
 
-A null or empty text, like any without a notice, has no labels, a score of 0 and null terms.
+Odd input: a null or empty text, like any without a notice, has no labels, a score of 0 and null
+terms, and is allowed. Long texts are scanned whole. Every row is judged alone, and no rows give
+none. Further columns stay, unless a result column has their name and replaces them.
 """
 
 from collections.abc import Iterator, Mapping

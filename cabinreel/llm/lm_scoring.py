@@ -8,7 +8,11 @@ of byte pairs price the rest of its spelling, so gibberish gains nothing by bein
 Counts and training cover every token of every document. In a phase of training each task learns
 from its own rows, and Spark averages the tasks' networks. Only that average is collected, and
 the settings fix its size. A retried task learns the same, but other partitions give a slightly
-different network. Null and empty texts teach nothing, and equal rows each count.
+different network.
+
+Odd input: null and empty texts teach nothing and have no tokens, and long ones are used whole.
+Equal rows each count and are each scored. An empty table gives a model that knows nothing, and no
+scores. Further columns stay, unless a result column has their name and replaces them.
 """
 
 from collections.abc import Iterator

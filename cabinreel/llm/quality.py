@@ -4,9 +4,11 @@ Fixed rules come first. The documents that pass them are described by five trans
 and are rejected if these lie far from the robust estimate for their language and source. Junk
 cannot hide itself by widening that estimate, as long as it is less than half of its kind.
 
-Texts are read once and stay in the JVM; the estimate is fitted on their stored counts, all of
-them. A null or empty text has no words and fails. A null language or source is a kind of its own.
-Equal rows each count and get the same verdict.
+Texts are read once and stay in the JVM; the estimate is fitted on all their stored counts.
+
+Odd input: a null or empty text has no words and fails, and a long one is measured whole. A null
+language or source is a kind of its own. Ids play no part, and equal rows each count and get the
+same verdict. An empty table gives no rows. `keep_good` keeps further columns of any name.
 """
 
 from dataclasses import dataclass

@@ -6,7 +6,11 @@ slots that it moves have to be rewritten. Records stay in the JVM; only one sum
 
 A record's size is the UTF-8 bytes of its text, none for null, plus 8. Its text decides its slot,
 so equal texts share a shard. Only copies that would overfill a shard are spread, by their ids.
-Rows equal in both id and text always stay together, and each counts.
+
+Odd input: a null text is the empty one, and a text is never split, however long. Rows equal in id
+and text, null ids included, stay together and get consecutive places. Ties between slots or shards
+go to the lowest. An empty table gives an empty manifest and an even map. Further columns are left
+out of the manifest and kept in the files, where the shard replaces a column of that name.
 """
 
 import heapq

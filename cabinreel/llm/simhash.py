@@ -6,8 +6,12 @@ fingerprint is 1 if it is set in more than half of the shingles' XXH64 hashes (C
 Documents whose fingerprints differ in at most four bits are linked, and a group is everything
 that links connect.
 
-Null, empty and blank texts have the fingerprint 0 and are linked like any other. Equal
-fingerprints are reduced to one before any search, so copies cost no more than a count.
+Equal fingerprints are reduced to one before any search, so copies cost no more than a count.
+
+Odd input: null, empty and blank texts have the fingerprint 0 and are linked like any other, and
+long texts are shingled whole. Only texts link rows, never ids, and a null id ranks last. Among
+rows of one id in a group, the hash of the text and then the other columns choose the one to stay.
+An empty table gives no rows. `drop_near_duplicates` keeps further columns of any name.
 """
 
 from collections.abc import Iterator

@@ -1,8 +1,11 @@
 """Exact token counts of texts and of all their prefixes.
 
 Counts are those of the `tokenizers` library with nothing added, truncated or padded; a special
-string inside a text is one token. Each text is handled where it lies, without a shuffle. A null
-or empty text has no tokens and an empty table.
+string inside a text is one token. Each text is handled where it lies, without a shuffle.
+
+Odd input: a null or empty text has no tokens and an empty table, and a long one is counted whole.
+Every row is counted alone, and no rows give none. Further columns stay, unless a result column
+has their name and replaces them.
 """
 
 import os

@@ -4,8 +4,10 @@ The blocklist may be far too long to broadcast, so a Bloom filter of its canonic
 pages fail that and are never shuffled. The possible hits go on to an exact hash join with the
 list, which removes the false ones. Everything runs in the JVM.
 
-A null URL, or one without "://", has an empty host and path, fits no rule, is never listed, and
-is allowed. Such entries of the blocklist are ignored, and repeated ones count once.
+Odd input: a null URL, or one without "://", has an empty host and path, fits no rule, is never
+listed, and is allowed. Such entries of the blocklist are ignored, repeated ones count once, and an
+empty list blocks nothing. URLs of any length are compared whole. Every page row gets a verdict,
+and no rows give none. Further columns stay, unless a result column replaces them.
 """
 
 from collections.abc import Mapping

@@ -112,3 +112,7 @@ def test_exactly_one_row_of_each_group_stays(strained_spark):
     texts_side = final_plan(found).partition("LocalTableScan")[0]
     assert texts_side.count("Exchange") == 1
     assert_rows(found.select("doc_id", "text", "lang"), kept)
+
+
+def test_an_empty_table_has_no_groups(spark):
+    assert find_near_duplicates(documents(spark, [])).isEmpty()
