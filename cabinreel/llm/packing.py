@@ -6,7 +6,9 @@ cut only if it exceeds the longest sequence (Ding and others, 2024), and no toke
 The plan is made from lengths alone. Pieces are sorted by length and dealt out like cards into
 groups of bounded size, so every group has the same mix, whatever the sources or ids are, and is
 packed by one task. Ties go by id, so the plan does not depend on how the input is partitioned.
-Equal rows are each packed.
+
+Odd input: equal rows are each packed, and `text_hash` tells apart texts whose ids are null or
+repeated. Further columns are ignored. An empty table gives an empty plan.
 """
 
 from collections.abc import Iterator, Mapping
@@ -20,7 +22,7 @@ from tokenizers import Tokenizer
 
 from cabinreel.llm.batches import Texts, per_text
 from cabinreel.llm.best_fit import pack_lengths
-from cabinreel.llm.columns import row_key
+from cabinreel.llm.columns import row_key, with_fields
 from cabinreel.llm.inputs import read_input
 from cabinreel.llm.pieces import PieceCutter
 from cabinreel.llm.token_counts import share_tokenizer
@@ -94,8 +96,8 @@ def pack_documents(
         cutter = PieceCutter(shared.value)
         return ([cutter.totals([text.decode() for text in texts]) + 1] for texts in chunks)
 
-    lengths = per_text(count, "text", "n_tokens bigint").n_tokens
-    items = docs.select(row_key("doc_id", "text").alias("key"), lengths.alias("n_tokens"))
+    keyed = docs.select(row_key("doc_id", "text").alias("key"), "text")
+    items = with_fields(keyed, per_text(count, "text", "n_tokens bigint"))
     return plan_sequences(items, costs, group_pieces).selectExpr(
         "key.id AS doc_id", "* EXCEPT (key)", "key.digest AS text_hash"
     )
@@ -123,7 +125,7 @@ def fill_sequences(
             yield [[[*encoding.ids, end_id] for encoding in found]]
 
     texts = docs.select(row_key("doc_id", "text").alias("key"), "text").dropDuplicates(["key"])
-    encoded = texts.select("key", per_text(encode, "text", "ids array<int>").ids.alias("ids"))
+    encoded = with_fields(texts, per_text(encode, "text", "ids array<int>"))
     piece = "struct(offset, doc_id, n_tokens, slice(ids, int(token_start) + 1, n_tokens) AS ids)"
     padding = f"array_repeat({end_id}, capacity - size(flatten(pieces.ids)))"
     return (
