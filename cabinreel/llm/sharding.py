@@ -151,12 +151,12 @@ def _slot_bytes(records: DataFrame, layout: Layout) -> list[int]:
 
 
 def _crowding_texts(records: DataFrame, layout: Layout, weights: Sequence[int]) -> list[int]:
-    """The texts whose copies exceed a shard's fair share. There are fewer of them than shards."""
+    """The heavy texts in slots that exceed a shard's fair share: under four for each shard."""
     fair = sum(weights) / layout.shards
     overfull = [slot for slot, weight in enumerate(weights) if weight > fair]
     suspects = records.where(layout.virtual_slot(records.text_hash, records.doc_id).isin(overfull))
     sums = suspects.groupBy("text_hash").agg(F.sum("size").alias("size"))
-    return [row.text_hash for row in sums.where(F.col("size") > fair).collect()]
+    return [row.text_hash for row in sums.where(F.col("size") > fair / 4).collect()]
 
 
 def _move_slots(layout: Layout, weights: Sequence[int], tolerance: float) -> list[int]:
