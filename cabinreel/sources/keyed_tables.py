@@ -53,6 +53,7 @@ class KeyedTable(ABC):
         self._keys = list(keys)
         self._found_by = list(found_by or keys)
         self._batches_per_snapshot = batches_per_snapshot
+        self._opened: dict[str, DataFrame] = {}
 
     def batches(self) -> set[int]:
         """The numbers of the stored batches."""
@@ -134,7 +135,10 @@ class KeyedTable(ABC):
         if not is_bucketed:
             return self._scan([version])
         buckets = Buckets(int(number), self._found_by)
-        rows = buckets.read(self._spark, version.path, self._stored_schema)
+        rows = self._opened.get(version.path)
+        if rows is None:
+            rows = buckets.read(self._spark, version.path, self._stored_schema)
+            self._opened = {version.path: rows}
         if wanted is not None and size_in_bytes(self._spark, version.path) > _SKIP_ABOVE_BYTES:
             return buckets.holding(rows, wanted)
         return rows
