@@ -8,7 +8,6 @@ from cabinreel.functions.stars import GEMS, GemRule, is_liked
 from cabinreel.functions.times import instant, utc_year
 from cabinreel.operators.latest import keep_latest
 from cabinreel.operators.neighbours import nearest_neighbours
-from cabinreel.operators.ranking import top_per_group
 from cabinreel.plans.layers.gold import with_tag_count
 from cabinreel.plans.layers.silver import silver_ratings, with_release_year
 from cabinreel.sources.schemas import PAIR, RATING_VERSION

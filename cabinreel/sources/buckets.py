@@ -33,8 +33,8 @@ class Buckets(NamedTuple):
 
     def read(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
         """The rows of a folder, with their division known to the optimizer."""
-        keys = ", ".join(self.keys)
-        layout = f"USING parquet CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.number} BUCKETS"
+        keys = f"({', '.join(self.keys)})"
+        layout = f"USING parquet CLUSTERED BY {keys} SORTED BY {keys} INTO {self.number} BUCKETS"
         location = path.replace("\\", "\\\\").replace("'", "\\'")
         with _passing_name(spark) as name:
             spark.sql(f"CREATE TABLE {name} ({schema}) {layout} LOCATION '{location}'")

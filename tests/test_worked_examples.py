@@ -153,10 +153,11 @@ def test_a_flagged_user_can_make_and_break_a_gem(run):
 
 
 def test_a_tie_for_the_favourite_genre_goes_to_the_lowest_code_point(run):
+    first_user = [(1, 1, 4.0, 5), (1, 2, 3.0, 9), (1, 9, 2.0, None)]
     found = run(
         "user_taste_profiles",
         movies=[(1, None, "action|War|action"), (2, None, "action")],
-        ratings=[(1, 1, 4.0, 5), (1, 2, 3.0, 9), (1, 9, 2.0, None), *rated(2, [3.5, None], None, 2)],
+        ratings=first_user + rated(2, [3.5, None], None, 2),
         tags=[(1, 1, "x", 0), (1, 1, "x", 0), (1, 1, None, 0)],
     )
     only_one = (2, 1, 3.5, None, None, None, None, 0)
