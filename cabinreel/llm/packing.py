@@ -117,22 +117,20 @@ def fill_sequences(
         raise ValueError(f"the tokenizer has no token {end_mark}")
 
     def encode(chunks: Iterator[Texts]) -> Iterator[list]:
-        encoder = Tokenizer.from_str(shared.value)
-        encoder.no_truncation()
-        encoder.no_padding()
-        for texts in chunks:
-            found = (encoder.encode(text.decode(), add_special_tokens=False) for text in texts)
-            yield [[[*encoding.ids, end_id] for encoding in found]]
+        cutter = PieceCutter(shared.value)
+        return ([cutter.encode([text.decode() for text in texts], end_id)] for texts in chunks)
 
     texts = docs.select(row_key("doc_id", "text").alias("key"), "text").dropDuplicates(["key"])
     encoded = with_fields(texts, per_text(encode, "text", "ids array<int>"))
     piece = "struct(offset, doc_id, n_tokens, slice(ids, int(token_start) + 1, n_tokens) AS ids)"
     padding = f"array_repeat({end_id}, capacity - size(flatten(pieces.ids)))"
+    # Pieces are cut before the aggregate, which would copy a whole document for each of them.
     return (
         plan.withColumn("key", F.expr("struct(doc_id AS id, text_hash AS digest)"))
         .join(encoded, "key")
+        .selectExpr("sequence_id", "capacity", f"{piece} AS piece")
         .groupBy("sequence_id", "capacity")
-        .agg(F.sort_array(F.collect_list(F.expr(piece))).alias("pieces"))
+        .agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
         .selectExpr(
             "sequence_id",
             "capacity",

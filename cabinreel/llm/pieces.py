@@ -6,15 +6,17 @@ and whatever is asked about a piece is worked out once and remembered.
 
 import json
 import re
+from array import array
 from collections.abc import Callable, Hashable
 from typing import NamedTuple
 from weakref import WeakMethod
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from cabinreel.llm.batches import edges_of, sliced
+from cabinreel.llm.batches import edges_of, joined, sliced
 
 _UNKNOWN, _LETTER, _NUMBER, _OTHER, _SPACE = range(5)
 # The endings that a byte-level tokenizer cuts off together with their apostrophe.
@@ -85,7 +87,7 @@ class Pieces(NamedTuple):
 
 
 class PieceCutter:
-    """Cuts and counts for the tokenizer that `definition`, its JSON file's text, describes."""
+    """Cuts, counts and encodes for the tokenizer whose JSON file holds the text `definition`."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
@@ -93,7 +95,7 @@ class PieceCutter:
         specials = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._special = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
         self._kinds = np.full(0x110000, _UNKNOWN, np.uint8)
-        self._counts = Memo(self._count_piece)
+        self._counts, self._ids = Memo(self._count_piece), Memo(self._encode_piece)
 
     def stretches(self, text: str) -> list[tuple[str, str]]:
         """Each stretch of plain text with the special string after it; the last one has none."""
@@ -109,6 +111,19 @@ class PieceCutter:
         plain = np.diff(reached[pieces.edges.searchsorted(pieces.text_edges[firsts])])
         return plain + np.diff(firsts) - 1
 
+    def encode(self, texts: list[str], end_id: int) -> pa.Array:
+        """The token ids of each whole text, followed by `end_id`."""
+        stretches = list(map(self.stretches, texts))
+        leads, specials = zip(*(stretch for each in stretches for stretch in each))
+        pieces = self.cut(list(leads))
+        found = pieces.look_up(self._ids, pa.large_binary())
+        plain = np.frombuffer(joined(found), np.int32)
+        reached = edges_of(pc.binary_length(found).to_numpy() // plain.itemsize)
+        edges = reached[pieces.edges.searchsorted(pieces.text_edges)]
+        marks = [self.tokenizer.token_to_id(special) if special else end_id for special in specials]
+        firsts = edges_of([len(each) for each in stretches])
+        return pa.ListArray.from_arrays(edges[firsts] + firsts, np.insert(plain, edges[1:], marks))
+
     def cut(self, texts: list[str]) -> Pieces:
         """The pieces of plain texts.
 
@@ -150,5 +165,11 @@ class PieceCutter:
         return self._kinds.take(codes)
 
     def _count_piece(self, wide_piece: bytes) -> int:
+        return len(self._tokens_of(wide_piece))
+
+    def _encode_piece(self, wide_piece: bytes) -> bytes:
+        return array("i", [token.id for token in self._tokens_of(wide_piece)]).tobytes()
+
+    def _tokens_of(self, wide_piece: bytes) -> list:
         spelled = wide_piece.decode(WIDE).encode().decode("latin-1").translate(_BYTE_LETTERS)
-        return len(self._model.tokenize(spelled))
+        return self._model.tokenize(spelled)

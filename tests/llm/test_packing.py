@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import accumulate
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -17,11 +18,23 @@ from cabinreel.llm.packing import (
     plan_sequences,
     training_costs,
 )
+from cabinreel.llm.pieces import PieceCutter
 from cabinreel.llm.token_counts import DEFAULT_TOKENIZER
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import assert_same_table, frame
 
 COSTS = {4: 6.0, 10: 12.0, 16: 24.0}
+FRAGMENTS = [*filter(None, ODD_TEXTS), " ", "\n", "'", "ll", "s", "42", "<|endoftext|>", "<|end"]
+
+
+@pytest.fixture(scope="module")
+def library():
+    return Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_TOKENIZER}")
+
+
+@pytest.fixture(scope="module")
+def cutter(library):
+    return PieceCutter(library.to_str())
 
 
 def test_the_tightest_gap_is_filled_and_the_last_bin_shrinks():
@@ -61,8 +74,14 @@ def test_groups_waste_little_and_ignore_the_partitioning(spark):
     assert sequences.n_tokens.sum() > 0.98 * sequences.capacity.sum()
 
 
-def test_texts_come_back_whole_from_the_filled_sequences(strained_spark):
-    library = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_TOKENIZER}")
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
+def test_ids_from_remembered_pieces_equal_those_of_the_tokenizer(library, cutter, texts):
+    expected = [[*library.encode(text, add_special_tokens=False).ids, -1] for text in texts]
+    assert cutter.encode(texts, -1).to_pylist() == expected
+
+
+def test_texts_come_back_whole_from_the_filled_sequences(strained_spark, library):
     rows = [*enumerate([*ODD_TEXTS, prose(1, 20_000)]), (None, "a b"), (None, "a b"), (0, "c")]
     docs = with_clashes(documents(strained_spark, rows))
     plan = pack_documents(docs, training_costs((8, 32, 64), overhead=2))
