@@ -1,7 +1,7 @@
 """Handing texts to vectorised Python code in portions of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +27,14 @@ def utf8(text: str = "text") -> Column:
 def chunks_of(arrays: Iterable[pa.Array]) -> Iterator[Texts]:
     """The texts in order, in lists of half a megabyte and one more text at most."""
     for texts in filter(len, arrays):
-        reached = np.cumsum(pc.binary_length(texts).to_numpy()) // _CHUNK_BYTES
-        cuts = [0, *np.flatnonzero(np.diff(reached)) + 1, len(texts)]
-        for first, last in zip(cuts, cuts[1:]):
-            yield texts[first:last].to_pylist()
+        for first, end in bounded_runs(pc.binary_length(texts).to_numpy(), _CHUNK_BYTES):
+            yield texts[first:end].to_pylist()
+
+
+def bounded_runs(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """The first and the end of consecutive runs, whose sizes after the first stay below `most`."""
+    reached = np.cumsum(sizes) // most
+    return pairwise([0, *np.flatnonzero(np.diff(reached)) + 1, len(sizes)])
 
 
 def per_text(

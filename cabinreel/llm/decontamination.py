@@ -3,7 +3,8 @@
 Words are runs of digits, letters and anything beyond ASCII, with A to Z in lower case. A window
 is 13 consecutive words of a benchmark item, or all words of a shorter item. The hashes of the
 windows are broadcast and every document is scanned where it lies, so the corpus is not shuffled.
-A hash that matches is verified word by word.
+A hash that matches is verified word by word. A prompt that thousands of items share is verified
+once, and the texts that repeat it get their long lists of items a few texts at a time.
 
 Odd input: null and empty texts have no words, on either side, and long ones are scanned whole. An
 item with a null id marks words but is not named, and rows with one `item_id` are one item. Every
@@ -21,7 +22,16 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from cabinreel.llm.batches import Texts, per_text, unroll, utf8
+from cabinreel.llm.batches import (
+    Texts,
+    bounded_runs,
+    edges_of,
+    joined,
+    per_text,
+    sliced,
+    unroll,
+    utf8,
+)
 from cabinreel.llm.columns import replace_spans, spare_name, text_or_empty, with_fields
 from cabinreel.llm.inputs import read_input
 from cabinreel.llm.words import RollingHash, Words
@@ -33,6 +43,7 @@ WORDS_PER_HIT = 20
 # The most benchmark text behind one broadcast. Its index is about six times as large.
 PORTION_BYTES = 16 * 2**20
 
+_ITEMS_AT_ONCE = 2**19
 _SPAN_FIELDS = ("first_word", "end_word", "start", "end")
 _HITS_SCHEMA = """
     n_words bigint, item_ids array<string>,
@@ -44,8 +55,9 @@ class _WindowSet(NamedTuple):
     """The distinct windows of some items, in the order of their hashes.
 
     Window `w` is `widths[w]` words from `firsts[w]` of `spelling`, which holds indexes into
-    `vocabulary`. It occurs in `items[item_edges[w]:item_edges[w + 1]]`. `occupied` tells by a
-    hash's low bits whether a search is worthwhile.
+    `vocabulary`. It occurs in the items of list `item_lists[w]`, and list `n` is
+    `items[item_edges[n]:item_edges[n + 1]]`. `occupied` tells by a hash's low bits whether a
+    search is worthwhile.
     """
 
     occupied: np.ndarray
@@ -55,6 +67,7 @@ class _WindowSet(NamedTuple):
     widths_in_use: list[int]
     spelling: np.ndarray
     vocabulary: pa.Array
+    item_lists: np.ndarray
     item_edges: np.ndarray
     items: np.ndarray
     item_ids: pa.Array
@@ -86,7 +99,7 @@ def _index_windows(items: list[Row], window: int) -> _WindowSet:
     counts = np.where(words.counts > 0, words.counts - item_widths + 1, 0)
     item, first = unroll(words.firsts[:-1], words.firsts[:-1] + counts)
     hashes = RollingHash(words.hashes()).of(first, first + item_widths[item])
-    order = np.argsort(hashes)
+    order = np.argsort(hashes, kind="stable")
     hashes, item, first = hashes[order], item[order], first[order]
     width = item_widths[item]
 
@@ -97,6 +110,7 @@ def _index_windows(items: list[Row], window: int) -> _WindowSet:
         place = np.minimum(step, width[repeats] - 1)
         repeats = repeats[spelling[first[repeats] + place] == spelling[first[repeats - 1] + place]]
     distinct = np.delete(np.arange(len(hashes)), repeats)
+    lists = sliced(item.astype(np.int32), 4 * np.append(distinct, len(item))).dictionary_encode()
 
     occupied = np.zeros(max(2**20, 4 << len(distinct).bit_length()), bool)
     occupied[hashes.view(np.int64) & len(occupied) - 1] = True
@@ -108,17 +122,31 @@ def _index_windows(items: list[Row], window: int) -> _WindowSet:
         widths_in_use=np.unique(width).tolist(),
         spelling=spelling,
         vocabulary=encoded.dictionary,
-        item_edges=np.append(distinct, len(hashes)).astype(np.int32),
-        items=item.astype(np.int32),
+        item_lists=lists.indices.to_numpy(),
+        item_edges=edges_of(pc.binary_length(lists.dictionary).to_numpy() // 4),
+        items=np.frombuffer(joined(lists.dictionary), np.int32),
         item_ids=pa.array([item.item_id for item in items], pa.string()),
     )
 
 
-def _items_hit(windows: _WindowSet, words: Words, at: np.ndarray, window: np.ndarray) -> pa.Array:
-    text, window = np.unique(np.stack([words.text_of(at), window]), axis=1)
-    hit, entry = unroll(windows.item_edges[window], windows.item_edges[window + 1])
-    text, item = np.unique(np.stack([text[hit], windows.items[entry]]), axis=1)
-    return _by_text(words, text, windows.item_ids.take(item))
+def _find_hits(windows: _WindowSet, words: Words) -> Iterator[tuple]:
+    """The columns of `_HITS_SCHEMA`, for runs of texts that name a bounded number of items."""
+    at, window = windows.occurrences(words)
+    spans = _spans_hit(words, at, at + windows.widths[window])
+    text, item_list = _distinct_pairs(words.text_of(at), windows.item_lists[window])
+    starts, ends = windows.item_edges[item_list], windows.item_edges[item_list + 1]
+    text_edges = text.searchsorted(np.arange(len(words.firsts)))
+    for first, end in bounded_runs(np.diff(edges_of(ends - starts)[text_edges]), _ITEMS_AT_ONCE):
+        own = slice(text_edges[first], text_edges[end])
+        hit, entry = unroll(starts[own], ends[own])
+        named_by, item = _distinct_pairs(text[own][hit] - first, windows.items[entry])
+        item_ids = _by_text(end - first, named_by, windows.item_ids.take(item))
+        yield words.counts[first:end], item_ids, spans[first:end]
+
+
+def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of 32-bit indexes, each once and in order."""
+    return np.divmod(np.unique(left << 32 | right), 2**32)
 
 
 def _spans_hit(words: Words, firsts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -130,20 +158,18 @@ def _spans_hit(words: Words, firsts: np.ndarray, ends: np.ndarray) -> pa.Array:
     in_words = np.stack([firsts, ends]) - words.firsts[text]
     in_text = words.code_points(np.stack([words.starts[firsts], words.ends[ends - 1]]), text)
     columns = list(np.vstack([in_words, in_text]).astype(np.int32))
-    return _by_text(words, text, pa.StructArray.from_arrays(columns, _SPAN_FIELDS))
+    return _by_text(len(words.counts), text, pa.StructArray.from_arrays(columns, _SPAN_FIELDS))
 
 
-def _by_text(words: Words, text: np.ndarray, values: pa.Array) -> pa.Array:
-    return pa.ListArray.from_arrays(text.searchsorted(np.arange(len(words.firsts))), values)
+def _by_text(texts: int, text: np.ndarray, values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(text.searchsorted(np.arange(texts + 1)), values)
 
 
 def _scan(shared: Broadcast, text: str) -> Column:
     def find_hits(chunks: Iterator[Texts]) -> Iterator[tuple]:
         windows = _WindowSet(*shared.value)
         for words in map(Words, chunks):
-            at, window = windows.occurrences(words)
-            spans = _spans_hit(words, at, at + windows.widths[window])
-            yield words.counts, _items_hit(windows, words, at, window), spans
+            yield from _find_hits(windows, words)
 
     return per_text(find_hits, text, _HITS_SCHEMA)
 

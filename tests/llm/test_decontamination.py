@@ -92,6 +92,26 @@ def test_equal_hashes_are_not_trusted():
     assert set(zip(at, windows.widths[window])) == {(1, 1), (3, 1), (3, 2)}
 
 
+def test_a_prompt_that_many_items_share_is_answered_in_bounded_portions():
+    items = [Row(item_id=str(n), text=f"{PASSAGE} q{n}".encode()) for n in range(2000)]
+    words = Words([f"{n} {PASSAGE}".encode() for n in range(1000)])
+    portions = decontamination._find_hits(decontamination._index_windows(items, 13), words)
+    named = [len(item_ids.flatten()) for _, item_ids, _ in portions]
+    assert sum(named) == 2000 * 1000 and len(named) == 4 and max(named) < 2**19 + 2000
+
+
+def test_texts_keep_their_own_marks_across_such_portions(spark):
+    items = [(n, f"{PASSAGE} q{n}") for n in range(2000)]
+    texts = [PASSAGE, None, f"x {PASSAGE[20:]} q7", f"{prose(1)} {PASSAGE} q8"]
+    docs = documents(spark, enumerate(texts * 300)).coalesce(1)
+    marks = mark_contamination(docs, benchmark(spark, items)).select("doc_id", "contamination.*")
+    expected = [(words, hit, len(ids)) for words, hit, ids in (search(t, items) for t in texts)]
+    assert_rows(
+        marks.selectExpr("doc_id", "n_words", "n_hit", "size(item_ids)"),
+        [(doc_id, *row) for doc_id, row in enumerate(expected * 300)],
+    )
+
+
 def test_contaminated_documents_go_and_the_others_stay_as_they_are(spark):
     docs = with_clashes(documents(spark, [(1, PASSAGE), (2, None), (2, None), (3, TEXTS[-2])]))
     kept = decontaminate(docs, benchmark(spark))
