@@ -34,7 +34,9 @@ from cabinreel.runtime.lineage import written_copy
 _BYTES = 256
 _UNSEEN_PAIR = 0.01
 _BLOCK_VALUES = 1024
+_TASKS_PER_TEAM = 512
 _SCORING_BATCH = 8192
+_BLOCK_SCHEMA = "block bigint, tokens bigint, values array<float>"
 
 
 @dataclass(frozen=True)
@@ -198,13 +200,7 @@ def _train_phase(model: MaskedModel, texts: DataFrame, settings: TrainingSetting
             numbers, tokens = np.arange(len(values)), np.full(len(values), seen)
             yield pa.record_batch({"block": numbers, "tokens": tokens, "values": values})
 
-    blocks = (
-        texts.mapInArrow(learn, "block bigint, tokens bigint, values array<float>")
-        .groupBy("block")
-        .applyInArrow(_average, "block bigint, values array<float>")
-        .toArrow()
-        .sort_by("block")
-    )
+    blocks = _average_blocks(texts.mapInArrow(learn, _BLOCK_SCHEMA)).toArrow().sort_by("block")
     if not len(blocks):
         return model
     return replace(model, state=np.concatenate(blocks["values"].to_numpy()).reshape(2, -1))
@@ -218,6 +214,17 @@ def _in_batches(values: np.ndarray, most: int) -> list[np.ndarray]:
     return np.array_split(values, -(-len(values) // most)) if len(values) else []
 
 
+def _average_blocks(learned: DataFrame, tasks_per_team: int = _TASKS_PER_TEAM) -> DataFrame:
+    """Average within teams of tasks first, so that no task reads a block from all the others."""
+    return (
+        learned.withColumn("team", F.floor(F.spark_partition_id() / tasks_per_team))
+        .groupBy("block", "team")
+        .applyInArrow(_average, _BLOCK_SCHEMA)
+        .groupBy("block")
+        .applyInArrow(_average, _BLOCK_SCHEMA)
+    )
+
+
 def _average(
     block: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -227,7 +234,7 @@ def _average(
         total += weights @ batch["values"].flatten().to_numpy().reshape(len(batch), -1)
         tokens += weights.sum()
     mean = (total / tokens).astype(np.float32)
-    yield pa.record_batch({"block": [block[0].as_py()], "values": [mean]})
+    yield pa.record_batch({"block": [block[0].as_py()], "tokens": [tokens], "values": [mean]})
 
 
 def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from cabinreel.llm import lm_scoring
 from cabinreel.llm.inputs import read_input
 from cabinreel.llm.lm_scoring import (
     TrainingSettings,
@@ -70,6 +71,16 @@ def test_the_vocabulary_counts_every_token(spark):
     assert vocabulary.byte_pairs[list(b"za!"), list(b"e !")].tolist() == [2, 2, 1]
 
 
+def test_averaging_by_teams_gives_the_weighted_mean_of_all_tasks(spark):
+    learned = spark.range(1, 15, numPartitions=7).selectExpr(
+        "id % 2 AS block", "id AS tokens", "array(float(id), float(1)) AS values"
+    )
+    averaged = lm_scoring._average_blocks(learned, tasks_per_team=3).orderBy("block").collect()
+    for row, ids in zip(averaged, (range(2, 15, 2), range(1, 15, 2)), strict=True):
+        assert row.tokens == sum(ids)
+        assert row["values"] == pytest.approx([np.average(ids, weights=ids), 1])
+
+
 def test_held_out_order_beats_disorder_and_gibberish(spark):
     model = train_model(documents(spark, ((n, counting(n)) for n in range(4000))), SMALL_BATCHES)
     ordered = counting(5001)
