@@ -2,13 +2,14 @@
 
 Fixed rules come first. The documents that pass them are described by five transformed statistics,
 and are rejected if these lie far from the robust estimate for their language and source. Junk
-cannot hide itself by widening that estimate, as long as it is less than half of its kind.
+cannot hide itself by widening that estimate, as long as it is less than half of the distinct texts
+of its kind. A text counts once there, or a flood of its copies would become the norm.
 
 Texts are read once and stay in the JVM; the estimate is fitted on all their stored counts.
 
 Odd input: a null or empty text has no words and fails, and a long one is measured whole. A null
-language or source is a kind of its own. Ids play no part, and equal rows each count and get the
-same verdict. An empty table gives no rows. `keep_good` keeps further columns of any name.
+language or source is a kind of its own. Ids play no part, and equal rows each get the same
+verdict. An empty table gives no rows. `keep_good` keeps further columns of any name.
 """
 
 from dataclasses import dataclass
@@ -71,6 +72,7 @@ def _verdicts(docs: DataFrame, rules: QualityRules, carried: str) -> DataFrame:
             F.struct(carried).alias("row"),
             _kind("lang").alias("family"),
             _kind("lang", "source").alias("cell"),
+            F.xxhash64("text").alias("text_hash"),
             F.inline(F.array(text_statistics(text_or_empty()))),
         )
     )
@@ -80,8 +82,10 @@ def _verdicts(docs: DataFrame, rules: QualityRules, carried: str) -> DataFrame:
         f"n_words < {rules.min_words} OR {is_repetitive} AS base_failed",
         *(f"{statistic} / {unit}D AS {name}" for name, (statistic, unit) in FEATURES.items()),
     )
+    passing = points.where("NOT base_failed AND n_words > 0")
+    texts = passing.select("family", "cell", "text_hash", *FEATURES).distinct()
     estimator = RobustCovariance(list(FEATURES))
-    estimates = estimator.fit(points.where("NOT base_failed AND n_words > 0"))
+    estimates = estimator.fit(written_copy(texts.drop("text_hash")))
     limit = chi_square_quantile(rules.confidence, len(FEATURES)) ** 0.5
     return (
         SkewJoin(counted, "cell")

@@ -78,6 +78,13 @@ def test_each_kind_is_judged_by_its_own_habits(strained_spark):
     assert_rows(kept.select("doc_id", "text", "lang", "source"), good)
 
 
+def test_copies_that_outnumber_their_kind_do_not_become_its_norm(spark):
+    junk = " ".join(f"${n}#{7 * n}%" for n in range(80))
+    rows = [(n, prose(n) if n < 200 else junk) for n in range(500)]
+    verdicts = judge_quality(documents(spark, rows)).select("doc_id", "base_failed", "kept")
+    assert_rows(verdicts, [(n, False, n < 200) for n in range(500)])
+
+
 def test_estimates_see_through_a_third_of_outliers(spark):
     dice = np.random.default_rng(1)
     mean, covariance = [50, -20], [[400, 360], [360, 400]]
