@@ -44,3 +44,24 @@ def number_rows(rows: DataFrame, order: Order, name: str = "position") -> DataFr
     # There is one offset per partition.
     numbered = placed.join(F.broadcast(offsets), "_part")
     return numbered.select(*rows.columns, F.expr("_id + _shift").alias(name))
+
+
+def with_running_total(rows: DataFrame, key: str, order: str, weight: str) -> DataFrame:
+    """Add the sum of `weight` within each non-null `key`: `up_to_here` in `order`, and in `total`.
+
+    Rows that tie in the order include each other. Ranges cut a large group into parts, and only
+    the sums of its parts meet in one task.
+    """
+    ranges = rows.repartitionByRange(key, order)
+    placed = materialize(ranges.withColumn("_part", F.spark_partition_id()))
+    group = Window.partitionBy(key)
+    parts = (
+        placed.groupBy(key, "_part")
+        .agg(F.sum(weight).alias("_size"))
+        .withColumn("_before", F.sum("_size").over(group.orderBy("_part")) - F.col("_size"))
+        .withColumn("total", F.sum("_size").over(group))
+    )
+    within_part = F.sum(weight).over(Window.partitionBy(key, "_part").orderBy(order))
+    return placed.join(parts, [key, "_part"]).select(
+        *rows.columns, (F.col("_before") + within_part).alias("up_to_here"), "total"
+    )

@@ -8,6 +8,7 @@ from cabinreel.functions.stars import GEMS, GemRule, is_liked
 from cabinreel.functions.times import instant, utc_year
 from cabinreel.operators.latest import keep_latest
 from cabinreel.operators.neighbours import nearest_neighbours
+from cabinreel.operators.ranking import with_running_total
 from cabinreel.plans.layers.gold import with_tag_count
 from cabinreel.plans.layers.silver import silver_ratings, with_release_year
 from cabinreel.sources.schemas import PAIR, RATING_VERSION
@@ -35,11 +36,9 @@ def _describe_ratings(ratings: DataFrame) -> DataFrame:
         .groupBy("movie_id", "rating")
         .agg(F.count("*").alias("uses"), F.min("ts").alias("first"), F.max("ts").alias("last"))
     )
-    movie = Window.partitionBy("movie_id")
     is_central = "2 * up_to_here >= total AND 2 * (up_to_here - uses) <= total"
     return (
-        values.withColumn("up_to_here", F.sum("uses").over(movie.orderBy("rating")))
-        .withColumn("total", F.sum("uses").over(movie))
+        with_running_total(values, "movie_id", "rating", "uses")
         .groupBy("movie_id")
         .agg(
             F.sum("uses").alias("rating_count"),

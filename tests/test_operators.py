@@ -16,7 +16,7 @@ from cabinreel.operators.as_of import join_as_of
 from cabinreel.operators.daily_series import fill_missing_days
 from cabinreel.operators.histogram import histogram
 from cabinreel.operators.latest import keep_latest
-from cabinreel.operators.ranking import number_rows, top_per_group
+from cabinreel.operators.ranking import number_rows, top_per_group, with_running_total
 from cabinreel.operators.scoring import sample_stddev, with_min_max_blend, with_z_score
 from cabinreel.operators.skew import BROADCAST_SETTING, SkewJoin
 from cabinreel.runtime.concurrency import run_in_lanes, run_together
@@ -95,6 +95,19 @@ def test_rows_are_numbered_across_partitions(spark):
         assert_rows(numbered, [(499 - position, position) for position in range(500)])
 
 
+def test_running_totals_of_a_group_that_spans_many_tasks_equal_a_plain_window(strained_spark):
+    rows = strained_spark.range(3000).selectExpr(
+        "if(id % 2 = 0, 4, id % 50) AS key", "id % 700 / 7 AS value", "id % 5 + 1 AS uses"
+    )
+    expected = rows.selectExpr(
+        "*",
+        "sum(uses) OVER (PARTITION BY key ORDER BY value) AS up_to_here",
+        "sum(uses) OVER (PARTITION BY key) AS total",
+    )
+    with settings(strained_spark, UNCOALESCED):
+        assert_same_table(with_running_total(rows, "key", "value", "uses"), expected)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(strained_spark, how):
     facts = strained_spark.range(900).selectExpr("if(id % 3 = 0, 4, nullif(id, 1)) AS key", "id")
