@@ -3,32 +3,45 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabinreel.functions.nulls import known
 from cabinreel.operators.skew import SkewJoin
-from cabinreel.runtime.lineage import materialize, written_copy
+from cabinreel.runtime.lineage import written_copy
 
 
 def dense_core(edges: DataFrame, left: str, left_min: int, right: str, right_min: int) -> DataFrame:
     """The largest subset of distinct `edges` in which every node keeps its side's minimum degree.
 
-    The sides take turns: the nodes still standing on one decide who stands on the other. Both
-    sets only shrink, so an unchanged count means that nothing changed. A pass stores node ids
-    only; the edges are rewritten when half of the nodes have gone.
+    Only the degrees of the standing nodes are kept up to date. The sides take turns: the nodes
+    that fall on one are taken off their neighbours' degrees on the other, until none falls. So
+    each edge is counted off once, however deep the peeling goes.
     """
-    edges = written_copy(edges)
-    by_left, by_right = SkewJoin(edges, left), SkewJoin(edges, right)
-    standing = materialize(_with_degree(edges, left, left_min))
-    count, count_at_rewrite = standing.count(), float("inf")
+    edges = written_copy(edges.where(known(left, right)))
+    minimum, other = {left: left_min, right: right_min}, {left: right, right: left}
+    degrees = {left: written_copy(_degrees(edges, left).where(F.col("_degree") >= left_min))}
+    edges = written_copy(_touching(edges, degrees[left], SkewJoin(edges, left)))
+    degrees[right] = written_copy(_degrees(edges, right))
+    joins = {side: SkewJoin(edges, side) for side in other}
+    side = right
     while True:
-        kept = by_left.look_up(edges, standing, "left_semi")
-        if count <= count_at_rewrite / 2:
-            edges = kept = written_copy(kept)
-            count_at_rewrite = count
-        kept = by_right.look_up(kept, _with_degree(kept, right, right_min), "left_semi")
-        standing = materialize(_with_degree(kept, left, left_min))
-        count, previous_count = standing.count(), count
-        if count == previous_count:
-            return kept
-
-
-def _with_degree(edges: DataFrame, side: str, minimum: int) -> DataFrame:
-    return edges.groupBy(side).count().where(F.col("count") >= minimum).select(side)
+        stands = F.col("_degree") >= minimum[side]
+        fallen = degrees[side].where(~stands)
+        if fallen.isEmpty():
+            break
+        lost = _touching(edges, fallen, joins[side])
+        degrees[side], side = degrees[side].where(stands), other[side]
+        degrees[side] = written_copy(
+            degrees[side]
+            .join(_degrees(lost, side).toDF(side, "_lost"), side, "left")
+            .selectExpr(side, "_degree - coalesce(_lost, 0) AS _degree")
+        )
+    for side in (left, right):
+        edges = _touching(edges, degrees[side], joins[side])
+    return edges
+
+
+def _degrees(edges: DataFrame, side: str) -> DataFrame:
+    return edges.groupBy(side).agg(F.count("*").alias("_degree"))
+
+
+def _touching(edges: DataFrame, nodes: DataFrame, by_node: SkewJoin) -> DataFrame:
+    return by_node.look_up(edges, nodes.drop("_degree"), "left_semi", nodes.count())
