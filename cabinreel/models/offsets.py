@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinreel.functions.nulls import known
-from cabinreel.operators.skew import SkewJoin
+from cabinreel.operators.block_graph import BlockGraph, Hop
 from cabinreel.plans.layers.silver import silver_ratings
 from cabinreel.runtime.lineage import materialize, written_copy
 from cabinreel.sources.schemas import PAIR
@@ -22,46 +22,44 @@ class _MovieSystem:
     """The normal equations of the movie offsets, as operations on the ratings."""
 
     def __init__(self, ratings: DataFrame, penalty: float):
-        self._ratings = written_copy(ratings.where(known("rating")).select(*PAIR, "rating"))
-        self._by_user = SkewJoin(self._ratings, "user_id")
-        self._by_movie = SkewJoin(self._ratings, "movie_id")
-        self._penalty = f"{penalty}D"
-        self.mean = self._ratings.agg(F.avg("rating")).first()[0] or 0.0
+        rated = written_copy(ratings.where(known("rating")).select(*PAIR, "rating"))
+        self._graph = BlockGraph(rated, *PAIR, "rating")
+        self._penalty = penalty
+        self.mean = rated.agg(F.avg("rating")).first()[0] or 0.0
 
     def start(self) -> DataFrame:
         """Per movie: the offset 0, its `residual`, and its row's `diagonal` and `row_sum`."""
-        mean, penalty = f"{self.mean!r}D", self._penalty
-        users = self._ratings.groupBy("user_id").agg(
-            F.expr(f"1 / (count(*) + {penalty}) AS leverage"),
-            F.expr(f"sum(rating - {mean}) / (count(*) + {penalty}) AS generosity"),
+        mean, penalty = self.mean, self._penalty
+        leverage_and_generosity = Hop(
+            lambda _, ratings: [ratings - mean],
+            lambda sums, counts: [1 / (counts + penalty), sums[0] / (counts + penalty)],
         )
-        return (
-            self._by_user.look_up(self._ratings, users)
-            .groupBy("movie_id")
-            .agg(
-                F.expr("count(*) AS rating_count"),
-                F.expr("avg(rating) AS avg_rating"),
-                F.expr(f"{penalty} + count(*) - sum(leverage) AS diagonal"),
-                F.expr(f"{penalty} * (1 + sum(leverage)) AS row_sum"),
-                F.expr(f"sum(rating - {mean} - generosity) AS residual"),
-            )
-            .selectExpr("*", "0D AS movie_offset", "0D AS direction")
+        per_movie = Hop(
+            lambda users, ratings: [ratings, users[0], ratings - mean - users[1]],
+            lambda sums, counts: [counts, *sums],
+        )
+        return self._graph.propagate(
+            self._graph.nodes("movie_id").select("movie_id"),
+            [leverage_and_generosity, per_movie],
+            ["ratings", "stars", "leverage", "residual"],
+        ).selectExpr(
+            "movie_id",
+            "bigint(ratings) AS rating_count",
+            "stars / ratings AS avg_rating",
+            f"{penalty}D + ratings - leverage AS diagonal",
+            f"{penalty}D * (1 + leverage) AS row_sum",
+            "residual",
+            "0D AS movie_offset",
+            "0D AS direction",
         )
 
     def multiply(self, state: DataFrame) -> DataFrame:
         """Add `image`, the matrix times the column `direction`."""
-        users = (
-            self._by_movie.look_up(self._ratings, state.select("movie_id", "direction"))
-            .groupBy("user_id")
-            .agg(F.expr(f"sum(direction) / (count(*) + {self._penalty}) AS absorbed"))
-        )
-        absorbed = (
-            self._by_user.look_up(self._ratings, users)
-            .groupBy("movie_id")
-            .agg(F.expr("sum(absorbed) AS absorbed"))
-        )
-        image = F.expr(f"(rating_count + {self._penalty}) * direction - absorbed")
-        return self._by_movie.look_up(absorbed, state).withColumn("image", image).drop("absorbed")
+        penalty = self._penalty
+        hops = [Hop(finish=lambda sums, counts: sums / (counts + penalty)), Hop()]
+        absorbed = self._graph.propagate(state.select("movie_id", "direction"), hops, ["absorbed"])
+        image = F.expr(f"(rating_count + {penalty}D) * direction - absorbed")
+        return state.join(absorbed, "movie_id").withColumn("image", image).drop("absorbed")
 
 
 def debias_movies(

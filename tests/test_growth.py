@@ -41,3 +41,7 @@ def test_peeling_a_long_tail_does_not_shuffle_the_core_again_and_again(spark, tm
     limits = {"spark.cabinreel.broadcastBytes": "200", "spark.sql.autoBroadcastJoinThreshold": "1"}
     with settings(spark, limits):
         assert usage_of(spark, "dense_rating_core", data_dir).shuffled_rows < 5 * RATINGS
+
+
+def test_solving_for_offsets_leaves_the_ratings_in_place(strained_spark, busy_dir):
+    assert usage_of(strained_spark, "debiased_movie_ratings", busy_dir).shuffled_rows < 3 * RATINGS
