@@ -5,6 +5,9 @@ import random
 import pytest
 
 from cabinreel.jobs import find_jobs
+from cabinreel.models.satisfaction import predict_by_segment
+from cabinreel.plans.layers.silver import silver_ratings
+from cabinreel.runtime.lineage import written_copy
 from cabinreel.runtime.sizing import TASK_ROWS_SETTING
 from tests.support import settings, write_tables
 from tests.usage import measured
@@ -45,3 +48,12 @@ def test_peeling_a_long_tail_does_not_shuffle_the_core_again_and_again(spark, tm
 
 def test_solving_for_offsets_leaves_the_ratings_in_place(strained_spark, busy_dir):
     assert usage_of(strained_spark, "debiased_movie_ratings", busy_dir).shuffled_rows < 3 * RATINGS
+
+
+def test_segment_predictions_for_many_movies_are_made_in_small_tasks(strained_spark, busy_dir):
+    users = strained_spark.range(RATINGS // 80).selectExpr("id AS user_id", "id % 8 AS segment")
+    movies = strained_spark.range(3000).selectExpr("id AS movie_id", "'War' AS genres")
+    ratings = written_copy(silver_ratings(strained_spark, busy_dir).where("movie_id < 10"))
+    with settings(strained_spark, SMALL_TASKS), measured(strained_spark) as usage:
+        predictions = predict_by_segment(ratings, users, movies)
+    assert usage.task_rows < RATINGS / 4 and predictions.count() == 8 * 3000
