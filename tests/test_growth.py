@@ -6,9 +6,11 @@ import pytest
 
 from cabinreel.jobs import find_jobs
 from cabinreel.models.satisfaction import predict_by_segment
+from cabinreel.models.segments import profile_genres
 from cabinreel.plans.layers.silver import silver_ratings
 from cabinreel.runtime.lineage import written_copy
 from cabinreel.runtime.sizing import TASK_ROWS_SETTING
+from cabinreel.sources.tables import read_table
 from tests.support import settings, write_tables
 from tests.usage import measured
 
@@ -50,6 +52,20 @@ def test_solving_for_offsets_leaves_the_ratings_in_place(strained_spark, busy_di
     assert usage_of(strained_spark, "debiased_movie_ratings", busy_dir).shuffled_rows < 3 * RATINGS
 
 
+def assert_tasks_stay_small(spark, data_dir, job):
+    ratings = written_copy(silver_ratings(spark, data_dir))
+    movies, tags = (read_table(spark, data_dir, name) for name in ("movies", "tags"))
+    with settings(spark, SMALL_TASKS), measured(spark) as usage:
+        job(ratings, movies, tags).toArrow()
+    assert usage.task_rows < RATINGS / 4
+
+
+def test_genre_profiles_are_made_in_small_tasks(strained_spark, busy_dir):
+    assert_tasks_stay_small(
+        strained_spark, busy_dir, lambda ratings, movies, _: profile_genres(ratings, movies)
+    )
+
+
 def test_segment_predictions_for_many_movies_are_made_in_small_tasks(strained_spark, busy_dir):
     users = strained_spark.range(RATINGS // 80).selectExpr("id AS user_id", "id % 8 AS segment")
     movies = strained_spark.range(3000).selectExpr("id AS movie_id", "'War' AS genres")
