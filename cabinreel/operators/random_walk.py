@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabinreel.operators.skew import SkewJoin
+from cabinreel.operators.block_graph import BlockGraph, Hop
 from cabinreel.operators.totals import with_totals
 from cabinreel.runtime.lineage import materialize, written_copy
 
@@ -19,28 +19,25 @@ def walk_with_restart(
     scores. In a step every score is split evenly over the edges to the `via` side and evenly
     back, and the share `restart` returns to the seeds. Nodes are never paired with each other.
     """
-    edges = written_copy(edges.select(node, via))
-    by_node, by_via = SkewJoin(edges, node), SkewJoin(edges, via)
-    scores = materialize(_starting_scores(edges, node, seeds))
-    returning = scores.where("is_seed").selectExpr(
-        node, f"score * {restart}D AS amount", "true AS is_return"
+    graph = BlockGraph(written_copy(edges.select(node, via)), node, via)
+    scores = written_copy(_starting_scores(graph.nodes(node), node, seeds))
+    returning = written_copy(
+        scores.where("is_seed").selectExpr(node, f"score * {restart}D AS returned")
     )
-    # Nodes with no score yet stay in the table, so counting a node's rows gives its degree.
+    there_and_back = [
+        Hop(finish=lambda sums, degrees: sums / degrees * (1 - restart)),
+        Hop(finish=lambda sums, degrees: [degrees, *sums]),
+    ]
     for step in range(1, steps + 1):
         outgoing = scores.selectExpr(node, "score / degree AS amount")
-        relayed = (
-            by_node.look_up(edges, outgoing)
-            .groupBy(via)
-            .agg(F.expr(f"avg(amount) * {1 - restart}D AS amount"))
-        )
-        arriving = by_via.look_up(edges, relayed).selectExpr(node, "amount", "false AS is_return")
         scores = (
-            arriving.unionByName(returning)
-            .groupBy(node)
-            .agg(
-                F.expr("count_if(NOT is_return) AS degree"),
-                F.expr("sum(amount) AS score"),
-                F.expr("bool_or(is_return) AS is_seed"),
+            graph.propagate(outgoing, there_and_back, ["degree", "arrived"])
+            .join(returning, node, "left")
+            .selectExpr(
+                node,
+                "degree",
+                "arrived + coalesce(returned, 0) AS score",
+                "returned IS NOT NULL AS is_seed",
             )
         )
         if step % _STEPS_PER_CHECKPOINT == 0 and step < steps:
@@ -48,14 +45,9 @@ def walk_with_restart(
     return scores.where("score > 0").select(node, "score", "is_seed")
 
 
-def _starting_scores(edges: DataFrame, node: str, seeds: DataFrame) -> DataFrame:
+def _starting_scores(degrees: DataFrame, node: str, seeds: DataFrame) -> DataFrame:
     marked = seeds.select(node).distinct().withColumn("is_seed", F.lit(True))
-    nodes = (
-        edges.groupBy(node)
-        .agg(F.count("*").alias("degree"))
-        .join(marked, node, "left")
-        .fillna({"is_seed": False})
-    )
+    nodes = degrees.join(marked, node, "left").fillna({"is_seed": False})
     return with_totals(nodes, seed_count=F.count_if("is_seed")).selectExpr(
         node, "degree", "if(is_seed, 1D / seed_count, 0D) AS score", "is_seed"
     )

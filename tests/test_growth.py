@@ -52,6 +52,10 @@ def test_solving_for_offsets_leaves_the_ratings_in_place(strained_spark, busy_di
     assert usage_of(strained_spark, "debiased_movie_ratings", busy_dir).shuffled_rows < 3 * RATINGS
 
 
+def test_a_walk_leaves_the_likes_in_place(strained_spark, busy_dir):
+    assert usage_of(strained_spark, "gem_affinity_walk", busy_dir).shuffled_rows < 3 * RATINGS
+
+
 def assert_tasks_stay_small(spark, data_dir, job):
     ratings = written_copy(silver_ratings(spark, data_dir))
     movies, tags = (read_table(spark, data_dir, name) for name in ("movies", "tags"))
