@@ -7,17 +7,17 @@ movie, and a user reads their chart just so far down that enough unrated movies
 lists are exact, and their cost is in proportion to the ratings.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabinreel.functions.genres import STANDARD_GENRES, genre_bits
 from cabinreel.functions.stars import clipped_to_scale, is_liked
 from cabinreel.models.training_data import hold_out_newest
-from cabinreel.operators.ranking import number_rows, top_per_group
+from cabinreel.operators.ranking import number_rows
 from cabinreel.operators.skew import SkewJoin
 from cabinreel.operators.totals import beside, with_totals
 from cabinreel.plans.layers.silver import silver_ratings
-from cabinreel.runtime.lineage import materialize
+from cabinreel.runtime.lineage import materialize, written_copy
 from cabinreel.sources.schemas import PAIR
 from cabinreel.sources.tables import read_table
 
@@ -25,7 +25,8 @@ from cabinreel.sources.tables import read_table
 _NEUTRAL_RATING = 2.0
 # Imagined likes that are just as expected, which damp the evidence of few real ones.
 _PRIOR_LIKES = 20
-_CHART_PAGE = 8
+# The places of a chart whose marks fit into one number.
+_CHART_PAGE = 64
 
 
 def recommend(training: DataFrame, movies: DataFrame, count: int = 10) -> DataFrame:
@@ -33,17 +34,54 @@ def recommend(training: DataFrame, movies: DataFrame, count: int = 10) -> DataFr
 
     `training` holds materialized, non-null ratings.
     """
-    users = materialize(find_audiences(training, movies))
-    pages = f"explode(sequence(0, (rated + {count - 1}) div {_CHART_PAGE})) AS page"
-    readers = users.selectExpr("user_id", "audience", pages)
-    charts = _charts(training, users, movies).withColumn("page", F.expr(f"place div {_CHART_PAGE}"))
-    unrated = (
-        SkewJoin(readers, "audience", "page")
-        .pair_up(readers, charts)
-        .join(training, list(PAIR), "left_anti")
+    users = written_copy(find_audiences(training, movies))
+    seen = written_copy(
+        SkewJoin(training, "user_id")
+        .look_up(training.select(*PAIR, is_liked().alias("is_liked")), users)
+        .withColumn("depth", F.col("rated") + count)
+        .drop("rated")
+    )
+    depths = users.selectExpr("user_id", "audience", f"rated + {count} AS depth")
+    deepest = depths.agg(F.max("depth")).first()[0] or 0
+    charts = written_copy(_charts(seen, users, movies).where(F.col("place") < deepest))
+    size = charts.count()
+    taken = SkewJoin(seen, "audience", "movie_id").look_up(seen, charts, size=size)
+    picks = _free_places(depths, taken.where("place < depth"), count)
+    listed = SkewJoin(picks, "audience", "place").look_up(picks, charts, size=size)
+    return listed.select("user_id", "rank", "movie_id", "score")
+
+
+def _free_places(users: DataFrame, taken: DataFrame, count: int) -> DataFrame:
+    """Each user's first `count` places that are not `taken`, with their `rank`.
+
+    A user has a row for each page of the chart down to their `depth`, with a bit for each place.
+    """
+    marks = taken.groupBy("user_id", F.expr(f"place div {_CHART_PAGE} AS page")).agg(
+        F.expr(f"bit_or(shiftleft(1L, int(place % {_CHART_PAGE}))) AS marks")
+    )
+    in_order = Window.partitionBy("user_id").orderBy("page")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    free_before = F.sum(_CHART_PAGE - F.bit_count("marks")).over(earlier)
+    last = f"least(bit_count(marks) + {count}, {_CHART_PAGE}) - 1"
+    free = f"filter(sequence(0, {last}), bit -> bit_get(marks, bit) = 0)"
+    pages = written_copy(
+        users.selectExpr("*", f"explode(sequence(0, (depth - 1) div {_CHART_PAGE})) AS page")
+        .join(marks, ["user_id", "page"], "left")
+        .fillna({"marks": 0})
+        .withColumn("found", F.coalesce(free_before, F.lit(0)))
+        .where(F.col("found") < count)
+        .selectExpr("user_id", "audience", "page", "found", f"{free} AS free")
+    )
+    return (
+        pages.selectExpr("*", "posexplode(free) AS (position, bit)")
+        .selectExpr(
+            "user_id",
+            "audience",
+            "int(found + position + 1) AS rank",
+            f"page * {_CHART_PAGE} + bit AS place",
+        )
+        .where(F.col("rank") <= count)
     )
-    ranked = top_per_group(unrated, ["user_id"], ["place"], count)
-    return ranked.select("user_id", "rank", "movie_id", "score")
 
 
 def find_audiences(training: DataFrame, movies: DataFrame) -> DataFrame:
@@ -52,9 +90,10 @@ def find_audiences(training: DataFrame, movies: DataFrame) -> DataFrame:
     That genre got the most approval beyond its usual share, measured in standard deviations.
     """
     genres = range(len(STANDARD_GENRES))
-    sums = materialize(
-        SkewJoin(training, "movie_id")
-        .join(training, movies.select("movie_id", genre_bits().alias("bits")), "left")
+    by_movie = SkewJoin(training, "movie_id")
+    encoded = movies.select("movie_id", genre_bits().alias("bits"))
+    sums = written_copy(
+        by_movie.regroup(by_movie.join(training, encoded, "left"), "user_id")
         .fillna({"bits": 0})
         .withColumn("approval", clipped_to_scale(F.col("rating")) - _NEUTRAL_RATING)
         .groupBy("user_id")
@@ -78,13 +117,11 @@ def find_audiences(training: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-def _charts(training: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+def _charts(seen: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     """Each audience's `score` for each listed and rated movie, and its `place` from 0."""
     cells = materialize(
-        SkewJoin(training, "user_id")
-        .look_up(training, users)
-        .groupBy("movie_id", "audience")
-        .agg(F.count_if(is_liked()).alias("likes"))
+        seen.groupBy("movie_id", "audience")
+        .agg(F.count_if("is_liked").alias("likes"))
         .join(movies, "movie_id", "left_semi")
     )
     per_audience = cells.groupBy("audience").agg(F.sum("likes").alias("given"))

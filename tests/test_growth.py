@@ -5,6 +5,7 @@ import random
 import pytest
 
 from cabinreel.jobs import find_jobs
+from cabinreel.models.recommendations import recommend
 from cabinreel.models.satisfaction import predict_by_segment
 from cabinreel.models.segments import profile_genres
 from cabinreel.plans.layers.silver import silver_ratings
@@ -77,3 +78,10 @@ def test_segment_predictions_for_many_movies_are_made_in_small_tasks(strained_sp
     with settings(strained_spark, SMALL_TASKS), measured(strained_spark) as usage:
         predictions = predict_by_segment(ratings, users, movies)
     assert usage.task_rows < RATINGS / 4 and predictions.count() == 8 * 3000
+
+
+def test_recommending_makes_no_row_for_each_place_that_a_user_passes(spark, busy_dir):
+    ratings = written_copy(silver_ratings(spark, busy_dir))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}), measured(spark) as usage:
+        lists = recommend(ratings, read_table(spark, busy_dir, "movies")).toArrow()
+    assert lists.num_rows == RATINGS // 8 and usage.shuffled_rows < 2.5 * RATINGS
