@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cabinreel.operators.ranking import top_per_group
 from cabinreel.operators.skew import SkewJoin
-from cabinreel.runtime.lineage import materialize, written_copy
+from cabinreel.runtime.lineage import finely_split_copy, materialize, written_copy
 
 
 def count_meetings(
@@ -30,9 +30,9 @@ def count_meetings(
     """
     position, distance = within or ("0", None)
     named = rows.selectExpr(f"{item} AS item", *place, f"{position} AS at")
-    visits, cell = _visits(written_copy(named), place, distance)
-    crowds = visits.groupBy(*cell).agg(F.count("*").alias("crowd")).where("crowd > 1")
+    visits, cell = _visits(finely_split_copy(named), place, distance)
     by_cell = SkewJoin(visits, *cell)
+    crowds = by_cell.repeated_keys("crowd")
     visits = _of_sociable_items(materialize(by_cell.join(visits, crowds)), at_least)
     seekers = visits.where("is_home").selectExpr(*_as_side("a"), *cell, "crowd")
     others = visits.selectExpr(*_as_side("b"), *cell)
@@ -73,14 +73,16 @@ def _visits(
     """The rows filed under cells, and the columns that name a cell.
 
     With a distance, a place is cut into spans. A row is at home in one and also visits the next
-    one that its reach extends to, so two close rows share the home cell of either.
+    one that its reach extends to, so two close rows share the home cell of either. Rows are only
+    compared within a span, so `at` counts from its start, which takes fewer bytes.
     """
     if distance is None:
         return rows.selectExpr("*", "true AS is_home"), list(place)
     width = 2 * distance + 1
     reach = f"sequence(floor((at - {distance}) / {width}), floor((at + {distance}) / {width}))"
     visits = rows.selectExpr("*", f"explode({reach}) AS span")
-    return visits.selectExpr("*", f"span = floor(at / {width}) AS is_home"), [*place, "span"]
+    visits = visits.selectExpr("*", f"span = floor(at / {width}) AS is_home")
+    return visits.withColumn("at", F.expr(f"at - span * {width}")), [*place, "span"]
 
 
 def _add_places_set_aside(

@@ -114,6 +114,8 @@ def find_rings(ratings: DataFrame, min_movies: int = 5, max_gap_s: int = 60) ->
     accounts = find_copies(timed, "user_id", ["movie_id", "rating", "time"], min_movies)
     originals = accounts.where("user_id = representative").select("user_id", "copies")
     compared = SkewJoin(timed, "user_id").look_up(timed, originals, "left_semi")
+    # Spark repartitions a join on a double in its own way. No two doubles have the same hash.
+    compared = compared.withColumn("rating", F.xxhash64("rating"))
     meetings = count_meetings(
         compared, "user_id", ["movie_id", "rating"], min_movies, within=("time", max_gap_s)
     )

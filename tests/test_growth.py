@@ -8,6 +8,7 @@ from cabinreel.jobs import find_jobs
 from cabinreel.models.recommendations import recommend
 from cabinreel.models.satisfaction import predict_by_segment
 from cabinreel.models.segments import profile_genres
+from cabinreel.plans.anomalies.accounts import find_rings
 from cabinreel.plans.layers.silver import silver_ratings
 from cabinreel.runtime.lineage import written_copy
 from cabinreel.runtime.sizing import TASK_ROWS_SETTING
@@ -85,3 +86,7 @@ def test_recommending_makes_no_row_for_each_place_that_a_user_passes(spark, busy
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}), measured(spark) as usage:
         lists = recommend(ratings, read_table(spark, busy_dir, "movies")).toArrow()
     assert lists.num_rows == RATINGS // 8 and usage.shuffled_rows < 2.5 * RATINGS
+
+
+def test_rings_are_searched_in_small_tasks(strained_spark, busy_dir):
+    assert_tasks_stay_small(strained_spark, busy_dir, lambda ratings, *_: find_rings(ratings))
