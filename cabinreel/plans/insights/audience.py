@@ -15,6 +15,7 @@ from cabinreel.operators.skew import SkewJoin
 from cabinreel.plans.layers.gold import with_tag_count
 from cabinreel.plans.layers.silver import silver_ratings
 from cabinreel.runtime.lineage import written_copy
+from cabinreel.runtime.sizing import partitions_for
 from cabinreel.sources.schemas import PAIR
 from cabinreel.sources.tables import read_table
 
@@ -30,10 +31,10 @@ def find_favourite_genres(ratings: DataFrame, movies: DataFrame, **also: Column)
     `also` names further aggregates over a user's liked movies. `ratings` should be materialized.
     """
     likes = ratings.where(is_liked()).select(*PAIR)
+    by_movie = SkewJoin(likes, "movie_id")
     by_label = (
-        SkewJoin(likes, "movie_id")
-        .join(likes, movies.withColumn("labels", genres_and_total()))
-        .withColumn("genre", F.explode("labels"))
+        by_movie.regroup(by_movie.join(likes, movies), "user_id")
+        .withColumn("genre", F.explode(genres_and_total()))
         .groupBy("user_id", "genre")
         .agg(F.count("*").alias("likes"), *(value.alias(name) for name, value in also.items()))
     )
@@ -45,7 +46,8 @@ def find_favourite_genres(ratings: DataFrame, movies: DataFrame, **also: Column)
 def profile_users(ratings: DataFrame, movies: DataFrame, tags: DataFrame) -> DataFrame:
     """One row per user with a rating: activity, level, spread, favourite genre and tagging."""
     ratings = written_copy(ratings.where(known("rating")))
-    habits = ratings.groupBy("user_id").agg(
+    by_user = ratings.repartition(partitions_for(ratings.sparkSession, ratings.count()), "user_id")
+    habits = by_user.groupBy("user_id").agg(
         F.count("*").alias("rating_count"),
         F.avg("rating").alias("avg_rating"),
         sample_stddev("rating").alias("rating_stddev"),

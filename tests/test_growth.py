@@ -9,6 +9,7 @@ from cabinreel.models.recommendations import recommend
 from cabinreel.models.satisfaction import predict_by_segment
 from cabinreel.models.segments import profile_genres
 from cabinreel.plans.anomalies.accounts import find_rings
+from cabinreel.plans.insights.audience import profile_users
 from cabinreel.plans.layers.silver import silver_ratings
 from cabinreel.runtime.lineage import written_copy
 from cabinreel.runtime.sizing import TASK_ROWS_SETTING
@@ -90,3 +91,7 @@ def test_recommending_makes_no_row_for_each_place_that_a_user_passes(spark, busy
 
 def test_rings_are_searched_in_small_tasks(strained_spark, busy_dir):
     assert_tasks_stay_small(strained_spark, busy_dir, lambda ratings, *_: find_rings(ratings))
+
+
+def test_users_are_described_in_small_tasks(strained_spark, busy_dir):
+    assert_tasks_stay_small(strained_spark, busy_dir, profile_users)
