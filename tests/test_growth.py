@@ -9,6 +9,7 @@ from cabinreel.models.recommendations import recommend
 from cabinreel.models.satisfaction import predict_by_segment
 from cabinreel.models.segments import profile_genres
 from cabinreel.plans.anomalies.accounts import find_rings
+from cabinreel.plans.catalog.reports import measure_reach
 from cabinreel.plans.insights.audience import profile_users
 from cabinreel.plans.layers.silver import silver_ratings
 from cabinreel.runtime.lineage import written_copy
@@ -95,3 +96,10 @@ def test_rings_are_searched_in_small_tasks(strained_spark, busy_dir):
 
 def test_users_are_described_in_small_tasks(strained_spark, busy_dir):
     assert_tasks_stay_small(strained_spark, busy_dir, profile_users)
+
+
+def test_reach_is_measured_in_small_tasks(strained_spark, busy_dir):
+    catalog = strained_spark.range(5).selectExpr("id AS movie_id", "'gem' AS selection_reason")
+    assert_tasks_stay_small(
+        strained_spark, busy_dir, lambda ratings, movies, _: measure_reach(catalog, ratings, movies)
+    )
