@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinreel.functions.nulls import known
-from cabinreel.functions.stars import is_liked
 from cabinreel.functions.times import SECONDS_PER_DAY
 from cabinreel.operators.histogram import histogram
-from cabinreel.operators.latest import keep_latest
+from cabinreel.operators.latest import keep_latest, keep_latest_of_stored
 from cabinreel.operators.totals import with_totals
 from cabinreel.plans.catalog.policy import DEFAULT_POLICY, CatalogPolicy
 from cabinreel.plans.catalog.selection import choose_catalog, inflight_catalog
@@ -38,19 +37,11 @@ def measure_reach(catalog: DataFrame, ratings: DataFrame, movies: DataFrame) ->
     """
     offered = movies.join(catalog.select("movie_id", "selection_reason"), "movie_id", "left")
     tastes = find_favourite_genres(ratings, offered, liked_titles=F.count("selection_reason"))
-    return (
-        ratings.where(is_liked())
-        .select("user_id")
-        .distinct()
-        .join(tastes, "user_id", "left")
-        .fillna({"liked_titles": 0})
-        .groupBy(F.col("favourite_genre").alias("taste"))
-        .agg(
-            F.count("*").alias("user_count"),
-            F.expr("count_if(liked_titles > 0) AS reached_users"),
-            F.expr("count_if(liked_titles > 0) / count(*) AS reach"),
-            F.avg("liked_titles").alias("avg_liked_titles"),
-        )
+    return tastes.groupBy(F.col("favourite_genre").alias("taste")).agg(
+        F.count("*").alias("user_count"),
+        F.expr("count_if(liked_titles > 0) AS reached_users"),
+        F.expr("count_if(liked_titles > 0) / count(*) AS reach"),
+        F.avg("liked_titles").alias("avg_liked_titles"),
     )
 
 
@@ -61,7 +52,7 @@ def backtest(
     split = with_totals(
         events.where(known("epoch_s")), chosen_at=F.max("epoch_s") - days * SECONDS_PER_DAY
     ).withColumn("is_later", F.expr("epoch_s > chosen_at"))
-    ratings = with_timestamp(keep_latest(split, [*PAIR, "is_later"], RATING_VERSION))
+    ratings = with_timestamp(keep_latest_of_stored(split, [*PAIR, "is_later"], RATING_VERSION))
     summaries = materialize(summarise_movies(ratings, "is_later"))
     outcome = summaries.where("is_later").selectExpr(
         "movie_id", "rating_count AS later_count", "avg_rating AS later_avg_rating"

@@ -26,14 +26,15 @@ PERMILLES = (250, 500, 750, 900, 990, 999)
 
 
 def find_favourite_genres(ratings: DataFrame, movies: DataFrame, **also: Column) -> DataFrame:
-    """Per user who likes a listed movie, the `favourite_genre` that most of those movies carry.
+    """Per user who likes any movie, the `favourite_genre` that most of those movies carry.
 
-    `also` names further aggregates over a user's liked movies. `ratings` should be materialized.
+    It is null if none of them has a label, as with an id that `movies` lacks. `also` names further
+    aggregates over a user's liked movies. `ratings` should be materialized.
     """
     likes = ratings.where(is_liked()).select(*PAIR)
     by_movie = SkewJoin(likes, "movie_id")
     by_label = (
-        by_movie.regroup(by_movie.join(likes, movies), "user_id")
+        by_movie.regroup(by_movie.join(likes, movies, "left"), "user_id")
         .withColumn("genre", F.explode(genres_and_total()))
         .groupBy("user_id", "genre")
         .agg(F.count("*").alias("likes"), *(value.alias(name) for name, value in also.items()))

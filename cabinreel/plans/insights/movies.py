@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cabinreel.functions.nulls import known
 from cabinreel.functions.stars import GEMS, GemRule, is_liked
 from cabinreel.functions.times import instant, utc_year
-from cabinreel.operators.latest import keep_latest
+from cabinreel.operators.latest import keep_latest_of_stored
 from cabinreel.operators.neighbours import nearest_neighbours
 from cabinreel.operators.ranking import with_running_total
 from cabinreel.plans.layers.gold import with_tag_count
@@ -59,7 +59,7 @@ def replay_year_ends(events: DataFrame, rule: GemRule = GEMS) -> DataFrame:
     """
     dated = events.where(known("epoch_s")).withColumn("year", utc_year(instant()))
     spans = (
-        keep_latest(dated, [*PAIR, "year"], RATING_VERSION)
+        keep_latest_of_stored(dated, [*PAIR, "year"], RATING_VERSION)
         .withColumn("until", F.lead("year").over(Window.partitionBy(*PAIR).orderBy("year")))
         .groupBy("movie_id", "year", "until")
         .agg(F.count("rating").alias("ratings"), F.sum("rating").alias("stars"))

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from cabinreel.definitions import definition
 from cabinreel.jobs import find_jobs
 from cabinreel.models.recommendations import recommend
 from cabinreel.models.satisfaction import predict_by_segment
@@ -11,11 +12,11 @@ from cabinreel.models.segments import profile_genres
 from cabinreel.plans.anomalies.accounts import find_rings
 from cabinreel.plans.catalog.reports import measure_reach
 from cabinreel.plans.insights.audience import profile_users
-from cabinreel.plans.layers.silver import silver_ratings
+from cabinreel.plans.layers.silver import latest_ratings, silver_ratings
 from cabinreel.runtime.lineage import written_copy
 from cabinreel.runtime.sizing import TASK_ROWS_SETTING
 from cabinreel.sources.tables import read_table
-from tests.support import settings, write_tables
+from tests.support import assert_same_table, final_plan, query_duckdb, settings, write_tables
 from tests.usage import measured
 
 RATINGS = 24_000
@@ -103,3 +104,41 @@ def test_reach_is_measured_in_small_tasks(strained_spark, busy_dir):
     assert_tasks_stay_small(
         strained_spark, busy_dir, lambda ratings, movies, _: measure_reach(catalog, ratings, movies)
     )
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["catalog_audience_reach", "user_taste_profiles", "catalog_backtest", "trailing_year_debuts"],
+)
+def test_current_ratings_are_found_in_small_tasks(strained_spark, busy_dir, name):
+    with settings(strained_spark, SMALL_TASKS), measured(strained_spark) as usage:
+        found = find_jobs()[name](strained_spark, busy_dir).toArrow()
+    assert usage.task_rows < RATINGS / 4
+    assert_same_table(found, query_duckdb(busy_dir, definition(name)))
+
+
+def test_a_file_of_ratings_is_not_sorted_by_the_task_that_reads_it(spark, busy_dir):
+    with settings(spark, SMALL_TASKS):
+        _, reading = final_plan(latest_ratings(spark, busy_dir)).split("Exchange")
+    assert "FileScan" in reading and "Sort" not in reading
+
+
+def test_versions_of_one_much_resent_rating_do_not_meet_in_one_task(spark, tmp_path):
+    once = [(n // 80, n % 80, 3.0, n) for n in range(RATINGS // 2)]
+    resent = [(1, 1, [None, 2.0, 4.5][n % 3], n % 100 or None) for n in range(RATINGS // 2)]
+    data_dir = write_tables(tmp_path, ratings=once + resent)
+    with settings(spark, SMALL_TASKS), measured(spark) as usage:
+        found = latest_ratings(spark, data_dir).toArrow()
+    assert usage.task_rows < RATINGS / 8
+    assert_same_table(found, query_duckdb(data_dir, definition("latest_ratings")))
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["catalog_audience_reach", "catalog_backtest", "movie_rating_history", "trailing_year_debuts"],
+)
+def test_awkward_ratings_give_the_same_results_in_small_tasks(spark, awkward_dir, name):
+    size = read_table(spark, awkward_dir, "ratings").count()
+    with settings(spark, {TASK_ROWS_SETTING: str(size // 4)}):
+        found = find_jobs()[name](spark, awkward_dir).toArrow()
+    assert_same_table(found, query_duckdb(awkward_dir, definition(name)))
