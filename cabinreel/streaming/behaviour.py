@@ -99,14 +99,18 @@ class BurstAlerts(StreamJob):
         self._alerts = UpsertTable(spark, f"{self.root}/burst_alerts", schema, keys)
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
+        # Nearly every event is shuffled twice, and a minute's number compresses better than its
+        # timestamp. Minutes outside the calendar have no start and are counted together.
         touches = events.where(known("epoch_s")).selectExpr(
-            *PAIR, "epoch_s - pmod(epoch_s, 60) AS minute_s"
+            *PAIR, "(epoch_s - pmod(epoch_s, 60)) div 60 AS minute_no"
         )
+        start = instant("minute_no * 60")
         alerts = (
             drop_resent(touches)
-            .groupBy("user_id", instant("minute_s").alias("minute_start"))
+            .groupBy(F.when(start.isNotNull(), F.col("minute_no")).alias("minute_no"), "user_id")
             .agg(F.count("*").alias("movie_count"))
             .where(F.col("movie_count") >= self._min_movies)
+            .select("user_id", start.alias("minute_start"), "movie_count")
         )
         return upsert_into(self._alerts, alerts)
 

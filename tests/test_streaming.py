@@ -1,5 +1,7 @@
 """Streams fed file by file, with restarts and a crash, end where the batch definition does."""
 
+import random
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -18,6 +20,7 @@ from tests.support import (
     query_duckdb,
     rows_of,
 )
+from tests.usage import measured
 
 TABLES = awkward_tables()
 WEEK = 7 * 86_400
@@ -94,6 +97,37 @@ def test_one_event_rewrites_only_the_sessions_that_it_touches(spark, tmp_path):
     assert sessions.count() == 19_999
 
 
+def test_looking_for_bursts_shuffles_few_bytes_per_event(spark, tmp_path):
+    dice = random.Random(1)
+    events = [(n // 80, n % 80, 3.0, dice.randrange(10**9, 2 * 10**9)) for n in range(24_000)]
+    deliver(tmp_path, "ratings", events)
+    with measured(spark) as usage:
+        assert_rows(behaviour.stream_burst_alerts(spark, str(tmp_path)), [])
+    assert usage.shuffled_bytes < 20 * len(events)
+
+
+def test_one_huge_burst_is_not_counted_in_one_task(spark, tmp_path):
+    deliver(tmp_path, "ratings", [(1, movie, 3.0, movie % 60) for movie in range(6000)])
+    with measured(spark) as usage:
+        alerts = behaviour.stream_burst_alerts(spark, str(tmp_path))
+    assert_rows(alerts, [(1, datetime(1970, 1, 1), 6000)])
+    assert usage.task_rows < 4000
+
+
+def test_bursts_with_null_ids_resent_rows_and_odd_times_add_up_across_batches(spark, tmp_path):
+    before_1970 = [(1, n, None, -1 - 59 * (n % 2)) for n in range(10)]
+    in_two_minutes = [(2, n, 3.0, n - 5) for n in range(10)]
+    outside_calendar = [(3, n // 2, 3.0, (-1) ** n * 2**62) for n in range(10)]
+    untimed = [(4, n, 3.0, None) for n in range(10)]
+    without_ids = [(None, n or None, 3.0, 119) for n in range(10)]
+    events = before_1970 + in_two_minutes + outside_calendar + untimed + without_ids
+    for batch in (events[::2], [], events * 2):
+        deliver(tmp_path, "ratings", batch)
+        alerts = behaviour.stream_burst_alerts(spark, str(tmp_path), str(tmp_path / "output"))
+    minutes = {1: datetime(1969, 12, 31, 23, 59), 3: None, None: datetime(1970, 1, 1, 0, 1)}
+    assert_rows(alerts, [(user, start, 10) for user, start in minutes.items()])
+
+
 def test_starting_a_query_leaves_the_session_settings_alone(spark, empty_dir):
     before = spark.conf.getAll
     ratings.stream_latest_ratings(spark, empty_dir)

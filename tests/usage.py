@@ -12,9 +12,10 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Usage:
-    """The rows that all tasks shuffled, and the most that one of them received."""
+    """What all tasks shuffled, and the most rows that one of them received."""
 
     shuffled_rows: int = 0
+    shuffled_bytes: int = 0
     task_rows: int = 0
 
 
@@ -42,4 +43,5 @@ def measured(spark: SparkSession) -> Iterator[Usage]:
             if task := json.loads(line).get("Task Metrics"):
                 read = task["Shuffle Read Metrics"]["Total Records Read"]
                 usage.shuffled_rows += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+                usage.shuffled_bytes += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
                 usage.task_rows = max(usage.task_rows, read)
