similar_movies: pass over the likes four times instead of nine

Symptom: Finding similar movies read almost six rows for every rating.
Evidence: On 8 million ratings, three passes over the 3.2 million likes only sized joins, the likes were copied a second time, and each side of the self-join scanned and shuffled that copy itself.
Fix: Size the lookups from the counts already made, set the likes of heavy accounts aside once, and let both sides of the self-join share one shuffle; the other accounts have at most 512 likes and need no salt. A redundant column leaves the pair key, so the new placement takes no more memory.
Effect: at 1 GB of input CPU 1573 -> 1057 s, shuffle 9.28 -> 7.42 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 2.01 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 277 -> 285 MB; at 6 GB of input CPU 6673 -> 4760 s, shuffle 53.89 -> 44.29 GB, spill 15.57 -> 2.12 GB, read 19.11 -> 13.44 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 1141 -> 1107 MB; with hot keys, at 1 GB of input CPU 1074 -> 629 s, shuffle 5.70 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 2.45 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -34,19 +34,17 @@ def nearest_neighbours(
     rows = written_copy(rows.selectExpr(f"{item} AS item", f"{place} AS place"))
     by_item, by_place = SkewJoin(rows, "item"), SkewJoin(rows, "place")
     crowds = rows.groupBy("place").count().where(F.col("count") > crowded_above)
-    crowds = number_rows(crowds.select("place"), ["place"], "crowd_no")
-    marked = by_place.look_up(rows, crowds, "left")
-    items = materialize(
-        marked.groupBy("item")
-        .agg(F.count("*").alias("size"), F.count("crowd_no").alias("crowds"))
-        .where(F.col("size") >= at_least)
+    crowds = materialize(crowds.select("place"))
+    crowd_count = crowds.count()
+    numbered = number_rows(crowds, ["place"], "crowd_no")
+    in_crowds = written_copy(by_place.look_up(rows, numbered, size=crowd_count))
+    items = materialize(_count_places(rows, in_crowds).where(F.col("size") >= at_least))
+    quiet = by_place.look_up(rows, crowds, "left_anti", crowd_count)
+    visits = by_item.look_up(quiet, items, size=items.count())
+    pairs = _meet_in_quiet_places(visits, by_place, crowded_above).where(
+        f"shared + crowds >= {at_least}"
     )
-    visits = written_copy(by_item.look_up(marked, items))
-    pairs = _meet_in_quiet_places(visits.where("crowd_no IS NULL"), by_place).where(
-        f"shared + least(crowds, partner_crowds) >= {at_least}"
-    )
-    in_crowds = visits.where("crowd_no IS NOT NULL")
-    if not in_crowds.isEmpty():
+    if crowd_count:
         pairs = _add_shared_crowds(written_copy(pairs), in_crowds)
 
     def best_of(candidates: DataFrame) -> DataFrame:
@@ -68,25 +66,35 @@ def nearest_neighbours(
             seekers = _still_seeking(seekers, best.where(F.col("rank") == nearest), block)
             if seekers.isEmpty():
                 break
-            found = best_of(_meet_in_crowds(in_crowds, seekers, block, by_item))
+            found = best_of(_meet_in_crowds(in_crowds, seekers, block, by_item, waiting))
             # A partner found in a quiet place too has its full count from there.
             merged = best.union(found).groupBy(*_PAIR)
             best, start = best_of(merged.agg(F.max("shared").alias("shared"))), end
     return best.select("item", "rank", "partner", "shared", "similarity")
 
 
+def _count_places(rows: DataFrame, in_crowds: DataFrame) -> DataFrame:
+    """Each item's number of places as its `size`, and how many of them are `crowds`."""
+    return (
+        rows.unionByName(in_crowds, allowMissingColumns=True)
+        .groupBy("item")
+        .agg(F.count_if(F.isnull("crowd_no")).alias("size"), F.count("crowd_no").alias("crowds"))
+    )
+
+
 def _as_partners(visits: DataFrame) -> DataFrame:
     return visits.selectExpr(
         "place", "item AS partner", "size AS partner_size", "crowds AS partner_crowds"
     )
 
 
-def _meet_in_quiet_places(visits: DataFrame, by_place: SkewJoin) -> DataFrame:
+def _meet_in_quiet_places(visits: DataFrame, by_place: SkewJoin, most_per_place: int) -> DataFrame:
     """Each pair once, the item in fewer crowds first, with the quiet places `shared`."""
+    visits = by_place.partition(visits)
     return (
-        by_place.pair_up(visits, _as_partners(visits))
+        by_place.pair_up(visits, _as_partners(visits), most_per_key=most_per_place)
         .where("crowds < partner_crowds OR crowds = partner_crowds AND item < partner")
-        .groupBy(*_PAIR, "crowds", "partner_crowds")
+        .groupBy(*_PAIR, "crowds")
         .agg(F.count("*").alias("shared"))
     )
 
@@ -121,11 +129,12 @@ def _still_seeking(seekers: DataFrame, last_places: DataFrame, block: DataFrame)
 
 
 def _meet_in_crowds(
-    in_crowds: DataFrame, seekers: DataFrame, block: DataFrame, by_item: SkewJoin
+    in_crowds: DataFrame, seekers: DataFrame, block: DataFrame, by_item: SkewJoin, most_items: int
 ) -> DataFrame:
     """The crowded places `shared` by each seeker and each partner in the block."""
     own, theirs = (
-        written_copy(by_item.look_up(in_crowds, each, "left_semi")) for each in (seekers, block)
+        written_copy(by_item.look_up(in_crowds, items, size=most_items))
+        for items in (seekers, block.drop("position"))
     )
     return (
         SkewJoin(own, "place")

@@ -93,8 +93,16 @@ class SkewJoin:
             .where(F.col(name) > 1)
         )
 
+    def partition(self, facts: DataFrame) -> DataFrame:
+        """Partition facts without hot keys, so that both sides of a self-join share one shuffle."""
+        return facts.repartition(self._partitions, *self._keys)
+
     def pair_up(
-        self, facts: DataFrame, other: DataFrame, counted_by: str | None = None
+        self,
+        facts: DataFrame,
+        other: DataFrame,
+        counted_by: str | None = None,
+        most_per_key: int | None = None,
     ) -> DataFrame:
         """Salted inner join that gives far more rows than it reads.
 
@@ -102,10 +110,15 @@ class SkewJoin:
         number of partitions is fixed. `counted_by` can name a column by which the pairs will be
         aggregated. A stored `other` is then counted, and if it is small it is broadcast to facts
         that are partitioned by that column, so that no pair is shuffled.
+
+        `most_per_key` can bound the rows of a key on either side. If one task can take the pairs
+        of such a key, the facts are neither measured nor salted.
         """
         if counted_by and self._fits_in_broadcast(other, other.count):
             grouped = facts.repartition(self._partitions, counted_by)
             return grouped.sortWithinPartitions(counted_by).join(F.broadcast(other), self._keys)
+        if most_per_key is not None and most_per_key**2 <= task_rows(facts.sparkSession):
+            return self.partition(facts).join(other, self._keys)
         on = [*self._keys, "_salt"]
         dealt, copied = self._salted(facts, other)
         return dealt.repartition(self._partitions, *on).join(copied, on).drop("_salt")

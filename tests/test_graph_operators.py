@@ -15,6 +15,7 @@ from cabinreel.operators.overlap import count_meetings
 from cabinreel.operators.random_walk import walk_with_restart
 from cabinreel.operators.set_similarity import similar_sets
 from tests.support import assert_rows, frame
+from tests.usage import measured
 
 EDGES = "a bigint, b bigint"
 
@@ -119,6 +120,30 @@ def test_neighbours_in_places_that_hold_every_item_are_found_without_pairing_the
     assert_rows(found, [(0, 1), (7, 1), (2, 1), (1, 49_997)])
 
 
+@pytest.mark.parametrize(("session", "passes"), [("spark", 5), ("strained_spark", 7)])
+def test_neighbours_are_found_in_few_passes_over_the_rows(request, session, passes):
+    spark = request.getfixturevalue(session)
+    edges = random_edges(3, 12_000, 20, 4000) + [(item, -1) for item in range(20)]
+    with measured(spark) as usage:
+        found = nearest_neighbours(frame(spark, EDGES, edges), "a", "b", 3, 2, 15).toArrow()
+    assert_rows(found, nearest_by_all_comparisons(edges, 3, 2))
+    assert usage.read_rows < passes * len(edges)
+
+
+@pytest.mark.parametrize("crowded_above", [0, 3, 512, 1000])
+def test_null_items_have_no_neighbours_and_nothing_meets_in_a_null_place(spark, crowded_above):
+    edges = [(item, place) for item in (1, 2, None) for place in (1, 2, None)]
+    rows = frame(spark, EDGES, [*edges, (3, 1), (3, None), (4, None), (None, 3)])
+    found = nearest_neighbours(rows, "a", "b", 2, 5, crowded_above)
+    assert_rows(found, [(1, 1, 2, 2, 0.5), (2, 1, 1, 2, 0.5)])
+
+
+def test_each_copy_of_a_row_counts_in_a_quiet_place(spark):
+    rows = frame(spark, EDGES, [(1, 1), (1, 1), (1, 2), (2, 1), (2, 3)])
+    found = nearest_neighbours(rows, "a", "b", 2, 5)
+    assert_rows(found, [(1, 1, 2, 2, 2 / 3), (2, 1, 1, 2, 2 / 3)])
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.8, 1.0])
 def test_similar_sets_agree_with_all_comparisons(spark, threshold):
     dice = random.Random(2)

@@ -1,4 +1,4 @@
-"""What Spark's tasks shuffled while a block of code ran."""
+"""What Spark's tasks read and shuffled while a block of code ran."""
 
 import json
 from collections.abc import Iterator
@@ -12,8 +12,9 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Usage:
-    """What all tasks shuffled, and the most rows that one of them received."""
+    """What all tasks read and shuffled, and the most rows that one of them received."""
 
+    read_rows: int = 0
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
     task_rows: int = 0
@@ -42,6 +43,7 @@ def measured(spark: SparkSession) -> Iterator[Usage]:
         for line in Path(folder, "usage").read_text().splitlines():
             if task := json.loads(line).get("Task Metrics"):
                 read = task["Shuffle Read Metrics"]["Total Records Read"]
+                usage.read_rows += task["Input Metrics"]["Records Read"]
                 usage.shuffled_rows += task["Shuffle Write Metrics"]["Shuffle Records Written"]
                 usage.shuffled_bytes += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
                 usage.task_rows = max(usage.task_rows, read)
