account_erasure: flag accounts from the ratings just stored

Symptom: Erasing the flagged accounts found the current ratings twice.
Evidence: On 8 million ratings, the same 125 MB shuffle and sort ran once to store the silver table and again to count each account's ratings.
Fix: Score the accounts from the table that the same run has just written. A rerun still scores the input, since a table stored earlier may already lack accounts and would get the next heaviest ones flagged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1340 -> 780 s, shuffle 3.55 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 7.39 -> 4.81 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 306 -> 268 MB; at 6 GB of input CPU 5995 -> 4099 s, shuffle 26.58 -> 16.52 GB, spill 0.00 -> 0.00 GB, read 46.52 -> 30.76 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 671 -> 403 MB; with hot keys, at 1 GB of input CPU 840 -> 794 s, shuffle 3.08 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 7.67 -> 4.86 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 304 -> 268 MB.

@@ -17,7 +17,8 @@ from cabinreel.sources.keyed_tables import UpsertTable
 from cabinreel.sources.tables import read_table
 from cabinreel.sources.warehouse import Warehouse
 
-_SILVER = ("silver/ratings", "silver/tags")
+_RATINGS, _TAGS = "silver/ratings", "silver/tags"
+_SILVER = (_RATINGS, _TAGS)
 
 
 class ErasableStore:
@@ -29,11 +30,18 @@ class ErasableStore:
         path = f"{self.silver.root}/movie_genre_metrics"
         self.gold = UpsertTable(spark, path, GOLD_SCHEMA, ["movie_id"])
 
-    def load(self, ratings: DataFrame, tags: DataFrame) -> None:
-        """Store those of the three tables that are not there yet. It never undoes an erasure."""
-        missing = [each for each in zip(_SILVER, (ratings, tags)) if not self.silver.has(each[0])]
-        run_together(self.silver.spark, [partial(self.silver.publish, *each) for each in missing])
+    def load(self, ratings: DataFrame, tags: DataFrame) -> DataFrame:
+        """Store those of the three tables that are not there yet. It never undoes an erasure.
+
+        Returns the rows of `ratings`, to be read before the next erasure. They come from the stored
+        table only if this call wrote it, since an older one may already lack accounts.
+        """
+        given = zip(_SILVER, (ratings, tags))
+        missing = {name: rows for name, rows in given if not self.silver.has(name)}
+        writes = [partial(self.silver.publish, name, rows) for name, rows in missing.items()]
+        written = dict(zip(missing, run_together(self.silver.spark, writes)))
         self.gold.commit(self._metrics(*map(self.silver.read, _SILVER)), FIRST_LOAD)
+        return written.get(_RATINGS, ratings)
 
     def erase(self, accounts: DataFrame) -> None:
         """Remove every row of each `user_id` in `accounts`. Unknown or repeated ones do no harm.
@@ -80,6 +88,6 @@ def account_erasure(
     """Erase accounts, by default those flagged for their volume, and return the corrected gold."""
     ratings = silver_ratings(spark, data_dir)
     store = ErasableStore(spark, read_table(spark, data_dir, "movies"), output_dir)
-    store.load(ratings, silver_tags(spark, data_dir))
+    ratings = store.load(ratings, silver_tags(spark, data_dir))
     store.erase(score_user_volume(ratings).where("is_anomaly") if accounts is None else accounts)
     return store.current()

@@ -7,8 +7,15 @@ import pytest
 from cabinreel.plans.incremental.erasure import ErasableStore, account_erasure
 from cabinreel.sources.warehouse import Warehouse
 from tests.support import assert_rows, frame, write_tables
+from tests.usage import measured
 
 REMAINING = [(2, "A", None, 0, 0), (3, "A", 3.0, 2, 2), (4, "A", 4.0, 1, 0)]
+# Of 400 accounts, number 0 is flagged for its volume. Number 1 would be next, once that is gone.
+CROWD = [
+    (user, movie, 4.0, 0) for user in range(400) for movie in range({0: 200, 1: 55}.get(user, 50))
+]
+CROWD_MOVIES = [(0, None, "A"), (50, None, "A"), (199, None, "A")]
+CROWD_REMAINING = [(0, "A", 4.0, 399, 0), (50, "A", 4.0, 1, 0)]
 
 
 @pytest.fixture
@@ -42,3 +49,16 @@ def test_portions_and_restarts_end_alike_and_name_the_files_of_earlier_runs(eras
         erase(1)
     with pytest.warns(UserWarning, match="delete these outdated versions of silver/"):
         assert_rows(erase(1), REMAINING)
+
+
+def test_current_ratings_are_found_once_for_storing_and_flagging(spark, tmp_path):
+    data_dir = write_tables(tmp_path, movies=CROWD_MOVIES, ratings=CROWD)
+    with measured(spark) as usage:
+        assert_rows(account_erasure(spark, data_dir), CROWD_REMAINING)
+    assert usage.shuffled_rows < 1.5 * len(CROWD)
+
+
+def test_a_rerun_flags_the_same_accounts_and_not_the_next_heaviest(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "input", movies=CROWD_MOVIES, ratings=CROWD)
+    for _ in range(2):
+        assert_rows(account_erasure(spark, data_dir, str(tmp_path / "output")), CROWD_REMAINING)
