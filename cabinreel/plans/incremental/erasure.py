account_erasure: skip the search for heavy accounts for a short list

Symptom: Both silver tables were read once more just to prepare the join with the accounts to erase.
Evidence: On 8 million ratings, finding heavy accounts read 8.1 million rows to salt a join that then ran as a broadcast of 7,541 ids, where salt has no use.
Fix: Count the list and hand its size to the join. Within spark.cabinreel.broadcastBytes it is broadcast without measuring the tables; a longer list takes the salted join as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1340 -> 780 s, shuffle 3.55 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 7.39 -> 4.81 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 306 -> 268 MB; at 6 GB of input CPU 5995 -> 4099 s, shuffle 26.58 -> 16.52 GB, spill 0.00 -> 0.00 GB, read 46.52 -> 30.76 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 671 -> 403 MB; with hot keys, at 1 GB of input CPU 840 -> 794 s, shuffle 3.08 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 7.67 -> 4.86 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 304 -> 268 MB.

@@ -53,8 +53,11 @@ class ErasableStore:
         which files are deleted, and `Warehouse.awaiting_deletion` for the others.
         """
         accounts = written_copy(accounts.select("user_id").distinct())
+        size = accounts.count()
         tables = [self.silver.read(name) for name in _SILVER]
-        joins = [partial(SkewJoin(rows, "user_id").join, rows, accounts) for rows in tables]
+        joins = [
+            partial(SkewJoin(rows, "user_id").look_up, rows, accounts, size=size) for rows in tables
+        ]
         touched = [written_copy(join("left_semi").select("movie_id").distinct()) for join in joins]
         remaining = [join("left_anti") for join in joins]
         affected = touched[0].union(touched[1]).distinct()

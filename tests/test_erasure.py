@@ -4,9 +4,10 @@ from unittest import mock
 
 import pytest
 
+from cabinreel.operators.skew import BROADCAST_SETTING
 from cabinreel.plans.incremental.erasure import ErasableStore, account_erasure
 from cabinreel.sources.warehouse import Warehouse
-from tests.support import assert_rows, frame, write_tables
+from tests.support import WITHOUT_BROADCASTS, assert_rows, frame, settings, write_tables
 from tests.usage import measured
 
 REMAINING = [(2, "A", None, 0, 0), (3, "A", 3.0, 2, 2), (4, "A", 4.0, 1, 0)]
@@ -62,3 +63,28 @@ def test_a_rerun_flags_the_same_accounts_and_not_the_next_heaviest(spark, tmp_pa
     data_dir = write_tables(tmp_path / "input", movies=CROWD_MOVIES, ratings=CROWD)
     for _ in range(2):
         assert_rows(account_erasure(spark, data_dir, str(tmp_path / "output")), CROWD_REMAINING)
+
+
+def test_only_a_list_too_long_to_broadcast_costs_a_search_for_heavy_accounts(spark, tmp_path):
+    data_dir = write_tables(tmp_path, movies=CROWD_MOVIES, ratings=CROWD)
+    with measured(spark) as short:
+        assert_rows(account_erasure(spark, data_dir), CROWD_REMAINING)
+    with settings(spark, {BROADCAST_SETTING: "1"}), measured(spark) as long:
+        assert_rows(account_erasure(spark, data_dir), CROWD_REMAINING)
+    assert long.read_rows - short.read_rows >= len(CROWD)
+
+
+@pytest.mark.parametrize("limits", [{}, WITHOUT_BROADCASTS])
+def test_rows_without_ids_and_repeated_rows(spark, tmp_path, limits):
+    data_dir = write_tables(
+        tmp_path / "input",
+        movies=[(1, None, "A"), (1, None, "A"), (2, None, None), (None, None, "A")],
+        ratings=[(1, 1, 5.0, 0), (2, 1, 3.0, None), (2, 2, 1.0, 0), (None, 1, 1.0, 0)] * 2,
+        tags=[(1, None, "goes", 0), (2, None, "stays", 0), (None, 1, "stays", None)] * 2,
+    )
+    accounts = frame(spark, "user_id bigint", [(1,), (1,), (None,)])
+    with settings(spark, limits):
+        gold = account_erasure(spark, data_dir, str(tmp_path / "output"), accounts)
+        assert_rows(gold, [(1, "A", 3.0, 1, 2)] * 2)
+    tags = Warehouse(spark, str(tmp_path / "output")).read("silver/tags")
+    assert_rows(tags.select("user_id", "movie_id"), [(2, None), (None, 1)] * 2)
