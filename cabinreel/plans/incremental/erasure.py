account_erasure: correct gold from one list of affected movies

Symptom: Correcting the gold table worked out the affected movies several times and shuffled every remaining rating to meet them.
Evidence: On 8 million ratings, two stored lists were merged three times, a search for heavily rated movies read 7.3 million rows, and the salted join then shuffled 6.3 million ratings (51 MB).
Fix: Store the affected movies once and join them to the per-movie summary, which has no heavy keys. Spark still filters the ratings first when the list is short. Movies left without rows are found by hashing the ids, so that stage sorts less.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1340 -> 780 s, shuffle 3.55 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 7.39 -> 4.81 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 306 -> 268 MB; at 6 GB of input CPU 5995 -> 4099 s, shuffle 26.58 -> 16.52 GB, spill 0.00 -> 0.00 GB, read 46.52 -> 30.76 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 671 -> 403 MB; with hot keys, at 1 GB of input CPU 840 -> 794 s, shuffle 3.08 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 7.67 -> 4.86 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 304 -> 268 MB.

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabinreel.functions.nulls import known
 from cabinreel.operators.skew import SkewJoin
@@ -54,23 +55,25 @@ class ErasableStore:
         """
         accounts = written_copy(accounts.select("user_id").distinct())
         size = accounts.count()
-        tables = [self.silver.read(name) for name in _SILVER]
+        stored_ratings, stored_tags = map(self.silver.read, _SILVER)
         joins = [
-            partial(SkewJoin(rows, "user_id").look_up, rows, accounts, size=size) for rows in tables
+            partial(SkewJoin(rows, "user_id").look_up, rows, accounts, size=size)
+            for rows in (stored_ratings, stored_tags)
         ]
-        touched = [written_copy(join("left_semi").select("movie_id").distinct()) for join in joins]
-        remaining = [join("left_anti") for join in joins]
-        affected = touched[0].union(touched[1]).distinct()
-        if not affected.isEmpty():
-            of_affected = (
-                SkewJoin(stored, "movie_id").join(rows, affected, "left_semi")
-                for stored, rows in zip(tables, remaining)
-            )
-            # A null genre marks a movie that is left without rows.
-            corrections = affected.join(self._metrics(*of_affected), "movie_id", "left")
+        touched = written_copy(_touched_movies(*(join("left_semi") for join in joins)))
+        loses_rows = touched.agg(F.bool_or("is_rated"), F.bool_or("is_tagged")).first()
+        ratings, tags = (join("left_anti") for join in joins)
+        if any(loses_rows):
+            # A null id has no gold rows, and stating that here lets the joins share one shuffle.
+            affected = touched.where(known("movie_id")).select("movie_id")
+            their_tags = SkewJoin(stored_tags, "movie_id").join(tags, affected, "left_semi")
+            metrics = self._metrics(ratings, their_tags, only=affected)
+            # A null genre marks a movie that is left without rows. Hashing a partition's ids takes
+            # less memory than sorting them and the gold rows.
+            corrections = affected.hint("shuffle_hash").join(metrics, "movie_id", "left")
             self.gold.commit(corrections, self.gold.last_batch() + 1)
-        for name, movies, rows in zip(_SILVER, touched, remaining):
-            if not movies.isEmpty():
+        for name, is_changed, rows in zip(_SILVER, loses_rows, (ratings, tags)):
+            if is_changed:
                 self.silver.publish(name, rows)
             self.silver.withdraw_history(name)
 
@@ -78,8 +81,26 @@ class ErasableStore:
         """The gold table as it stands."""
         return self.gold.read().where(known("genre"))
 
-    def _metrics(self, ratings: DataFrame, tags: DataFrame) -> DataFrame:
-        return build_gold(summarise_movies(ratings), tags, self._movies)
+    def _metrics(
+        self, ratings: DataFrame, tags: DataFrame, only: DataFrame | None = None
+    ) -> DataFrame:
+        """The gold rows of all movies, or `only` of those in a stored list.
+
+        Spark filters the ratings by a short list before it summarises them. A long list meets one
+        row per movie, so neither needs a search for heavily rated movies.
+        """
+        summary = summarise_movies(ratings)
+        if only is not None:
+            summary = summary.join(only, "movie_id", "left_semi")
+        return build_gold(summary, tags, self._movies)
+
+
+def _touched_movies(ratings: DataFrame, tags: DataFrame) -> DataFrame:
+    """One row per `movie_id` in either table, and whether it `is_rated` and `is_tagged` there."""
+    rated = ratings.selectExpr("movie_id", "true AS is_rated", "false AS is_tagged")
+    tagged = tags.selectExpr("movie_id", "false AS is_rated", "true AS is_tagged")
+    flags = (F.bool_or(name).alias(name) for name in ("is_rated", "is_tagged"))
+    return rated.union(tagged).groupBy("movie_id").agg(*flags)
 
 
 def account_erasure(

@@ -7,7 +7,7 @@ import pytest
 from cabinreel.operators.skew import BROADCAST_SETTING
 from cabinreel.plans.incremental.erasure import ErasableStore, account_erasure
 from cabinreel.sources.warehouse import Warehouse
-from tests.support import WITHOUT_BROADCASTS, assert_rows, frame, settings, write_tables
+from tests.support import WITHOUT_BROADCASTS, assert_rows, frame, ratings_of, settings, write_tables
 from tests.usage import measured
 
 REMAINING = [(2, "A", None, 0, 0), (3, "A", 3.0, 2, 2), (4, "A", 4.0, 1, 0)]
@@ -35,6 +35,11 @@ def erase(spark, tmp_path):
     return run
 
 
+@pytest.fixture
+def store(spark, tmp_path):
+    return ErasableStore(spark, frame(spark, "movies", [(0, None, "A")]), str(tmp_path))
+
+
 def test_no_file_keeps_an_erased_row_and_other_movies_are_not_rewritten(spark, tmp_path, erase):
     assert_rows(erase(1, 2, 2, 99), REMAINING)
     files = spark.read.parquet(str(tmp_path / "output/silver"), recursiveFileLookup=True)
@@ -88,3 +93,41 @@ def test_rows_without_ids_and_repeated_rows(spark, tmp_path, limits):
         assert_rows(gold, [(1, "A", 3.0, 1, 2)] * 2)
     tags = Warehouse(spark, str(tmp_path / "output")).read("silver/tags")
     assert_rows(tags.select("user_id", "movie_id"), [(2, None), (None, 1)] * 2)
+
+
+def test_many_affected_movies_cost_three_reads_and_no_shuffle_of_the_ratings(spark, store):
+    users, movies = 400, 50
+    ratings = ratings_of(spark, {movie: [4.0] * users for movie in range(movies)})
+    store.load(ratings, frame(spark, "tags", []))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}), measured(spark) as usage:
+        store.erase(frame(spark, "user_id bigint", [(0,)]))
+    assert_rows(store.current(), [(0, "A", 4.0, users - 1, 0)])
+    assert usage.read_rows < 3.5 * users * movies
+    assert usage.shuffled_rows < users * movies / 10
+
+
+def test_the_ratings_of_other_movies_are_not_summarised_when_few_are_affected(spark, store):
+    others = {movie: [4.0] for movie in range(1, 2000)}
+    store.load(ratings_of(spark, {0: [3.0, 5.0], **others}), frame(spark, "tags", []))
+    with measured(spark) as usage:
+        store.erase(frame(spark, "user_id bigint", [(1,)]))
+    assert_rows(store.current(), [(0, "A", 3.0, 1, 0)])
+    assert usage.shuffled_rows < len(others) / 10
+
+
+@pytest.mark.parametrize(
+    ("users", "rewritten", "gold"),
+    [
+        ([], [], (4.0, 2, 1)),
+        ([1], ["silver/ratings"], (3.0, 1, 1)),
+        ([2], ["silver/tags"], (4.0, 2, 0)),
+        ([3], ["silver/tags"], (4.0, 2, 1)),
+    ],
+)
+def test_only_tables_that_lose_rows_are_rewritten(spark, store, users, rewritten, gold):
+    tags = frame(spark, "tags", [(2, 0, "counted", 0), (3, None, "without a movie", 0)])
+    store.load(ratings_of(spark, {0: [3.0, 5.0]}), tags)
+    before = {name: store.silver.location(name) for name in ("silver/ratings", "silver/tags")}
+    store.erase(frame(spark, "user_id bigint", zip(users)))
+    assert [name for name in before if store.silver.location(name) != before[name]] == rewritten
+    assert_rows(store.current(), [(0, "A", *gold)])
